@@ -1,11 +1,13 @@
 """Comparing a job's rows with those of a DuckDB statement or a brute-force computation."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelfit.sources.inputs import SCHEMAS
 
@@ -27,6 +29,21 @@ def query(data_dir, sql: str) -> pa.Table:
     return pa.table(connect(data_dir).sql(sql))
 
 
+def tuples(rows: DataFrame) -> Counter:
+    """The rows as a multiset of plain tuples."""
+    return Counter(map(tuple, rows.collect()))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, same types and the same rows in any order, doubles within the tolerance."""
     actual, expected = _sorted(actual), _sorted(expected)
