@@ -45,3 +45,8 @@ def sql_double(value: float | None) -> str:
 def sql_array(items: Iterable[object]) -> str:
     """An SQL array of the given expressions. Long ones build much faster as text."""
     return f"array({', '.join(map(str, items))})"
+
+
+def sql_struct(**fields: object) -> str:
+    """An SQL struct of the named expressions."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

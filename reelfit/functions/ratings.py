@@ -43,8 +43,8 @@ def rating_day() -> Column:
 
 def digest(seed: int) -> Column:
     """MD5 of ``seed:user_id:movie_id:ts``: a random order that depends only on the data."""
-    ts = "coalesce(string(ts), '')"
-    return F.expr(f"md5(concat('{int(seed)}:', string(user_id), ':', string(movie_id), ':', {ts}))")
+    identity = "concat_ws(':', user_id, movie_id, coalesce(string(ts), ''))"
+    return F.expr(f"md5(concat('{int(seed)}:', {identity}))")
 
 
 def _digest_prefix(seed: int, digits: int) -> Column:

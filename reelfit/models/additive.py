@@ -7,8 +7,9 @@ towards zero. Predictions are not clamped to the rating scale.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, astuple, dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -72,6 +73,10 @@ class Penalties:
         penalties = asdict(self).items()
         return tuple(Stage(name, penalty) for name, penalty in penalties if penalty is not None)
 
+    def as_numbers(self) -> tuple[float, ...]:
+        """The four penalties. Leaving a stage out is the same as an infinite one."""
+        return tuple(math.inf if penalty is None else float(penalty) for penalty in astuple(self))
+
 
 REGULARIZED = Penalties(SHARED_PENALTY, SHARED_PENALTY)
 FULL = Penalties(SHARED_PENALTY, SHARED_PENALTY, YEAR_PENALTY, GENRE_PENALTY)

@@ -1,259 +1,190 @@
-"""The held-out error of many additive models, for the price of a few passes over the ratings.
+"""The held-out error of many additive models, for the price of three passes over the ratings.
 
-Penalty sweeps, leaderboards, ablations, cross-validation and back-tests all fit the same model
-again and again. Here they share their work:
+Leaderboards, ablations, cross-validation and searches all fit the same model again and again.
+Here they share their work:
 
-1. One pass gives each film's count and residual sum, from which any penalty's effect follows.
+1. One pass gives each film's count and rating sum, from which any penalty's effect follows.
 2. One pass gives each user's residual sum under every movie penalty.
-3. One pass gives the errors after both stages. Year and genre effects are constant within a
-   (year, genres) cell, so those stages and all their penalties need only each cell's sums.
+3. One pass sums what both stages leave per (year, genres) cell. Year and genre effects are
+   constant within a cell, so those stages and all their penalties need only the cells.
 
-A stage that is left out is treated as one with an infinite penalty.
+The film and user tables hold arrays with one entry per fold, so ratings are joined to each of
+them once, however many folds there are.
 """
 
-import math
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.numeric import sql_array, sql_double
+from reelfit.functions.numeric import sql_array, sql_double, sql_struct
 from reelfit.models.additive import TRAITS, Penalties
+from reelfit.models.two_stage import sweep_errors
+from reelfit.models.validation import HeldOutError, squares_without
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.skew import cluster_by
 from reelfit.runtime.scratch import materialize
 
-# From this many sums per user on, it is cheaper to shuffle ratings than partial sums.
-_WIDE_STATE = 32
-
-# Per cell: count and residual sum of the fitted rows; count, sum and squares of the held-out rows.
-_CELL_SUMS = ("fit_n", "fit_sum", "held_n", "held_sum", "held_squares")
-
-
-class Trial(NamedTuple):
-    """Fit on the rows of some parts and evaluate those of another."""
-
-    fit_parts: tuple[int, ...]
-    held_part: int
 
+def held_out_errors(
+    train: DataFrame,
+    test: DataFrame,
+    settings: Iterable[Penalties],
+    film_traits: DataFrame | None = None,
+) -> dict[Penalties, HeldOutError]:
+    """The error on ``test`` of each setting fitted on ``train``.
 
-class HeldOutError(NamedTuple):
-    """Rows fitted, rows evaluated, and the error on the latter (``None`` without any)."""
+    Year and genres come from ``film_traits``, or else from the rows. A test row is evaluated if
+    its user and its film both occur in ``train``; an unknown year or genres string adds nothing.
+    """
+    settings = list(settings)
+    if all(setting.year is None and setting.genres is None for setting in settings):
+        return sweep_errors(train, test, settings)
+    rows = train.withColumn("fold", F.lit(-1)).unionByName(test.withColumn("fold", F.lit(0)))
+    return fold_errors(rows, 1, settings, film_traits)[0]
 
-    n_fit: int
-    n_eval: int
-    rmse: float | None
 
+def fold_errors(
+    rows: DataFrame,
+    n_folds: int,
+    settings: Iterable[Penalties],
+    film_traits: DataFrame | None = None,
+) -> list[dict[Penalties, HeldOutError]]:
+    """For each ``fold`` from 0, its error under each setting fitted on all the other rows."""
+    return _Grid(rows, n_folds, settings, film_traits).errors()
 
-class GridFit:
-    """Every penalty setting fitted in every trial.
 
-    ``rows`` are usable ratings with an integer ``part``. Year and genres come from
-    ``film_traits``, or else from the rows. A held-out row is evaluated if its user and its film
-    both occur in the trial's fit; an unknown year or genres string adds nothing.
-    """
+class _Grid:
+    """The three passes. A trial is the fit that holds out the fold of the same number."""
 
     def __init__(
         self,
         rows: DataFrame,
-        trials: Sequence[Trial],
+        n_folds: int,
         settings: Iterable[Penalties],
-        film_traits: DataFrame | None = None,
+        film_traits: DataFrame | None,
     ):
         self._rows = rows
-        self._trials = trials
-        self._settings = {setting: _four_penalties(setting) for setting in settings}
+        self._trials = range(n_folds)
+        self._settings = {setting: setting.as_numbers() for setting in settings}
         self._pairs = sorted({penalties[:2] for penalties in self._settings.values()})
         self._movie_penalties = sorted({movie for movie, _ in self._pairs})
-        self._in_fit = [
-            f"part IN ({', '.join(map(str, trial.fit_parts))})" if trial.fit_parts else "false"
-            for trial in trials
-        ]
-        fitted = rows.where(F.col("part").isin(*{p for trial in trials for p in trial.fit_parts}))
-        self._movies = self._sum_by_movie(fitted, film_traits)
-        totals = self._movies.measured
-        self._n_fit = [totals[f"n_{trial}"] or 0 for trial in range(len(trials))]
-        self._means = [
-            sql_double(totals[f"stars_{trial}"] / n if n else 0.0)
-            for trial, n in enumerate(self._n_fit)
-        ]
-        self._users = self._sum_by_user(fitted)
 
-    @classmethod
-    def on_split(
-        cls,
-        train: DataFrame,
-        test: DataFrame,
-        settings: Iterable[Penalties],
-        film_traits: DataFrame | None = None,
-    ) -> "GridFit":
-        """The single trial that fits on ``train`` and evaluates ``test``."""
-        rows = train.withColumn("part", F.lit(0)).unionByName(test.withColumn("part", F.lit(1)))
-        return cls(rows, [Trial((0,), 1)], settings, film_traits)
+        fitted = rows if n_folds > 1 else rows.where("fold != 0")
+        self._movies, self._n_fit, self._means = self._sum_by_movie(fitted, film_traits)
+        self._users = self._sum_by_user(fitted)
 
     def errors(self) -> list[dict[Penalties, HeldOutError]]:
-        """For each trial, the error of each setting. One row per result is collected."""
-        if all(math.isinf(min(penalties[2:])) for penalties in self._settings.values()):
-            totals = self._totals_after_user_stage()
-        else:
-            totals = self._totals_after_all_stages()
-        found = {
-            (row.trial, *self._pairs[row.pair], row.year_penalty, row.genre_penalty): row
-            for row in totals.where("held_n > 0").collect()
+        totals = {
+            (trial, *self._pairs[pair], year, genres): (n, squares)
+            for trial, pair, year, genres, n, squares in self._totals().collect()
         }
-
-        def error(trial: int, penalties: tuple[float, ...]) -> HeldOutError:
-            row = found.get((trial, *penalties))
-            if row is None:
-                return HeldOutError(self._n_fit[trial], 0, None)
-            mean_square = max(row.held_squares, 0.0) / row.held_n
-            return HeldOutError(self._n_fit[trial], row.held_n, math.sqrt(mean_square))
-
         return [
-            {setting: error(trial, penalties) for setting, penalties in self._settings.items()}
-            for trial in range(len(self._trials))
+            {
+                setting: HeldOutError.from_squares(n_fit, *totals.get((trial, *penalties), ()))
+                for setting, penalties in self._settings.items()
+            }
+            for trial, n_fit in enumerate(self._n_fit)
         ]
 
-    def residuals(self, with_fitted_rows: bool = False) -> DataFrame:
-        """Each evaluated row's ``residual`` after the movie and user stages.
-
-        There is one row per ``trial`` and ``pair`` of ``movie_penalty`` and ``user_penalty``.
-        ``movie_n`` and ``user_n`` count the fitted ratings behind the two effects.
-        """
-        trials_of_part: dict[int, list[int]] = {}
-        for number, trial in enumerate(self._trials):
-            for part in (trial.held_part, *(trial.fit_parts if with_fitted_rows else ())):
-                trials_of_part.setdefault(part, []).append(number)
-        cases = " ".join(f"WHEN {part} THEN {sql_array(t)}" for part, t in trials_of_part.items())
-        pairs = sql_array(
-            f"named_struct('pair', {number}, 'slot', {self._movie_penalties.index(movie)}, "
-            f"'movie_penalty', {sql_double(movie)}, 'user_penalty', {sql_double(user)})"
-            for number, (movie, user) in enumerate(self._pairs)
-        )
-        mean = f"{sql_array(self._means)}[trial]"
-        user_sum = f"user_sums[trial * {len(self._movie_penalties)} + slot]"
-
-        rows = self._rows.where(F.col("part").isin(*trials_of_part))
-        joined = attach(rows, self._users, self._movies, how="inner")
-        return (
-            joined.selectExpr("*", f"explode(CASE part {cases} END) AS trial")
-            .where("movie_n[trial] > 0 AND user_n[trial] > 0")
-            .selectExpr("*", f"inline({pairs})")
-            .selectExpr(
-                "trial",
-                "pair",
-                "movie_penalty",
-                "user_penalty",
-                *(name for name in TRAITS if name in joined.columns),
-                "movie_n[trial] AS movie_n",
-                "user_n[trial] AS user_n",
-                f"part = {sql_array(trial.held_part for trial in self._trials)}[trial] AS held",
-                f"rating - {mean} - {_movie_effect('trial', mean, 'movie_penalty')}"
-                f" - {user_sum} / (user_n[trial] + user_penalty) AS residual",
-            )
-        )
-
-    def _sum_by_movie(self, fitted: DataFrame, film_traits: DataFrame | None) -> Lookup:
-        counts = sql_array(f"count_if({in_fit})" for in_fit in self._in_fit)
-        stars = sql_array(f"sum(if({in_fit}, rating, 0))" for in_fit in self._in_fit)
-        movies = fitted.groupBy("movie_id").agg(
+    def _sum_by_movie(
+        self, fitted: DataFrame, film_traits: DataFrame | None
+    ) -> tuple[Lookup, list[int], list[str]]:
+        """The film table, and each trial's number of rows and mean, the latter as SQL."""
+        counts = sql_array(f"count_if(fold != {trial})" for trial in self._trials)
+        stars = sql_array(f"sum(if(fold != {trial}, rating, 0))" for trial in self._trials)
+        sums = fitted.groupBy("movie_id").agg(
             F.expr(f"{counts} AS movie_n"), F.expr(f"{stars} AS movie_stars")
         )
         if film_traits is not None:
-            movies = movies.join(film_traits, "movie_id", "left")
-        totals = {}
-        for trial in range(len(self._trials)):
-            totals[f"n_{trial}"] = f"sum(movie_n[{trial}])"
-            totals[f"stars_{trial}"] = f"sum(movie_stars[{trial}])"
-        return Lookup.build(movies, "movie_id", **totals)
+            sums = sums.join(film_traits, "movie_id", "left")
+        totals = {
+            f"{name}_{trial}": f"coalesce(sum(movie_{name}[{trial}]), 0)"
+            for name in ("n", "stars")
+            for trial in self._trials
+        }
+        movies = Lookup.build(sums, "movie_id", **totals)
+        n_fit = [movies.measured[f"n_{trial}"] for trial in self._trials]
+        means = [movies.measured[f"stars_{trial}"] / max(n, 1) for trial, n in enumerate(n_fit)]
+        return movies, n_fit, list(map(sql_double, means))
 
     def _sum_by_user(self, fitted: DataFrame) -> Lookup:
-        counts = sql_array(f"count_if({in_fit})" for in_fit in self._in_fit)
-        sums = [
-            f"sum(if({in_fit}, rating - {mean} - {_movie_effect(trial, mean, penalty)}, 0))"
-            for trial, (in_fit, mean) in enumerate(zip(self._in_fit, self._means))
-            for penalty in map(sql_double, self._movie_penalties)
-        ]
-        narrow = fitted.select("user_id", "movie_id", "rating", "part")
-        rows = attach(narrow, self._movies.select("movie_n", "movie_stars"), how="inner")
-        if len(sums) + len(self._trials) >= _WIDE_STATE:
-            rows = cluster_by(rows, "user_id")
-        users = rows.groupBy("user_id").agg(
-            F.expr(f"{counts} AS user_n"), F.expr(f"{sql_array(sums)} AS user_sums")
+        """The user table. ``user_sums`` runs over the movie penalties within each trial."""
+        counts = sql_array(f"count_if(fold != {trial})" for trial in self._trials)
+        sums = sql_array(
+            f"sum(if(fold != {trial}, {self._after_movie_stage(trial, penalty)}, 0))"
+            for trial in self._trials
+            for penalty in self._movie_penalties
         )
+        rows = attach(fitted, self._movies.select("movie_n", "movie_stars"), how="inner")
+        users = rows.groupBy("user_id").agg(F.expr(f"{counts} AS user_n"), F.expr(f"{sums} AS user_sums"))
         return Lookup.build(users, "user_id")
 
-    def _totals_after_user_stage(self) -> DataFrame:
-        return (
-            self.residuals()
-            .groupBy("trial", "pair")
-            .agg(F.expr("count(1) AS held_n"), F.expr("sum(residual * residual) AS held_squares"))
-            .withColumns({"year_penalty": F.lit(math.inf), "genre_penalty": F.lit(math.inf)})
+    def _sum_by_cell(self) -> DataFrame:
+        """Sums of the fitted and of the held-out residuals per trial, pair, year and genres."""
+        residuals = [self._after_user_stage(*pair) for pair in self._pairs]
+        sums = sql_array(
+            sql_struct(pair=pair, total=f"sum({residual})", squares=f"sum({residual} * {residual})")
+            for pair, residual in enumerate(residuals)
         )
-
-    def _totals_after_all_stages(self) -> DataFrame:
-        model = ["trial", "pair"]
-        cells = materialize(
-            self.residuals(with_fitted_rows=True)
-            .groupBy(*model, *TRAITS)
-            .agg(
-                F.expr("count_if(NOT held) AS fit_n"),
-                F.expr("sum(if(held, 0, residual)) AS fit_sum"),
-                F.expr("count_if(held) AS held_n"),
-                F.expr("sum(if(held, residual, 0)) AS held_sum"),
-                F.expr("sum(if(held, residual * residual, 0)) AS held_squares"),
+        return (
+            attach(self._rows, self._users, self._movies, how="inner")
+            .selectExpr("*", f"explode({sql_array(self._trials)}) AS trial")
+            .where("movie_n[trial] > 0 AND user_n[trial] > 0")
+            .groupBy("trial", F.expr("fold = trial AS held"), *TRAITS)
+            .agg(F.expr("count(1) AS n"), F.expr(f"{sums} AS sums"))
+            .selectExpr("*", "inline(sums)")
+            .selectExpr(
+                "trial",
+                "pair",
+                *TRAITS,
+                "if(held, 0, n) AS fit_n",
+                "if(held, 0, total) AS fit_sum",
+                "if(held, n, 0) AS held_n",
+                "if(held, total, 0) AS held_sum",
+                "if(held, squares, 0) AS held_squares",
             )
         )
-        years = cells.groupBy(*model, "year").agg(
+
+    def _totals(self) -> DataFrame:
+        """Held-out count and squared error per trial, pair, year penalty and genre penalty."""
+        cells = materialize(self._sum_by_cell())
+        years = cells.groupBy("trial", "pair", "year").agg(
             F.expr("sum(fit_n) AS year_n"), F.expr("sum(fit_sum) AS year_sum")
         )
-        by_year_penalty = attach(cells, Lookup.build(years, *model, "year")).withColumn(
-            "year_penalty", _each({year for _, _, year, _ in self._settings.values()})
-        )
-        model.append("year_penalty")
-        by_genres = by_year_penalty.groupBy(*model, "genres").agg(
-            *_sums_without("year_sum", "year_n + year_penalty")
-        )
-        by_genre_penalty = by_genres.withColumn(
-            "genre_penalty", _each({genres for _, _, _, genres in self._settings.values()})
-        )
-        return by_genre_penalty.groupBy(*model, "genre_penalty").agg(
-            *_sums_without("fit_sum", "fit_n + genre_penalty")
+        return (
+            attach(cells, Lookup.build(years, "trial", "pair", "year"))
+            .withColumn("year_penalty", _each(year for _, _, year, _ in self._settings.values()))
+            .groupBy("trial", "pair", "year_penalty", "genres")
+            .agg(*_sums_without("year_sum", "year_n + year_penalty"))
+            .withColumn("genre_penalty", _each(genres for *_, genres in self._settings.values()))
+            .groupBy("trial", "pair", "year_penalty", "genre_penalty")
+            .agg(*_sums_without("fit_sum", "fit_n + genre_penalty"))
+            .drop("fit_n", "fit_sum", "held_sum")
         )
 
+    def _after_movie_stage(self, trial: int | str, penalty: float) -> str:
+        mean, n = f"{sql_array(self._means)}[{trial}]", f"movie_n[{trial}]"
+        effect = f"(movie_stars[{trial}] - {n} * {mean}) / ({n} + {sql_double(penalty)})"
+        return f"rating - {mean} - {effect}"
 
-def held_out_errors(
-    train: DataFrame,
-    test: DataFrame,
-    settings: Iterable[Penalties],
-    film_traits: DataFrame | None = None,
-) -> dict[Penalties, HeldOutError]:
-    """The error on ``test`` of each setting fitted on ``train``."""
-    return GridFit.on_split(train, test, settings, film_traits).errors()[0]
-
-
-def _four_penalties(setting: Penalties) -> tuple[float, ...]:
-    penalties = (setting.movie, setting.user, setting.year, setting.genres)
-    return tuple(math.inf if penalty is None else float(penalty) for penalty in penalties)
-
-
-def _movie_effect(trial: int | str, mean: str, penalty: str) -> str:
-    return f"(movie_stars[{trial}] - movie_n[{trial}] * {mean}) / (movie_n[{trial}] + {penalty})"
+    def _after_user_stage(self, movie_penalty: float, user_penalty: float) -> str:
+        slot = f"trial * {len(self._movie_penalties)} + {self._movie_penalties.index(movie_penalty)}"
+        effect = f"user_sums[{slot}] / (user_n[trial] + {sql_double(user_penalty)})"
+        return f"({self._after_movie_stage('trial', movie_penalty)} - {effect})"
 
 
 def _each(penalties: Iterable[float]) -> Column:
-    return F.expr(f"explode({sql_array(map(sql_double, sorted(penalties)))})")
+    return F.expr(f"explode({sql_array(map(sql_double, sorted(set(penalties))))})")
 
 
 def _sums_without(total: str, divisor: str) -> list[Column]:
     """Aggregates of the cell sums once the effect ``total / divisor`` is taken out of each row."""
     effect = f"coalesce(try_divide({total}, {divisor}), 0)"
-    shifted = (
-        "fit_n",
-        f"fit_sum - fit_n * {effect}",
-        "held_n",
-        f"held_sum - held_n * {effect}",
-        f"held_squares - {effect} * (2 * held_sum - held_n * {effect})",
-    )
-    return [F.expr(f"sum({sql}) AS {name}") for name, sql in zip(_CELL_SUMS, shifted)]
+    shifted = {
+        "fit_n": "fit_n",
+        "fit_sum": f"fit_sum - fit_n * {effect}",
+        "held_n": "held_n",
+        "held_sum": f"held_sum - held_n * {effect}",
+        "held_squares": squares_without(effect, "held_n", "held_sum", "held_squares"),
+    }
+    return [F.expr(f"sum({sql}) AS {name}") for name, sql in shifted.items()]

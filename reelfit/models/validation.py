@@ -1,21 +1,41 @@
 """Measuring a fitted model on held-out ratings."""
 
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelfit.functions.numeric import rmse
 from reelfit.models.additive import AdditiveModel
-from reelfit.models.grid import HeldOutError
 from reelfit.operators.checks import DataCheckError
 
 
+class HeldOutError(NamedTuple):
+    """Rows fitted, rows evaluated, and the error on the latter (``None`` without any)."""
+
+    n_fit: int
+    n_eval: int
+    rmse: float | None
+
+    @classmethod
+    def from_squares(cls, n_fit: int, n_eval: int = 0, squares: float = 0.0) -> HeldOutError:
+        """From a sum of squared errors, which rounding may have taken just below zero."""
+        return cls(n_fit, n_eval, math.sqrt(max(squares, 0.0) / n_eval) if n_eval else None)
+
+
+def squares_without(effect: str, n: str, total: str, squares: str) -> str:
+    """SQL for a group's sum of squares once ``effect`` is taken out of each of its ``n`` values."""
+    return f"({squares} - {effect} * (2 * {total} - {n} * {effect}))"
+
+
 def validate(model: AdditiveModel, held_out: DataFrame) -> HeldOutError:
     """The model's error on every held-out rating.
 
     A rating without a prediction is an error: leaving it out would flatter the model.
     """
-    errors = model.errors(held_out)
-    n_rows, n_scored, error = errors.agg(F.count("*"), F.count("error"), rmse(F.col("error"))).first()
+    totals = model.errors(held_out).selectExpr("count(1)", "count(error)", "sum(error * error)")
+    n_rows, n_scored, squares = totals.first()
     if n_scored < n_rows:
         raise DataCheckError(f"{n_rows - n_scored} of {n_rows} held-out ratings got no prediction")
-    return HeldOutError(model.n, n_rows, error)
+    return HeldOutError.from_squares(model.n, n_rows, squares)

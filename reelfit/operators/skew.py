@@ -30,17 +30,19 @@ def is_hot_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return key_hash.isin([row.key_hash for row in hot]) if hot else None
 
 
-def cluster_by(rows: DataFrame, *key: str) -> DataFrame:
-    """Bring the rows of each key into one task, but leave hot keys spread over many.
+def cluster_by(rows: DataFrame, *key: str, sample_from: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each key into one task, except for hot keys, marked as ``scattered``.
 
     This pays before an aggregation whose state is much wider than its input rows: the narrow
-    rows are shuffled, and the wide state is then nearly complete on the map side.
+    rows are shuffled, and the wide state is then nearly complete on the map side. Hot keys are
+    looked for in ``sample_from``, if that has the same keys and is cheaper to read.
     """
-    hot = is_hot_key(rows, key)
+    hot = is_hot_key(rows if sample_from is None else sample_from, key)
     if hot is None:
-        return rows.repartition(*key)
-    salt = F.when(hot, F.hash(*rows.columns, F.spark_partition_id()))
-    return rows.withColumn("_salt", salt).repartition(*key, "_salt").drop("_salt")
+        return rows.repartition(*key).withColumn("scattered", F.lit(False))
+    salted = rows.withColumn("_salt", F.when(hot, F.hash(*rows.columns, F.spark_partition_id())))
+    clustered = salted.repartition(*key, "_salt")
+    return clustered.withColumn("scattered", F.isnotnull("_salt")).drop("_salt")
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

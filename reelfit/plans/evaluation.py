@@ -23,10 +23,13 @@ from reelfit.models.additive import (
     model_ladder,
 )
 from reelfit.models.backfit import backfit
-from reelfit.models.grid import GridFit, Trial, held_out_errors
+from reelfit.models.grid import fold_errors, held_out_errors
+from reelfit.models.two_stage import backtest
 from reelfit.models.validation import validate
 from reelfit.operators.bootstrap import RESAMPLES, rmse_interval
+from reelfit.operators.lookup import attach
 from reelfit.operators.splits import TEST_DRAW, Experiment, Holdout
+from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import materialize, scratch_scope
 from reelfit.runtime.session import small_table
 from reelfit.sources.inputs import Inputs
@@ -71,31 +74,27 @@ def cross_validate_models(
     """Compare the six models by cross-validation on the development set instead of one split."""
     inputs = Inputs(spark, data_dir)
     dev = Holdout(inputs.usable_ratings()).dev
-    folded = materialize(dev.select("user_id", "movie_id", "rating", fold(seed, n_folds).alias("part")))
-    folds = range(n_folds)
-    trials = [Trial(tuple(other for other in folds if other != held), held) for held in folds]
+    folded = materialize(dev.withColumn("fold", fold(seed, n_folds)).drop("ts"))
     ladder = model_ladder().values()
     rows = [
-        (held, model_no, *errors[setting])
-        for held, errors in enumerate(GridFit(folded, trials, ladder, inputs.film_traits()).errors())
+        (number, model_no, *errors[setting])
+        for number, errors in enumerate(fold_errors(folded, n_folds, ladder, inputs.film_traits()))
         for model_no, setting in enumerate(ladder, start=1)
     ]
-    return small_table(spark, rows, "fold long, model_no long, n_fit long, n_eval long, rmse double")
+    schema = "fold long, model_no long, n_fit long, n_eval long, rmse double"
+    return small_table(spark, rows, schema)
 
 
 @scratch_scope()
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the regularized model, refitted each New Year, would have predicted the year."""
-    dated = Inputs(spark, data_dir).usable_ratings().withColumn("part", F.year(rating_day()))
-    rows_in_year = dict(sorted(dated.where("part IS NOT NULL").groupBy("part").count().collect()))
-    years = list(rows_in_year)
-    trials = [Trial(tuple(years[:index]), year) for index, year in enumerate(years)]
-    errors = GridFit(dated, trials, [REGULARIZED]).errors() if trials else []
-    rows = []
-    for year, by_setting in zip(years, errors):
-        n_fit, n_scored, error = by_setting[REGULARIZED]
-        rows.append((year, n_fit, rows_in_year[year], n_scored, error))
-    return small_table(spark, rows, "rating_year long, n_fit long, n_rows long, n_scored long, rmse double")
+    ratings = Inputs(spark, data_dir).usable_ratings().withColumn("period", F.year(rating_day()))
+    rows = [
+        (year, error.n_fit, n_rows, error.n_eval, error.rmse)
+        for year, (n_rows, error) in backtest(ratings.dropna(subset="period")).items()
+    ]
+    schema = "rating_year long, n_fit long, n_rows long, n_scored long, rmse double"
+    return small_table(spark, rows, schema)
 
 
 @scratch_scope()
@@ -114,17 +113,23 @@ def error_by_support(
 ) -> DataFrame:
     """Show where shrinkage pays: test error with and without it, by a key's training ratings."""
     sets = Experiment(Inputs(spark, data_dir).usable_ratings())
-    residuals = GridFit.on_split(sets.train, sets.test, [Penalties(0.0, 0.0), REGULARIZED]).residuals()
-    sides = residuals.selectExpr(
-        "movie_penalty = 0 AS plain",
-        "residual",
-        "stack(2, 'movie', movie_n, 'user', user_n) AS (side, n_train)",
+    plain, regularized, test = in_parallel(
+        spark,
+        lambda: fit(sets.train, Penalties(0.0, 0.0)),
+        lambda: fit(sets.train, REGULARIZED),
+        lambda: sets.test,
     )
-    plain, residual = F.col("plain"), F.col("residual")
-    report = sides.groupBy("side", floor_power_of_two("n_train").alias("support")).agg(
-        F.count_if(plain).alias("n"),
-        rmse(F.when(plain, residual)).alias("rmse_plain"),
-        rmse(F.when(~plain, residual)).alias("rmse_regularized"),
+    once = plain.errors(test).selectExpr(*RATING_COLUMNS, "error AS plain_error")
+    counts = [plain.effects[stage.name].select(stage.count) for stage in plain.stages]
+    report = (
+        attach(regularized.errors(once), *counts)
+        .selectExpr("*", "stack(2, 'movie', movie_n, 'user', user_n) AS (side, n_train)")
+        .groupBy("side", floor_power_of_two("n_train").alias("support"))
+        .agg(
+            F.count("*").alias("n"),
+            rmse(F.col("plain_error")).alias("rmse_plain"),
+            rmse(F.col("error")).alias("rmse_regularized"),
+        )
     )
     return Store(spark, output_dir).write("error_by_support", report)
 
