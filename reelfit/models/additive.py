@@ -20,7 +20,7 @@ from reelfit.operators.lookup import Lookup, attach
 from reelfit.runtime.files import Location
 from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import materialize
-from reelfit.sources.store import Store, write_tables
+from reelfit.sources.store import Store
 
 STAGE_KEYS = {"movie": "movie_id", "user": "user_id", "year": "year", "genres": "genres"}
 TRAITS = ("year", "genres")
@@ -134,7 +134,8 @@ class AdditiveModel:
 
     def with_users(self, ratings: DataFrame, penalty: float = SHARED_PENALTY) -> AdditiveModel:
         """Add a user stage for just the users of ``ratings``, given all their fitted rows."""
-        return self._with_stage(Stage("user", penalty), self._remove(self._rows(ratings), self.stages))
+        residuals = self._remove(self._rows(ratings), self.stages)
+        return self._with_stage(Stage("user", penalty), residuals)
 
     def listing(self, key_name: str, key_type: str) -> DataFrame:
         """All effects in one table of ``stage``, the key, ``n`` and ``effect``."""
@@ -153,7 +154,8 @@ class AdditiveModel:
         """Write the mean and the stages to ``model.json`` and each effect table beside it."""
         stages = [asdict(stage) for stage in self.stages]
         (folder / "model.json").write_json({"mean": self.mean, "n": self.n, "stages": stages})
-        write_tables(folder, {name: table.rows for name, table in self.effects.items()})
+        writes = [partial(table.save, folder / name) for name, table in self.effects.items()]
+        in_parallel(folder.spark, *writes)
 
     def publish(self, store: Store, name: str) -> Location:
         """Replace the stored model of that name as a whole, and return where it now lies."""
@@ -165,12 +167,8 @@ class AdditiveModel:
     def load(cls, folder: Location) -> AdditiveModel:
         summary = (folder / "model.json").read_json()
         stages = tuple(Stage(**stage) for stage in summary["stages"])
-
-        def read(stage: Stage) -> tuple[str, Lookup]:
-            return stage.name, Lookup.over((folder / stage.name).read_table(), stage.key)
-
-        effects = in_parallel(folder.spark, *(partial(read, stage) for stage in stages))
-        return cls(summary["mean"], summary["n"], stages, dict(effects))
+        effects = {stage.name: Lookup.load(folder / stage.name) for stage in stages}
+        return cls(summary["mean"], summary["n"], stages, effects)
 
     def _with_effects(self, rows: DataFrame, stages: Sequence[Stage]) -> DataFrame:
         """Look up the effects of ``stages``. The movie table supplies traits the rows lack."""
@@ -195,19 +193,30 @@ class AdditiveModel:
         residual = F.expr(f"residual - n * ({' + '.join(stage.effect for stage in stages)})")
         return self._with_effects(groups, stages).withColumn("residual", residual)
 
-    def _with_stage(
-        self, stage: Stage, groups: DataFrame, film_traits: DataFrame | None = None
-    ) -> AdditiveModel:
+    def _with_stage(self, stage: Stage, groups: DataFrame) -> AdditiveModel:
         table = _merge(groups, [stage.key]).selectExpr(
             stage.key,
             f"n AS {stage.count}",
             f"residual / (n + {sql_double(stage.penalty)}) AS {stage.effect}",
         )
-        if stage.name == "movie" and film_traits is not None:
-            table = table.join(film_traits, "movie_id", "left")
         effects = {**self.effects, stage.name: Lookup.build(table, stage.key)}
         return replace(self, stages=(*self.stages, stage), effects=effects)
 
+    def _with_stages(self, stages: Sequence[Stage], ratings: DataFrame) -> AdditiveModel:
+        """Fit more stages. ``pending`` are those whose effects are still in the groups' sums."""
+        model, groups, pending = self, self._rows(ratings), list(self.stages)
+        for index, stage in enumerate(stages):
+            if pending[-1].name == "user":
+                # No later stage tells users apart, so one more pass over the ratings serves all.
+                film_keys = [key for key in ("movie_id", *TRAITS) if key in groups.columns]
+                films = _merge(model._remove(groups, pending[-1:]), film_keys)
+                later_keys = [later.key for later in stages[index:]]
+                groups = materialize(_merge(model._remove(films, pending[:-1]), later_keys))
+                pending = []
+            model = model._with_stage(stage, model._remove(groups, pending))
+            pending.append(stage)
+        return model
+
 
 def fit(
     ratings: DataFrame,
@@ -223,22 +232,29 @@ def fit(
     stages = stages.stages() if isinstance(stages, Penalties) else tuple(stages)
     if len({stage.name for stage in stages}) < len(stages):
         raise ValueError("a stage can be fitted only once")
-    if film_traits is not None and stages and stages[0].name != "movie":
+    if not stages:
+        return AdditiveModel(*ratings.selectExpr("avg(rating)", "count(1)").first())
+    if film_traits is not None and stages[0].name != "movie":
         ratings, film_traits = attach(ratings, Lookup.over(film_traits, "movie_id")), None
+    return _fit_first_stage(ratings, stages[0], film_traits)._with_stages(stages[1:], ratings)
 
-    model = AdditiveModel(*ratings.selectExpr("avg(rating)", "count(1)").first())
-    groups, pending = model._rows(ratings), []
-    for index, stage in enumerate(stages):
-        model = model._with_stage(stage, model._remove(groups, pending), film_traits)
-        later_keys = [later.key for later in stages[index + 1 :]]
-        if stage.name == "user" and later_keys:
-            # No later stage tells users apart, so one more pass over the ratings serves them all.
-            film_keys = [key for key in ("movie_id", *TRAITS) if key in groups.columns]
-            films = _merge(model._remove(groups, [stage]), film_keys)
-            groups, pending = materialize(_merge(model._remove(films, pending), later_keys)), []
-        else:
-            pending.append(stage)
-    return model
+
+def _fit_first_stage(
+    ratings: DataFrame, stage: Stage, film_traits: DataFrame | None
+) -> AdditiveModel:
+    """The mean and the first stage's effects, which both follow from the same sums."""
+    sums = ratings.groupBy(stage.key).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    if film_traits is not None:
+        sums = sums.join(film_traits, "movie_id", "left")
+    table = Lookup.build(sums, stage.key, mean="sum(stars) / sum(n)", n="coalesce(sum(n), 0)")
+    mean, n = table.measured["mean"], table.measured["n"]
+    effect = f"(stars - n * {sql_double(mean)}) / (n + {sql_double(stage.penalty)})"
+    effects = table.select(
+        F.col("n").alias(stage.count),
+        F.expr(effect).alias(stage.effect),
+        *(() if film_traits is None else TRAITS),
+    )
+    return AdditiveModel(mean, n, (stage,), {stage.name: effects})
 
 
 def _merge(groups: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -22,6 +22,9 @@ from reelfit.runtime.scratch import materialize_measuring
 _CALIBRATION_SHARE = 5
 _LOGISTIC_PENALTY = 1e-4
 
+# An effect with less variance than this differs only by rounding, and counts as constant.
+_NOISE_VARIANCE = 1e-24
+
 
 @dataclass(frozen=True)
 class EffectWeights:
@@ -55,6 +58,8 @@ def fit_effect_weights(model: AdditiveModel, held_out: DataFrame) -> EffectWeigh
     if means[-1] is None:
         return None
     covariance = np.reshape(covariances, (len(columns), len(columns)))
+    varies = covariance.diagonal() > _NOISE_VARIANCE
+    covariance *= np.outer(varies, varies)
     weights = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1], rcond=1e-13)[0]
     return EffectWeights(
         intercept=float(means[-1] - weights @ means[:-1]),

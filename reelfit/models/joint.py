@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import shrunk_mean, sql_double
-from reelfit.models.additive import SHARED_PENALTY, AdditiveModel, Stage
+from reelfit.models.additive import SHARED_PENALTY, AdditiveModel, Stage, fit
 from reelfit.operators.lookup import Lookup, attach
 
 TOLERANCE = 5e-5
@@ -37,7 +37,7 @@ def fit_jointly(
 ) -> JointFit:
     """Minimize the squared errors plus ``penalty`` times the squared effects, the mean fixed."""
     movie_stage = Stage("movie", penalty)
-    start = AdditiveModel(*ratings.selectExpr("avg(rating)", "count(1)").first())
+    start = fit(ratings, stages=())
     centred = ratings.withColumn("value", F.expr(f"rating - {sql_double(start.mean)}"))
 
     # ``residual`` is what the system leaves unexplained; ``change`` is the move of a plain refit.

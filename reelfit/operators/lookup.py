@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from reelfit.operators.skew import is_hot_key
+from reelfit.runtime.files import Location
 from reelfit.runtime.scratch import materialize_measuring
 from reelfit.runtime.session import shuffle_partitions
 
@@ -20,6 +21,7 @@ BROADCAST_SETTING = "spark.reelfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _SLOT_BYTES = 8
+_SUMMARY_FILE = "_lookup.json"
 
 
 class Lookup:
@@ -42,6 +44,18 @@ class Lookup:
         aggregates = [f"{sql} AS `{name}`" for name, sql in _size_aggregates(rows, key).items()]
         return cls(rows, key, rows.selectExpr(*aggregates).first().asDict())
 
+    @classmethod
+    def load(cls, folder: Location) -> Lookup:
+        summary = (folder / _SUMMARY_FILE).read_json()
+        rows = folder.spark.read.schema(summary["schema"]).parquet(folder.path)
+        return cls(rows, tuple(summary["key"]), summary["measured"])
+
+    def save(self, folder: Location) -> None:
+        """Write the table along with its size, so that loading it needs no scan."""
+        schema = folder.write_table(self.rows).schema.toDDL()
+        summary = {"schema": schema, "key": self.key, "measured": self.measured}
+        (folder / _SUMMARY_FILE).write_json(summary)
+
     @property
     def n_rows(self) -> int:
         return self.measured["_rows"]

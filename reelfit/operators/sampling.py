@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from reelfit.functions.numeric import sql_array, sql_double
 from reelfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING, digest, ticket
 from reelfit.operators.order_statistics import Population, select_ranks
-from reelfit.operators.ranking import with_position
-from reelfit.operators.skew import spread
+from reelfit.operators.ranking import with_running_total
+from reelfit.operators.skew import explode_range, spread
 from reelfit.runtime.scratch import materialize
 
 _QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
@@ -132,8 +132,12 @@ def _likely_last_ticket(draw: Draw, band_size: int) -> tuple[float, float]:
 
 
 def _break_tie(tied: DataFrame, draw: Draw, places: int) -> DataFrame:
-    """Share out a band's last places among rows with one ticket, however many copies they are."""
-    # Numbering the copies lets the sort spread them; storing the numbers keeps them fixed.
-    numbered = materialize(tied.withColumn("_copy", F.monotonically_increasing_id()))
-    ranked = with_position(numbered, [digest(draw.seed), "rating", *numbered.columns], "_place")
-    return ranked.withColumn("drawn", F.col("_place") <= places).drop("_copy", "_place")
+    """Share out a band's last places among the rows that hold its last winning ticket.
+
+    They may be a huge number of copies, so they are counted, put in order and expanded again.
+    """
+    copies = tied.groupBy(*tied.columns).agg(F.count("*").alias("_copies"))
+    order = [digest(draw.seed), "rating", *tied.columns]
+    counted = with_running_total(copies, order, "_copies", "_last")
+    rows = explode_range(counted, "_last - _copies + 1", "_last", "_place")
+    return materialize(rows.select(*tied.columns, (F.col("_place") <= places).alias("drawn")))

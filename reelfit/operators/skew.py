@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 256
@@ -60,9 +61,14 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``, two SQL expressions.
 
-    Ranges are cut into pieces that are shuffled, so that a long one is expanded by many tasks.
+    Ranges are cut into pieces that are shuffled, so that a long one is expanded by many tasks
+    and no array grows beyond the square root of its length.
     """
-    starts = f"explode(sequence(bigint({first}), bigint({last}), {_RANGE_PIECE}L)) AS _start"
-    numbers = f"explode(sequence(_start, least(_start + {_RANGE_PIECE - 1}, {last}))) AS {name}"
-    pieces = rows.where(f"{first} <= {last}").selectExpr("*", starts)
-    return pieces.repartition(*pieces.columns).selectExpr("*", numbers).drop("_start")
+    step = f"greatest({_RANGE_PIECE}L, ceil(sqrt(({last}) - ({first}))))"
+    pieces = rows.where(f"{first} <= {last}").selectExpr(
+        "*", f"explode(sequence(bigint({first}), bigint({last}), {step})) AS _start"
+    )
+    # A recomputed double can differ in its last bit, so only whole numbers may route a row.
+    whole = [field.name for field in pieces.schema if isinstance(field.dataType, IntegralType)]
+    numbers = f"explode(sequence(_start, least(_start + {step} - 1, {last}))) AS {name}"
+    return pieces.repartition(*whole).selectExpr("*", numbers).drop("_start")

@@ -174,30 +174,29 @@ def established_users(
     )
 
 
-def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+@scratch_scope()
+def approx_audience_sizes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate the distinct users of each genre combination, each release year and the whole log.
 
     The whole log's sketch is the union of the years' sketches, so it needs no work per rating.
     """
     inputs = Inputs(spark, data_dir)
-    sketches = (
+    segments = materialize(
         attach(inputs.usable_ratings(), Lookup.over(inputs.film_traits(), "movie_id"))
         .unpivot("user_id", ["year", "genres"], "dimension", "segment")
         .groupBy("dimension", "segment")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
-    )
-    is_overall = F.explode(F.when(F.col("dimension") == "year", F.lit([False, True])).otherwise(F.lit([False])))
-    return (
-        sketches.withColumn("overall", is_overall)
-        .groupBy(
-            F.expr("if(overall, 'all', dimension) AS dimension"),
-            F.expr("if(overall, NULL, segment) AS segment"),
-        )
         .agg(
-            F.sum("n").alias("n_ratings"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+            F.count("*").alias("n_ratings"),
+            F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
         )
     )
+    overall = segments.where("dimension = 'year'").selectExpr(
+        "'all'", "NULL", "coalesce(sum(n_ratings), 0)", "hll_union_agg(users)"
+    )
+    report = segments.union(overall).withColumn("approx_users", F.hll_sketch_estimate("users"))
+    return Store(spark, output_dir).write("audience_sizes", report.drop("users"))
 
 
 @scratch_scope()

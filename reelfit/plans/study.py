@@ -103,10 +103,8 @@ class Study:
         """Refuse to resume from stages that other settings or other archives produced."""
         archives = self._inputs.location("rating_archives").usage()
         wanted = {**asdict(self._settings), "archives": archives}
-        record = self._store.folder / "study.json"
-        if not record.exists():
-            record.write_json(wanted)
-        elif (found := record.read_json()) != wanted:
+        found = self._store.first_value("study_settings", wanted)
+        if found != wanted:
             raise ValueError(f"{self._store.folder} holds another study, run with {found}")
 
     def _once(self, dataset: str, publish: Callable[[str], object]) -> None:

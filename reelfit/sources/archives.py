@@ -7,6 +7,7 @@ and parsed by many tasks.
 
 import io
 import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -48,7 +49,9 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
+    struct.error,
     EOFError,
+    LookupError,
     OSError,
     OverflowError,
     RuntimeError,

@@ -13,6 +13,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,7 +75,8 @@ class Store:
     ) -> dict[str, DataFrame]:
         """Publish several tables as one version, unless ``check`` raises on the stored rows."""
         with self.new_version(name) as folder:
-            stored = write_tables(folder, tables)
+            writes = [partial((folder / table).write_table, rows) for table, rows in tables.items()]
+            stored = dict(zip(tables, in_parallel(self.spark, *writes)))
             if check:
                 check(stored)
             return stored
@@ -84,8 +86,9 @@ class Store:
         folder = self.current(name)
         return (folder / table if table else folder).read_table()
 
-
-def write_tables(folder: Location, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each table to a subfolder of its name, all at the same time."""
-    writes = [partial((folder / name).write_table, rows) for name, rows in tables.items()]
-    return dict(zip(tables, in_parallel(folder.spark, *writes)))
+    def first_value(self, name: str, value: Any) -> Any:
+        """Record a small JSON value for good, and return whichever was recorded first."""
+        if not self.has(name):
+            with self.new_version(name) as folder:
+                (folder / "value.json").write_json(value)
+        return (self.current(name) / "value.json").read_json()

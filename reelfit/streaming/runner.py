@@ -1,8 +1,10 @@
 """What all streaming jobs share: file sources, de-duplication and restartable micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.functions.ratings import on_scale
@@ -10,11 +12,13 @@ from reelfit.models.additive import AdditiveModel
 from reelfit.plans.fitting import published_model
 from reelfit.runtime.files import Location
 from reelfit.runtime.scratch import scratch_folder, scratch_scope
-from reelfit.runtime.session import session_settings, small_table
+from reelfit.runtime.session import session_settings, ship_with_tasks, small_table
 from reelfit.sources.inputs import SCHEMAS, Inputs
 from reelfit.sources.store import Store
 from reelfit.sources.text import with_file_places
 
+ship_with_tasks(__name__)
+
 # No event is ever too late, so state only grows. RocksDB keeps it on disk instead of the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,7 +53,7 @@ class StreamJob:
         self.store = Store(spark, output_dir)
         self._spark = spark
         self._pace = pace
-        self._progress = self.store.folder / "_streams" / name
+        self._progress = f"_streams/{name}"
 
     def source(self, name: str) -> DataFrame:
         """An input as a stream of the files that arrive in it."""
@@ -66,16 +70,21 @@ class StreamJob:
         return self.source("rating_feed").where(on_scale())
 
     def distinct_events(self) -> DataFrame:
-        """The usable events, each once however much later it is delivered again."""
-        return self.usable_events().dropDuplicates(["event_id"])
+        """The usable events, each once however much later it is delivered again.
+
+        A stream's ``dropDuplicates`` sends all copies of an event to one task, so a flood of
+        them is first thinned out where it is read.
+        """
+        events = self.usable_events()
+        return events.mapInArrow(_first_copies, events.schema).dropDuplicates(["event_id"])
 
     def model(self, name: str) -> AdditiveModel:
         """The stored model. A stream stays with the version that it first started on."""
-        record = self._progress / "model.json"
-        if not record.exists():
-            with scratch_scope():
-                record.write_json({"path": published_model(self.inputs, self.store, name).path})
-        return AdditiveModel.load(Location(self._spark, record.read_json()["path"]))
+        with scratch_scope():
+            published_model(self.inputs, self.store, name)
+        versions = self.store.versions(name)
+        first_used = self.store.first_value(f"{self._progress}/model_version", max(versions))
+        return AdditiveModel.load(versions[first_used])
 
     def run(
         self, rows: DataFrame, commit: Callable[[DataFrame, int], None], mode: str = "append"
@@ -96,8 +105,9 @@ class StreamJob:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
+        checkpoint = self.store.folder / self._progress / "checkpoint"
         with session_settings(self._spark, _STATE_SETTINGS):
-            query = writer.start(checkpointLocation=(self._progress / "checkpoint").path)
+            query = writer.start(checkpointLocation=checkpoint.path)
         try:
             query.awaitTermination()
         finally:
@@ -105,3 +115,8 @@ class StreamJob:
         if not handled:
             # Before any file has arrived, readers should find empty tables rather than none.
             handle(small_table(self._spark, [], rows.schema.toDDL()), -1)
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
