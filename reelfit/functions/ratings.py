@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
+PAIR = ("user_id", "movie_id")
+RATING_COLUMNS = (*PAIR, "rating", "ts")
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0

@@ -78,6 +78,7 @@ class Penalties:
         return tuple(math.inf if penalty is None else float(penalty) for penalty in astuple(self))
 
 
+UNSHRUNK = Penalties(movie=0.0, user=0.0)
 REGULARIZED = Penalties(SHARED_PENALTY, SHARED_PENALTY)
 FULL = Penalties(SHARED_PENALTY, SHARED_PENALTY, YEAR_PENALTY, GENRE_PENALTY)
 
@@ -87,7 +88,7 @@ def model_ladder(full: Penalties = FULL) -> dict[str, Penalties]:
     return {
         "Global Mean": Penalties(),
         "Movie Mean Model": Penalties(movie=0.0),
-        "Movie Mean with User Effect Model": Penalties(movie=0.0, user=0.0),
+        "Movie Mean with User Effect Model": UNSHRUNK,
         "Regularized Movie Mean and User Effects": replace(full, year=None, genres=None),
         "Regularized Movie Mean and User Effects, with Year Effect": replace(full, genres=None),
         "Regularized Movie Mean and User Effects, with Year and Genre Effects": full,
@@ -130,7 +131,8 @@ class AdditiveModel:
 
     def user_levels(self) -> Lookup:
         """``user_id, level``: the rest of a prediction, the mean plus the user's effect."""
-        return self.effects["user"].select(F.expr(f"{sql_double(self.mean)} + user_effect AS level"))
+        level = F.expr(f"{sql_double(self.mean)} + user_effect")
+        return self.effects["user"].select(level.alias("level"))
 
     def with_users(self, ratings: DataFrame, penalty: float = SHARED_PENALTY) -> AdditiveModel:
         """Add a user stage for just the users of ``ratings``, given all their fitted rows."""
@@ -176,7 +178,8 @@ class AdditiveModel:
         for stage in stages:
             table = self.effects[stage.name]
             offered = set(table.rows.columns) - {stage.key, *rows.columns}
-            lookups.append(table.select(stage.effect, *(name for name in TRAITS if name in offered)))
+            traits = [trait for trait in TRAITS if trait in offered]
+            lookups.append(table.select(stage.effect, *traits))
         neutral = {stage.effect: 0.0 for stage in stages if stage.name in TRAITS}
         joined = attach(rows, *lookups)
         return joined.fillna(neutral) if neutral else joined

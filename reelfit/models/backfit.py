@@ -1,22 +1,25 @@
 """Backfitting: refitting the four stages again and again, each on what the other three leave.
 
-A sweep reads the ratings twice, once per user and once per film. The year and genre stages and
-both errors then follow from the per-film sums.
+A sweep reads the ratings twice, once per user and once per film. The film table keeps the count,
+sum and squares of each film's ratings net of the mean and the user effects, for train and test.
+The three other stages and both errors follow from those sums.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.numeric import shrunk_mean, sql_double
-from reelfit.models.additive import FULL, Penalties
+from reelfit.functions.numeric import shrunk_mean
+from reelfit.models.additive import FULL, TRAITS, Penalties
+from reelfit.models.validation import HeldOutError, squares_without
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.runtime.scratch import materialize, materialize_measuring
 
-_FILM_EFFECTS = "(movie_effect + year_effect + genres_effect)"
+_FILM_STAGES = ("movie", *TRAITS)
+_FILM_PART = "(movie_effect + year_effect + genres_effect)"
+_SETS = {"train": "is_train", "test": "NOT is_train"}
 
 
 class SweepErrors(NamedTuple):
@@ -34,59 +37,64 @@ def backfit(
     columns = ("user_id", "movie_id", "rating")
     both = train.selectExpr(*columns, "true AS is_train").union(test.selectExpr(*columns, "false"))
     stored, measured = materialize_measuring(both, mean="avg(if(is_train, rating, NULL))")
-    rows = stored.withColumn("residual", F.expr(f"rating - {sql_double(measured['mean'])}"))
+    rows = stored.withColumn("residual", F.col("rating") - measured["mean"])
 
     unfitted = _film_sums(rows).join(film_traits, "movie_id", "left")
-    zeros = {"year_effect": F.lit(0.0), "genres_effect": F.lit(0.0)}
+    zeros = {f"{trait}_effect": F.lit(0.0) for trait in TRAITS}
     films = Lookup.build(unfitted.withColumns(zeros), "movie_id")
     while True:
         films = _sweep(rows, films, penalties)
-        yield SweepErrors(_rmse(films, "train"), _rmse(films, "test"))
+        yield SweepErrors(*(_rmse(films, name) for name in _SETS))
 
 
 def _sweep(rows: DataFrame, films: Lookup, penalties: Penalties) -> Lookup:
-    movie_effect = _left_by("year_effect + genres_effect") / (F.col("train_n") + penalties.movie)
-    films = films.select(
-        "year", "genres", "year_effect", "genres_effect", movie_effect.alias("movie_effect")
-    )
+    movie_penalty, user_penalty, year_penalty, genre_penalty = penalties.as_numbers()
+    movie_effect = (_left_for("movie") / (F.col("train_n") + movie_penalty)).alias("movie_effect")
+    films = films.select(*TRAITS, movie_effect, "year_effect", "genres_effect")
 
-    film_parts = films.select(F.expr(f"{_FILM_EFFECTS} AS film_part"))
-    user_effect = shrunk_mean(F.expr("residual - film_part"), penalties.user).alias("user_effect")
+    net = attach(rows, _refit_users(rows, films, user_penalty), how="inner")
+    sums = _film_sums(net.withColumn("residual", F.expr("residual - user_effect")))
+    table = materialize(sums.join(films.rows, "movie_id"))
+    table = _refit_trait(table, "year", year_penalty)
+    table = _refit_trait(table, "genres", genre_penalty)
+
+    totals = {}
+    for name in _SETS:
+        loss = squares_without(_FILM_PART, f"{name}_n", f"{name}_sum", f"{name}_squares")
+        totals |= {f"{name}_n": f"sum({name}_n)", f"{name}_loss": f"sum({loss})"}
+    return Lookup.build(table, "movie_id", **totals)
+
+
+def _refit_users(rows: DataFrame, films: Lookup, penalty: float) -> Lookup:
+    film_parts = films.select(F.expr(f"{_FILM_PART} AS film_part"))
     fitted = attach(rows.where("is_train"), film_parts, how="inner")
-    users = Lookup.build(fitted.groupBy("user_id").agg(user_effect), "user_id")
+    effect = shrunk_mean(F.expr("residual - film_part"), penalty).alias("user_effect")
+    return Lookup.build(fitted.groupBy("user_id").agg(effect), "user_id")
 
-    net = attach(rows, users, how="inner").withColumn("residual", F.expr("residual - user_effect"))
-    sums = materialize(_film_sums(net).join(films.rows.drop("year_effect"), "movie_id"))
-    sums = _refit(sums, "year", "movie_effect + genres_effect", penalties.year)
-    sums = _refit(sums.drop("genres_effect"), "genres", "movie_effect + year_effect", penalties.genres)
 
-    totals = {}
-    for part in ("train", "test"):
-        explained = f"{_FILM_EFFECTS} * (2 * {part}_sum - {part}_n * {_FILM_EFFECTS})"
-        totals |= {f"{part}_n": f"sum({part}_n)", f"{part}_loss": f"sum({part}_squares - {explained})"}
-    return Lookup.build(sums, "movie_id", **totals)
+def _refit_trait(table: DataFrame, trait: str, penalty: float) -> DataFrame:
+    effect = (F.sum(_left_for(trait)) / (F.sum("train_n") + penalty)).alias(f"{trait}_effect")
+    effects = Lookup.build(table.groupBy(trait).agg(effect), trait)
+    return attach(table.drop(f"{trait}_effect"), effects)
+
+
+def _left_for(stage: str) -> Column:
+    """A film's training sum without the effects of the other two film stages."""
+    others = " + ".join(f"{other}_effect" for other in _FILM_STAGES if other != stage)
+    return F.expr(f"train_sum - train_n * ({others})")
 
 
 def _film_sums(rows: DataFrame) -> DataFrame:
     sums = []
-    for part, belongs in (("train", "is_train"), ("test", "NOT is_train")):
+    for name, belongs in _SETS.items():
         sums += [
-            F.expr(f"count_if({belongs}) AS {part}_n"),
-            F.expr(f"sum(if({belongs}, residual, 0)) AS {part}_sum"),
-            F.expr(f"sum(if({belongs}, residual * residual, 0)) AS {part}_squares"),
+            F.expr(f"count_if({belongs}) AS {name}_n"),
+            F.expr(f"sum(if({belongs}, residual, 0)) AS {name}_sum"),
+            F.expr(f"sum(if({belongs}, residual * residual, 0)) AS {name}_squares"),
         ]
     return rows.groupBy("movie_id").agg(*sums)
 
 
-def _left_by(other_effects: str) -> Column:
-    return F.expr(f"train_sum - train_n * ({other_effects})")
-
-
-def _refit(sums: DataFrame, trait: str, other_effects: str, penalty: float) -> DataFrame:
-    effect = F.sum(_left_by(other_effects)) / (F.sum("train_n") + penalty)
-    return attach(sums, Lookup.build(sums.groupBy(trait).agg(effect.alias(f"{trait}_effect")), trait))
-
-
-def _rmse(films: Lookup, part: str) -> float | None:
-    n = films.measured[f"{part}_n"]
-    return math.sqrt(max(films.measured[f"{part}_loss"], 0.0) / n) if n else None
+def _rmse(films: Lookup, name: str) -> float | None:
+    n_fit, n, loss = (films.measured[total] for total in ("train_n", f"{name}_n", f"{name}_loss"))
+    return HeldOutError.from_squares(n_fit, n, loss).rmse

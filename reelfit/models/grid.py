@@ -116,7 +116,9 @@ class _Grid:
             for penalty in self._movie_penalties
         )
         rows = attach(fitted, self._movies.select("movie_n", "movie_stars"), how="inner")
-        users = rows.groupBy("user_id").agg(F.expr(f"{counts} AS user_n"), F.expr(f"{sums} AS user_sums"))
+        users = rows.groupBy("user_id").agg(
+            F.expr(f"{counts} AS user_n"), F.expr(f"{sums} AS user_sums")
+        )
         return Lookup.build(users, "user_id")
 
     def _sum_by_cell(self) -> DataFrame:
@@ -168,7 +170,8 @@ class _Grid:
         return f"rating - {mean} - {effect}"
 
     def _after_user_stage(self, movie_penalty: float, user_penalty: float) -> str:
-        slot = f"trial * {len(self._movie_penalties)} + {self._movie_penalties.index(movie_penalty)}"
+        penalties = self._movie_penalties
+        slot = f"trial * {len(penalties)} + {penalties.index(movie_penalty)}"
         effect = f"user_sums[{slot}] / (user_n[trial] + {sql_double(user_penalty)})"
         return f"({self._after_movie_stage('trial', movie_penalty)} - {effect})"
 

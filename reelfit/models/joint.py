@@ -4,16 +4,20 @@ Given the movie effects, each user's effect has a closed form. That leaves a lin
 movie effects alone, which is solved by preconditioned conjugate gradients. An iteration costs the
 same as refitting both sides once, but a handful suffice where alternating refits can need over a
 thousand, for instance when one user has rated one film again and again.
+
+The solver's vectors are columns of one table of films: ``movie_effect`` is the solution so far,
+``residual`` what it leaves unexplained, and ``direction`` the way it moves next.
 """
 
+import math
 from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.numeric import shrunk_mean, sql_double
-from reelfit.models.additive import SHARED_PENALTY, AdditiveModel, Stage, fit
+from reelfit.functions.numeric import shrunk_mean
+from reelfit.models.additive import SHARED_PENALTY, AdditiveModel, Penalties, fit
 from reelfit.operators.lookup import Lookup, attach
 
 TOLERANCE = 5e-5
@@ -36,53 +40,57 @@ def fit_jointly(
     max_iterations: int = MAX_ITERATIONS,
 ) -> JointFit:
     """Minimize the squared errors plus ``penalty`` times the squared effects, the mean fixed."""
-    movie_stage = Stage("movie", penalty)
-    start = fit(ratings, stages=())
-    centred = ratings.withColumn("value", F.expr(f"rating - {sql_double(start.mean)}"))
+    first_stage = fit(ratings, Penalties(movie=penalty))
+    films = _start(first_stage, ratings, penalty)
 
-    # ``residual`` is what the system leaves unexplained; ``change`` is the move of a plain refit.
     change = F.col("residual") / (F.col("movie_n") + penalty)
-    unexplained = _sums_net_of_users(centred, penalty).withColumnRenamed("total", "residual")
-    films = Lookup.build(unexplained, "movie_id").select(
-        "movie_n", "residual", F.lit(0.0).alias("movie_effect"), F.lit(0.0).alias("direction")
-    )
-    iterations, earlier_size = 0, float("inf")
+    progress = [F.sum(change * F.col("residual")), F.coalesce(F.max(F.abs(change)), F.lit(0.0))]
+    iterations, earlier_size = 0, math.inf
     while True:
-        size, largest = films.rows.agg(F.sum(change * F.col("residual")), F.max(F.abs(change))).first()
-        largest = largest or 0.0
+        size, largest = films.rows.agg(*progress).first()
         if largest <= tolerance or iterations == max_iterations:
             break
         direction = (change + size / earlier_size * F.col("direction")).alias("direction")
-        aimed = films.select("movie_n", "residual", "movie_effect", direction)
-        films = _step_along(aimed, size, ratings, penalty)
+        aimed = films.select("movie_n", "movie_effect", "residual", direction)
+        films = _step(aimed, size, ratings, penalty)
         iterations, earlier_size = iterations + 1, size
 
-    effects = {"movie": films.select("movie_n", "movie_effect")}
-    model = replace(start, stages=(movie_stage,), effects=effects).with_users(ratings, penalty)
-    return JointFit(model, iterations, largest, largest <= tolerance)
+    solved = replace(first_stage, effects={"movie": films.select("movie_n", "movie_effect")})
+    return JointFit(solved.with_users(ratings, penalty), iterations, largest, largest <= tolerance)
 
 
-def _step_along(films: Lookup, size: float, ratings: DataFrame, penalty: float) -> Lookup:
+def _start(first_stage: AdditiveModel, ratings: DataFrame, penalty: float) -> Lookup:
+    """All movie effects at zero, so the residual is whatever the users cannot explain."""
+    centred = ratings.withColumn("value", F.col("rating") - first_stage.mean)
+    film_sum = F.col("movie_effect") * (F.col("movie_n") + penalty)
+    films = (
+        first_stage.effects["movie"]
+        .rows.join(_absorbed_by_users(centred, ratings, penalty), "movie_id")
+        .select("movie_id", "movie_n", (film_sum - F.col("absorbed")).alias("residual"))
+        .withColumns({"movie_effect": F.lit(0.0), "direction": F.lit(0.0)})
+    )
+    return Lookup.build(films, "movie_id")
+
+
+def _step(films: Lookup, size: float, ratings: DataFrame, penalty: float) -> Lookup:
     """Move the effects along ``direction`` to the lowest point of the objective."""
     values = attach(ratings, films.select(F.col("direction").alias("value")), how="inner")
-    totals = _sums_net_of_users(values, penalty).select("movie_id", "total")
-    response = F.col("total") + penalty * F.col("direction")
+    absorbed = films.rows.join(_absorbed_by_users(values, ratings, penalty), "movie_id")
+    response = (F.col("movie_n") + penalty) * F.col("direction") - F.col("absorbed")
     responded = Lookup.build(
-        films.rows.join(totals, "movie_id").withColumn("response", response).drop("total"),
-        "movie_id",
-        curvature="sum(direction * response)",
+        absorbed.withColumn("response", response), "movie_id", curvature="sum(direction * response)"
     )
     length = size / responded.measured["curvature"]
     return responded.select(
         "movie_n",
-        (F.col("residual") - length * F.col("response")).alias("residual"),
         (F.col("movie_effect") + length * F.col("direction")).alias("movie_effect"),
+        (F.col("residual") - length * F.col("response")).alias("residual"),
         "direction",
     )
 
 
-def _sums_net_of_users(values: DataFrame, penalty: float) -> DataFrame:
-    """Per film, the count and ``total`` of ``value`` after each user's shrunk mean is removed."""
-    user_means = values.groupBy("user_id").agg(shrunk_mean(F.col("value"), penalty).alias("own"))
-    net = attach(values, Lookup.build(user_means, "user_id"), how="inner")
-    return net.groupBy("movie_id").agg(F.expr("count(1) AS movie_n"), F.expr("sum(value - own) AS total"))
+def _absorbed_by_users(values: DataFrame, ratings: DataFrame, penalty: float) -> DataFrame:
+    """Fit user effects to each rating's ``value``, and sum them over each film's ratings."""
+    effects = values.groupBy("user_id").agg(shrunk_mean(F.col("value"), penalty).alias("effect"))
+    rows = attach(ratings, Lookup.build(effects, "user_id"), how="inner")
+    return rows.groupBy("movie_id").agg(F.sum("effect").alias("absorbed"))

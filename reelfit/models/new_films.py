@@ -61,7 +61,9 @@ def cross_fit(
     examples = films.where("observed_effect IS NOT NULL").select(
         fold.alias("fold"), _slots().alias("slots"), "observed_effect"
     )
-    entries = examples.mapInArrow(partial(_sum_products, n_folds=n_folds), "entry long, value double")
+    entries = examples.mapInArrow(
+        partial(_sum_products, n_folds=n_folds), "entry long, value double"
+    )
     products = np.zeros((n_folds, _SLOTS + 1, _SLOTS + 1))
     for entry, value in entries.groupBy("entry").sum("value").collect():
         products.flat[entry] = value
@@ -89,12 +91,14 @@ def _sum_products(batches: Iterator[pa.RecordBatch], n_folds: int) -> Iterator[p
     products = np.zeros((n_folds, _SLOTS + 1, _SLOTS + 1))
     for batch in batches:
         slots, folds = batch["slots"], batch["fold"].to_numpy()
-        design = np.zeros((len(batch), _SLOTS + 1))
-        design[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = 1
-        design[:, _SLOTS] = batch["observed_effect"].to_numpy()
+        used, columns = np.unique(slots.flatten().to_numpy(), return_inverse=True)
+        design = np.zeros((len(batch), len(used) + 1))
+        design[slots.value_parent_indices().to_numpy(), columns] = 1
+        design[:, -1] = batch["observed_effect"].to_numpy()
+        places = np.ix_([*used, _SLOTS], [*used, _SLOTS])
         for fold in range(n_folds):
             own = design[folds == fold]
-            products[fold] += own.T @ own
+            products[fold][places] += own.T @ own
     entries = np.flatnonzero(products)
     yield pa.record_batch({"entry": entries, "value": products.flat[entries]})
 

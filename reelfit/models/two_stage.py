@@ -74,7 +74,8 @@ def backtest(
         levels = batch["levels"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
         for period, level in zip(periods, levels.T):
             known = ~np.isnan(level)
-            yield np.where(known, rating - level, 0), rated_in < period, known & (rated_in == period)
+            residual = np.where(known, rating - level, 0)
+            yield residual, rated_in < period, known & (rated_in == period)
 
     totals = _totals(
         ratings.select("user_id", "movie_id", "rating", "period"),
@@ -98,8 +99,8 @@ def _film_levels(ratings: DataFrame, means: Iterable[tuple[int, float]], penalty
             past.period < start.period,
             {sql_struct(n="so_far.n + past.n", stars="so_far.stars + past.stars")},
             so_far),
-        total -> start.mean
-            + (total.stars - total.n * start.mean) / (nullif(total.n, 0) + {sql_double(penalty)}))"""
+        total -> start.mean + (total.stars - total.n * start.mean)
+                              / (nullif(total.n, 0) + {sql_double(penalty)}))"""
     films = (
         ratings.groupBy("movie_id", "period")
         .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))

@@ -6,7 +6,9 @@ import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelfit.functions.numeric import sql_array, sql_double
 from reelfit.models.additive import AdditiveModel
 from reelfit.operators.checks import DataCheckError
 
@@ -39,3 +41,30 @@ def validate(model: AdditiveModel, held_out: DataFrame) -> HeldOutError:
     if n_scored < n_rows:
         raise DataCheckError(f"{n_rows - n_scored} of {n_rows} held-out ratings got no prediction")
     return HeldOutError.from_squares(model.n, n_rows, squares)
+
+
+def with_stage_errors(model: AdditiveModel, ratings: DataFrame, name: str) -> DataFrame:
+    """Add an array: a rating's error under the mean alone, and then after each stage."""
+    terms = [f"rating - {sql_double(model.mean)}", *(stage.effect for stage in model.stages)]
+    errors = sql_array(" - ".join(terms[:count]) for count in range(1, len(terms) + 1))
+    return model.predict(ratings).select(*ratings.columns, F.expr(errors).alias(name))
+
+
+def step_gains(ratings: DataFrame) -> DataFrame:
+    """How much each entry of an ``errors`` array lowers the mean squared error of the one before.
+
+    One user's errors are not independent, so the standard error treats users as the sample.
+    """
+    gain = "pow(errors[step], 2) - pow(error, 2)"
+    users = (
+        ratings.selectExpr("*", "posexplode(slice(errors, 2, size(errors))) AS (step, error)")
+        .groupBy("step", "user_id")
+        .agg(F.expr("count(1) AS n"), F.expr(f"sum({gain}) AS gain"))
+    )
+    mean = "(sum(gain) / sum(n))"
+    variance = f"var_samp(gain) - {mean} * (2 * covar_samp(gain, n) - {mean} * var_samp(n))"
+    return users.groupBy("step").agg(
+        F.expr("sum(n) AS n_test"),
+        F.expr(f"{mean} AS mse_gain"),
+        F.expr(f"sqrt(count(1) * abs({variance})) / sum(n) AS standard_error"),
+    )

@@ -51,7 +51,9 @@ def _fold_users_into_films(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _leaders(edges: DataFrame, step: int) -> Lookup:
     """For each node with an edge, the first among itself and its neighbours."""
     neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    first = neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {step})) AS other"))
+    first = neighbours.groupBy("node").agg(
+        F.expr(f"min_by(other, xxhash64(other, {step})) AS other")
+    )
     leader = f"if(xxhash64(other, {step}) < xxhash64(node, {step}), other, node) AS leader"
     return Lookup.build(first.selectExpr("node", leader), "node")
 
@@ -67,9 +69,9 @@ def _merge_nodes(nodes: DataFrame, leaders: Lookup) -> DataFrame:
 
 def _merge_edges(edges: DataFrame, leaders: Lookup) -> tuple[DataFrame, int]:
     """The distinct edges between different leaders, and their number."""
-    one_end = attach(edges.selectExpr("a AS node", "b"), leaders).selectExpr("leader AS a", "b AS node")
+    one_end = attach(edges.selectExpr("a AS node", "b"), leaders)
     merged = (
-        attach(one_end, leaders)
+        attach(one_end.selectExpr("leader AS a", "b AS node"), leaders)
         .where("a != leader")
         .selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b")
         .distinct()

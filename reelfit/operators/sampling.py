@@ -57,7 +57,7 @@ class Bands:
 
 
 def quartile_bands(ratings: DataFrame) -> Bands:
-    """Cut at the exact, interpolated quartiles. Equal cuts merge; one at the minimum is left out."""
+    """Cut at the distinct values above the minimum among the exact, interpolated quartiles."""
 
     def ranks_for(size: int) -> set[int]:
         places = [1 + (size - 1) * quartile for quartile in _QUARTILES]

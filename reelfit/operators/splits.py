@@ -1,6 +1,6 @@
 """Development, validation, training and test sets.
 
-A model can only be judged on users and films it has seen, so a drawn rating is held out only if
+A model can only be tested on users and films it has seen, so a drawn rating is held out only if
 its user and its film each occur among the undrawn ratings. The outer split returns the other
 drawn ratings to the development set. The inner split drops them.
 """

@@ -5,10 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfit.functions.ratings import PAIR
 from reelfit.operators.lookup import Lookup, attach
 
-PAIR = ("user_id", "movie_id")
-
 
 def latest_per_pair(ratings: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each user and film's greatest row by the ``order`` columns, null being least.

@@ -88,10 +88,8 @@ SETS = f"{RATED},\n{four_sets()}"
 
 def scored(rows: str, model: str, stages: Stages) -> str:
     """A subquery: the rows with ``mu``, each ``<key>_effect`` and the ``prediction``."""
-    effects = {
-        key: f"{model}_{key}.effect" if key.endswith("_id") else f"coalesce({model}_{key}.effect, 0)"
-        for key in stages
-    }
+    if_unknown = {"movie_id": "NULL", "user_id": "NULL", "year": 0, "genres": 0}
+    effects = {key: f"coalesce({model}_{key}.effect, {if_unknown[key]})" for key in stages}
     mu = f"(SELECT mu FROM {model})"
     columns = "".join(f"{effect} AS {key}_effect, " for key, effect in effects.items())
     joins = "".join(
@@ -103,7 +101,7 @@ def scored(rows: str, model: str, stages: Stages) -> str:
 
 
 def fitted(model: str, rows: str, stages: Stages) -> str:
-    """``<model>`` with ``n`` and ``mu``, and per stage ``<model>_<key>`` with ``n`` and ``effect``."""
+    """``<model>`` with ``n, mu``, and for each stage ``<model>_<key>`` with ``n, effect``."""
     parts = [f"{model} AS MATERIALIZED (SELECT count(*) AS n, avg(rating) AS mu FROM {rows})"]
     earlier = {}
     for key, penalty in stages.items():
@@ -124,7 +122,8 @@ def parsed_ratings(lines: str) -> str:
     SELECT * EXCLUDE (field),
            CASE WHEN status = 'ok' THEN {whole_number("field[1]")} END AS user_id,
            CASE WHEN status = 'ok' THEN {whole_number("field[2]")} END AS movie_id,
-           CASE WHEN status = 'ok' AND regexp_full_match(field[3], ' *-?[0-9]{{1,18}}([.][0-9]+)? *')
+           CASE WHEN status = 'ok'
+                 AND regexp_full_match(field[3], ' *-?[0-9]{{1,18}}([.][0-9]+)? *')
                 THEN field[3]::DOUBLE END AS rating,
            CASE WHEN status = 'ok' THEN {whole_number("field[4]")} END AS ts
     FROM (

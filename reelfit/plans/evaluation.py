@@ -1,4 +1,4 @@
-"""Jobs that compare the models on the test set and judge the final one on the validation set."""
+"""Jobs that compare the models on the test set and measure the final one on validation."""
 
 from dataclasses import replace
 from itertools import islice
@@ -17,6 +17,7 @@ from reelfit.functions.ratings import (
 from reelfit.models.additive import (
     FULL,
     REGULARIZED,
+    UNSHRUNK,
     AdditiveModel,
     Penalties,
     fit,
@@ -25,7 +26,7 @@ from reelfit.models.additive import (
 from reelfit.models.backfit import backfit
 from reelfit.models.grid import fold_errors, held_out_errors
 from reelfit.models.two_stage import backtest
-from reelfit.models.validation import validate
+from reelfit.models.validation import step_gains, validate, with_stage_errors
 from reelfit.operators.bootstrap import RESAMPLES, rmse_interval
 from reelfit.operators.lookup import attach
 from reelfit.operators.splits import TEST_DRAW, Experiment, Holdout
@@ -55,13 +56,37 @@ def model_leaderboard(
     return Store(spark, output_dir).write("leaderboard", leaderboard)
 
 
+@scratch_scope()
+def compare_model_steps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tell real steps on the leaderboard from noise: each model's gain over the one before.
+
+    A ``mse_gain`` within two ``standard_error`` of zero could be down to the choice of users.
+    """
+    inputs = Inputs(spark, data_dir)
+    sets = Experiment(inputs.usable_ratings())
+    plain, full, test = in_parallel(
+        spark,
+        lambda: fit(sets.train, UNSHRUNK),
+        lambda: fit(sets.train, FULL, inputs.film_traits()),
+        lambda: sets.test,
+    )
+    # Models 1 to 3 are the stages of the unshrunk fit; 4 to 6 are the last three of the full one.
+    both = with_stage_errors(full, with_stage_errors(plain, test, "plain"), "shrunk")
+    gains = step_gains(both.selectExpr("user_id", "concat(plain, slice(shrunk, 3, 3)) AS errors"))
+    report = gains.selectExpr("step + 2L AS model_no", "n_test", "mse_gain", "standard_error")
+    return Store(spark, output_dir).write("model_steps", report)
+
+
 @scratch_scope()
 def effect_ablation(spark: SparkSession, data_dir: str, penalties: Penalties = FULL) -> DataFrame:
     """Show what each effect is worth: the test error of the full model refitted without it."""
     inputs = Inputs(spark, data_dir)
     sets = Experiment(inputs.usable_ratings())
     variants = {"none": penalties}
-    variants |= {stage.name: replace(penalties, **{stage.name: None}) for stage in penalties.stages()}
+    for stage in penalties.stages():
+        variants[stage.name] = replace(penalties, **{stage.name: None})
     errors = held_out_errors(sets.train, sets.test, variants.values(), inputs.film_traits())
     rows = [(left_out, errors[setting].rmse) for left_out, setting in variants.items()]
     return small_table(spark, rows, "left_out string, rmse double")
@@ -115,7 +140,7 @@ def error_by_support(
     sets = Experiment(Inputs(spark, data_dir).usable_ratings())
     plain, regularized, test = in_parallel(
         spark,
-        lambda: fit(sets.train, Penalties(0.0, 0.0)),
+        lambda: fit(sets.train, UNSHRUNK),
         lambda: fit(sets.train, REGULARIZED),
         lambda: sets.test,
     )

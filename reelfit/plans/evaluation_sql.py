@@ -24,7 +24,7 @@ _PREDICTED = f"""{SETS}, {fitted("model", "dev", FULL_STAGES)},
 predicted AS {scored("validation", "model", FULL_STAGES)}"""
 
 _WITHOUT = {
-    left_out.removesuffix("_id"): {key: penalty for key, penalty in FULL_STAGES.items() if key != left_out}
+    left_out.removesuffix("_id"): {key: FULL_STAGES[key] for key in FULL_STAGES if key != left_out}
     for left_out in ("none", *FULL_STAGES)
 }
 
@@ -67,6 +67,26 @@ LEADERBOARD = statement(
     ),
 )
 
+_SQUARES_BY_USER = union_all(
+    f"""SELECT {number}::BIGINT AS model_no, user_id, count(*) AS n,
+           sum((rating - prediction) ** 2) AS squares
+    FROM {scored("test", f"model{number}", stages)} GROUP BY user_id"""
+    for number, stages in SIX_MODELS.items()
+)
+
+MODEL_STEP_GAINS = statement(
+    SETS,
+    *(fitted(f"model{number}", "train", stages) for number, stages in SIX_MODELS.items()),
+    f"""gains AS (
+        SELECT *, lag(squares) OVER (PARTITION BY user_id ORDER BY model_no) - squares AS gain
+        FROM ({_SQUARES_BY_USER}))""",
+    """SELECT model_no, sum(n)::BIGINT AS n_test, mse_gain,
+           sqrt(count(*) * var_samp(gain - n * mse_gain)) / sum(n) AS standard_error
+    FROM gains JOIN (SELECT model_no, sum(gain) / sum(n) AS mse_gain FROM gains GROUP BY model_no)
+         USING (model_no)
+    WHERE model_no > 1 GROUP BY model_no, mse_gain""",
+)
+
 ABLATION_ERRORS = statement(
     SETS,
     *(fitted(f"no_{name}", "train", stages) for name, stages in _WITHOUT.items()),
@@ -88,7 +108,8 @@ YEARLY_BACKTEST = statement(
     f"dated AS (SELECT *, year({RATING_DAY}) AS rating_year FROM rated WHERE rating_year > 0)",
     """past AS MATERIALIZED (
         SELECT y.rating_year, user_id, movie_id, rating
-        FROM (SELECT DISTINCT rating_year FROM dated) y JOIN dated ON dated.rating_year < y.rating_year)""",
+        FROM (SELECT DISTINCT rating_year FROM dated) y
+        JOIN dated ON dated.rating_year < y.rating_year)""",
     "means AS (SELECT rating_year, count(*) AS n_fit, avg(rating) AS mu FROM past GROUP BY ALL)",
     """films AS (
         SELECT rating_year, movie_id, sum(rating - mu) / (count(*) + 4.9e0) AS movie_effect

@@ -11,6 +11,7 @@ from reelfit.models.additive import (
     FULL,
     REGULARIZED,
     SHARED_PENALTY,
+    UNSHRUNK,
     AdditiveModel,
     Penalties,
     Stage,
@@ -48,8 +49,8 @@ def fit_user_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Measure how generous each user is once the films' own levels are out, without shrinkage."""
-    model = fit(Inputs(spark, data_dir).usable_ratings(), Penalties(movie=0.0, user=0.0))
-    effects = model.effects["user"].rows.selectExpr("user_id", "user_n AS n", "user_effect AS effect")
+    model = fit(Inputs(spark, data_dir).usable_ratings(), UNSHRUNK)
+    effects = model.effects["user"].rows.toDF("user_id", "n", "effect")
     return Store(spark, output_dir).write("user_effects", effects)
 
 
@@ -153,7 +154,8 @@ def refit_with_new_ratings(
     events = inputs.table("rating_feed").select(*RATING_COLUMNS, "event_id").distinct()
     logged = rating_log.read().where("event_id IS NOT NULL")
     rating_log.append(events.join(logged, "event_id", "left_anti").select(*events.columns))
-    refitted = fit(rating_log.read().where(on_scale()), REGULARIZED).publish(store, REGULARIZED_MODEL)
+    model = fit(rating_log.read().where(on_scale()), REGULARIZED)
+    refitted = model.publish(store, REGULARIZED_MODEL)
 
     old = AdditiveModel.load(first).listing("key_id", "long")
     new = AdditiveModel.load(refitted).listing("key_id", "long")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.functions.ratings import RATING_COLUMNS
+from reelfit.functions.ratings import PAIR, RATING_COLUMNS
 from reelfit.operators.catalog import last_entries, with_year
 from reelfit.operators.checks import require_unique
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.upserts import PAIR, as_unchanged, changed_rows, latest_per_pair
+from reelfit.operators.upserts import as_unchanged, changed_rows, latest_per_pair
 from reelfit.runtime.scratch import materialize, scratch_scope
 from reelfit.sources.archives import unpack
 from reelfit.sources.incremental import KeyedTable
@@ -84,7 +84,8 @@ def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Add title, genres and release year to every row of the log, usable or not."""
     inputs = Inputs(spark, data_dir)
     catalog = Lookup.over(with_year(inputs.table("movies")), "movie_id")
-    return Store(spark, output_dir).write("enriched_ratings", attach(inputs.table("ratings"), catalog))
+    enriched = attach(inputs.table("ratings"), catalog)
+    return Store(spark, output_dir).write("enriched_ratings", enriched)
 
 
 def extract_release_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ MERGED_LATEST_RATINGS = statement(
     _RATING_LINES,
     f"logged AS (SELECT * FROM ratings WHERE {ON_SCALE} QUALIFY {_IS_LATEST})",
     f"""merged AS (
-        SELECT * FROM (FROM ratings UNION ALL SELECT user_id, movie_id, rating, ts FROM parsed_ratings)
+        FROM (FROM ratings UNION ALL SELECT user_id, movie_id, rating, ts FROM parsed_ratings)
         WHERE {ON_SCALE} QUALIFY {_IS_LATEST})""",
     """SELECT m.*, CASE WHEN l.rating IS NULL THEN 'inserted'
                      WHEN m.rating = l.rating AND m.ts IS NOT DISTINCT FROM l.ts THEN 'unchanged'

@@ -6,7 +6,8 @@ _UNSHRUNK = f"{RATED}, {fitted('plain', 'rated', {'movie_id': 0})}"
 
 _RANKED_GENRES = f"""{SETS},
 ranked AS (
-    SELECT genres, row_number() OVER (ORDER BY round(avg(rating), 9) DESC, genres NULLS LAST) AS rank,
+    SELECT genres,
+           row_number() OVER (ORDER BY round(avg(rating), 9) DESC, genres NULLS LAST) AS rank,
            avg(rating) AS genre_mean, count(*) AS n_genre
     FROM dev GROUP BY genres)"""
 
@@ -31,12 +32,14 @@ SHRINKAGE_RANKS = statement(
     """SELECT movie_id, title, p.n, p.effect AS raw_effect, s.effect AS shrunk_effect,
            row_number() OVER (ORDER BY round(p.effect, 9) DESC, movie_id) AS raw_rank,
            row_number() OVER (ORDER BY round(s.effect, 9) DESC, movie_id) AS shrunk_rank
-    FROM plain_movie_id p JOIN shrunk_movie_id s USING (movie_id) LEFT JOIN movies USING (movie_id)""",
+    FROM plain_movie_id p JOIN shrunk_movie_id s USING (movie_id)
+    LEFT JOIN movies USING (movie_id)""",
 )
 
 YEAR_MEANS = statement(
     SETS,
-    """SELECT year, avg(rating) AS year_mean, avg(rating) - (SELECT avg(rating) FROM train) AS res_error
+    """SELECT year, avg(rating) AS year_mean,
+           avg(rating) - (SELECT avg(rating) FROM train) AS res_error
     FROM dev GROUP BY year""",
 )
 

@@ -1,6 +1,6 @@
 """Jobs that look for faults and imbalances in the rating log before it is modelled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import RATING_COLUMNS, on_scale
@@ -26,7 +26,7 @@ def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         "off_step": on_scale() & (F.col("rating") % RATING_STEP != 0),
     }
 
-    def rows_where(fault):
+    def rows_where(fault: Column) -> Column:
         return F.sum(F.when(fault, F.col("all")).otherwise(0))
 
     # Each level of grouping counts one kind of repeat and shrinks the input of the next.
@@ -81,7 +81,8 @@ def approx_dominant_keys(
     most_keys = int(1 / min_share) + 1
     tracked = max(_TRACKED_KEYS, 10 * most_keys)
     sketches = [
-        f"approx_top_k({side}_id, {most_keys}, {tracked}) AS {side}_keys" for side in ("movie", "user")
+        f"approx_top_k({side}_id, {most_keys}, {tracked}) AS {side}_keys"
+        for side in ("movie", "user")
     ]
     return (
         Inputs(spark, data_dir)

@@ -9,7 +9,8 @@ _FAULTY_ROWS = {
     "off_scale": f"ratings WHERE isnan(rating) OR NOT ({ON_SCALE})",
     "off_step": f"ratings WHERE {ON_SCALE} AND rating * 2 <> floor(rating * 2)",
     "repeated_row": "(FROM ratings EXCEPT ALL SELECT DISTINCT * FROM ratings)",
-    "repeated_pair": "(FROM ratings QUALIFY row_number() OVER (PARTITION BY user_id, movie_id) > 1)",
+    "repeated_pair": """(
+        FROM ratings QUALIFY row_number() OVER (PARTITION BY user_id, movie_id) > 1)""",
     "unlisted_movie": "ratings ANTI JOIN movies USING (movie_id)",
     "no_year": f"ratings JOIN movies USING (movie_id) WHERE {YEAR} IS NULL",
 }

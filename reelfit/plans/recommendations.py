@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.films import genre_labels
 from reelfit.functions.numeric import best_first, sql_double
-from reelfit.functions.ratings import liked
+from reelfit.functions.ratings import PAIR
 from reelfit.models.additive import FULL, REGULARIZED, SHARED_PENALTY, AdditiveModel, Penalties, fit
 from reelfit.operators.catalog import with_titles
 from reelfit.operators.lookup import Lookup, attach
@@ -17,8 +17,8 @@ from reelfit.operators.ranking import top_k_per_group, with_position
 from reelfit.operators.skew import explode_range
 from reelfit.operators.splits import Experiment
 from reelfit.operators.tables import stacked
-from reelfit.operators.upserts import PAIR
 from reelfit.recommend.genre_tastes import recommend_by_taste
+from reelfit.recommend.hit_rates import list_quality, new_likes
 from reelfit.recommend.one_user import CLIENT_ID, best_for_user, score_catalog
 from reelfit.recommend.shared_order import LIST_SIZE, FilmOrder, as_served, film_order, recommend
 from reelfit.runtime.parallel import in_parallel
@@ -41,7 +41,8 @@ def recommend_for_user(
     inputs = Inputs(spark, data_dir)
     sets = Experiment(inputs.usable_ratings())
     best = best_for_user(sets.train, sets.dev, user_id, list_size)
-    return Store(spark, output_dir).write("user_recommendations", with_titles(best, inputs.titles()))
+    titled = with_titles(best, inputs.titles())
+    return Store(spark, output_dir).write("user_recommendations", titled)
 
 
 @scratch_scope()
@@ -107,9 +108,10 @@ def recommend_for_requests(
         .when(F.col("available") == 0, "nothing_unseen")
     )
     places = explode_range(sized.where(reason.isNull()), "1", "least(list_size, available)", "rank")
+    unanswered = sized.where(reason.isNotNull())
     tables = {
         "lists": attach(places.select("request_id", "user_id", "rank"), lists, how="inner"),
-        "unanswered": sized.select(*requests.columns, reason.alias("reason")).dropna(subset="reason"),
+        "unanswered": unanswered.select(*requests.columns, reason.alias("reason")),
     }
     return Store(spark, output_dir).write_together("requested_lists", tables)["lists"]
 
@@ -120,9 +122,11 @@ def recommend_by_genre_taste(
 ) -> DataFrame:
     """Give each requesting user a list that also follows their own genre tastes."""
     inputs = Inputs(spark, data_dir)
-    model, history = _model_for(_requesters(inputs.table("recommend_requests")), inputs.usable_ratings())
+    requesters = _requesters(inputs.table("recommend_requests"))
+    model, history = _model_for(requesters, inputs.usable_ratings())
     lists = recommend_by_taste(model, inputs.table("movies"), history, list_size)
-    return Store(spark, output_dir).write("taste_recommendations", with_titles(lists, inputs.titles()))
+    titled = with_titles(lists, inputs.titles())
+    return Store(spark, output_dir).write("taste_recommendations", titled)
 
 
 @scratch_scope()
@@ -166,25 +170,25 @@ def recommendation_hit_rate(
     The model's lists are set against simply offering the most rated unseen films.
     """
     sets = Experiment(Inputs(spark, data_dir).usable_ratings())
-    model, (likes, users) = in_parallel(
-        spark, lambda: fit(sets.train, _MOVIE_STAGE), lambda: _new_likes(sets)
+    model, likes = in_parallel(
+        spark, lambda: fit(sets.train, _MOVIE_STAGE), lambda: new_likes(sets.validation, sets.dev)
+    )
+    users = materialize(
+        likes.rows.groupBy("user_id")
+        .agg(F.count("*").alias("n_liked"))
+        .join(sets.train.select("user_id").distinct(), "user_id", "left_semi")
+        .withColumn("list_size", F.lit(LIST_SIZE))
     )
 
     def quality(score: str) -> DataFrame:
         films = model.effects["movie"].rows.selectExpr("movie_id", f"{score} AS score")
-        lists = FilmOrder(films).best_unseen(users.withColumn("list_size", F.lit(LIST_SIZE)), sets.dev)
-        hits = attach(lists, likes, how="left_semi").groupBy("user_id").agg(F.count("*").alias("hits"))
-        return users.join(hits, "user_id", "left").fillna({"hits": 0}).selectExpr(
-            "count(1) AS n_users",
-            "coalesce(sum(hits), 0) AS n_hits",
-            "avg(int(hits > 0)) AS hit_rate",
-            f"avg(hits) / {LIST_SIZE} AS precision_at_{LIST_SIZE}",
-            f"avg(hits / n_liked) AS recall_at_{LIST_SIZE}",
-        )
+        return list_quality(FilmOrder(films).best_unseen(users, sets.dev), likes, users, LIST_SIZE)
 
-    by_effect, by_count = in_parallel(spark, lambda: quality("movie_effect"), lambda: quality("movie_n"))
-    report = stacked("strategy", model=by_effect, most_rated=by_count)
-    return Store(spark, output_dir).write("hit_rates", report.select("strategy", *by_effect.columns))
+    by_effect, by_count = in_parallel(
+        spark, lambda: quality("movie_effect"), lambda: quality("movie_n")
+    )
+    both = stacked("strategy", model=by_effect, most_rated=by_count)
+    return Store(spark, output_dir).write("hit_rates", both.select("strategy", *by_effect.columns))
 
 
 @scratch_scope()
@@ -220,13 +224,3 @@ def _model_for(users: Lookup, ratings: DataFrame) -> tuple[AdditiveModel, DataFr
         lambda: materialize(attach(ratings.drop("ts"), users.select(), how="left_semi")),
     )
     return films.with_users(history), history
-
-
-def _new_likes(sets: Experiment) -> tuple[Lookup, DataFrame]:
-    """Pairs liked in validation and absent from dev; and ``n_liked`` of their users in train."""
-    liked_pairs = Lookup.build(sets.validation.where(liked()).select(*PAIR).distinct(), *PAIR)
-    known = attach(sets.dev.select(*PAIR), liked_pairs, how="left_semi").distinct()
-    likes = Lookup.build(liked_pairs.rows.join(known, list(PAIR), "left_anti"), *PAIR)
-    counts = likes.rows.groupBy("user_id").agg(F.count("*").alias("n_liked"))
-    trained = sets.train.select("user_id").distinct()
-    return likes, materialize(counts.join(trained, "user_id", "left_semi"))

@@ -91,7 +91,8 @@ GENRE_TOP_LISTS = statement(
     LABELS,
     fitted("model", "rated", {"movie_id": 4.9}),
     """SELECT label,
-           row_number() OVER (PARTITION BY label ORDER BY round(mu + effect, 9) DESC, movie_id) AS rank,
+           row_number() OVER (
+               PARTITION BY label ORDER BY round(mu + effect, 9) DESC, movie_id) AS rank,
            movie_id, title, m.n, mu + effect AS prediction
     FROM model, model_movie_id m JOIN film_labels USING (movie_id) JOIN movies USING (movie_id)
     QUALIFY rank <= 5""",

@@ -96,14 +96,15 @@ def split_balance(spark: SparkSession, data_dir: str, output_dir: str | None = N
             F.stddev_samp("rating").alias("sd_rating"),
         )
 
-    report = stacked(
+    figures = stacked(
         "split",
         dev=describe(sets.dev),
         validation=describe(sets.validation),
         train=describe(sets.train),
         test=describe(sets.test),
     )
-    return Store(spark, output_dir).write("split_balance", report.select("split", *report.columns[:-1]))
+    report = figures.select("split", *figures.drop("split").columns)
+    return Store(spark, output_dir).write("split_balance", report)
 
 
 @scratch_scope()

@@ -40,7 +40,8 @@ def _error(rows: str, model_no: int, model: str) -> str:
 
 ARCHIVE_HOLDOUT = statement(
     _SETS,
-    union_all(f"SELECT * EXCLUDE (year), '{name}' AS split FROM {name}" for name in ("dev", "validation")),
+    """SELECT * EXCLUDE (year), 'dev' AS split FROM dev
+    UNION ALL SELECT * EXCLUDE (year), 'validation' FROM validation""",
 )
 
 STUDY_ERRORS = statement(

@@ -62,7 +62,8 @@ def sweep_separate_penalties(spark: SparkSession, data_dir: str, highest: int =
     curve = error_curve(sets.train, sets.test, settings)
     best = best_setting(curve)
     rows = [(each.movie, each.user, error, each == best) for each, error in curve.items()]
-    return small_table(spark, rows, "movie_penalty long, user_penalty long, rmse double, is_best boolean")
+    schema = "movie_penalty long, user_penalty long, rmse double, is_best boolean"
+    return small_table(spark, rows, schema)
 
 
 @scratch_scope()

@@ -11,11 +11,14 @@ it can still beat that floor (Fagin, Lotem and Naor, "Optimal Aggregation Algori
 Middleware", 2001).
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.films import genre_labels
 from reelfit.functions.numeric import SCORE_DECIMALS, best_first, sql_double
+from reelfit.functions.ratings import PAIR
 from reelfit.models.additive import SHARED_PENALTY, AdditiveModel
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import top_k_per_group, with_position
@@ -63,42 +66,74 @@ def recommend_by_taste(
 ) -> DataFrame:
     """``user_id, rank, movie_id, prediction`` for every user of a movie and user model."""
     films = labelled_films(model, movies)
+    all_tastes = fit_tastes(model, films, history, penalty).drop("n")
     (entries, pages), tastes, seen = in_parallel(
         history.sparkSession,
         lambda: _shelve(films),
-        lambda: Lookup.build(fit_tastes(model, films, history, penalty).drop("n"), "user_id", "label"),
-        lambda: materialize(history.select("user_id", "movie_id").distinct()),
-    )
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        unseen = _predict(candidates, tastes).join(seen, ["user_id", "movie_id"], "left_anti")
-        return top_k_per_group(unseen, ["user_id"], best_first("prediction"), list_size)
-
-    # The first k + s films of the full shelf hold k that are new to someone who has seen s.
-    whole = seen.groupBy("user_id").agg(F.expr(f"count(1) + {list_size} AS depth"))
-    shelves = whole.selectExpr("user_id", f"{_ALL_FILMS} AS label", "0D AS bonus", "depth").union(
-        tastes.rows.where("taste > 0").selectExpr("user_id", "label", "taste", f"{_FIRST_PAGE}L")
-    )
-
-    levels = model.user_levels()
-    fronts = attach(shelves, levels, pages.select("front", "back"), how="inner")
-    first_look = explode_range(fronts, "front", "least(front + depth - 1, back)", "position")
-    floors = (
-        best_of(attach(first_look, entries, how="inner"))
-        .where(F.col("rank") == list_size)
-        .selectExpr("user_id", f"round(prediction, {SCORE_DECIMALS}) AS floor", "movie_id AS floor_id")
-    )
-
-    users = Lookup.build(levels.rows.join(floors, "user_id", "left"), "user_id")
-    promising = (
-        attach(shelves.drop("depth"), users, pages.select("pages"), how="inner")
-        .selectExpr("*", "inline(pages)")
-        .where(_may_reach_floor("best_effect", "lowest_id"))
-        .drop("pages", "best_effect", "lowest_id")
+        lambda: Lookup.build(all_tastes, "user_id", "label"),
+        lambda: materialize(history.select(*PAIR).distinct()),
     )
-    second_look = attach(explode_range(promising, "first", "last", "position"), entries, how="inner")
-    lists = best_of(second_look.where(_may_reach_floor("movie_effect", "movie_id")))
-    return lists.select("user_id", "rank", "movie_id", "prediction")
+    search = _ShelfSearch(model.user_levels(), tastes, seen, entries, pages, list_size)
+    return search.lists().select("user_id", "rank", "movie_id", "prediction")
+
+
+@dataclass(frozen=True)
+class _ShelfSearch:
+    """The two looks at the shelves, for all users at once."""
+
+    levels: Lookup
+    tastes: Lookup
+    seen: DataFrame
+    entries: Lookup
+    pages: Lookup
+    list_size: int
+
+    def lists(self) -> DataFrame:
+        users = Lookup.build(self.levels.rows.join(self._floors(), "user_id", "left"), "user_id")
+        promising = (
+            attach(self._shelves(), users, self.pages.select("pages"), how="inner")
+            .selectExpr("*", "inline(pages)")
+            .where(_may_reach_floor("best_effect", "lowest_id"))
+            .drop("pages", "best_effect", "lowest_id")
+        )
+        films = self._films_between(promising, "first", "last")
+        return self._best_of(films.where(_may_reach_floor("movie_effect", "movie_id")))
+
+    def _floors(self) -> DataFrame:
+        """The last entry of each list that the fronts of a user's shelves can fill.
+
+        The first k + s films of the full shelf hold k that are new to someone who has seen s,
+        so only a user with fewer than k unseen films goes without a floor.
+        """
+        n_seen = self.seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
+        users = Lookup.build(self.levels.rows.join(n_seen, "user_id"), "user_id")
+        shelves = attach(self._shelves(), users, self.pages.select("front", "back"), how="inner")
+        depth = f"if(label = {_ALL_FILMS}, n_seen + {self.list_size}, {_FIRST_PAGE})"
+        films = self._films_between(shelves, "front", f"least(front + {depth} - 1, back)")
+        floor = F.round("prediction", SCORE_DECIMALS).alias("floor")
+        last_entries = self._best_of(films).where(F.col("rank") == self.list_size)
+        return last_entries.select("user_id", floor, F.col("movie_id").alias("floor_id"))
+
+    def _shelves(self) -> DataFrame:
+        """The shelves worth a user's look, with the most that their taste can add to each."""
+        favoured = self.tastes.rows.where("taste > 0").withColumnRenamed("taste", "bonus")
+        return favoured.union(self.levels.rows.selectExpr("user_id", _ALL_FILMS, "0D"))
+
+    def _films_between(self, ranges: DataFrame, first: str, last: str) -> DataFrame:
+        return attach(explode_range(ranges, first, last, "position"), self.entries, how="inner")
+
+    def _best_of(self, candidates: DataFrame) -> DataFrame:
+        """Each user's best unseen candidates. A film found on several shelves keeps its mean."""
+        by_label = candidates.selectExpr(
+            *PAIR, "level + movie_effect AS base", "explode_outer(labels) AS label"
+        )
+        unseen = (
+            attach(by_label, self.tastes)
+            .groupBy(*PAIR)
+            .agg(F.expr("max(base) + avg(coalesce(taste, 0)) AS prediction"))
+            .join(self.seen, list(PAIR), "left_anti")
+        )
+        return top_k_per_group(unseen, ["user_id"], best_first("prediction"), self.list_size)
 
 
 def _shelve(films: Lookup) -> tuple[Lookup, Lookup]:
@@ -127,15 +162,6 @@ def _shelve(films: Lookup) -> tuple[Lookup, Lookup]:
     return Lookup.over(entries.drop("label"), "position"), Lookup.build(pages, "label")
 
 
-def _predict(candidates: DataFrame, tastes: Lookup) -> DataFrame:
-    """One prediction per user and film. A film found on several shelves keeps the same mean."""
-    by_label = candidates.selectExpr(
-        "user_id", "movie_id", "level + movie_effect AS base", "explode_outer(labels) AS label"
-    )
-    prediction = F.expr("max(base) + avg(coalesce(taste, 0)) AS prediction")
-    return attach(by_label, tastes).groupBy("user_id", "movie_id").agg(prediction)
-
-
 def _may_reach_floor(effect: str, movie_id: str) -> str:
     """SQL: could such a film rank with the floor or above it? The slack covers rounding errors."""
     bound = f"round(level + {effect} + bonus + 1e-12D, {SCORE_DECIMALS})"

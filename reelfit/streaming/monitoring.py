@@ -53,8 +53,8 @@ def stream_daily_rmse(
         )
         days.upsert(figures, number)
 
-    events = job.distinct_events()
-    job.run(events.select("user_id", "movie_id", "rating", rating_day().alias("rating_day")), commit)
+    day = rating_day().alias("rating_day")
+    job.run(job.distinct_events().select(day, "user_id", "movie_id", "rating"), commit)
     return days.read().drop("error_sum", "square_sum")
 
 

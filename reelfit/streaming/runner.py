@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfit.functions.ratings import on_scale
 from reelfit.models.additive import AdditiveModel
 from reelfit.plans.fitting import published_model
-from reelfit.runtime.files import Location
 from reelfit.runtime.scratch import scratch_folder, scratch_scope
 from reelfit.runtime.session import session_settings, ship_with_tasks, small_table
 from reelfit.sources.inputs import SCHEMAS, Inputs
@@ -25,6 +24,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

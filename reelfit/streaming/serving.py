@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import sql_double
+from reelfit.functions.ratings import PAIR
 from reelfit.models.additive import AdditiveModel
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.upserts import PAIR
 from reelfit.plans.fitting import REGULARIZED_MODEL
 from reelfit.recommend.shared_order import LIST_SIZE, film_order
 from reelfit.runtime.scratch import materialize, scratch_scope
@@ -60,12 +60,14 @@ class ListRefresher:
         self._streamed.append(events.select(*PAIR), number)
         totals = Lookup.build(added_to_stored(self._users, self._sums_by_user(events)), "user_id")
         film = F.struct("rank", "movie_id", F.expr("level + score AS prediction"))
-        lists = self._lists(totals).groupBy("user_id").agg(F.sort_array(F.collect_list(film)).alias("films"))
+        films = F.sort_array(F.collect_list(film)).alias("films")
+        lists = self._lists(totals).groupBy("user_id").agg(films)
         self._users.upsert(totals.rows.join(lists, "user_id", "left"), number)
 
     def _sums_by_user(self, events: DataFrame) -> DataFrame:
         residual = f"rating - {sql_double(self._model.mean)} - coalesce(movie_effect, 0)"
-        by_user = attach(events, self._model.effects["movie"].select("movie_effect")).groupBy("user_id")
+        movie_effects = self._model.effects["movie"].select("movie_effect")
+        by_user = attach(events, movie_effects).groupBy("user_id")
         return by_user.agg(F.count("*").alias("n_events"), F.expr(f"sum({residual}) AS residual"))
 
     def _lists(self, totals: Lookup) -> DataFrame:

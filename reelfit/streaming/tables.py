@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import sql_double
-from reelfit.functions.ratings import RATING_COLUMNS
+from reelfit.functions.ratings import PAIR, RATING_COLUMNS
 from reelfit.models.additive import SHARED_PENALTY
 from reelfit.operators.catalog import with_year
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.upserts import PAIR, latest_per_pair
+from reelfit.operators.upserts import latest_per_pair
 from reelfit.sources.incremental import AppendTable, KeyedTable
 from reelfit.sources.store import Store
 from reelfit.sources.text import accepted, number_lines, quarantined, screen_ratings
@@ -21,7 +21,7 @@ _LINE_IDS_PER_BATCH = 1 << 40
 def stream_ingest_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Load arriving rating lines into an enriched table; each lands once, there or in quarantine."""
+    """Load each arriving rating line exactly once, into an enriched table or a quarantine."""
     job = StreamJob(spark, "ingest_lines", data_dir, output_dir, pace)
     catalog = Lookup.over(with_year(job.inputs.table("movies")), "movie_id")
     loaded = AppendTable(job.store, "streamed_ratings")

@@ -12,7 +12,7 @@ from reelfit.recommend.shared_order import recommend
 from reelfit.runtime.session import small_table
 from reelfit.sources.store import Store
 from tests import brute_force
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows
 
 RATINGS = "user_id long, movie_id long, rating double"
 SIX_ERRORS = [0.707107, 0.677003, 0.420813, 0.529994, 0.673464, 0.653117]
@@ -32,7 +32,8 @@ def held_out(spark):
 @pytest.fixture(scope="module")
 def traits(spark):
     rows = [(10, "1995", "Comedy"), (20, "1995", "Action|Drama"), (30, "2001", "Comedy")]
-    return small_table(spark, [*rows, (40, "2001", "Drama")], "movie_id long, year string, genres string")
+    rows.append((40, "2001", "Drama"))
+    return small_table(spark, rows, "movie_id long, year string, genres string")
 
 
 @pytest.fixture(scope="module")

@@ -22,12 +22,13 @@ DEFAULTS = dict(zip(KEYS, (4.9, 4.9, 0, 35)))
 
 @pytest.fixture(scope="module")
 def train_and_test(odd_dir):
-    return [query(odd_dir, statement(SETS, f"FROM {name}")).to_pandas() for name in ("train", "test")]
+    selects = ("FROM train", "FROM test")
+    return [query(odd_dir, statement(SETS, select)).to_pandas() for select in selects]
 
 
 def test_settled_effects_reproduce_themselves(spark, odd_dir, odd_inputs, tmp_path):
     result = converge_movie_user_effects(spark, odd_dir, str(tmp_path)).toPandas()
-    sides = {stage: rows.set_index("key_id").sort_index() for stage, rows in result.groupby("stage")}
+    sides = {stage: rows.set_index("key_id") for stage, rows in result.groupby("stage")}
     rows = odd_inputs.usable_ratings().toPandas()
     for side, other in (("movie", "user"), ("user", "movie")):
         residual = rows.rating - rows.rating.mean() - rows[f"{other}_id"].map(sides[other].effect)
@@ -43,7 +44,8 @@ def test_settled_effects_reproduce_themselves(spark, odd_dir, odd_inputs, tmp_pa
 def test_the_joint_fit_is_the_ridge_solution(odd_inputs):
     ratings = odd_inputs.usable_ratings().where("user_id < 9 AND movie_id < 6")
     rows = ratings.toPandas()
-    design = pd.get_dummies(rows[["movie_id", "user_id"]].astype(str), ["movie", "user"], dtype=float)
+    keys = rows[["movie_id", "user_id"]].astype(str)
+    design = pd.get_dummies(keys, prefix=["movie", "user"], dtype=float)
     gram = design.T @ design + 2 * np.eye(design.shape[1])
     solution = np.linalg.solve(gram, design.T @ (rows.rating - rows.rating.mean()))
     listing = fit_jointly(ratings, penalty=2, tolerance=1e-9).model.listing("key", "long").collect()

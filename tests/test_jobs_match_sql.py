@@ -50,6 +50,7 @@ STATEMENTS = {
     fitting.score_requested_pairs: fitting_sql.REQUESTED_PREDICTIONS,
     fitting.refit_with_new_ratings: fitting_sql.EFFECT_MOVES,
     evaluation.model_leaderboard: evaluation_sql.LEADERBOARD,
+    evaluation.compare_model_steps: evaluation_sql.MODEL_STEP_GAINS,
     evaluation.effect_ablation: evaluation_sql.ABLATION_ERRORS,
     evaluation.cross_validate_models: evaluation_sql.CROSS_VALIDATION_ERRORS,
     evaluation.backtest_by_year: evaluation_sql.YEARLY_BACKTEST,

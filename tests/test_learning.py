@@ -8,13 +8,14 @@ from pytest import approx
 from reelfit.functions.ratings import RATING_COLUMNS
 from reelfit.models.blending import LikeModel
 from reelfit.models.factors import FactorModel, fit_factors
-from reelfit.models.new_films import NewFilmModel, cross_fit
+from reelfit.models.new_films import RIDGE_PENALTY, NewFilmModel, cross_fit
 from reelfit.plans import learning
 from reelfit.plans.common_sql import FULL_STAGES, SETS, fitted, scored, statement
 from reelfit.plans.evaluation_sql import MOVIE_USER_VALIDATION
 from reelfit.plans.fitting_sql import REGULARIZED_EFFECTS
 from reelfit.runtime.session import small_table
 from reelfit.sources.store import Store
+from tests import sample_data
 from tests.brute_force import root_mean_square
 from tests.compare import assert_same_rows, query
 
@@ -56,7 +57,8 @@ def test_like_probabilities_beat_the_base_rate(spark, data_dir, tmp_path):
     result = learning.learn_like_probability(spark, data_dir, str(tmp_path))
     assert_same_rows(result.select(*RATING_COLUMNS), query(data_dir, VALIDATION_ROWS))
     rows = result.toPandas()
-    share = query(data_dir, statement(SETS, "SELECT avg((rating >= 4)::INT) FROM dev"))[0][0].as_py()
+    liked_in_dev = query(data_dir, statement(SETS, "SELECT rating >= 4 AS liked FROM dev"))
+    share = liked_in_dev["liked"].to_numpy().mean()
     assert (rows.liked == (rows.rating >= 4)).all() and rows.probability.between(0, 1).all()
     assert ((rows.probability - rows.liked) ** 2).mean() < 0.9 * ((share - rows.liked) ** 2).mean()
 
@@ -67,7 +69,8 @@ def test_like_probabilities_beat_the_base_rate(spark, data_dir, tmp_path):
 def test_year_and_genres_say_something_about_a_film(spark, data_dir, tmp_path):
     rows = learning.learn_new_movie_effects(spark, data_dir, str(tmp_path))
     effects = f"(FROM ({REGULARIZED_EFFECTS}) WHERE stage = 'movie')"
-    listed = f"SELECT movie_id, effect AS observed_effect FROM movies LEFT JOIN {effects} ON movie_id = key_id"
+    listed = f"""SELECT movie_id, effect AS observed_effect
+        FROM movies LEFT JOIN {effects} ON movie_id = key_id"""
     assert_same_rows(rows.drop("estimated_effect"), query(data_dir, listed))
     films = rows.toPandas()
     assert np.isfinite(films.estimated_effect).all()
@@ -76,7 +79,8 @@ def test_year_and_genres_say_something_about_a_film(spark, data_dir, tmp_path):
     assert miss < 0.95 * rated.observed_effect.std()
 
     stored = NewFilmModel.load(Store(spark, str(tmp_path)).current("new_film_model"))
-    strangers = small_table(spark, [("0001", "Unheard|Of"), (None, None)], "year string, genres string")
+    unheard_of = [("0001", "Unheard|Of"), (None, None)]
+    strangers = small_table(spark, unheard_of, "year string, genres string")
     assert all(abs(row[0]) < 1 for row in strangers.select(stored.estimate()).collect())
 
 
@@ -93,7 +97,8 @@ def test_a_films_own_effect_does_not_reach_its_estimate(odd_inputs):
 
 def test_effect_weights_are_the_least_squares_solution(spark, odd_dir):
     select = f"FROM {scored('test', 'model', FULL_STAGES)}"
-    rows = query(odd_dir, statement(SETS, fitted("model", "train", FULL_STAGES), select)).to_pandas()
+    model = fitted("model", "train", FULL_STAGES)
+    rows = query(odd_dir, statement(SETS, model, select)).to_pandas()
     design = np.column_stack([np.ones(len(rows)), *(rows[f"{key}_effect"] for key in FULL_STAGES)])
     weights = np.linalg.lstsq(design, rows.rating)[0]
     error = root_mean_square(rows.rating - design @ weights)
@@ -102,3 +107,22 @@ def test_effect_weights_are_the_least_squares_solution(spark, odd_dir):
     terms = ("intercept", "movie", "user", "year", "genres")
     assert {row.term: row.weight for row in found} == approx(dict(zip(terms, weights)), abs=1e-7)
     assert [row.test_rmse for row in found] == approx([error] * 5, abs=1e-10)
+
+
+def test_strangers_and_unrated_films_get_fallback_predictions(spark, tmp_path):
+    # Odd films are loved and even ones hated, by two users who differ by one star.
+    tables = {
+        "movies": [(film, "T (2000)", "Good" if film % 2 else "Bad") for film in range(102)],
+        "ratings": [(user, film, 1 + film % 2 * 3 + user, 1) for user, film in np.ndindex(2, 100)],
+        "score_requests": [(0, 1, 1), (1, None, 1), (2, 1, 101), (3, 7, 100), (4, None, 999)],
+    }
+    for name, rows in tables.items():
+        sample_data.write_table(tmp_path / f"{name}.parquet", name, rows)
+
+    film_effect, user_effect = 2 * 1.5 / (2 + 4.9), 100 * 0.5 / (100 + 4.9)
+    genre_estimate = 50 * film_effect / (50 + RIDGE_PENALTY)
+    found = sorted(learning.score_with_fallbacks(spark, str(tmp_path)).collect())
+    assert [row.missing for row in found] == ["none", "user", "movie", "both", "both"]
+    assert [row.prediction - 3 for row in found] == approx(
+        [film_effect + user_effect, film_effect, genre_estimate + user_effect, -genre_estimate, 0]
+    )

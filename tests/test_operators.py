@@ -43,7 +43,8 @@ def test_hot_keys_are_spread_over_the_tasks(spark, skewed, no_broadcasts):
 
 
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, skewed):
-    table = Lookup.build(spark.range(100).selectExpr("id AS key", "repeat('x', 5000) AS text"), "key")
+    long_texts = spark.range(100).selectExpr("id AS key", "repeat('x', 5000) AS text")
+    table = Lookup.build(long_texts, "key")
     with session_settings(spark, {BROADCAST_SETTING: "100000"}):
         assert "Broadcast" not in physical_plan(attach(skewed, table))
         assert "BroadcastHashJoin" in physical_plan(attach(skewed, table.select(), how="inner"))
@@ -83,7 +84,9 @@ def test_ranks_are_found_exactly_even_from_a_wrong_guess(spark):
     values = [chance.random() ** 8 for _ in range(600)] + [0.25] * 300
     rows = small_table(spark, [(n % 2, value) for n, value in enumerate(values)], "g int, v double")
     populations = [Population("g = 0", 0, 1), Population("g = 1", 5, 6), Population("g = 2", 0, 1)]
-    selections = select_ranks(rows, "v", populations, lambda n: [1, 2, n // 3, n - 90, n], n_cells=16)
+    selections = select_ranks(
+        rows, "v", populations, lambda size: [1, 2, size // 3, size - 90, size], n_cells=16
+    )
     assert selections[2] == (0, {})
     for group, (size, at_rank) in enumerate(selections[:2]):
         ordered = sorted(values[group::2])

@@ -55,7 +55,8 @@ def test_a_stranger_gets_no_list(odd_inputs):
 def test_every_request_is_answered_or_reported(spark, odd_dir, tmp_path):
     lists = recommendations.recommend_for_requests(spark, odd_dir, str(tmp_path))
     unanswered = Store(spark, str(tmp_path)).read("requested_lists", "unanswered").collect()
-    handled = [*{row.request_id for row in lists.collect()}, *(row.request_id for row in unanswered)]
+    answered = {row.request_id for row in lists.collect()}
+    handled = [*answered, *(row.request_id for row in unanswered)]
     assert sorted(handled) == [row[0] for row in sample_data.tables()["recommend_requests"]]
     assert {row.reason for row in unanswered} == {"no_user", "unknown_user", "no_films_wanted"}
 

@@ -2,21 +2,23 @@
 
 import pytest
 
-from reelfit.plans import fitting, fitting_sql, ingest, ingest_sql
+from reelfit.plans import fitting, ingest
+from reelfit.plans.fitting_sql import EFFECT_MOVES
+from reelfit.plans.ingest_sql import MERGED_CATALOG, MERGED_LATEST_RATINGS
 from tests.compare import assert_same_rows, query
 from tests.stops import stop_at
 
+# Each job, its result, and where it is stopped: a dataset, and whether that was committed.
+JOBS = {
+    ingest.merge_movie_catalog: (MERGED_CATALOG, "catalog/changes", False),
+    ingest.merge_latest_ratings: (MERGED_LATEST_RATINGS, "current_ratings/snapshots", False),
+    fitting.refit_with_new_ratings: (EFFECT_MOVES, "regularized_model", True),
+}
 
-@pytest.mark.parametrize(
-    ("job", "dataset", "committed", "sql"),
-    [
-        (ingest.merge_movie_catalog, "catalog/changes", False, ingest_sql.MERGED_CATALOG),
-        (ingest.merge_latest_ratings, "current_ratings/snapshots", False, ingest_sql.MERGED_LATEST_RATINGS),
-        (fitting.refit_with_new_ratings, "regularized_model", True, fitting_sql.EFFECT_MOVES),
-    ],
-    ids=["catalog", "latest ratings", "refit"],
-)
-def test_a_stopped_job_can_be_run_again_and_again(spark, odd_dir, tmp_path, job, dataset, committed, sql):
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_a_stopped_job_can_be_run_again_and_again(spark, odd_dir, tmp_path, job):
+    sql, dataset, committed = JOBS[job]
     with stop_at(dataset, committed):
         job(spark, odd_dir, str(tmp_path))
     for _ in range(2):

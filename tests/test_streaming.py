@@ -7,8 +7,19 @@ import pytest
 from reelfit.plans.fitting import fit_regularized_model
 from reelfit.sources.incremental import AppendTable
 from reelfit.sources.store import Store
-from reelfit.streaming import monitoring, results_sql, serving, tables
+from reelfit.streaming import results_sql
+from reelfit.streaming.monitoring import (
+    stream_daily_rmse,
+    stream_score_feed,
+    stream_weekly_genre_profile,
+)
 from reelfit.streaming.runner import Pace
+from reelfit.streaming.serving import stream_refresh_recommendations
+from reelfit.streaming.tables import (
+    stream_ingest_lines,
+    stream_latest_ratings,
+    stream_movie_effects,
+)
 from tests import sample_data
 from tests.compare import assert_same_rows, query
 from tests.stops import stop_at
@@ -17,13 +28,13 @@ FILE_BY_FILE = Pace(batch_bytes=1)
 
 # Each stream, its final rows, and where it is stopped: a dataset, and whether that was committed.
 STREAMS = {
-    tables.stream_ingest_lines: (results_sql.INGESTED_LINES, "streamed_ratings", True),
-    tables.stream_latest_ratings: (results_sql.LATEST_RATINGS, "latest_ratings/changes", False),
-    tables.stream_movie_effects: (results_sql.LIVE_MOVIE_EFFECTS, "live_movie_totals/changes", True),
-    monitoring.stream_score_feed: (results_sql.SCORED_EVENTS, "scored_events", False),
-    monitoring.stream_daily_rmse: (results_sql.DAILY_ERRORS, "daily_errors/changes", True),
-    monitoring.stream_weekly_genre_profile: (results_sql.WEEKLY_GENRE_MEANS, "weekly_genres/changes", False),
-    serving.stream_refresh_recommendations: (results_sql.REFRESHED_LISTS, "live_history", True),
+    stream_ingest_lines: (results_sql.INGESTED_LINES, "streamed_ratings", True),
+    stream_latest_ratings: (results_sql.LATEST_RATINGS, "latest_ratings/changes", False),
+    stream_movie_effects: (results_sql.LIVE_MOVIE_EFFECTS, "live_movie_totals/changes", True),
+    stream_score_feed: (results_sql.SCORED_EVENTS, "scored_events", False),
+    stream_daily_rmse: (results_sql.DAILY_ERRORS, "daily_errors/changes", True),
+    stream_weekly_genre_profile: (results_sql.WEEKLY_GENRE_MEANS, "weekly_genres/changes", False),
+    stream_refresh_recommendations: (results_sql.REFRESHED_LISTS, "live_history", True),
 }
 
 
@@ -63,10 +74,10 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, landing, tmp_path, s
 
 def test_a_stream_starts_empty_and_keeps_its_first_model(spark, landing, tmp_path):
     folders = str(landing), str(tmp_path / "out")
-    assert monitoring.stream_daily_rmse(spark, *folders).isEmpty()
+    assert stream_daily_rmse(spark, *folders).isEmpty()
     fit_regularized_model(spark, *folders, penalty=500)
     deliver(landing, 0)
-    days = monitoring.stream_daily_rmse(spark, *folders)
+    days = stream_daily_rmse(spark, *folders)
     assert_same_rows(days, query(landing, results_sql.DAILY_ERRORS))
 
 
@@ -75,8 +86,9 @@ def test_plain_text_files_are_picked_up_as_they_arrive(spark, odd_dir, tmp_path)
     (tmp_path / "rating_lines").mkdir()
     output = str(tmp_path / "out")
     for day in (1, 2):
-        (tmp_path / "rating_lines" / f"{day}.dat").write_text(f"{day}::1::4::1\nbad\n{day}::2::4::2")
-        loaded = tables.stream_ingest_lines(spark, str(tmp_path), output)
+        text = f"{day}::1::4::1\nbad\n{day}::2::4::2"
+        (tmp_path / "rating_lines" / f"{day}.dat").write_text(text)
+        loaded = stream_ingest_lines(spark, str(tmp_path), output)
 
     quarantine = AppendTable(Store(spark, output), "streamed_ratings_quarantine").read()
     lines = loaded.unionByName(quarantine, allowMissingColumns=True).orderBy("line_id").collect()

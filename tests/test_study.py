@@ -16,7 +16,16 @@ from tests import sample_data
 from tests.compare import assert_same_rows, connect
 from tests.stops import stop_at
 
-STAGES = ("holdout", "train_test", "test_errors", "profiles", "user_recommendations", "final_model", "results")
+WANTED_MEMBER = re.compile(r"(.*/)?(ratings|movies)\.dat")
+STAGES = (
+    "holdout",
+    "train_test",
+    "test_errors",
+    "profiles",
+    "user_recommendations",
+    "final_model",
+    "results",
+)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +35,7 @@ def expected(odd_dir):
         if not zipfile.is_zipfile(io.BytesIO(content)):
             continue
         archive = zipfile.ZipFile(io.BytesIO(content))
-        for member in filter(re.compile(r"(.*/)?(ratings|movies)\.dat").fullmatch, archive.namelist()):
+        for member in filter(WANTED_MEMBER.fullmatch, archive.namelist()):
             for number, line in enumerate(archive.read(member).splitlines(), start=1):
                 lines.append((archive_id, member, number, line.decode()))
     database = connect(odd_dir)
