@@ -19,7 +19,7 @@ from reelfit.runtime.scratch import materialize, materialize_measuring
 
 _FILM_STAGES = ("movie", *TRAITS)
 _FILM_PART = "(movie_effect + year_effect + genres_effect)"
-_SETS = {"train": "is_train", "test": "NOT is_train"}
+_SETS = {"train": "NOT drawn", "test": "drawn"}
 
 
 class SweepErrors(NamedTuple):
@@ -28,18 +28,17 @@ class SweepErrors(NamedTuple):
 
 
 def backfit(
-    train: DataFrame, test: DataFrame, film_traits: DataFrame, penalties: Penalties = FULL
+    flagged: DataFrame, film_traits: DataFrame, penalties: Penalties = FULL
 ) -> Iterator[SweepErrors]:
     """Yield the errors after each sweep, without end. The first equals the single ordered pass.
 
-    Every user and film of ``test`` must occur in ``train``.
+    The ``drawn`` ratings with a known user and film are tested, and the undrawn ones fitted.
     """
-    columns = ("user_id", "movie_id", "rating")
-    both = train.selectExpr(*columns, "true AS is_train").union(test.selectExpr(*columns, "false"))
-    stored, measured = materialize_measuring(both, mean="avg(if(is_train, rating, NULL))")
+    narrow = flagged.select("user_id", "movie_id", "rating", "drawn")
+    stored, measured = materialize_measuring(narrow, mean="avg(if(drawn, NULL, rating))")
     rows = stored.withColumn("residual", F.col("rating") - measured["mean"])
 
-    unfitted = _film_sums(rows).join(film_traits, "movie_id", "left")
+    unfitted = _film_sums(rows).where("train_n > 0").join(film_traits, "movie_id", "left")
     zeros = {f"{trait}_effect": F.lit(0.0) for trait in TRAITS}
     films = Lookup.build(unfitted.withColumns(zeros), "movie_id")
     while True:
@@ -67,7 +66,7 @@ def _sweep(rows: DataFrame, films: Lookup, penalties: Penalties) -> Lookup:
 
 def _refit_users(rows: DataFrame, films: Lookup, penalty: float) -> Lookup:
     film_parts = films.select(F.expr(f"{_FILM_PART} AS film_part"))
-    fitted = attach(rows.where("is_train"), film_parts, how="inner")
+    fitted = attach(rows.where("NOT drawn"), film_parts, how="inner")
     effect = shrunk_mean(F.expr("residual - film_part"), penalty).alias("user_effect")
     return Lookup.build(fitted.groupBy("user_id").agg(effect), "user_id")
 

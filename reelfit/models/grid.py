@@ -26,20 +26,17 @@ from reelfit.runtime.scratch import materialize
 
 
 def held_out_errors(
-    train: DataFrame,
-    test: DataFrame,
-    settings: Iterable[Penalties],
-    film_traits: DataFrame | None = None,
+    flagged: DataFrame, settings: Iterable[Penalties], film_traits: DataFrame | None = None
 ) -> dict[Penalties, HeldOutError]:
-    """The error on ``test`` of each setting fitted on ``train``.
+    """The error on the ``drawn`` ratings of each setting fitted on the others.
 
-    Year and genres come from ``film_traits``, or else from the rows. A test row is evaluated if
-    its user and its film both occur in ``train``; an unknown year or genres string adds nothing.
+    Year and genres come from ``film_traits``, or else from the rows. A drawn rating is evaluated
+    if its user and its film both occur in the fit; an unknown year or genres string adds nothing.
     """
     settings = list(settings)
     if all(setting.year is None and setting.genres is None for setting in settings):
-        return sweep_errors(train, test, settings)
-    rows = train.withColumn("fold", F.lit(-1)).unionByName(test.withColumn("fold", F.lit(0)))
+        return sweep_errors(flagged, settings)
+    rows = flagged.withColumn("fold", F.col("drawn").cast("int") - 1)
     return fold_errors(rows, 1, settings, film_traits)[0]
 
 

@@ -1,4 +1,4 @@
-"""Choosing penalties by their error on a test set."""
+"""Choosing penalties by their error on the ratings that are flagged as ``drawn``."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
@@ -29,13 +29,10 @@ YEAR_GRID = penalty_grid(0, 5000, 50)
 
 
 def error_curve(
-    train: DataFrame,
-    test: DataFrame,
-    settings: Iterable[Penalties],
-    film_traits: DataFrame | None = None,
+    flagged: DataFrame, settings: Iterable[Penalties], film_traits: DataFrame | None = None
 ) -> dict[Penalties, float]:
     """The test error of each setting, in order; empty if there is nothing to test on."""
-    errors = held_out_errors(train, test, settings, film_traits)
+    errors = held_out_errors(flagged, settings, film_traits)
     return {setting: error.rmse for setting, error in errors.items() if error.n_eval}
 
 
@@ -45,8 +42,7 @@ def best_setting(curve: Mapping[Penalties, float]) -> Penalties | None:
 
 
 def search_penalties(
-    train: DataFrame,
-    test: DataFrame,
+    flagged: DataFrame,
     film_traits: DataFrame | None = None,
     start: Penalties = FULL,
     tolerance: float = SEARCH_TOLERANCE,
@@ -65,7 +61,7 @@ def search_penalties(
             _ladder(current.year),
             _ladder(current.genres),
         )
-        curve |= error_curve(train, test, (Penalties(*four) for four in around), film_traits)
+        curve |= error_curve(flagged, (Penalties(*four) for four in around), film_traits)
         if not curve:
             break
         if not _is_local_best(current, curve, tolerance):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import sql_array, sql_double, sql_struct
+from reelfit.functions.ratings import PAIR
 from reelfit.models.additive import REGULARIZED, Penalties, fit
 from reelfit.models.validation import HeldOutError, squares_without
 from reelfit.operators.lookup import Lookup, attach
@@ -32,14 +33,15 @@ _SUMS = ("fit_n", "fit_sum", "held_n", "held_sum", "held_squares")
 
 
 def sweep_errors(
-    train: DataFrame, test: DataFrame, settings: Iterable[Penalties]
+    flagged: DataFrame, settings: Iterable[Penalties]
 ) -> dict[Penalties, HeldOutError]:
-    """The error on ``test`` of the movie and user stages of each setting, fitted on ``train``."""
+    """The error on the ``drawn`` ratings of movie and user models fitted on the others."""
     settings = list(settings)
     movie_penalties, user_penalties, *_ = np.array([each.as_numbers() for each in settings]).T
-    unshrunk = fit(train, Penalties(movie=0.0))
-    columns = ("user_id", "movie_id", f"rating - {sql_double(unshrunk.mean)} AS centred")
-    rows = train.selectExpr(*columns, "0 AS held").union(test.selectExpr(*columns, "1"))
+    unshrunk = fit(flagged.where("NOT drawn"), Penalties(movie=0.0))
+    rows = flagged.selectExpr(
+        *PAIR, f"rating - {sql_double(unshrunk.mean)} AS centred", "int(drawn) AS held"
+    )
 
     def movie_stage(batch: pa.RecordBatch):
         centred, n, effect, held = _columns(batch, "centred", "movie_n", "movie_effect", "held")
@@ -78,7 +80,7 @@ def backtest(
             yield residual, rated_in < period, known & (rated_in == period)
 
     totals = _totals(
-        ratings.select("user_id", "movie_id", "rating", "period"),
+        ratings.select(*PAIR, "rating", "period"),
         _film_levels(ratings, zip(periods, means), movie_penalty),
         movie_stage,
         np.full(len(periods), user_penalty),

@@ -44,10 +44,11 @@ def validate(model: AdditiveModel, held_out: DataFrame) -> HeldOutError:
 
 
 def with_stage_errors(model: AdditiveModel, ratings: DataFrame, name: str) -> DataFrame:
-    """Add an array: a rating's error under the mean alone, and then after each stage."""
+    """The predictable ratings, with an array of errors: by the mean, then after each stage."""
     terms = [f"rating - {sql_double(model.mean)}", *(stage.effect for stage in model.stages)]
     errors = sql_array(" - ".join(terms[:count]) for count in range(1, len(terms) + 1))
-    return model.predict(ratings).select(*ratings.columns, F.expr(errors).alias(name))
+    predicted = model.predict(ratings).dropna(subset="prediction")
+    return predicted.select(*ratings.columns, F.expr(errors).alias(name))
 
 
 def step_gains(ratings: DataFrame) -> DataFrame:

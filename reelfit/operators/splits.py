@@ -31,33 +31,40 @@ def what_is_missing(user_unknown: Column, movie_unknown: Column) -> Column:
 
 
 class Split:
-    """One draw from usable ratings. The drawn rows are examined when first asked for."""
+    """One draw from usable ratings. ``flagged`` has all of them, with a boolean ``drawn``.
+
+    The drawn rows are checked for unknown users and films only when that is first asked for.
+    """
 
     def __init__(self, ratings: DataFrame, draw: Draw):
-        self._flagged = stratified_draw(ratings, draw).drop("band")
+        self.flagged = stratified_draw(ratings, draw).drop("band")
+
+    @property
+    def drawn(self) -> DataFrame:
+        return self.flagged.where("drawn").drop("drawn")
 
     @property
     def undrawn(self) -> DataFrame:
-        return self._flagged.where("NOT drawn").drop("drawn")
+        return self.flagged.where("NOT drawn").drop("drawn")
 
     @property
     def held_out(self) -> DataFrame:
         """Drawn rows whose user and film each occur among the undrawn rows."""
-        return self._drawn.where("missing = 'none'").drop("missing")
+        return self._checked.where("missing = 'none'").drop("missing")
 
     @property
     def rejected(self) -> DataFrame:
         """The other drawn rows, with what is ``missing`` from the undrawn rows."""
-        return self._drawn.where("missing != 'none'")
+        return self._checked.where("missing != 'none'")
 
     @cached_property
-    def _drawn(self) -> DataFrame:
+    def _checked(self) -> DataFrame:
         wholly_drawn = in_parallel(
-            self._flagged.sparkSession,
+            self.flagged.sparkSession,
             partial(self._wholly_drawn, "user"),
             partial(self._wholly_drawn, "movie"),
         )
-        drawn = self._flagged.where("drawn").drop("drawn")
+        drawn = self.drawn
         missing = what_is_missing(F.isnotnull("_no_user"), F.isnotnull("_no_movie"))
         return materialize(
             attach(drawn, *wholly_drawn).select(*drawn.columns, missing.alias("missing"))
@@ -66,7 +73,7 @@ class Split:
     def _wholly_drawn(self, side: str) -> Lookup:
         """The users or films with no undrawn row. They are far fewer than those with one."""
         key, flag = f"{side}_id", f"_no_{side}"
-        flags = self._flagged.groupBy(key).agg(F.bool_and("drawn").alias(flag))
+        flags = self.flagged.groupBy(key).agg(F.bool_and("drawn").alias(flag))
         return Lookup.build(flags.where(flag), key)
 
 
@@ -81,7 +88,12 @@ class Holdout:
 
 
 class Experiment:
-    """A hold-out whose ``dev`` set is divided again, into ``train`` and ``test``."""
+    """A hold-out whose ``dev`` set is divided again, into ``train`` and ``test``.
+
+    ``test`` is exactly those ``drawn`` rows that a model of ``train`` can predict. Whatever
+    scores them anyway can start from ``drawn``, or from ``flagged_dev``, which is dev with a
+    boolean ``drawn``, and save the passes that pick out ``test``.
+    """
 
     def __init__(
         self,
@@ -94,7 +106,9 @@ class Experiment:
         self.dev = holdout.dev.drop(test_draw.ticket_column)
         self.validation = holdout.validation.drop(test_draw.ticket_column)
         self.returned = holdout.returned.drop(test_draw.ticket_column)
+        self.flagged_dev = self._inner.flagged
         self.train = self._inner.undrawn
+        self.drawn = self._inner.drawn
 
     @property
     def test(self) -> DataFrame:

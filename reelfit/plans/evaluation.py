@@ -47,7 +47,7 @@ def model_leaderboard(
     inputs = Inputs(spark, data_dir)
     sets = Experiment(inputs.usable_ratings())
     ladder = model_ladder(penalties)
-    errors = held_out_errors(sets.train, sets.test, ladder.values(), inputs.film_traits())
+    errors = held_out_errors(sets.flagged_dev, ladder.values(), inputs.film_traits())
     rows = [
         (model_no, method, errors[setting].rmse)
         for model_no, (method, setting) in enumerate(ladder.items(), start=1)
@@ -66,14 +66,13 @@ def compare_model_steps(
     """
     inputs = Inputs(spark, data_dir)
     sets = Experiment(inputs.usable_ratings())
-    plain, full, test = in_parallel(
+    plain, full = in_parallel(
         spark,
         lambda: fit(sets.train, UNSHRUNK),
         lambda: fit(sets.train, FULL, inputs.film_traits()),
-        lambda: sets.test,
     )
     # Models 1 to 3 are the stages of the unshrunk fit; 4 to 6 are the last three of the full one.
-    both = with_stage_errors(full, with_stage_errors(plain, test, "plain"), "shrunk")
+    both = with_stage_errors(full, with_stage_errors(plain, sets.drawn, "plain"), "shrunk")
     gains = step_gains(both.selectExpr("user_id", "concat(plain, slice(shrunk, 3, 3)) AS errors"))
     report = gains.selectExpr("step + 2L AS model_no", "n_test", "mse_gain", "standard_error")
     return Store(spark, output_dir).write("model_steps", report)
@@ -87,7 +86,7 @@ def effect_ablation(spark: SparkSession, data_dir: str, penalties: Penalties = F
     variants = {"none": penalties}
     for stage in penalties.stages():
         variants[stage.name] = replace(penalties, **{stage.name: None})
-    errors = held_out_errors(sets.train, sets.test, variants.values(), inputs.film_traits())
+    errors = held_out_errors(sets.flagged_dev, variants.values(), inputs.film_traits())
     rows = [(left_out, errors[setting].rmse) for left_out, setting in variants.items()]
     return small_table(spark, rows, "left_out string, rmse double")
 
@@ -127,7 +126,7 @@ def backfit_full_model(spark: SparkSession, data_dir: str, sweeps: int = 10) ->
     """Repeat the four fitting stages to see whether more passes beat the single one."""
     inputs = Inputs(spark, data_dir)
     sets = Experiment(inputs.usable_ratings())
-    errors = islice(backfit(sets.train, sets.test, inputs.film_traits()), sweeps)
+    errors = islice(backfit(sets.flagged_dev, inputs.film_traits()), sweeps)
     rows = [(number, *both) for number, both in enumerate(errors, start=1)]
     return small_table(spark, rows, "round_no long, train_rmse double, test_rmse double")
 
@@ -138,13 +137,11 @@ def error_by_support(
 ) -> DataFrame:
     """Show where shrinkage pays: test error with and without it, by a key's training ratings."""
     sets = Experiment(Inputs(spark, data_dir).usable_ratings())
-    plain, regularized, test = in_parallel(
-        spark,
-        lambda: fit(sets.train, UNSHRUNK),
-        lambda: fit(sets.train, REGULARIZED),
-        lambda: sets.test,
+    plain, regularized = in_parallel(
+        spark, lambda: fit(sets.train, UNSHRUNK), lambda: fit(sets.train, REGULARIZED)
     )
-    once = plain.errors(test).selectExpr(*RATING_COLUMNS, "error AS plain_error")
+    tested = plain.errors(sets.drawn).dropna(subset="error")
+    once = tested.selectExpr(*RATING_COLUMNS, "error AS plain_error")
     counts = [plain.effects[stage.name].select(stage.count) for stage in plain.stages]
     report = (
         attach(regularized.errors(once), *counts)

@@ -127,7 +127,8 @@ class Study:
 
     def _compare_models(self, dataset: str) -> None:
         ladder = model_ladder(self._settings.penalties).values()
-        errors = held_out_errors(self._train(), self._store.read("train_test", "test"), ladder)
+        both = stacked("split", train=self._train(), test=self._store.read("train_test", "test"))
+        errors = held_out_errors(both.selectExpr("*", "split = 'test' AS drawn"), ladder)
         rows = [("test", number, *errors[model]) for number, model in enumerate(ladder, start=1)]
         self._store.write(dataset, small_table(self._store.spark, rows, _RESULTS_SCHEMA))
 

@@ -40,7 +40,7 @@ def sweep_year_penalty(
     inputs = Inputs(spark, data_dir)
     sets = Experiment(inputs.usable_ratings())
     settings = [replace(REGULARIZED, year=penalty) for penalty in grid]
-    curve = error_curve(sets.train, sets.test, settings, inputs.film_traits())
+    curve = error_curve(sets.flagged_dev, settings, inputs.film_traits())
     return _curve_table(spark, curve, "year")
 
 
@@ -59,7 +59,7 @@ def sweep_separate_penalties(spark: SparkSession, data_dir: str, highest: int =
     """Tune the movie and the user penalty independently, over all whole numbers to ``highest``."""
     sets = Experiment(Inputs(spark, data_dir).usable_ratings())
     settings = [Penalties(*both) for both in product(range(highest + 1), repeat=2)]
-    curve = error_curve(sets.train, sets.test, settings)
+    curve = error_curve(sets.flagged_dev, settings)
     best = best_setting(curve)
     rows = [(each.movie, each.user, error, each == best) for each, error in curve.items()]
     schema = "movie_penalty long, user_penalty long, rmse double, is_best boolean"
@@ -71,7 +71,7 @@ def search_all_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune all four penalties together, until no nearby setting is noticeably better."""
     inputs = Inputs(spark, data_dir)
     sets = Experiment(inputs.usable_ratings())
-    found, errors = search_penalties(sets.train, sets.test, inputs.film_traits(), start=FULL)
+    found, errors = search_penalties(sets.flagged_dev, inputs.film_traits(), start=FULL)
     rows = [(*astuple(found), errors[found], errors[FULL])] if errors else []
     schema = (
         "movie_penalty double, user_penalty double, year_penalty double, genre_penalty double, "
@@ -110,14 +110,14 @@ def tune_and_validate(
 
 
 def _shared_curve(sets: Experiment, grid: Sequence[float]) -> dict[Penalties, float]:
-    return error_curve(sets.train, sets.test, [Penalties(penalty, penalty) for penalty in grid])
+    return error_curve(sets.flagged_dev, [Penalties(penalty, penalty) for penalty in grid])
 
 
 def _genre_curve(
     sets: Experiment, inputs: Inputs, earlier: Penalties, grid: Sequence[float]
 ) -> dict[Penalties, float]:
     settings = [replace(earlier, year=YEAR_PENALTY, genres=penalty) for penalty in grid]
-    return error_curve(sets.train, sets.test, settings, inputs.film_traits())
+    return error_curve(sets.flagged_dev, settings, inputs.film_traits())
 
 
 def _curve_table(spark: SparkSession, curve: Mapping[Penalties, float], stage: str) -> DataFrame:

@@ -26,6 +26,10 @@ class Location:
         file_system, path = self._hadoop()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._hadoop()
+        return file_system.getFileStatus(path).isFile()
+
     def children(self) -> list[str]:
         """Names of the entries in this folder; none if it does not exist."""
         file_system, path = self._hadoop()

@@ -61,9 +61,12 @@ class StreamJob:
         location = self.inputs.location(name)
         if self.inputs.is_raw(name):
             return with_file_places(reader.text(location.path))
-        # The file source refuses the path of a single file, but accepts a pattern that matches it.
-        folder, _, table = location.path.rpartition("/")
-        return reader.schema(SCHEMAS[name]).parquet(f"{folder}/{{{table}}}")
+        path = location.path
+        if location.is_file():
+            # The source refuses the path of a single file, but accepts a pattern that matches it.
+            folder, _, file_name = path.rpartition("/")
+            path = f"{folder}/{{{file_name}}}"
+        return reader.schema(SCHEMAS[name]).parquet(path)
 
     def usable_events(self) -> DataFrame:
         """The feed's events with a usable rating, as often as they are delivered."""

@@ -57,7 +57,8 @@ def test_effects_of_the_worked_case(model):
 def test_six_errors_one_by_one_and_all_at_once(train, held_out, traits):
     ladder = model_ladder().values()
     singly = [validate(fit(train, setting, traits), held_out).rmse for setting in ladder]
-    together = [error.rmse for error in held_out_errors(train, held_out, ladder, traits).values()]
+    flagged = train.selectExpr("*", "false AS drawn").union(held_out.selectExpr("*", "true"))
+    together = [error.rmse for error in held_out_errors(flagged, ladder, traits).values()]
     assert singly == approx(SIX_ERRORS, abs=1e-6)
     assert together == approx(singly, abs=1e-12)
 
