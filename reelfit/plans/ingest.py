@@ -112,10 +112,8 @@ def merge_movie_catalog(
     changes = changed_rows(
         catalog.read(), _delivered_films(lines), catalog.key, lambda new, old: new != old
     )
-    catalog.upsert(changes)
-    merged = catalog.read()
-    require_unique(merged, *catalog.key)
-    return merged
+    catalog.upsert(changes, check=lambda merged: require_unique(merged, *catalog.key))
+    return catalog.read()
 
 
 @scratch_scope()

@@ -4,6 +4,8 @@ A stream uses its batch id as the commit number. A number that is already commit
 so a batch that is replayed after a stop takes effect exactly once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,32 +58,46 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._snapshots)
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace ``rows``, which must be unique by key."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Insert or replace ``rows``, which must be unique by key.
+
+        ``check`` sees the table as it would be afterwards; if it raises, nothing is committed.
+        """
         latest = max([*self._snapshots, *self._changes], default=-1)
         if number is None:
             number = latest + 1
         if number <= latest:
             return
         if not self.exists():
-            self._snapshots[number] = self._commit("snapshots", number, rows)
+            self._commit_snapshot(rows, number, check)
             return
-        stamped = rows.withColumn("_commit", F.lit(number).cast("long"))
-        self._changes[number] = self._commit("changes", number, stamped)
+
+        with self._store.new_version(f"{self._name}/changes", number) as folder:
+            folder.write_table(rows.withColumn("_commit", F.lit(number).cast("long")))
+            if check:
+                check(self._snapshot_with([*self._unfolded(), folder]))
+        self._changes[number] = folder
         if len(self._unfolded()) >= self._compact_after:
-            self._snapshots[number] = self._commit("snapshots", number, self.read())
+            self._remove_own_parts_before(max(self._snapshots))
+            self._commit_snapshot(self.read(), number)
 
     def read(self) -> DataFrame:
         if not self._snapshots:
             raise FileNotFoundError(f"{self._name!r} has no commit in {self._store.folder}")
+        return self._snapshot_with(self._unfolded())
+
+    def _snapshot_with(self, parts: list[Location]) -> DataFrame:
         snapshot = self._snapshots[max(self._snapshots)].read_table()
-        unfolded = self._unfolded()
-        if not unfolded:
+        if not parts:
             return snapshot
-
         schema = snapshot.withColumn("_commit", F.lit(0).cast("long")).schema
-        changes = self._store.spark.read.schema(schema).parquet(*map(str, unfolded))
-        if len(unfolded) > 1:
+        changes = self._store.spark.read.schema(schema).parquet(*map(str, parts))
+        if len(parts) > 1:
             newest = F.max_by(F.struct(*snapshot.columns), "_commit").alias("newest")
             changes = changes.groupBy(*self.key).agg(newest).select("newest.*")
         same_key = [snapshot[column].eqNullSafe(changes[column]) for column in self.key]
@@ -91,7 +107,22 @@ class KeyedTable:
         folded = max(self._snapshots)
         return [folder for number, folder in self._changes.items() if number > folded]
 
-    def _commit(self, kind: str, number: int, rows: DataFrame) -> OwnFolder:
-        with self._store.new_version(f"{self._name}/{kind}", number) as folder:
-            folder.write_table(rows)
-        return folder
+    def _commit_snapshot(
+        self, rows: DataFrame, number: int, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        with self._store.new_version(f"{self._name}/snapshots", number) as folder:
+            stored = folder.write_table(rows)
+            if check:
+                check(stored)
+        self._snapshots[number] = folder
+
+    def _remove_own_parts_before(self, snapshot: int) -> None:
+        """Keep a long-running stream from piling up copies of the table.
+
+        Only parts that this object wrote are removed, and only a whole compaction after they
+        were superseded, which leaves their readers time to finish.
+        """
+        for parts in (self._snapshots, self._changes):
+            for number, folder in list(parts.items()):
+                if number < snapshot and isinstance(folder, OwnFolder):
+                    parts.pop(number).remove()

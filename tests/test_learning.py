@@ -49,10 +49,18 @@ def test_each_films_factors_solve_its_ridge_regression(odd_inputs):
     for film, rows in ratings.join(model.users.rows, "user_id").toPandas().groupby("movie_id"):
         design = np.column_stack([np.ones(len(rows)), np.stack(rows.user_factors.tolist())])
         target = rows.rating - model.mean - rows.user_effect
-        expected = np.linalg.solve(design.T @ design + 1.5 * np.eye(3), design.T @ target)
+        doubt = np.diag([0, *np.sum(rows.user_variances.tolist(), axis=0)])
+        expected = np.linalg.solve(design.T @ design + doubt + 1.5 * np.eye(3), design.T @ target)
         assert [films.movie_effect[film], *films.movie_factors[film]] == approx(expected, abs=1e-4)
 
 
+def test_factors_fade_where_there_is_no_taste_to_find(spark):
+    chance = np.random.default_rng(6)
+    noise = zip(*chance.integers(0, 300, (2, 3000)), chance.normal(3, 0.6, 3000))
+    model = fit_factors(small_table(spark, noise, "user_id long, movie_id long, rating double"))
+    assert np.stack(model.movies.rows.toPandas().movie_factors.tolist()).std() < 0.02
+
+
 def test_like_probabilities_beat_the_base_rate(spark, data_dir, tmp_path):
     result = learning.learn_like_probability(spark, data_dir, str(tmp_path))
     assert_same_rows(result.select(*RATING_COLUMNS), query(data_dir, VALIDATION_ROWS))

@@ -91,3 +91,21 @@ def test_upserts_survive_replay_reopening_and_compaction(spark, store):
         expected |= rows
         assert tuples(table.read()) == dict.fromkeys(expected.items(), 1)
     assert list(store.versions("table/snapshots")) == [0, 3]
+
+
+def test_an_upsert_that_fails_its_check_changes_nothing(spark, store):
+    table = KeyedTable(store, "table", "id")
+    table.upsert(spark.range(2))
+    with pytest.raises(DataCheckError):
+        table.upsert(spark.range(5).union(spark.range(1)), check=lambda t: require_unique(t, "id"))
+    assert KeyedTable(store, "table", "id").read().count() == 2
+
+
+def test_compaction_removes_only_long_superseded_parts_of_the_same_writer(spark, store):
+    KeyedTable(store, "table", "id").upsert(spark.range(1))
+    table = KeyedTable(store, "table", "id", compact_after=1)
+    for number in (1, 2, 3):
+        table.upsert(spark.range(number, number + 1))
+    snapshots = store.versions("table/snapshots")
+    assert [number for number, folder in snapshots.items() if folder.exists()] == [0, 2, 3]
+    assert KeyedTable(store, "table", "id").read().count() == 4
