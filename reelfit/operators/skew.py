@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from reelfit.runtime.session import shuffle_partitions
+
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 256
 _SAMPLE_FRACTION = 0.01
 _RANGE_PIECE = 1024
+_TASKS_PER_CORE = 4
 
 
 def is_hot_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -47,9 +50,9 @@ def cluster_by(rows: DataFrame, *key: str, sample_from: DataFrame | None = None)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Give every core a share of a small input before costly row-by-row work.
+    """Give every core a share of a small stored table before costly row-by-row work.
 
-    An input that already has more splits than the cluster has cores is not shuffled.
+    A table that already has more splits than the cluster has cores is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() > cores:
@@ -58,6 +61,15 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return scattered.repartition(cores, "_slot").drop("_slot")
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read ``rows`` in at most a few tasks per core, without a shuffle.
+
+    Every task sends its own sketch to the one that merges them. This makes the number of sketches
+    depend on the cluster instead of the data.
+    """
+    return rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``, two SQL expressions.
 
@@ -71,4 +83,6 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     # A recomputed double can differ in its last bit, so only whole numbers may route a row.
     whole = [field.name for field in pieces.schema if isinstance(field.dataType, IntegralType)]
     numbers = f"explode(sequence(_start, least(_start + {step} - 1, {last}))) AS {name}"
-    return pieces.repartition(*whole).selectExpr("*", numbers).drop("_start")
+    # The number of tasks is fixed, or Spark would merge the small pieces before they grow.
+    scattered = pieces.repartition(shuffle_partitions(rows.sparkSession), *whole)
+    return scattered.selectExpr("*", numbers).drop("_start")

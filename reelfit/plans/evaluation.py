@@ -53,7 +53,7 @@ def model_leaderboard(
         for model_no, (method, setting) in enumerate(ladder.items(), start=1)
     ]
     leaderboard = small_table(spark, rows, "model_no long, method string, rmse double")
-    return Store(spark, output_dir).write("leaderboard", leaderboard)
+    return Store(spark, output_dir).write("leaderboard", leaderboard).orderBy("model_no")
 
 
 @scratch_scope()
@@ -75,7 +75,7 @@ def compare_model_steps(
     both = with_stage_errors(full, with_stage_errors(plain, sets.drawn, "plain"), "shrunk")
     gains = step_gains(both.selectExpr("user_id", "concat(plain, slice(shrunk, 3, 3)) AS errors"))
     report = gains.selectExpr("step + 2L AS model_no", "n_test", "mse_gain", "standard_error")
-    return Store(spark, output_dir).write("model_steps", report)
+    return Store(spark, output_dir).write("model_steps", report).orderBy("model_no")
 
 
 @scratch_scope()

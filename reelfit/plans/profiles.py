@@ -17,9 +17,11 @@ from reelfit.operators.profiles import (
     year_means,
 )
 from reelfit.operators.ranking import top_k, with_position
+from reelfit.operators.skew import in_few_tasks
 from reelfit.operators.splits import Experiment, Holdout
 from reelfit.operators.tables import stacked
 from reelfit.runtime.scratch import materialize, scratch_scope
+from reelfit.runtime.session import session_settings
 from reelfit.sources.inputs import Inputs
 from reelfit.sources.store import Store
 
@@ -30,6 +32,9 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# A task with more sketches than this, of at most 16 KiB each, sorts its rows instead.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 @scratch_scope()
 def movie_effect_histogram(
@@ -183,8 +188,8 @@ def approx_audience_sizes(
     The whole log's sketch is the union of the years' sketches, so it needs no work per rating.
     """
     inputs = Inputs(spark, data_dir)
-    segments = materialize(
-        attach(inputs.usable_ratings(), Lookup.over(inputs.film_traits(), "movie_id"))
+    sketches = (
+        in_few_tasks(attach(inputs.usable_ratings(), Lookup.over(inputs.film_traits(), "movie_id")))
         .unpivot("user_id", ["year", "genres"], "dimension", "segment")
         .groupBy("dimension", "segment")
         .agg(
@@ -192,6 +197,8 @@ def approx_audience_sizes(
             F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
         )
     )
+    with session_settings(spark, _SKETCHES_IN_MEMORY):
+        segments = materialize(sketches)
     overall = segments.where("dimension = 'year'").selectExpr(
         "'all'", "NULL", "coalesce(sum(n_ratings), 0)", "hll_union_agg(users)"
     )
@@ -214,8 +221,11 @@ def approx_effect_quantiles(
     )
     estimates = F.percentile_approx("value", [percent / 100 for percent in PERCENTS])
     by_percent = F.map_from_arrays(F.lit(list(PERCENTS)).cast("array<long>"), estimates)
-    report = values.groupBy("measure").agg(by_percent.alias("by_percent")).select(
-        "measure", F.explode("by_percent").alias("percent", "estimate")
+    report = (
+        in_few_tasks(values)
+        .groupBy("measure")
+        .agg(by_percent.alias("by_percent"))
+        .select("measure", F.explode("by_percent").alias("percent", "estimate"))
     )
     return Store(spark, output_dir).write("effect_quantiles", report)
 

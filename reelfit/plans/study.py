@@ -88,7 +88,7 @@ class Study:
             self._store.spark, self._develop, lambda: self._once("final_model", self._refit)
         )
         self._once("results", self._validate)
-        return self._store.read("results")
+        return self._store.read("results").orderBy("evaluated_on", "model_no")
 
     def _develop(self) -> None:
         self._once("train_test", self._split_dev)

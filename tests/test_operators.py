@@ -1,6 +1,7 @@
 """Joins, ranks and selections give exact results and stay balanced under a hot key."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -50,7 +51,7 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, skewed
         assert "BroadcastHashJoin" in physical_plan(attach(skewed, table.select(), how="inner"))
 
 
-def test_a_long_range_is_expanded_by_many_tasks(spark, no_broadcasts):
+def test_a_long_range_is_expanded_by_many_tasks(spark):
     ranges = [("long", -5, 100_000), ("single", 3, 3), ("empty", 4, 3), ("unknown", 1, None)]
     rows = explode_range(small_table(spark, ranges, "name string, a long, b long"), "a", "b", "n")
     expected = [*(("long", n) for n in range(-5, 100_001)), ("single", 3)]
@@ -76,7 +77,9 @@ def test_top_rows_of_each_group(spark, k):
     rows = spark.range(0, 4000, 1, 4).selectExpr("int(id % 100 = 0) AS side", "id")
     sides = {0: [n for n in range(4000) if n % 100], 1: range(0, 4000, 100)}
     expected = [(side, n, rank) for side, ids in sides.items() for rank, n in enumerate(ids[:k], 1)]
-    assert tuples(top_k_per_group(rows, ["side"], ["id"], k)) == Counter(expected)
+    best = top_k_per_group(rows, ["side"], ["id"], k)
+    assert re.search(r"WindowGroupLimit .*Partial|hashpartitioning.*_task", physical_plan(best))
+    assert tuples(best) == Counter(expected)
 
 
 def test_ranks_are_found_exactly_even_from_a_wrong_guess(spark):

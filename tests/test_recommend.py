@@ -117,6 +117,20 @@ def test_factor_lists_equal_scoring_every_film(spark, vectors, factor_model, can
     assert sum(candidate_counts) < 0.1 * scores.size
 
 
+def test_users_who_have_seen_all_favourites_still_get_a_pruned_search(
+    spark, vectors, factor_model, candidate_counts
+):
+    users, films = vectors
+    scores = films[:, 0] + users[:, 1:] @ films[:, 1:].T
+    orders = np.argsort(-scores, axis=1, kind="stable").tolist()
+    history = [(user, film) for user, order in enumerate(orders) for film in order[:250]]
+    lists = best_unseen_by_factors(factor_model, small_table(spark, history, PAIRS))
+    assert tuples(lists.select("user_id", "movie_id")) == Counter(
+        (user, film) for user, order in enumerate(orders) for film in order[250:255]
+    )
+    assert sum(candidate_counts) < 1.5 * len(history)
+
+
 def test_nearest_films_equal_comparing_every_pair(vectors, factor_model, candidate_counts):
     factors = vectors[1][:, 1:]
     distances = np.sqrt(np.square(factors[:, None] - factors).sum(axis=2))
