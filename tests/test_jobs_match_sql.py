@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from reelfit.operators import skew
 from reelfit.plans import (
     evaluation,
     evaluation_sql,
@@ -23,6 +24,7 @@ from reelfit.plans import (
     tuning_sql,
 )
 from reelfit.runtime.files import Location
+from reelfit.runtime.session import session_settings
 from reelfit.streaming import monitoring, results_sql, serving, tables
 from tests.compare import assert_same_rows, physical_plan, query
 
@@ -94,9 +96,16 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["odd rows", "generated tables"])
-def data_dir(request, odd_dir, data_root):
-    return odd_dir if request.param == "odd rows" else str(data_root / "sf0.001")
+@pytest.fixture(scope="module", params=["odd rows", "generated tables, salted joins"])
+def data_dir(request, spark, odd_dir, data_root):
+    """The second case takes the paths meant for large data: no broadcast, and many hot keys."""
+    if request.param == "odd rows":
+        yield odd_dir
+        return
+    shuffled = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with shuffled, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "HOT_KEY_ROWS", 100)
+        yield str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="module")
