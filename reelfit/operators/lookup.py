@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from reelfit.operators.skew import is_hot_key
+from reelfit.operators.skew import is_hot_key, salt
 from reelfit.runtime.files import Location
 from reelfit.runtime.scratch import materialize_measuring
 from reelfit.runtime.session import shuffle_partitions
@@ -20,6 +20,7 @@ from reelfit.runtime.session import shuffle_partitions
 BROADCAST_SETTING = "spark.reelfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_MIN_SALTS = 64
 _SLOT_BYTES = 8
 _SUMMARY_FILE = "_lookup.json"
 
@@ -68,8 +69,10 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        """Whether the table is broadcast rather than shuffled."""
-        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+        """Whether the table is broadcast. Switching off Spark's own broadcasts rules that out."""
+        spark = self.rows.sparkSession
+        allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return allowed and self.n_bytes <= _memory_limit(spark)
 
     def select(self, *columns: str | Column) -> Lookup:
         """The key with some of the other columns, or with numbers computed from them."""
@@ -86,10 +89,8 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return joined
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest lookup to broadcast. Switching off Spark's own broadcasts switches these off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
+def _memory_limit(spark: SparkSession) -> int:
+    """The most bytes of a lookup that one task may hold."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
@@ -99,15 +100,13 @@ def _join(facts: DataFrame, lookup: Lookup, how: str, sample_from: DataFrame) ->
     if lookup.is_small:
         table = F.broadcast(table)
     else:
-        partitions = shuffle_partitions(spark)
         hot = is_hot_key(sample_from, key)
         if hot is not None:
-            # The partition number is the same when a task is retried, and it parts exact copies.
-            n_salts = F.when(hot, partitions).otherwise(1)
-            facts = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
+            n_salts = F.when(hot, max(shuffle_partitions(spark), _MIN_SALTS)).otherwise(1)
+            facts = facts.withColumn("_salt", F.pmod(salt(facts, key), n_salts))
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
             key = (*key, "_salt")
-        if lookup.n_bytes <= broadcast_limit(spark) * partitions:
+        if lookup.n_bytes <= _memory_limit(spark) * shuffle_partitions(spark):
             table = table.hint("shuffle_hash")
 
     renamed = {column: f"_lookup_{column}" for column in key}

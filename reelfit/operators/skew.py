@@ -34,6 +34,15 @@ def is_hot_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return key_hash.isin([row.key_hash for row in hot]) if hot else None
 
 
+def salt(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A number that varies among the rows of one key, and is the same when a task is retried.
+
+    It comes from the first other id column and from the partition, which parts exact copies.
+    """
+    other_ids = [column for column in _whole_number_columns(rows) if column not in key]
+    return F.hash(F.spark_partition_id(), *other_ids[:1])
+
+
 def cluster_by(rows: DataFrame, *key: str, sample_from: DataFrame | None = None) -> DataFrame:
     """Bring the rows of each key into one task, except for hot keys, marked as ``scattered``.
 
@@ -44,7 +53,7 @@ def cluster_by(rows: DataFrame, *key: str, sample_from: DataFrame | None = None)
     hot = is_hot_key(rows if sample_from is None else sample_from, key)
     if hot is None:
         return rows.repartition(*key).withColumn("scattered", F.lit(False))
-    salted = rows.withColumn("_salt", F.when(hot, F.hash(*rows.columns, F.spark_partition_id())))
+    salted = rows.withColumn("_salt", F.when(hot, salt(rows, key)))
     clustered = salted.repartition(*key, "_salt")
     return clustered.withColumn("scattered", F.isnotnull("_salt")).drop("_salt")
 
@@ -80,9 +89,13 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     pieces = rows.where(f"{first} <= {last}").selectExpr(
         "*", f"explode(sequence(bigint({first}), bigint({last}), {step})) AS _start"
     )
-    # A recomputed double can differ in its last bit, so only whole numbers may route a row.
-    whole = [field.name for field in pieces.schema if isinstance(field.dataType, IntegralType)]
     numbers = f"explode(sequence(_start, least(_start + {step} - 1, {last}))) AS {name}"
     # The number of tasks is fixed, or Spark would merge the small pieces before they grow.
-    scattered = pieces.repartition(shuffle_partitions(rows.sparkSession), *whole)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    scattered = pieces.repartition(n_tasks, *_whole_number_columns(pieces))
     return scattered.selectExpr("*", numbers).drop("_start")
+
+
+def _whole_number_columns(rows: DataFrame) -> list[str]:
+    """The columns that may route a row. A recomputed double can differ in its last bit."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
