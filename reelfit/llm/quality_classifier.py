@@ -79,7 +79,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def fit_on_features(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Estimate the prior, then minimise the non-negative risk."""
+    """Estimate the prior, then minimise the non-negative risk.
+
+    Too low a prior only scales the scores of good text down, but too high a one lifts poor text.
+    So the risk is taken at the lower end of what the two samples allow.
+    """
     if not len(positives) or not len(unlabelled):
         centre, scale = np.zeros(positives.shape[1]), np.ones(positives.shape[1])
         return QualityModel(centre, scale, np.zeros(_ramps(positives, centre, scale).shape[1]), 0.5)
@@ -87,7 +91,8 @@ def fit_on_features(positives: np.ndarray, unlabelled: np.ndarray) -> QualityMod
     scale = np.maximum(np.maximum(unlabelled.std(axis=0), 3 * positives.std(axis=0)), 0.01)
     positives, unlabelled = (_ramps(rows, centre, scale) for rows in (positives, unlabelled))
     prior = estimate_prior(positives, unlabelled)
-    return QualityModel(centre, scale, minimise_risk(positives, unlabelled, prior), prior)
+    cautious = prior / (1 + _sampling_error(positives, unlabelled))
+    return QualityModel(centre, scale, minimise_risk(positives, unlabelled, cautious), prior)
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -108,8 +113,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
         1 - np.searchsorted(np.sort(own), cuts) / len(own)
         for own in (scores[is_positive], scores[~is_positive])
     )
-    margin = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (positives, unlabelled))
-    best = np.argmin((above_unlabelled + margin) / above)
+    best = np.argmin((above_unlabelled + _sampling_error(positives, unlabelled)) / above)
     return float(min(above_unlabelled[best] / above[best], 1.0))
 
 
@@ -133,6 +137,11 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
     return weights
 
 
+def _sampling_error(*samples: np.ndarray) -> float:
+    """How far shares in these samples may be off together (Dvoretzky-Kiefer-Wolfowitz, at 95%)."""
+    return sum(np.sqrt(np.log(2 / 0.05) / (2 * len(rows))) for rows in samples)
+
+
 def _feature_rows(texts: pa.Array) -> dict:
     return {"features": list(text_features(texts))}
 
