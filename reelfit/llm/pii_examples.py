@@ -39,7 +39,7 @@ HARMLESS_FORMS = (
     *("978-#-###-#####-#", "978##########", "1############", "% ### ###", "%#.###.###", "#.#######"),
     *("%####.##", "%######", "%#######", "## ## ## # ## ###", "19## 19## 20## 20##", "(19##-20##)"),
     *("#.#.####.####", "###-#######-#######", "~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~", "#" * 22),
-    *("AB############", "^^^^/^^^^^/20##/^^^^^^^-^^^", "^^^^^_^^^^^^_^^^^^^_v#", "^^^^^@#.##.#"),
+    *("AB############", "^^^^/^^^^^/20##/^^^^^^^-^^^", "^^^^^_^^^^^^_^^^^^^_v#"),
     *("%# @ #.##", "~~:~~:~~", "10.####/^^^^.20##.#####"),
 )
 
