@@ -196,6 +196,11 @@ class AdditiveModel:
         residual = F.expr(f"residual - n * ({' + '.join(stage.effect for stage in stages)})")
         return self._with_effects(groups, stages).withColumn("residual", residual)
 
+    def _on_own_ratings(self) -> AdditiveModel:
+        """The model for joins with the rows it was fitted on, whose hot keys its counts show."""
+        effects = {one.name: self.effects[one.name].counting(one.count) for one in self.stages}
+        return replace(self, effects=effects)
+
     def _with_stage(self, stage: Stage, groups: DataFrame) -> AdditiveModel:
         table = _merge(groups, [stage.key]).selectExpr(
             stage.key,
@@ -209,14 +214,15 @@ class AdditiveModel:
         """Fit more stages. ``pending`` are those whose effects are still in the groups' sums."""
         model, groups, pending = self, self._rows(ratings), list(self.stages)
         for index, stage in enumerate(stages):
+            remove = model._on_own_ratings()._remove
             if pending[-1].name == "user":
                 # No later stage tells users apart, so one more pass over the ratings serves all.
                 film_keys = [key for key in ("movie_id", *TRAITS) if key in groups.columns]
-                films = _merge(model._remove(groups, pending[-1:]), film_keys)
+                films = _merge(remove(groups, pending[-1:]), film_keys)
                 later_keys = [later.key for later in stages[index:]]
-                groups = materialize(_merge(model._remove(films, pending[:-1]), later_keys))
+                groups = materialize(_merge(remove(films, pending[:-1]), later_keys))
                 pending = []
-            model = model._with_stage(stage, model._remove(groups, pending))
+            model = model._with_stage(stage, remove(groups, pending))
             pending.append(stage)
         return model
 

@@ -90,7 +90,9 @@ class _Grid:
         counts = sql_array(f"count_if(fold != {trial})" for trial in self._trials)
         stars = sql_array(f"sum(if(fold != {trial}, rating, 0))" for trial in self._trials)
         sums = fitted.groupBy("movie_id").agg(
-            F.expr(f"{counts} AS movie_n"), F.expr(f"{stars} AS movie_stars")
+            F.expr(f"{counts} AS movie_n"),
+            F.expr(f"{stars} AS movie_stars"),
+            F.count("*").alias("n_rows"),
         )
         if film_traits is not None:
             sums = sums.join(film_traits, "movie_id", "left")
@@ -102,6 +104,8 @@ class _Grid:
         movies = Lookup.build(sums, "movie_id", **totals)
         n_fit = [movies.measured[f"n_{trial}"] for trial in self._trials]
         means = [movies.measured[f"stars_{trial}"] / max(n, 1) for trial, n in enumerate(n_fit)]
+        traits = () if film_traits is None else TRAITS
+        movies = movies.counting("n_rows").select("movie_n", "movie_stars", *traits)
         return movies, n_fit, list(map(sql_double, means))
 
     def _sum_by_user(self, fitted: DataFrame) -> Lookup:
@@ -114,9 +118,11 @@ class _Grid:
         )
         rows = attach(fitted, self._movies.select("movie_n", "movie_stars"), how="inner")
         users = rows.groupBy("user_id").agg(
-            F.expr(f"{counts} AS user_n"), F.expr(f"{sums} AS user_sums")
+            F.expr(f"{counts} AS user_n"),
+            F.expr(f"{sums} AS user_sums"),
+            F.count("*").alias("n_rows"),
         )
-        return Lookup.build(users, "user_id")
+        return Lookup.build(users, "user_id").counting("n_rows").select("user_n", "user_sums")
 
     def _sum_by_cell(self) -> DataFrame:
         """Sums of the fitted and of the held-out residuals per trial, pair, year and genres."""

@@ -49,7 +49,8 @@ def sweep_errors(
         for penalty in movie_penalties:
             yield centred - film_sum / (n + penalty), fitted, held
 
-    totals = _totals(rows, unshrunk.effects["movie"], movie_stage, user_penalties)
+    films = unshrunk.effects["movie"].counting("movie_n")
+    totals = _totals(rows, films, movie_stage, user_penalties)
     return {
         setting: HeldOutError.from_squares(unshrunk.n, *totals.get(model, ()))
         for model, setting in enumerate(settings)

@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from reelfit.operators.skew import is_hot_key, salt
+from reelfit.operators.skew import HotKeys, salt_source
 from reelfit.runtime.files import Location
 from reelfit.runtime.scratch import materialize_measuring
 from reelfit.runtime.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.reelfit.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
 
-_MIN_SALTS = 64
+# Spark's own threshold applies to compressed files, whereas lookups are measured in memory.
+_BROADCAST_THRESHOLD_FACTOR = 6
+_HASH_TABLE_BYTES = 64 << 20
 _SLOT_BYTES = 8
 _SUMMARY_FILE = "_lookup.json"
 
@@ -28,10 +29,17 @@ _SUMMARY_FILE = "_lookup.json"
 class Lookup:
     """A stored table with one row per key, and its size. Null is a key like any other."""
 
-    def __init__(self, rows: DataFrame, key: tuple[str, ...], measured: dict[str, Any]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: tuple[str, ...],
+        measured: dict[str, Any],
+        hot_keys: HotKeys | None = None,
+    ):
         self.rows = rows
         self.key = key
         self.measured = measured
+        self.hot_keys = hot_keys
 
     @classmethod
     def build(cls, rows: DataFrame, *key: str, **aggregates: str) -> Lookup:
@@ -70,44 +78,52 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table is broadcast. Switching off Spark's own broadcasts rules that out."""
-        spark = self.rows.sparkSession
-        allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return allowed and self.n_bytes <= _memory_limit(spark)
+        return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
 
     def select(self, *columns: str | Column) -> Lookup:
         """The key with some of the other columns, or with numbers computed from them."""
-        return Lookup(self.rows.select(*self.key, *columns), self.key, self.measured)
+        return Lookup(self.rows.select(*self.key, *columns), self.key, self.measured, self.hot_keys)
+
+    def counting(self, count: str) -> Lookup:
+        """For joins with the very rows that the column ``count`` counts: they need no sampling."""
+        return Lookup(self.rows, self.key, self.measured, HotKeys(self.rows, self.key, count))
+
+    def for_shuffle(self, hot_keys: HotKeys) -> DataFrame:
+        """The rows as one side of a shuffled join, with ``_salt`` if any key is hot."""
+        table = hot_keys.replicated(self.rows) if hot_keys else self.rows
+        fits = self.n_bytes <= _HASH_TABLE_BYTES * shuffle_partitions(table.sparkSession)
+        return table.hint("shuffle_hash") if fits else table
 
 
 def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to ``facts`` in turn; ``how`` is left, inner, left_semi or left_anti."""
-    joined = facts
+    joined, large = facts, [lookup for lookup in lookups if not lookup.is_small]
+    if large:
+        # Taken before any join, while the rows may still be in the order of their files.
+        joined = facts.withColumn("_source", salt_source(facts, large[0].key))
     for lookup in lookups:
         # Sampling the rows before any join spares running the earlier joins twice.
         has_key = set(lookup.key) <= set(facts.columns)
         joined = _join(joined, lookup, how, sample_from=facts if has_key else joined)
-    return joined
+    return joined.drop("_source") if large else joined
 
 
-def _memory_limit(spark: SparkSession) -> int:
-    """The most bytes of a lookup that one task may hold."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def _broadcast_limit(spark: SparkSession) -> int:
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    default = _BROADCAST_THRESHOLD_FACTOR * threshold
+    return default if threshold < 0 else int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
 def _join(facts: DataFrame, lookup: Lookup, how: str, sample_from: DataFrame) -> DataFrame:
-    spark = facts.sparkSession
-    table, key = lookup.rows, lookup.key
+    key, hot = lookup.key, lookup.hot_keys
     if lookup.is_small:
-        table = F.broadcast(table)
+        table = F.broadcast(lookup.rows)
     else:
-        hot = is_hot_key(sample_from, key)
-        if hot is not None:
-            n_salts = F.when(hot, max(shuffle_partitions(spark), _MIN_SALTS)).otherwise(1)
-            facts = facts.withColumn("_salt", F.pmod(salt(facts, key), n_salts))
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        hot = HotKeys.sampled(sample_from, key) if hot is None else hot
+        table = lookup.for_shuffle(hot)
+        if hot:
+            facts = hot.salted(facts, F.hash("_source", salt_source(facts, key)))
             key = (*key, "_salt")
-        if lookup.n_bytes <= _memory_limit(spark) * shuffle_partitions(spark):
-            table = table.hint("shuffle_hash")
 
     renamed = {column: f"_lookup_{column}" for column in key}
     equals = "<=>" if lookup.measured["_null_keys"] else "="

@@ -1,44 +1,101 @@
 """Keeping tasks evenly loaded when a few keys hold much of the data."""
 
+from __future__ import annotations
+
+import math
+import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from reelfit.runtime.session import shuffle_partitions
-
-HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 256
-_SAMPLE_FRACTION = 0.01
-_RANGE_PIECE = 1024
-_TASKS_PER_CORE = 4
+from reelfit.runtime.session import shuffle_partitions, small_table
 
+SAMPLE_FRACTION = 0.01
 
-def is_hot_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A test for the most frequent keys of ``rows``, or ``None`` if no key is large.
+# A key is hot from a quarter of a partition's fair share on, and is cut into sixteenths of one.
+_HOT_KEYS_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 16
+_MIN_COUNT = 16
 
-    The keys are estimated from a sample. They steer where rows go and never change a result.
-    Each key beyond the first ``MAX_HOT_KEYS`` holds under 0.4% of the rows.
+_RANGE_PIECE = 1024
+_SKETCH_TASKS_PER_ROOT = 8
+_ORDER_KEEPING_STEPS = {
+    "Relation",
+    "LocalRelation",
+    "Range",
+    "Project",
+    "Filter",
+    "Generate",
+    "Union",
+}
+
+
+class HotKeys:
+    """The keys that are too large for one task, and the number of pieces to cut each into.
+
+    They steer where rows go and never change a result. Sizes are relative to a partition's fair
+    share, so there are at most four hot keys for each partition, and all of them are cut. They are
+    worked out on first use and then kept.
     """
-    key_hash = F.xxhash64(*key)
-    hot = (
-        rows.select(*key)
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return key_hash.isin([row.key_hash for row in hot]) if hot else None
-
 
-def salt(rows: DataFrame, key: Sequence[str]) -> Column:
+    def __init__(self, counts: DataFrame, key: Sequence[str], count: str):
+        """``counts`` has one row per key, with its number of rows in the column ``count``."""
+        self.key = tuple(key)
+        self._counts = counts.select(F.xxhash64(*key).alias("_key_hash"), F.col(count).alias("n"))
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
+        """Estimate them, at the price of a scan, where no exact counts are at hand."""
+        sample = rows.select(*key).sample(SAMPLE_FRACTION, seed=0)
+        return cls(sample.groupBy(*key).agg(F.count("*").alias("_n")), key, "_n")
+
+    def __len__(self) -> int:
+        return len(self._pieces)
+
+    def salted(self, rows: DataFrame, source: Column | None = None) -> DataFrame:
+        """Add ``_salt``: the piece of its key that a row belongs to, and 0 for all other keys."""
+        source = salt_source(rows, self.key) if source is None else source
+        sized = self._with_pieces(rows.withColumn("_salt", source))
+        return sized.withColumn("_salt", F.pmod("_salt", "_n_pieces")).drop("_n_pieces")
+
+    def replicated(self, table: DataFrame) -> DataFrame:
+        """Repeat a hot key's row for each ``_salt`` that :meth:`salted` can give."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_n_pieces") - 1))
+        return self._with_pieces(table).withColumn("_salt", salts).drop("_n_pieces")
+
+    def flagged(self, rows: DataFrame, name: str) -> DataFrame:
+        return self._with_pieces(rows).withColumn(name, F.col("_n_pieces") > 1).drop("_n_pieces")
+
+    @cached_property
+    def _pieces(self) -> list:
+        n_partitions = shuffle_partitions(self._counts.sparkSession)
+        shares = n_partitions * F.col("n") / self._counts.agg(F.sum("n")).scalar()
+        hot = self._counts.where(F.col("n") >= _MIN_COUNT).withColumn("shares", shares)
+        pieces = F.ceil(F.col("shares") * _PIECES_PER_PARTITION)
+        found = hot.where(F.col("shares") * _HOT_KEYS_PER_PARTITION >= 1)
+        return found.select("_key_hash", pieces).collect()
+
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        if not self._pieces:
+            return rows.withColumn("_n_pieces", F.lit(1))
+        pieces = small_table(rows.sparkSession, self._pieces, "_key_hash long, _n_pieces int")
+        joined = rows.join(F.broadcast(pieces), F.xxhash64(*self.key) == F.col("_key_hash"), "left")
+        return joined.withColumn("_n_pieces", F.coalesce("_n_pieces", F.lit(1))).drop("_key_hash")
+
+
+def salt_source(rows: DataFrame, key: Sequence[str]) -> Column:
     """A number that varies among the rows of one key, and is the same when a task is retried.
 
-    It comes from the first other id column and from the partition, which parts exact copies.
+    Rows that come straight from files arrive in a fixed order, so their running number can be
+    used, which parts even exact copies. Behind a shuffle the order is not fixed. There the
+    partition and another id column have to do, and an earlier salt has spread the copies already.
     """
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    if set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _ORDER_KEEPING_STEPS:
+        return F.hash(F.monotonically_increasing_id())
     other_ids = [column for column in _whole_number_columns(rows) if column not in key]
     return F.hash(F.spark_partition_id(), *other_ids[:1])
 
@@ -50,12 +107,8 @@ def cluster_by(rows: DataFrame, *key: str, sample_from: DataFrame | None = None)
     rows are shuffled, and the wide state is then nearly complete on the map side. Hot keys are
     looked for in ``sample_from``, if that has the same keys and is cheaper to read.
     """
-    hot = is_hot_key(rows if sample_from is None else sample_from, key)
-    if hot is None:
-        return rows.repartition(*key).withColumn("scattered", F.lit(False))
-    salted = rows.withColumn("_salt", F.when(hot, salt(rows, key)))
-    clustered = salted.repartition(*key, "_salt")
-    return clustered.withColumn("scattered", F.isnotnull("_salt")).drop("_salt")
+    hot = HotKeys.sampled(rows if sample_from is None else sample_from, key)
+    return hot.flagged(hot.salted(rows).repartition(*key, "_salt").drop("_salt"), "scattered")
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -70,13 +123,15 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return scattered.repartition(cores, "_slot").drop("_slot")
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read ``rows`` in at most a few tasks per core, without a shuffle.
+def in_sketch_tasks(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Read ``rows`` in fewer, larger tasks than ``scan`` has splits, without a shuffle.
 
-    Every task sends its own sketch to the one that merges them. This makes the number of sketches
-    depend on the cluster instead of the data.
+    Every task sends its own sketch to the one that merges them. With a number of tasks that
+    follows the square root of the input, reading and merging grow alike. A small input, or a
+    cluster that has yet to get its executors, loses no task.
     """
-    return rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    n_splits = max(scan.rdd.getNumPartitions(), 1)
+    return rows.coalesce(math.ceil(_SKETCH_TASKS_PER_ROOT * math.sqrt(n_splits)))
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:

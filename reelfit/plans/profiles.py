@@ -17,10 +17,10 @@ from reelfit.operators.profiles import (
     year_means,
 )
 from reelfit.operators.ranking import top_k, with_position
-from reelfit.operators.skew import in_few_tasks
+from reelfit.operators.skew import in_sketch_tasks
 from reelfit.operators.splits import Experiment, Holdout
 from reelfit.operators.tables import stacked
-from reelfit.runtime.scratch import materialize, scratch_scope
+from reelfit.runtime.scratch import materialize, materialize_measuring, scratch_scope
 from reelfit.runtime.session import session_settings
 from reelfit.sources.inputs import Inputs
 from reelfit.sources.store import Store
@@ -88,7 +88,10 @@ def year_profile(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return Store(spark, output_dir).write("year_profile", profile)
 
 
-def movie_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@scratch_scope()
+def movie_age_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Test whether older films are rated higher, by a film's age at the time of rating."""
     inputs = Inputs(spark, data_dir)
     ratings = inputs.usable_ratings()
@@ -96,7 +99,7 @@ def movie_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n"), F.sum("rating").alias("stars")
     )
     age = F.col("rated_in") - F.col("year").cast("long")
-    return (
+    by_age = (
         film_years.join(inputs.film_traits(), "movie_id", "left")
         .groupBy(age.alias("age"))
         .agg(
@@ -104,8 +107,11 @@ def movie_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("movie_id").alias("n_movies"),
             (F.sum("stars") / F.sum("n")).alias("mean_rating"),
         )
-        .withColumn("deviation", F.col("mean_rating") - mean_rating(ratings))
     )
+    overall = "sum(mean_rating * n_ratings) / sum(n_ratings)"
+    ages, measured = materialize_measuring(by_age, mean=overall)
+    report = ages.withColumn("deviation", F.col("mean_rating") - measured["mean"])
+    return Store(spark, output_dir).write("movie_age_profile", report)
 
 
 @scratch_scope()
@@ -188,8 +194,9 @@ def approx_audience_sizes(
     The whole log's sketch is the union of the years' sketches, so it needs no work per rating.
     """
     inputs = Inputs(spark, data_dir)
+    ratings = inputs.usable_ratings()
     sketches = (
-        in_few_tasks(attach(inputs.usable_ratings(), Lookup.over(inputs.film_traits(), "movie_id")))
+        in_sketch_tasks(attach(ratings, Lookup.over(inputs.film_traits(), "movie_id")), ratings)
         .unpivot("user_id", ["year", "genres"], "dimension", "segment")
         .groupBy("dimension", "segment")
         .agg(
@@ -222,7 +229,7 @@ def approx_effect_quantiles(
     estimates = F.percentile_approx("value", [percent / 100 for percent in PERCENTS])
     by_percent = F.map_from_arrays(F.lit(list(PERCENTS)).cast("array<long>"), estimates)
     report = (
-        in_few_tasks(values)
+        in_sketch_tasks(values, ratings)
         .groupBy("measure")
         .agg(by_percent.alias("by_percent"))
         .select("measure", F.explode("by_percent").alias("percent", "estimate"))

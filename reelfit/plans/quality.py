@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import RATING_COLUMNS, on_scale
 from reelfit.operators.components import component_sizes
-from reelfit.operators.skew import in_few_tasks
+from reelfit.operators.skew import in_sketch_tasks
 from reelfit.runtime.scratch import scratch_scope
 from reelfit.sources.inputs import Inputs
 from reelfit.sources.store import Store
@@ -85,8 +85,9 @@ def approx_dominant_keys(
         f"approx_top_k({side}_id, {most_keys}, {tracked}) AS {side}_keys"
         for side in ("movie", "user")
     ]
+    ratings = Inputs(spark, data_dir).usable_ratings()
     return (
-        in_few_tasks(Inputs(spark, data_dir).usable_ratings())
+        in_sketch_tasks(ratings, ratings)
         .selectExpr("count(1) AS n", *sketches)
         .selectExpr("n", "stack(2, 'movie', movie_keys, 'user', user_keys) AS (side, keys)")
         .selectExpr("n", "side", "inline(keys) AS (key_id, approx_rows)")

@@ -53,7 +53,7 @@ def fit_tastes(
         .agg(F.count("*").alias("n"), F.sum("residual").alias("total"))
     )
     taste = f"(total - n * user_effect) / (n + {sql_double(penalty)}) AS taste"
-    users = model.effects["user"].select("user_effect")
+    users = model.effects["user"].counting("user_n").select("user_effect")
     return attach(sums, users, how="inner").selectExpr("user_id", "label", "n", taste)
 
 
@@ -128,7 +128,7 @@ class _ShelfSearch:
             *PAIR, "level + movie_effect AS base", "explode_outer(labels) AS label"
         )
         unseen = (
-            attach(by_label, self.tastes)
+            attach(by_label if self.tastes.is_small else materialize(by_label), self.tastes)
             .groupBy(*PAIR)
             .agg(F.expr("max(base) + avg(coalesce(taste, 0)) AS prediction"))
             .join(self.seen, list(PAIR), "left_anti")

@@ -104,7 +104,7 @@ def data_dir(request, spark, odd_dir, data_root):
         return
     shuffled = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with shuffled, pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "HOT_KEY_ROWS", 100)
+        patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
         yield str(data_root / "sf0.001")
 
 

@@ -12,7 +12,7 @@ from reelfit.operators.components import component_sizes
 from reelfit.operators.lookup import BROADCAST_SETTING, Lookup, attach
 from reelfit.operators.order_statistics import Population, select_ranks
 from reelfit.operators.ranking import top_k, top_k_per_group, with_position, with_running_total
-from reelfit.operators.skew import cluster_by, explode_range
+from reelfit.operators.skew import HotKeys, cluster_by, explode_range, in_sketch_tasks, salt_source
 from reelfit.plans.quality import rating_graph_components
 from reelfit.runtime.session import session_settings, small_table
 from tests import brute_force
@@ -32,7 +32,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, no_broadcasts, how):
     other = table.withColumnRenamed("key", "other")
     expected = skewed.join(other, F.expr("key <=> other"), how).drop("other")
     joined = attach(skewed, Lookup.build(table, "key"), how=how)
-    assert "Broadcast" not in physical_plan(joined)
+    assert re.search(r"ShuffledHashJoin .*_salt", physical_plan(joined))
     assert_same_rows(joined, expected)
 
 
@@ -43,12 +43,43 @@ def test_hot_keys_are_spread_over_the_tasks(spark, skewed, no_broadcasts):
     assert largest_share(cluster_by(skewed, "key")) < 0.25
 
 
+def test_a_flood_of_exact_copies_in_one_file_split_is_spread(spark, no_broadcasts):
+    flood = spark.range(0, 90_000, 1, 1).selectExpr("if(id < 60000, 7, id) AS key", "1 AS other")
+    table = Lookup.build(spark.range(1000).selectExpr("id AS key", "id AS value"), "key")
+    assert largest_share(attach(flood, table)) < 0.2
+    assert largest_share(cluster_by(flood, "key")) < 0.2
+
+
+def test_every_one_of_hundreds_of_hot_keys_is_split(spark, no_broadcasts):
+    rows = spark.range(600_000).selectExpr("id % 300 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        counts = Lookup.build(rows.groupBy("key").count().coalesce(1), "key").counting("count")
+        assert len(counts.hot_keys) == 300
+        assert largest_share(rows.repartition("key")) > 3.9 / 300
+        assert largest_share(attach(rows, counts)) < 2 / 300
+
+
+def test_row_numbers_salt_only_rows_whose_order_a_retry_repeats(spark, skewed):
+    assert "monotonically" in str(salt_source(skewed.where("key > 1"), ["key"]))
+    for shuffled in (skewed.repartition(3), skewed.distinct(), skewed.join(skewed, "key")):
+        assert "monotonically" not in str(salt_source(shuffled, ["key"]))
+    assert not HotKeys.sampled(spark.range(100_000), ["id"])
+
+
+def test_sketching_tasks_grow_with_the_input_whatever_the_cores(spark):
+    scans = [spark.range(0, 10**6, 1, n_splits) for n_splits in (3, 400, 10_000)]
+    assert [in_sketch_tasks(scan, scan).rdd.getNumPartitions() for scan in scans] == [3, 160, 800]
+
+
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, skewed):
     long_texts = spark.range(100).selectExpr("id AS key", "repeat('x', 5000) AS text")
     table = Lookup.build(long_texts, "key")
     with session_settings(spark, {BROADCAST_SETTING: "100000"}):
-        assert "Broadcast" not in physical_plan(attach(skewed, table))
-        assert "BroadcastHashJoin" in physical_plan(attach(skewed, table.select(), how="inner"))
+        assert "ShuffledHashJoin" in physical_plan(attach(skewed, table))
+        assert "Shuffled" not in physical_plan(attach(skewed, table.select(), how="inner"))
+    assert table.is_small
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert not table.is_small and table.select().is_small
 
 
 def test_a_long_range_is_expanded_by_many_tasks(spark):
