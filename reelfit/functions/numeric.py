@@ -15,11 +15,6 @@ def rmse(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def shrunk_mean(value: Column, penalty: float) -> Column:
-    """Aggregate: the mean as if the group also held ``penalty`` zeros."""
-    return F.sum(value) / (F.count(value) + penalty)
-
-
 def best_first(score: str, tie_break: str = "movie_id") -> list[Column]:
     """Sort order: the highest score first, then the lowest ``tie_break``, null last."""
     return [F.round(score, SCORE_DECIMALS).desc(), F.asc_nulls_last(tie_break)]

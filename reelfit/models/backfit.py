@@ -1,8 +1,8 @@
 """Backfitting: refitting the four stages again and again, each on what the other three leave.
 
-A sweep reads the ratings twice, once per user and once per film. The film table keeps the count,
-sum and squares of each film's ratings net of the mean and the user effects, for train and test.
-The three other stages and both errors follow from those sums.
+A sweep reads the rating pairs twice, once per user and once per film. The film table keeps the
+count, sum and squares of each film's ratings net of the mean and the user effects, for train and
+test. The three other stages and both errors follow from those sums.
 """
 
 from collections.abc import Iterator
@@ -11,11 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.numeric import shrunk_mean
 from reelfit.models.additive import FULL, TRAITS, Penalties
+from reelfit.models.pairs import RatingPairs
 from reelfit.models.validation import HeldOutError, squares_without
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.runtime.scratch import materialize, materialize_measuring
+from reelfit.runtime.scratch import materialize
 
 _FILM_STAGES = ("movie", *TRAITS)
 _FILM_PART = "(movie_effect + year_effect + genres_effect)"
@@ -34,25 +34,26 @@ def backfit(
 
     The ``drawn`` ratings with a known user and film are tested, and the undrawn ones fitted.
     """
-    narrow = flagged.select("user_id", "movie_id", "rating", "drawn")
-    stored, measured = materialize_measuring(narrow, mean="avg(if(drawn, NULL, rating))")
-    rows = stored.withColumn("residual", F.col("rating") - measured["mean"])
+    pairs = RatingPairs(flagged, "drawn")
+    [mean] = pairs.rows.where("NOT drawn").selectExpr("sum(n * rating) / sum(n)").first()
+    centred = F.col("rating") - mean
 
-    unfitted = _film_sums(rows).where("train_n > 0").join(film_traits, "movie_id", "left")
+    sums = _film_sums(pairs.rows.withColumn("residual", centred))
+    unfitted = sums.where("train_n > 0").join(film_traits, "movie_id", "left")
     zeros = {f"{trait}_effect": F.lit(0.0) for trait in TRAITS}
     films = Lookup.build(unfitted.withColumns(zeros), "movie_id")
     while True:
-        films = _sweep(rows, films, penalties)
+        films = _sweep(pairs, centred, films, penalties)
         yield SweepErrors(*(_rmse(films, name) for name in _SETS))
 
 
-def _sweep(rows: DataFrame, films: Lookup, penalties: Penalties) -> Lookup:
+def _sweep(pairs: RatingPairs, centred: Column, films: Lookup, penalties: Penalties) -> Lookup:
     movie_penalty, user_penalty, year_penalty, genre_penalty = penalties.as_numbers()
     movie_effect = (_left_for("movie") / (F.col("train_n") + movie_penalty)).alias("movie_effect")
     films = films.select(*TRAITS, movie_effect, "year_effect", "genres_effect")
 
-    net = attach(rows, _refit_users(rows, films, user_penalty), how="inner")
-    sums = _film_sums(net.withColumn("residual", F.expr("residual - user_effect")))
+    net = pairs.joined(_refit_users(pairs, centred, films, user_penalty))
+    sums = _film_sums(net.withColumn("residual", centred - F.col("user_effect")))
     table = materialize(sums.join(films.rows, "movie_id"))
     table = _refit_trait(table, "year", year_penalty)
     table = _refit_trait(table, "genres", genre_penalty)
@@ -64,11 +65,11 @@ def _sweep(rows: DataFrame, films: Lookup, penalties: Penalties) -> Lookup:
     return Lookup.build(table, "movie_id", **totals)
 
 
-def _refit_users(rows: DataFrame, films: Lookup, penalty: float) -> Lookup:
+def _refit_users(pairs: RatingPairs, centred: Column, films: Lookup, penalty: float) -> Lookup:
     film_parts = films.select(F.expr(f"{_FILM_PART} AS film_part"))
-    fitted = attach(rows.where("NOT drawn"), film_parts, how="inner")
-    effect = shrunk_mean(F.expr("residual - film_part"), penalty).alias("user_effect")
-    return Lookup.build(fitted.groupBy("user_id").agg(effect), "user_id")
+    by_user = pairs.joined(film_parts).where("NOT drawn").groupBy("user_id")
+    effect = F.sum(F.col("n") * (centred - F.col("film_part"))) / (F.sum("n") + penalty)
+    return Lookup.build(by_user.agg(effect.alias("user_effect")), "user_id")
 
 
 def _refit_trait(table: DataFrame, trait: str, penalty: float) -> DataFrame:
@@ -87,9 +88,9 @@ def _film_sums(rows: DataFrame) -> DataFrame:
     sums = []
     for name, belongs in _SETS.items():
         sums += [
-            F.expr(f"count_if({belongs}) AS {name}_n"),
-            F.expr(f"sum(if({belongs}, residual, 0)) AS {name}_sum"),
-            F.expr(f"sum(if({belongs}, residual * residual, 0)) AS {name}_squares"),
+            F.expr(f"sum(if({belongs}, n, 0)) AS {name}_n"),
+            F.expr(f"sum(if({belongs}, n * residual, 0)) AS {name}_sum"),
+            F.expr(f"sum(if({belongs}, n * residual * residual + scatter, 0)) AS {name}_squares"),
         ]
     return rows.groupBy("movie_id").agg(*sums)
 

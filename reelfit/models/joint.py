@@ -16,21 +16,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.numeric import shrunk_mean
 from reelfit.models.additive import SHARED_PENALTY, AdditiveModel, Penalties, fit
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.models.convergence import Convergence
+from reelfit.models.pairs import RatingPairs
+from reelfit.operators.lookup import Lookup
 
 TOLERANCE = 5e-5
 MAX_ITERATIONS = 500
 
 
 class JointFit(NamedTuple):
-    """A fitted model, and how far one more refit would still move a film's effect."""
+    """A fitted model. Its last change is how far one more refit would move a film's effect."""
 
     model: AdditiveModel
-    iterations: int
-    largest_change: float
-    settled: bool
+    convergence: Convergence
 
 
 def fit_jointly(
@@ -41,7 +40,8 @@ def fit_jointly(
 ) -> JointFit:
     """Minimize the squared errors plus ``penalty`` times the squared effects, the mean fixed."""
     first_stage = fit(ratings, Penalties(movie=penalty))
-    films = _start(first_stage, ratings, penalty)
+    pairs = RatingPairs(ratings)
+    films = _start(first_stage, pairs, penalty)
 
     change = F.col("residual") / (F.col("movie_n") + penalty)
     progress = [F.sum(change * F.col("residual")), F.coalesce(F.max(F.abs(change)), F.lit(0.0))]
@@ -52,30 +52,32 @@ def fit_jointly(
             break
         direction = (change + size / earlier_size * F.col("direction")).alias("direction")
         aimed = films.select("movie_n", "movie_effect", "residual", direction)
-        films = _step(aimed, size, ratings, penalty)
+        films = _step(aimed, size, pairs, penalty)
         iterations, earlier_size = iterations + 1, size
 
     solved = replace(first_stage, effects={"movie": films.select("movie_n", "movie_effect")})
-    return JointFit(solved.with_users(ratings, penalty), iterations, largest, largest <= tolerance)
+    convergence = Convergence(iterations, largest, largest <= tolerance)
+    convergence.report("joint fit")
+    return JointFit(solved.with_users(ratings, penalty), convergence)
 
 
-def _start(first_stage: AdditiveModel, ratings: DataFrame, penalty: float) -> Lookup:
+def _start(first_stage: AdditiveModel, pairs: RatingPairs, penalty: float) -> Lookup:
     """All movie effects at zero, so the residual is whatever the users cannot explain."""
-    centred = ratings.withColumn("value", F.col("rating") - first_stage.mean)
+    centred = pairs.rows.withColumn("value", F.col("rating") - first_stage.mean)
     film_sum = F.col("movie_effect") * (F.col("movie_n") + penalty)
     films = (
         first_stage.effects["movie"]
-        .rows.join(_absorbed_by_users(centred, ratings, penalty), "movie_id")
+        .rows.join(_absorbed_by_users(centred, pairs, penalty), "movie_id")
         .select("movie_id", "movie_n", (film_sum - F.col("absorbed")).alias("residual"))
         .withColumns({"movie_effect": F.lit(0.0), "direction": F.lit(0.0)})
     )
     return Lookup.build(films, "movie_id")
 
 
-def _step(films: Lookup, size: float, ratings: DataFrame, penalty: float) -> Lookup:
+def _step(films: Lookup, size: float, pairs: RatingPairs, penalty: float) -> Lookup:
     """Move the effects along ``direction`` to the lowest point of the objective."""
-    values = attach(ratings, films.select(F.col("direction").alias("value")), how="inner")
-    absorbed = films.rows.join(_absorbed_by_users(values, ratings, penalty), "movie_id")
+    values = pairs.joined(films.select(F.col("direction").alias("value")))
+    absorbed = films.rows.join(_absorbed_by_users(values, pairs, penalty), "movie_id")
     response = (F.col("movie_n") + penalty) * F.col("direction") - F.col("absorbed")
     responded = Lookup.build(
         absorbed.withColumn("response", response), "movie_id", curvature="sum(direction * response)"
@@ -89,8 +91,8 @@ def _step(films: Lookup, size: float, ratings: DataFrame, penalty: float) -> Loo
     )
 
 
-def _absorbed_by_users(values: DataFrame, ratings: DataFrame, penalty: float) -> DataFrame:
+def _absorbed_by_users(values: DataFrame, pairs: RatingPairs, penalty: float) -> DataFrame:
     """Fit user effects to each rating's ``value``, and sum them over each film's ratings."""
-    effects = values.groupBy("user_id").agg(shrunk_mean(F.col("value"), penalty).alias("effect"))
-    rows = attach(ratings, Lookup.build(effects, "user_id"), how="inner")
-    return rows.groupBy("movie_id").agg(F.sum("effect").alias("absorbed"))
+    effect = F.expr("sum(n * value)") / (F.sum("n") + penalty)
+    effects = Lookup.build(values.groupBy("user_id").agg(effect.alias("effect")), "user_id")
+    return pairs.joined(effects).groupBy("movie_id").agg(F.expr("sum(n * effect) AS absorbed"))

@@ -1,6 +1,5 @@
 """Jobs that fit additive models on the whole log, store them and score with them."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from reelfit.models.additive import (
     Stage,
     fit,
 )
-from reelfit.models.joint import TOLERANCE, fit_jointly
+from reelfit.models.joint import MAX_ITERATIONS, TOLERANCE, fit_jointly
 from reelfit.operators.splits import what_is_missing
 from reelfit.recommend.genre_tastes import fit_tastes, labelled_films
 from reelfit.runtime.files import Location
@@ -27,8 +26,6 @@ from reelfit.sources.incremental import AppendTable
 from reelfit.sources.inputs import Inputs
 from reelfit.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 REGULARIZED_MODEL = "regularized_model"
 FULL_MODEL = "full_model"
 
@@ -103,17 +100,18 @@ def converge_movie_user_effects(
     output_dir: str | None = None,
     penalty: float = SHARED_PENALTY,
     tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Fit movie and user effects jointly until they settle, and store them as ``joint_model``.
 
     The iterations used and whether the effects settled are logged and stored beside the model.
+    If ``max_iterations`` is reached first, it is stored as ``unsettled_joint_model`` instead.
     """
-    joint = fit_jointly(Inputs(spark, data_dir).usable_ratings(), penalty, tolerance)
-    report = {name: getattr(joint, name) for name in ("iterations", "largest_change", "settled")}
-    log.log(logging.INFO if joint.settled else logging.WARNING, "joint fit: %s", report)
-    with Store(spark, output_dir).new_version("joint_model") as folder:
-        joint.model.save(folder)
-        (folder / "convergence.json").write_json(report)
+    ratings = Inputs(spark, data_dir).usable_ratings()
+    model, convergence = fit_jointly(ratings, penalty, tolerance, max_iterations)
+    with Store(spark, output_dir).new_version(convergence.dataset("joint_model")) as folder:
+        model.save(folder)
+        convergence.save(folder)
     return AdditiveModel.load(folder).listing("key_id", "long")
 
 

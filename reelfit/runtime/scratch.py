@@ -6,10 +6,11 @@ need and, unlike a cache, outlives any executor.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
+_clean_up: ContextVar[ExitStack] = ContextVar("clean_up")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -46,23 +47,27 @@ def scratch_scope() -> Iterator[None]:
     Whatever is needed afterwards has to be published or collected first. Tables made outside
     any scope stay, like Spark's own checkpoints.
     """
-    folders: list[OwnFolder] = []
-    token = _made_in_scope.set(folders)
-    try:
+    with ExitStack() as steps:
+        steps.callback(_clean_up.reset, _clean_up.set(steps))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in folders:
-            folder.remove()
 
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new path in the shared folder that belongs to the current scope."""
     folder = OwnFolder(shared_folder(spark), "reelfit-scratch")
-    _made_in_scope.get([]).append(folder)
+    _clean_up.get(ExitStack()).callback(folder.remove)
     return folder
 
 
+def keep_partitioned(rows: DataFrame) -> DataFrame:
+    """Keep rows on the executors' disks, partitioned as they are, until the scope ends.
+
+    Meant for a reshuffled stored table, from which Spark rebuilds whatever an executor loses.
+    """
+    _clean_up.get(ExitStack()).callback(rows.unpersist)
+    return rows.persist(StorageLevel.DISK_ONLY)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a plain scan of a scratch table."""
     return scratch_folder(rows.sparkSession).write_table(rows, **_WRITE_OPTIONS)

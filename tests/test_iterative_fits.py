@@ -6,15 +6,20 @@ import pytest
 from pytest import approx
 
 from reelfit.models.additive import Penalties
+from reelfit.models.convergence import Convergence
 from reelfit.models.joint import fit_jointly
+from reelfit.models.pairs import RatingPairs
 from reelfit.models.tuning import best_setting, penalty_grid
+from reelfit.operators.lookup import Lookup
+from reelfit.operators.skew import HotKeys
 from reelfit.plans.common_sql import SETS, statement
 from reelfit.plans.evaluation import backfit_full_model
 from reelfit.plans.fitting import converge_movie_user_effects
 from reelfit.plans.tuning import search_all_penalties
+from reelfit.runtime.scratch import scratch_scope
 from reelfit.sources.store import Store
 from tests import brute_force
-from tests.compare import query
+from tests.compare import physical_plan, query
 
 KEYS = ("movie_id", "user_id", "year", "genres")
 DEFAULTS = dict(zip(KEYS, (4.9, 4.9, 0, 35)))
@@ -53,9 +58,27 @@ def test_the_joint_fit_is_the_ridge_solution(odd_inputs):
     assert found == approx(dict(zip(design.columns, solution)), abs=1e-7)
 
 
-def test_a_joint_fit_that_is_cut_short_says_so(odd_inputs):
-    joint = fit_jointly(odd_inputs.usable_ratings(), max_iterations=1)
-    assert (joint.iterations, joint.settled) == (1, False)
+def test_a_joint_fit_that_is_cut_short_says_so_and_is_kept_apart(spark, odd_dir, tmp_path):
+    converge_movie_user_effects(spark, odd_dir, str(tmp_path), max_iterations=1)
+    store = Store(spark, str(tmp_path))
+    convergence = Convergence.load(store.current("unsettled_joint_model"))
+    assert (convergence.iterations, convergence.settled) == (1, False)
+    assert not store.has("joint_model")
+
+
+def test_iterations_neither_sample_nor_shuffle_the_pairs_again(spark, no_broadcasts, monkeypatch):
+    ratings = spark.range(120_000).selectExpr(
+        "id div 2 AS user_id", "if(id % 2 = 0, 42, id % 500) AS movie_id", "3D AS rating"
+    )
+    films = Lookup.build(spark.range(500).selectExpr("id AS movie_id", "id AS value"), "movie_id")
+    with scratch_scope():
+        pairs = RatingPairs(ratings)
+        pairs.joined(films).count()
+        monkeypatch.delattr(HotKeys, "sampled")
+        again = pairs.joined(films)
+        assert len(again.collect()) == 120_000
+        above_the_copy = physical_plan(again).partition("InMemoryTableScan")[0]
+        assert "_salt" in above_the_copy and "Exchange" not in above_the_copy
 
 
 def test_backfitting_equals_refitting_the_rows(spark, odd_dir, train_and_test):

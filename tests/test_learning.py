@@ -9,11 +9,13 @@ from reelfit.functions.ratings import RATING_COLUMNS
 from reelfit.models.blending import LikeModel
 from reelfit.models.factors import FactorModel, fit_factors
 from reelfit.models.new_films import RIDGE_PENALTY, NewFilmModel, cross_fit
+from reelfit.operators.splits import Holdout
 from reelfit.plans import learning
 from reelfit.plans.common_sql import FULL_STAGES, SETS, fitted, scored, statement
 from reelfit.plans.evaluation_sql import MOVIE_USER_VALIDATION
 from reelfit.plans.fitting_sql import REGULARIZED_EFFECTS
 from reelfit.runtime.session import small_table
+from reelfit.sources.inputs import Inputs
 from reelfit.sources.store import Store
 from tests import sample_data
 from tests.brute_force import root_mean_square
@@ -27,7 +29,7 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
-def test_factors_beat_the_additive_model(spark, data_dir, tmp_path):
+def test_factors_settle_and_beat_the_additive_model(spark, data_dir, tmp_path):
     result = learning.learn_latent_factors(spark, data_dir, str(tmp_path))
     assert_same_rows(result.select(*RATING_COLUMNS), query(data_dir, VALIDATION_ROWS))
     rows = result.toPandas()
@@ -39,19 +41,27 @@ def test_factors_beat_the_additive_model(spark, data_dir, tmp_path):
     folder = Store(spark, str(tmp_path)).current("factor_model")
     report = (folder / "validation.json").read_json()
     assert report == approx({"baseline_rmse": baseline, "factor_rmse": learned})
-    assert_same_rows(FactorModel.load(folder).predict(result.drop("prediction")), result)
+    stored = FactorModel.load(folder)
+    assert_same_rows(stored.predict(result.drop("prediction")), result)
+
+    assert stored.convergence.settled
+    dev = Holdout(Inputs(spark, data_dir).usable_ratings()).dev
+    further = fit_factors(dev, tolerance=0, max_sweeps=stored.convergence.iterations + 1)
+    both = further.predict(result.withColumnRenamed("prediction", "settled")).toPandas()
+    assert root_mean_square((both.prediction - both.settled).to_numpy()) < 0.01
 
 
 def test_each_films_factors_solve_its_ridge_regression(odd_inputs):
     ratings = odd_inputs.usable_ratings()
-    model = fit_factors(ratings, rank=2, penalty=1.5, sweeps=2)
+    model = fit_factors(ratings, rank=2, penalty=1.5, max_sweeps=2)
+    assert model.convergence[::2] == (2, False)
     films = model.movies.rows.toPandas().set_index("movie_id")
     for film, rows in ratings.join(model.users.rows, "user_id").toPandas().groupby("movie_id"):
         design = np.column_stack([np.ones(len(rows)), np.stack(rows.user_factors.tolist())])
         target = rows.rating - model.mean - rows.user_effect
         doubt = np.diag([0, *np.sum(rows.user_variances.tolist(), axis=0)])
         expected = np.linalg.solve(design.T @ design + doubt + 1.5 * np.eye(3), design.T @ target)
-        assert [films.movie_effect[film], *films.movie_factors[film]] == approx(expected, abs=1e-4)
+        assert [films.movie_effect[film], *films.movie_factors[film]] == approx(expected, abs=1e-9)
 
 
 def test_factors_fade_where_there_is_no_taste_to_find(spark):

@@ -11,7 +11,7 @@ from reelfit.models.factors import FactorModel
 from reelfit.operators.lookup import Lookup
 from reelfit.plans import learning, recommendations
 from reelfit.plans.recommendations_sql import GENRE_TASTE_LISTS
-from reelfit.recommend.by_factors import best_unseen_by_factors, nearest_films
+from reelfit.recommend.by_factors import best_unseen_by_factors, nearest_films, similar_films
 from reelfit.recommend.one_user import best_for_user
 from reelfit.recommend.shared_order import FilmOrder
 from reelfit.recommend.vector_search import VectorIndex
@@ -144,6 +144,41 @@ def test_nearest_films_equal_comparing_every_pair(vectors, factor_model, candida
     assert sum(candidate_counts) < 0.05 * distances.size
 
 
+@pytest.mark.parametrize(
+    ("list_size", "expected"),
+    [
+        (1, {1: [(2, "factors")], 4: [(5, "genres")], 6: [(3, "overall")]}),
+        (
+            3,
+            {
+                1: [(2, "factors"), (3, "factors"), (5, "genres")],
+                4: [(5, "genres"), (1, "genres"), (3, "overall")],
+                6: [(3, "overall"), (5, "overall"), (2, "overall")],
+            },
+        ),
+    ],
+)
+def test_films_without_learned_taste_get_marked_lists_by_genres(spark, list_size, expected):
+    films = small_table(
+        spark,
+        [
+            (1, 0.1, [0.1], "Drama"),
+            (2, 0.2, [0.5], "Comedy"),
+            (3, 0.9, [-0.9], "Comedy"),
+            (4, 0.0, [1e-7], "Drama"),
+            (5, 0.5, [0.0], "Drama"),
+            (6, -0.1, [0.0], None),
+        ],
+        "movie_id long, movie_effect double, movie_factors array<double>, genres string",
+    )
+    model = FactorModel(3.0, 1, None, Lookup.build(films.drop("genres"), "movie_id"))
+    lists = sorted(similar_films(model, films.select("movie_id", "genres"), list_size).collect())
+    assert len(lists) == 6 * list_size
+    assert all((row.distance is None) == (row.basis != "factors") for row in lists)
+    for film, entries in expected.items():
+        assert [(r.similar_movie_id, r.basis) for r in lists if r.movie_id == film] == entries
+
+
 def test_the_factor_jobs_serve_every_user_and_film(spark, odd_dir, odd_inputs):
     seen = set(tuples(odd_inputs.usable_ratings().select("user_id", "movie_id")))
     users, films = map(set, zip(*seen))
