@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from reelfit.plans import (
+    deployment,
     evaluation,
     fitting,
     ingest,
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     evaluation,
     learning,
     recommendations,
+    deployment,
     tables,
     monitoring,
     serving,
@@ -63,16 +65,14 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     options: dict[str, Any] = {}
     for assignment in assignments:
         target, _, text = assignment.partition("=")
-        name, _, field = target.partition(".")
+        name, *fields = target.split(".")
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no option {name!r}; it has {list(defaults)}")
         try:
             value = json.loads(text)
         except json.JSONDecodeError:
             value = text
-        if field:
-            value = dataclasses.replace(options.get(name, defaults[name]), **{field: value})
-        options[name] = value
+        options[name] = _with_field(options.get(name, defaults[name]), fields, value)
     return options
 
 
@@ -83,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs[arguments.job]
     try:
         options = job_options(job, arguments.set)
-    except (TypeError, ValueError) as error:
+    except (AttributeError, TypeError, ValueError) as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -98,6 +98,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(arguments.show, truncate=80)
 
 
+def _with_field(option: Any, fields: Sequence[str], value: Any) -> Any:
+    if not fields:
+        return value
+    inner = _with_field(getattr(option, fields[0]), fields[1:], value)
+    return dataclasses.replace(option, **{fields[0]: inner})
+
+
 def _option_defaults(job: Job) -> dict[str, Any]:
     parameters = list(inspect.signature(job).parameters.values())[2:]
     return {each.name: each.default for each in parameters if each.name != "output_dir"}

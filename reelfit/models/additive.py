@@ -20,6 +20,7 @@ from reelfit.operators.lookup import Lookup, attach
 from reelfit.runtime.files import Location
 from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import materialize
+from reelfit.sources.origin import Origin
 from reelfit.sources.store import Store
 
 STAGE_KEYS = {"movie": "movie_id", "user": "user_id", "year": "year", "genres": "genres"}
@@ -83,6 +84,10 @@ REGULARIZED = Penalties(SHARED_PENALTY, SHARED_PENALTY)
 FULL = Penalties(SHARED_PENALTY, SHARED_PENALTY, YEAR_PENALTY, GENRE_PENALTY)
 
 
+def as_stages(stages: Penalties | Sequence[Stage]) -> tuple[Stage, ...]:
+    return stages.stages() if isinstance(stages, Penalties) else tuple(stages)
+
+
 def model_ladder(full: Penalties = FULL) -> dict[str, Penalties]:
     """Six models of growing refinement, up to ``full``, under their leaderboard names."""
     return {
@@ -134,6 +139,14 @@ class AdditiveModel:
         level = F.expr(f"{sql_double(self.mean)} + user_effect")
         return self.effects["user"].select(level.alias("level"))
 
+    def shrunk(self, penalty: float) -> AdditiveModel:
+        """A model of the movie stage alone under another penalty, without reading any rating."""
+        [stage] = self.stages
+        n = F.col(stage.count)
+        effect = (F.col(stage.effect) * (n + stage.penalty) / (n + penalty)).alias(stage.effect)
+        effects = {stage.name: self.effects[stage.name].select(stage.count, effect)}
+        return replace(self, stages=(Stage(stage.name, penalty),), effects=effects)
+
     def with_users(self, ratings: DataFrame, penalty: float = SHARED_PENALTY) -> AdditiveModel:
         """Add a user stage for just the users of ``ratings``, given all their fitted rows."""
         residuals = self._remove(self._rows(ratings), self.stages)
@@ -159,10 +172,11 @@ class AdditiveModel:
         writes = [partial(table.save, folder / name) for name, table in self.effects.items()]
         in_parallel(folder.spark, *writes)
 
-    def publish(self, store: Store, name: str) -> Location:
+    def publish(self, store: Store, name: str, origin: Origin) -> Location:
         """Replace the stored model of that name as a whole, and return where it now lies."""
         with store.new_version(name) as folder:
             self.save(folder)
+            origin.save(folder)
         return folder
 
     @classmethod
@@ -238,7 +252,7 @@ def fit(
     otherwise from the ratings' own columns. With the movie stage first, the traits are joined
     to one row per film and kept there, so the model can score bare pairs of ids.
     """
-    stages = stages.stages() if isinstance(stages, Penalties) else tuple(stages)
+    stages = as_stages(stages)
     if len({stage.name for stage in stages}) < len(stages):
         raise ValueError("a stage can be fitted only once")
     if not stages:

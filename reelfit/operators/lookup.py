@@ -84,6 +84,10 @@ class Lookup:
         """The key with some of the other columns, or with numbers computed from them."""
         return Lookup(self.rows.select(*self.key, *columns), self.key, self.measured, self.hot_keys)
 
+    def part(self, rows: DataFrame) -> Lookup:
+        """Some of the rows, keyed by their first column. The whole table's size bounds theirs."""
+        return Lookup(rows, (rows.columns[0],), self.measured)
+
     def counting(self, count: str) -> Lookup:
         """For joins with the very rows that the column ``count`` counts: they need no sampling."""
         return Lookup(self.rows, self.key, self.measured, HotKeys(self.rows, self.key, count))

@@ -5,6 +5,8 @@ tickets. Instead of sorting the band, the last winning ticket is looked up by ra
 drawing is a plain filter. The result does not depend on partitioning or row order.
 """
 
+from __future__ import annotations
+
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -14,12 +16,18 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import sql_array, sql_double
 from reelfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING, digest, ticket
-from reelfit.operators.order_statistics import Population, select_ranks
+from reelfit.operators.order_statistics import Population, RankedValue, Selection, select_ranks
 from reelfit.operators.ranking import with_running_total
 from reelfit.operators.skew import explode_range, spread
-from reelfit.runtime.scratch import materialize
+from reelfit.runtime.scratch import materialize, materialize_measuring
 
 _QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
+_HALF_STEPS = tuple(half / 2 for half in range(1, 11))
+
+
+def share_of(count: int, fraction: float) -> int:
+    """A share of a count, rounded up. The fraction counts as the decimal it is written as."""
+    return math.ceil(Fraction(str(fraction)) * count)
 
 
 @dataclass(frozen=True)
@@ -38,8 +46,7 @@ class Draw:
         return f"_ticket_{self.seed}"
 
     def quota(self, band_size: int) -> int:
-        """The share of a band, rounded up. The fraction counts as the decimal it is written as."""
-        return math.ceil(Fraction(str(self.fraction)) * band_size)
+        return share_of(band_size, self.fraction)
 
 
 @dataclass(frozen=True)
@@ -56,15 +63,46 @@ class Bands:
         return f"({' + '.join(['1', *above_cuts])})"
 
 
-def quartile_bands(ratings: DataFrame) -> Bands:
-    """Cut at the distinct values above the minimum among the exact, interpolated quartiles."""
+@dataclass(frozen=True)
+class Tally:
+    """How many usable ratings lie below each half step, and how many at or below it.
 
-    def ranks_for(size: int) -> set[int]:
-        places = [1 + (size - 1) * quartile for quartile in _QUARTILES]
-        return {1, *map(math.floor, places), *map(math.ceil, places)}
+    It is taken while a table is written, and nearly always spares the pass for its quartiles.
+    """
 
-    everything = Population("true", LOWEST_RATING, HIGHEST_RATING)
-    [(size, at_rank)] = select_ranks(ratings, "rating", [everything], ranks_for)
+    counts: tuple[int, ...]
+
+    @classmethod
+    def while_storing(cls, ratings: DataFrame, counted: str = "true") -> tuple[DataFrame, Tally]:
+        """Store ``ratings`` and tally those that meet an SQL condition."""
+        tests = [f"rating {sign} {step}D" for step in _HALF_STEPS for sign in ("<", "<=")]
+        counts = {f"n{at}": f"count_if({test} AND {counted})" for at, test in enumerate(tests)}
+        stored, measured = materialize_measuring(ratings, **counts)
+        return stored, cls(tuple(measured[name] for name in counts))
+
+    def __sub__(self, other: Tally) -> Tally:
+        return Tally(tuple(own - less for own, less in zip(self.counts, other.counts)))
+
+    def around_quartiles(self) -> Selection | None:
+        """The values that the quartiles need, unless one of them lies between two half steps."""
+        size = self.counts[-1]
+        ranks = _quartile_ranks(size)
+        at_rank = {
+            rank: RankedValue(step, below, up_to - below)
+            for step, below, up_to in zip(_HALF_STEPS, self.counts[::2], self.counts[1::2])
+            for rank in ranks
+            if below < rank <= up_to
+        }
+        return Selection(size, at_rank) if at_rank.keys() == ranks else None
+
+
+def quartile_bands(ratings: DataFrame, tally: Tally | None = None) -> Bands:
+    """Cut at the distinct values above the minimum among the exact, interpolated quartiles."""
+    selection = tally and tally.around_quartiles()
+    if selection is None:
+        everything = Population("true", LOWEST_RATING, HIGHEST_RATING)
+        [selection] = select_ranks(ratings, "rating", [everything], _quartile_ranks)
+    size, at_rank = selection
     if size == 0:
         return Bands((), (0,))
 
@@ -79,26 +117,23 @@ def quartile_bands(ratings: DataFrame) -> Bands:
     return Bands(tuple(rows_up_to), tuple(end - start for start, end in zip(ends, ends[1:])))
 
 
-def with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
-    """Store the ratings with the tickets they still lack, so that each is hashed only once."""
-    lacking = {
-        draw.ticket_column: ticket(draw.seed)
-        for draw in draws
-        if draw.ticket_column not in ratings.columns
-    }
-    if not lacking:
-        return ratings
-    return materialize(spread(ratings, "user_id", "movie_id", "ts").withColumns(lacking))
+def with_tickets(ratings: DataFrame, *draws: Draw) -> tuple[DataFrame, Tally]:
+    """Store the ratings with their tickets, so that each is hashed only once, and tally them."""
+    tickets = {draw.ticket_column: ticket(draw.seed) for draw in draws}
+    return Tally.while_storing(spread(ratings, "user_id", "movie_id", "ts").withColumns(tickets))
 
 
-def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
+def stratified_draw(ratings: DataFrame, draw: Draw, tally: Tally | None = None) -> DataFrame:
     """Add ``band`` and ``drawn`` to usable ratings, drawing exactly the quota of every band.
 
-    Rows are taken in order of digest, then rating, then their remaining columns.
+    Rows are taken in order of digest, then rating, then their remaining columns. Ratings that
+    have their tickets already may bring their ``tally`` too.
     """
-    ticketed = with_tickets(ratings, draw)
+    ticketed = ratings
+    if draw.ticket_column not in ratings.columns:
+        ticketed, tally = with_tickets(ratings, draw)
     ticket_sql = f"`{draw.ticket_column}`"
-    bands = quartile_bands(ticketed)
+    bands = quartile_bands(ticketed, tally)
     populations = [
         Population(f"{bands.sql} = {band}", *_likely_last_ticket(draw, size))
         for band, size in enumerate(bands.sizes, start=1)
@@ -124,6 +159,11 @@ def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
     return flagged.drop(draw.ticket_column)
 
 
+def _quartile_ranks(size: int) -> set[int]:
+    places = [1 + (size - 1) * quartile for quartile in _QUARTILES]
+    return {1, *map(math.floor, places), *map(math.ceil, places)}
+
+
 def _likely_last_ticket(draw: Draw, band_size: int) -> tuple[float, float]:
     """Tickets are uniform, so the last winner lies within five standard errors of the share."""
     size = max(band_size, 1)

@@ -5,15 +5,13 @@ its user and its film each occur among the undrawn ratings. The outer split retu
 drawn ratings to the development set. The inner split drops them.
 """
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.sampling import Draw, stratified_draw, with_tickets
-from reelfit.runtime.parallel import in_parallel
-from reelfit.runtime.scratch import materialize
+from reelfit.operators.sampling import Draw, Tally, stratified_draw, with_tickets
 
 # Shares and seeds of the validation draw and the test draw.
 VALIDATION_DRAW = Draw(fraction=0.1, seed=1)
@@ -36,8 +34,8 @@ class Split:
     The drawn rows are checked for unknown users and films only when that is first asked for.
     """
 
-    def __init__(self, ratings: DataFrame, draw: Draw):
-        self.flagged = stratified_draw(ratings, draw).drop("band")
+    def __init__(self, ratings: DataFrame, draw: Draw, tally: Tally | None = None):
+        self.flagged = stratified_draw(ratings, draw, tally).drop("band")
 
     @property
     def drawn(self) -> DataFrame:
@@ -50,38 +48,43 @@ class Split:
     @property
     def held_out(self) -> DataFrame:
         """Drawn rows whose user and film each occur among the undrawn rows."""
-        return self._checked.where("missing = 'none'").drop("missing")
+        return self._checked[0].where("missing = 'none'").drop("missing")
 
     @property
     def rejected(self) -> DataFrame:
         """The other drawn rows, with what is ``missing`` from the undrawn rows."""
-        return self._checked.where("missing != 'none'")
+        return self._checked[0].where("missing != 'none'")
+
+    @property
+    def held_out_tally(self) -> Tally:
+        return self._checked[1]
 
     @cached_property
-    def _checked(self) -> DataFrame:
-        wholly_drawn = in_parallel(
-            self.flagged.sparkSession,
-            partial(self._wholly_drawn, "user"),
-            partial(self._wholly_drawn, "movie"),
-        )
+    def _checked(self) -> tuple[DataFrame, Tally]:
         drawn = self.drawn
         missing = what_is_missing(F.isnotnull("_no_user"), F.isnotnull("_no_movie"))
-        return materialize(
-            attach(drawn, *wholly_drawn).select(*drawn.columns, missing.alias("missing"))
-        )
+        checked = attach(drawn, *self._wholly_drawn()).withColumn("missing", missing)
+        return Tally.while_storing(checked.select(*drawn.columns, "missing"), "missing = 'none'")
 
-    def _wholly_drawn(self, side: str) -> Lookup:
-        """The users or films with no undrawn row. They are far fewer than those with one."""
-        key, flag = f"{side}_id", f"_no_{side}"
-        flags = self.flagged.groupBy(key).agg(F.bool_and("drawn").alias(flag))
-        return Lookup.build(flags.where(flag), key)
+    def _wholly_drawn(self) -> list[Lookup]:
+        """The users and the films with no undrawn row. They are far fewer than those with one."""
+        sides = "stack(2, true, user_id, false, movie_id) AS (is_user, id)"
+        flags = self.flagged.selectExpr(sides, "drawn").groupBy("is_user", "id")
+        both = Lookup.build(flags.agg(F.bool_and("drawn").alias("drawn")).where("drawn"), "id")
+        return [
+            both.part(both.rows.where(own).selectExpr(f"id AS {side}_id", f"drawn AS _no_{side}"))
+            for side, own in (("user", "is_user"), ("movie", "NOT is_user"))
+        ]
 
 
 class Holdout:
     """Usable ratings divided into ``dev`` and ``validation``, with no row lost."""
 
-    def __init__(self, ratings: DataFrame, draw: Draw = VALIDATION_DRAW):
-        split = Split(ratings, draw)
+    def __init__(
+        self, ratings: DataFrame, draw: Draw = VALIDATION_DRAW, tally: Tally | None = None
+    ):
+        split = Split(ratings, draw, tally)
+        self.dev_tally = tally and tally - split.held_out_tally
         self.validation = split.held_out
         self.returned = split.rejected
         self.dev = split.undrawn.unionByName(self.returned.drop("missing"))
@@ -101,8 +104,9 @@ class Experiment:
         validation_draw: Draw = VALIDATION_DRAW,
         test_draw: Draw = TEST_DRAW,
     ):
-        holdout = Holdout(with_tickets(ratings, validation_draw, test_draw), validation_draw)
-        self._inner = Split(holdout.dev, test_draw)
+        ticketed, tally = with_tickets(ratings, validation_draw, test_draw)
+        holdout = Holdout(ticketed, validation_draw, tally)
+        self._inner = Split(holdout.dev, test_draw, holdout.dev_tally)
         self.dev = holdout.dev.drop(test_draw.ticket_column)
         self.validation = holdout.validation.drop(test_draw.ticket_column)
         self.returned = holdout.returned.drop(test_draw.ticket_column)

@@ -17,6 +17,7 @@ from reelfit.functions.ratings import (
 from reelfit.models.additive import (
     FULL,
     REGULARIZED,
+    SHARED_PENALTY,
     UNSHRUNK,
     AdditiveModel,
     Penalties,
@@ -29,7 +30,8 @@ from reelfit.models.two_stage import backtest
 from reelfit.models.validation import step_gains, validate, with_stage_errors
 from reelfit.operators.bootstrap import RESAMPLES, rmse_interval
 from reelfit.operators.lookup import attach
-from reelfit.operators.splits import TEST_DRAW, Experiment, Holdout
+from reelfit.operators.splits import TEST_DRAW
+from reelfit.plans.sets import STANDARD_SPLITS, Splits
 from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import materialize, scratch_scope
 from reelfit.runtime.session import small_table
@@ -41,11 +43,15 @@ CALIBRATION_BINS_PER_STAR = 4
 
 @scratch_scope()
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalties: Penalties = FULL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalties: Penalties = FULL,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Fit six models of growing refinement on the training set and compare their test errors."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
+    sets = splits.experiment(inputs)
     ladder = model_ladder(penalties)
     errors = held_out_errors(sets.flagged_dev, ladder.values(), inputs.film_traits())
     rows = [
@@ -58,14 +64,17 @@ def model_leaderboard(
 
 @scratch_scope()
 def compare_model_steps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Tell real steps on the leaderboard from noise: each model's gain over the one before.
 
     A ``mse_gain`` within two ``standard_error`` of zero could be down to the choice of users.
     """
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
+    sets = splits.experiment(inputs)
     plain, full = in_parallel(
         spark,
         lambda: fit(sets.train, UNSHRUNK),
@@ -79,10 +88,15 @@ def compare_model_steps(
 
 
 @scratch_scope()
-def effect_ablation(spark: SparkSession, data_dir: str, penalties: Penalties = FULL) -> DataFrame:
+def effect_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Penalties = FULL,
+    splits: Splits = STANDARD_SPLITS,
+) -> DataFrame:
     """Show what each effect is worth: the test error of the full model refitted without it."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
+    sets = splits.experiment(inputs)
     variants = {"none": penalties}
     for stage in penalties.stages():
         variants[stage.name] = replace(penalties, **{stage.name: None})
@@ -93,11 +107,15 @@ def effect_ablation(spark: SparkSession, data_dir: str, penalties: Penalties = F
 
 @scratch_scope()
 def cross_validate_models(
-    spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = TEST_DRAW.seed
+    spark: SparkSession,
+    data_dir: str,
+    n_folds: int = 5,
+    seed: int = TEST_DRAW.seed,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Compare the six models by cross-validation on the development set instead of one split."""
     inputs = Inputs(spark, data_dir)
-    dev = Holdout(inputs.usable_ratings()).dev
+    dev = splits.holdout(inputs).dev
     folded = materialize(dev.withColumn("fold", fold(seed, n_folds)).drop("ts"))
     ladder = model_ladder().values()
     rows = [
@@ -122,10 +140,12 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @scratch_scope()
-def backfit_full_model(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
+def backfit_full_model(
+    spark: SparkSession, data_dir: str, sweeps: int = 10, splits: Splits = STANDARD_SPLITS
+) -> DataFrame:
     """Repeat the four fitting stages to see whether more passes beat the single one."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
+    sets = splits.experiment(inputs)
     errors = islice(backfit(sets.flagged_dev, inputs.film_traits()), sweeps)
     rows = [(number, *both) for number, both in enumerate(errors, start=1)]
     return small_table(spark, rows, "round_no long, train_rmse double, test_rmse double")
@@ -133,10 +153,13 @@ def backfit_full_model(spark: SparkSession, data_dir: str, sweeps: int = 10) ->
 
 @scratch_scope()
 def error_by_support(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Show where shrinkage pays: test error with and without it, by a key's training ratings."""
-    sets = Experiment(Inputs(spark, data_dir).usable_ratings())
+    sets = splits.experiment(Inputs(spark, data_dir))
     plain, regularized = in_parallel(
         spark, lambda: fit(sets.train, UNSHRUNK), lambda: fit(sets.train, REGULARIZED)
     )
@@ -158,28 +181,45 @@ def error_by_support(
 
 @scratch_scope()
 def validate_full_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalties: Penalties = FULL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalties: Penalties = FULL,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Refit the four-effect model on the development set, store it and measure its final error."""
-    model, validation = _fit_on_dev(Inputs(spark, data_dir), penalties)
+    inputs = Inputs(spark, data_dir)
+    origin = inputs.origin(
+        "ratings", "movies", validation_draw=splits.validation_draw, stages=penalties.stages()
+    )
+    model, validation = _fit_on_dev(inputs, penalties, splits)
     report = _validation_report(model, validation)
-    model.publish(Store(spark, output_dir), "validated_model")
+    model.publish(Store(spark, output_dir), "validated_model", origin)
     return report
 
 
 @scratch_scope()
-def validate_movie_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_movie_user_model(
+    spark: SparkSession,
+    data_dir: str,
+    penalty: float = SHARED_PENALTY,
+    splits: Splits = STANDARD_SPLITS,
+) -> DataFrame:
     """Refit the movie and user model on the development set and measure its validation error."""
-    holdout = Holdout(Inputs(spark, data_dir).usable_ratings())
-    return _validation_report(fit(holdout.dev, REGULARIZED), holdout.validation)
+    holdout = splits.holdout(Inputs(spark, data_dir))
+    return _validation_report(fit(holdout.dev, Penalties(penalty, penalty)), holdout.validation)
 
 
 @scratch_scope()
 def predict_validation_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalties: Penalties = FULL,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Predict every validation rating with the final model and show what each effect adds."""
-    predictions = _validation_errors(spark, data_dir).selectExpr(
+    predictions = _validation_errors(spark, data_dir, penalties, splits).selectExpr(
         *RATING_COLUMNS,
         "movie_effect",
         "user_effect",
@@ -192,11 +232,15 @@ def predict_validation_ratings(
 
 @scratch_scope()
 def error_by_segment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalties: Penalties = FULL,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Find the release years and genre combinations for which the final model is biased or weak."""
     report = (
-        _validation_errors(spark, data_dir)
+        _validation_errors(spark, data_dir, penalties, splits)
         .unpivot("error", ["year", "genres"], "dimension", "segment")
         .groupBy("dimension", "segment")
         .agg(
@@ -210,13 +254,17 @@ def error_by_segment(
 
 @scratch_scope()
 def prediction_calibration(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalties: Penalties = FULL,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Compare predicted with actual stars at every level, and count predictions off the scale."""
     level = F.round("prediction", SCORE_DECIMALS)
     number = F.floor(level * CALIBRATION_BINS_PER_STAR)
     report = (
-        _validation_errors(spark, data_dir)
+        _validation_errors(spark, data_dir, penalties, splits)
         .groupBy(number.alias("bin"), (number / CALIBRATION_BINS_PER_STAR).alias("lower_edge"))
         .agg(
             F.count("*").alias("n"),
@@ -230,21 +278,30 @@ def prediction_calibration(
 
 @scratch_scope()
 def bootstrap_validation_rmse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resamples: int = RESAMPLES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resamples: int = RESAMPLES,
+    penalties: Penalties = FULL,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Put a 95% confidence interval around the final model's validation error by resampling."""
-    interval = rmse_interval(_validation_errors(spark, data_dir), resamples)
+    interval = rmse_interval(_validation_errors(spark, data_dir, penalties, splits), resamples)
     return Store(spark, output_dir).write("validation_rmse_interval", interval)
 
 
-def _fit_on_dev(inputs: Inputs, penalties: Penalties = FULL) -> tuple[AdditiveModel, DataFrame]:
+def _fit_on_dev(
+    inputs: Inputs, penalties: Penalties, splits: Splits
+) -> tuple[AdditiveModel, DataFrame]:
     """The model of the development set, and the validation rows that it has not seen."""
-    holdout = Holdout(inputs.usable_ratings())
+    holdout = splits.holdout(inputs)
     return fit(holdout.dev, penalties, inputs.film_traits()), holdout.validation
 
 
-def _validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, validation = _fit_on_dev(Inputs(spark, data_dir))
+def _validation_errors(
+    spark: SparkSession, data_dir: str, penalties: Penalties, splits: Splits
+) -> DataFrame:
+    model, validation = _fit_on_dev(Inputs(spark, data_dir), penalties, splits)
     return model.errors(validation)
 
 

@@ -2,7 +2,6 @@
 
 from itertools import product
 
-from reelfit.models.additive import model_ladder
 from reelfit.plans.common_sql import (
     FULL_STAGES,
     PLAIN_STAGES,
@@ -20,6 +19,16 @@ from reelfit.plans.common_sql import (
     union_all,
 )
 
+# The names of the six models on the leaderboard.
+_METHODS = (
+    "Global Mean",
+    "Movie Mean Model",
+    "Movie Mean with User Effect Model",
+    "Regularized Movie Mean and User Effects",
+    "Regularized Movie Mean and User Effects, with Year Effect",
+    "Regularized Movie Mean and User Effects, with Year and Genre Effects",
+)
+
 _PREDICTED = f"""{SETS}, {fitted("model", "dev", FULL_STAGES)},
 predicted AS {scored("validation", "model", FULL_STAGES)}"""
 
@@ -63,7 +72,7 @@ LEADERBOARD = statement(
     union_all(
         f"""SELECT {number}::BIGINT AS model_no, '{method}' AS method, {RMSE} AS rmse
         FROM {scored("test", f"model{number}", stages)}"""
-        for (number, stages), method in zip(SIX_MODELS.items(), model_ladder())
+        for (number, stages), method in zip(SIX_MODELS.items(), _METHODS)
     ),
 )
 

@@ -14,6 +14,7 @@ from reelfit.models.additive import (
     AdditiveModel,
     Penalties,
     Stage,
+    as_stages,
     fit,
 )
 from reelfit.models.joint import MAX_ITERATIONS, TOLERANCE, fit_jointly
@@ -24,11 +25,15 @@ from reelfit.runtime.scratch import scratch_scope
 from reelfit.runtime.session import small_table
 from reelfit.sources.incremental import AppendTable
 from reelfit.sources.inputs import Inputs
+from reelfit.sources.origin import Origin
 from reelfit.sources.store import Store
 
 REGULARIZED_MODEL = "regularized_model"
 FULL_MODEL = "full_model"
 
+_STANDARD_STAGES = {REGULARIZED_MODEL: REGULARIZED, FULL_MODEL: FULL}
+_LOG_BASELINE = "rating_log_baseline"
+
 
 @scratch_scope()
 def fit_movie_effects(
@@ -59,9 +64,9 @@ def fit_regularized_model(
     penalty: float = SHARED_PENALTY,
 ) -> DataFrame:
     """Fit and store the movie and user model, and list its mean and effects."""
-    model = fit(Inputs(spark, data_dir).usable_ratings(), Penalties(penalty, penalty))
-    stored = AdditiveModel.load(model.publish(Store(spark, output_dir), REGULARIZED_MODEL))
-    return _listing_with_mean(stored, "key_id", "long")
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    folder = _fit_and_publish(inputs, store, REGULARIZED_MODEL, Penalties(penalty, penalty))
+    return _listing_with_mean(AdditiveModel.load(folder), "key_id", "long")
 
 
 @scratch_scope()
@@ -72,10 +77,8 @@ def fit_full_model(
     stages: Penalties | Sequence[Stage] = FULL,
 ) -> DataFrame:
     """Fit and store the final model, with movie, user, year and genre effects, and list it."""
-    inputs = Inputs(spark, data_dir)
-    model = fit(inputs.usable_ratings(), stages, inputs.film_traits())
-    stored = AdditiveModel.load(model.publish(Store(spark, output_dir), FULL_MODEL))
-    return _listing_with_mean(stored, "stage_key", "string")
+    folder = _fit_and_publish(Inputs(spark, data_dir), Store(spark, output_dir), FULL_MODEL, stages)
+    return _listing_with_mean(AdditiveModel.load(folder), "stage_key", "string")
 
 
 @scratch_scope()
@@ -139,23 +142,28 @@ def refit_with_new_ratings(
     """Append the feed's new events to the stored log, refit, and show how each effect moved.
 
     The stored log starts as a copy of ``ratings`` and remembers the ids of its events, so no
-    event is added twice. Moves are measured from the first stored model, which makes a rerun
-    report the same.
+    event is added twice. Moves are measured from the model of that first copy, which is kept
+    beside the log, so neither a rerun nor any other stored model changes the report.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    source = inputs.origin("ratings").inputs["ratings"]["path"]
+    if (started_from := store.first_value("rating_log_source", source)) != source:
+        raise ValueError(f"{store.folder} holds a log that was started from {started_from}")
     rating_log = AppendTable(store, "rating_log")
     if not rating_log.exists():
         rating_log.append(inputs.table("ratings").withColumn("event_id", F.lit(None).cast("long")))
-    published_model(inputs, store, REGULARIZED_MODEL)
-    first, *_ = store.versions(REGULARIZED_MODEL).values()
+    if not store.has(_LOG_BASELINE):
+        baseline = fit(rating_log.read().where(on_scale() & F.isnull("event_id")), REGULARIZED)
+        baseline.publish(store, _LOG_BASELINE, _log_origin(inputs, REGULARIZED_MODEL, REGULARIZED))
 
+    origin = inputs.origin("ratings", "rating_feed", stages=REGULARIZED.stages())
     events = inputs.table("rating_feed").select(*RATING_COLUMNS, "event_id").distinct()
     logged = rating_log.read().where("event_id IS NOT NULL")
     rating_log.append(events.join(logged, "event_id", "left_anti").select(*events.columns))
     model = fit(rating_log.read().where(on_scale()), REGULARIZED)
-    refitted = model.publish(store, REGULARIZED_MODEL)
+    refitted = model.publish(store, REGULARIZED_MODEL, origin)
 
-    old = AdditiveModel.load(first).listing("key_id", "long")
+    old = AdditiveModel.load(store.current(_LOG_BASELINE)).listing("key_id", "long")
     new = AdditiveModel.load(refitted).listing("key_id", "long")
     both = new.join(old.toDF("stage", "key_id", "old_n", "old_effect"), ["stage", "key_id"], "left")
     return both.selectExpr(
@@ -164,14 +172,27 @@ def refit_with_new_ratings(
 
 
 def published_model(inputs: Inputs, store: Store, name: str) -> Location:
-    """Where the store keeps one of the two standard models. If it has none, one is fitted now."""
-    if store.has(name):
-        return store.current(name)
-    if name == FULL_MODEL:
-        model = fit(inputs.usable_ratings(), FULL, inputs.film_traits())
-    else:
-        model = fit(inputs.usable_ratings(), REGULARIZED)
-    return model.publish(store, name)
+    """Where the store keeps one of the two standard models of this very log.
+
+    Versions with other penalties or fitted on other rows do not count. If none is left, the model
+    is fitted now.
+    """
+    stages = _STANDARD_STAGES[name]
+    found = store.find(name, _log_origin(inputs, name, stages))
+    return found or _fit_and_publish(inputs, store, name, stages)
+
+
+def _log_origin(inputs: Inputs, name: str, stages: Penalties | Sequence[Stage]) -> Origin:
+    tables = ("ratings", "movies") if name == FULL_MODEL else ("ratings",)
+    return inputs.origin(*tables, stages=as_stages(stages))
+
+
+def _fit_and_publish(
+    inputs: Inputs, store: Store, name: str, stages: Penalties | Sequence[Stage]
+) -> Location:
+    origin = _log_origin(inputs, name, stages)
+    traits = inputs.film_traits() if name == FULL_MODEL else None
+    return fit(inputs.usable_ratings(), stages, traits).publish(store, name, origin)
 
 
 def _listing_with_mean(model: AdditiveModel, key_name: str, key_type: str) -> DataFrame:

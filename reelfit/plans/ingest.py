@@ -8,7 +8,7 @@ from reelfit.operators.catalog import last_entries, with_year
 from reelfit.operators.checks import require_unique
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.upserts import as_unchanged, changed_rows, latest_per_pair
-from reelfit.runtime.scratch import materialize, scratch_scope
+from reelfit.runtime.scratch import scratch_scope
 from reelfit.sources.archives import unpack
 from reelfit.sources.incremental import KeyedTable
 from reelfit.sources.inputs import Inputs
@@ -42,10 +42,11 @@ def parse_rating_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Parse every rating line into a status and four typed fields, and quarantine the rejects."""
-    parsed = parse_ratings(Inputs(spark, data_dir).table("rating_lines"))
     reason = F.nullif("status", F.lit("ok"))
     text_if_rejected = F.when(reason.isNotNull(), F.col("line"))
-    lines = materialize(parsed.withColumn("line", text_if_rejected))
+    lines = Inputs(spark, data_dir).parsed_lines(
+        "rating_lines", lambda text: parse_ratings(text).withColumn("line", text_if_rejected)
+    )
     tables = {
         "lines": lines.select("line_id", "status", *RATING_COLUMNS),
         "quarantine": quarantined(lines.withColumn("reason", reason), "line_id", "file_name"),
@@ -69,7 +70,7 @@ def ingest_text_delivery(
     one as a whole, so loading the same files again adds no rows.
     """
     inputs = Inputs(spark, data_dir)
-    rating_lines = materialize(screen_ratings(inputs.table("rating_lines")))
+    rating_lines = inputs.parsed_lines("rating_lines", screen_ratings)
     movie_lines = screen_movies(inputs.table("movie_lines"))
     catalog = Lookup.build(with_year(_delivered_films(movie_lines)), "movie_id")
     tables = {
@@ -131,7 +132,7 @@ def merge_latest_ratings(
     if not current.exists():
         current.upsert(as_unchanged(latest_per_pair(inputs.usable_ratings(), recency)))
 
-    lines = materialize(screen_ratings(inputs.table("rating_lines")))
+    lines = inputs.parsed_lines("rating_lines", screen_ratings)
     store.write("current_ratings_quarantine", quarantined(lines, "line_id", "file_name"))
     delivered = latest_per_pair(accepted(lines), recency)
     current.upsert(changed_rows(current.read(), delivered, PAIR, lambda new, old: new > old))

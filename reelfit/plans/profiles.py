@@ -18,8 +18,8 @@ from reelfit.operators.profiles import (
 )
 from reelfit.operators.ranking import top_k, with_position
 from reelfit.operators.skew import in_sketch_tasks
-from reelfit.operators.splits import Experiment, Holdout
 from reelfit.operators.tables import stacked
+from reelfit.plans.sets import STANDARD_SPLITS, Splits
 from reelfit.runtime.scratch import materialize, materialize_measuring, scratch_scope
 from reelfit.runtime.session import session_settings
 from reelfit.sources.inputs import Inputs
@@ -80,10 +80,15 @@ def shrinkage_ranking(
 
 
 @scratch_scope()
-def year_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def year_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    splits: Splits = STANDARD_SPLITS,
+) -> DataFrame:
     """Show each release year's mean development rating and its distance from the training mean."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
+    sets = splits.experiment(inputs)
     profile = year_means(sets.dev, mean_rating(sets.train), inputs.film_traits())
     return Store(spark, output_dir).write("year_profile", profile)
 
@@ -115,9 +120,14 @@ def movie_age_profile(
 
 
 @scratch_scope()
-def genre_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def genre_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    splits: Splits = STANDARD_SPLITS,
+) -> DataFrame:
     """Rank all genre combinations of the development set by their mean rating."""
-    means = _dev_genre_means(spark, data_dir)
+    means = _dev_genre_means(spark, data_dir, splits)
     ranked = with_position(means, best_first("genre_mean", "genres"), "rank")
     report = ranked.select("genres", "rank", "genre_mean", "n_genre")
     return Store(spark, output_dir).write("genre_profile", report)
@@ -125,10 +135,14 @@ def genre_profile(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 @scratch_scope()
 def genre_extremes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 5,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Pick the best and the worst rated genre combinations of the development set."""
-    means = materialize(_dev_genre_means(spark, data_dir))
+    means = materialize(_dev_genre_means(spark, data_dir, splits))
     extremes = stacked(
         "side",
         top=top_k(means, best_first("genre_mean", "genres"), k),
@@ -241,6 +255,6 @@ def _unshrunk_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit(Inputs(spark, data_dir).usable_ratings(), Penalties(movie=0.0)).effects["movie"].rows
 
 
-def _dev_genre_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def _dev_genre_means(spark: SparkSession, data_dir: str, splits: Splits) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return genre_means(Holdout(inputs.usable_ratings()).dev, inputs.film_traits())
+    return genre_means(splits.holdout(inputs).dev, inputs.film_traits())

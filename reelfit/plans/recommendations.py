@@ -14,13 +14,14 @@ from reelfit.models.additive import FULL, REGULARIZED, SHARED_PENALTY, AdditiveM
 from reelfit.operators.catalog import with_titles
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import top_k_per_group, with_position
-from reelfit.operators.skew import explode_range
 from reelfit.operators.splits import Experiment
 from reelfit.operators.tables import stacked
+from reelfit.plans.sets import STANDARD_SPLITS, Splits
 from reelfit.recommend.genre_tastes import recommend_by_taste
 from reelfit.recommend.hit_rates import list_quality, new_likes
 from reelfit.recommend.one_user import CLIENT_ID, best_for_user, score_catalog
-from reelfit.recommend.shared_order import LIST_SIZE, FilmOrder, as_served, film_order, recommend
+from reelfit.recommend.requests import Requests
+from reelfit.recommend.shared_order import LIST_SIZE, FilmOrder, recommend
 from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import materialize, materialize_measuring, scratch_scope
 from reelfit.sources.inputs import Inputs
@@ -36,22 +37,29 @@ def recommend_for_user(
     output_dir: str | None = None,
     user_id: int = CLIENT_ID,
     list_size: int = LIST_SIZE,
+    penalty: float = SHARED_PENALTY,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Recommend to one user the best films that they have not rated, with titles."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
-    best = best_for_user(sets.train, sets.dev, user_id, list_size)
+    sets = splits.experiment(inputs)
+    best = best_for_user(_model_of_user(sets.train, user_id, penalty), sets.dev, user_id, list_size)
     titled = with_titles(best, inputs.titles())
     return Store(spark, output_dir).write("user_recommendations", titled)
 
 
 @scratch_scope()
 def rank_catalog_for_user(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, user_id: int = CLIENT_ID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    user_id: int = CLIENT_ID,
+    penalty: float = SHARED_PENALTY,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Predict one user's rating of every film, and rank all the unseen ones."""
-    sets = Experiment(Inputs(spark, data_dir).usable_ratings())
-    scored = score_catalog(sets.train, sets.dev, user_id)
+    sets = splits.experiment(Inputs(spark, data_dir))
+    scored = score_catalog(_model_of_user(sets.train, user_id, penalty), sets.dev, user_id)
     ranked = with_position(scored, ["seen", *best_first("score")]).selectExpr(
         "movie_id", "prediction", "seen", "if(seen, NULL, position) AS rank"
     )
@@ -60,29 +68,43 @@ def rank_catalog_for_user(
 
 @scratch_scope()
 def recommend_for_all(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, list_size: int = LIST_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    list_size: int = LIST_SIZE,
+    penalty: float = SHARED_PENALTY,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Give every user the best films that they have not rated. A rerun replaces the lists."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
-    lists = recommend(fit(sets.train, REGULARIZED), sets.dev, inputs.titles(), list_size)
+    sets = splits.experiment(inputs)
+    model = fit(sets.train, Penalties(penalty, penalty))
+    lists = recommend(model, sets.dev, inputs.titles(), list_size)
     return Store(spark, output_dir).write("recommendations", lists)
 
 
 @scratch_scope()
 def recommend_with_full_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, list_size: int = LIST_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    list_size: int = LIST_SIZE,
+    penalties: Penalties = FULL,
 ) -> DataFrame:
     """Give every user unseen films by the final model, so that year and genres shape the order."""
     inputs = Inputs(spark, data_dir)
     ratings = inputs.usable_ratings()
-    lists = recommend(fit(ratings, FULL, inputs.film_traits()), ratings, inputs.titles(), list_size)
+    model = fit(ratings, penalties, inputs.film_traits())
+    lists = recommend(model, ratings, inputs.titles(), list_size)
     return Store(spark, output_dir).write("full_model_recommendations", lists)
 
 
 @scratch_scope()
 def recommend_for_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = SHARED_PENALTY,
 ) -> DataFrame:
     """Answer a table of requests, each with its own list length.
 
@@ -90,41 +112,25 @@ def recommend_for_requests(
     an answer are published as ``unanswered``, with a reason.
     """
     inputs = Inputs(spark, data_dir)
-    requests = inputs.table("recommend_requests").fillna({"list_size": LIST_SIZE})
-    requesters = _requesters(requests)
-    model, history = _model_for(requesters, inputs.usable_ratings())
-    users = model.user_levels().rows.join(requesters.rows, "user_id")
-    lists = Lookup.build(
-        as_served(film_order(model, inputs.titles()).best_unseen(users, history)), "user_id", "rank"
-    )
-
-    lengths = lists.rows.groupBy("user_id").agg(F.count("*").alias("available"))
-    known = users.select("user_id").join(lengths, "user_id", "left").fillna({"available": 0})
-    sized = attach(requests, Lookup.build(known, "user_id"))
-    reason = (
-        F.when(F.isnull("user_id"), "no_user")
-        .when(F.isnull("available"), "unknown_user")
-        .when(F.col("list_size") < 1, "no_films_wanted")
-        .when(F.col("available") == 0, "nothing_unseen")
-    )
-    places = explode_range(sized.where(reason.isNull()), "1", "least(list_size, available)", "rank")
-    unanswered = sized.where(reason.isNotNull())
-    tables = {
-        "lists": attach(places.select("request_id", "user_id", "rank"), lists, how="inner"),
-        "unanswered": unanswered.select(*requests.columns, reason.alias("reason")),
-    }
+    requests = Requests(inputs.table("recommend_requests"))
+    model, history = _model_for(requests.users, inputs.usable_ratings(), penalty)
+    tables = requests.answer(model, history, inputs.titles())
     return Store(spark, output_dir).write_together("requested_lists", tables)["lists"]
 
 
 @scratch_scope()
 def recommend_by_genre_taste(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, list_size: int = LIST_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    list_size: int = LIST_SIZE,
+    penalty: float = SHARED_PENALTY,
 ) -> DataFrame:
     """Give each requesting user a list that also follows their own genre tastes."""
     inputs = Inputs(spark, data_dir)
-    requesters = _requesters(inputs.table("recommend_requests"))
-    model, history = _model_for(requesters, inputs.usable_ratings())
-    lists = recommend_by_taste(model, inputs.table("movies"), history, list_size)
+    requesters = Requests(inputs.table("recommend_requests")).users
+    model, history = _model_for(requesters, inputs.usable_ratings(), penalty)
+    lists = recommend_by_taste(model, inputs.table("movies"), history, list_size, penalty)
     titled = with_titles(lists, inputs.titles())
     return Store(spark, output_dir).write("taste_recommendations", titled)
 
@@ -135,7 +141,7 @@ def seen_titles_for_requests(
 ) -> DataFrame:
     """List the distinct films, with titles, that each requesting user has already rated."""
     inputs = Inputs(spark, data_dir)
-    requesters = _requesters(inputs.table("recommend_requests"))
+    requesters = Requests(inputs.table("recommend_requests")).users
     history = attach(inputs.usable_ratings(), requesters.select(), how="left_semi")
     seen = history.groupBy(*PAIR).agg(F.count("*").alias("n_ratings"))
     titled = attach(seen, Lookup.over(inputs.titles(), "movie_id"))
@@ -163,13 +169,16 @@ def top_movies_by_genre(
 
 @scratch_scope()
 def recommendation_hit_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Measure how often recommended films were liked in the validation set.
 
     The model's lists are set against simply offering the most rated unseen films.
     """
-    sets = Experiment(Inputs(spark, data_dir).usable_ratings())
+    sets = splits.experiment(Inputs(spark, data_dir))
     model, likes = in_parallel(
         spark, lambda: fit(sets.train, _MOVIE_STAGE), lambda: new_likes(sets.validation, sets.dev)
     )
@@ -193,11 +202,14 @@ def recommendation_hit_rate(
 
 @scratch_scope()
 def recommendation_exposure(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Show how far the lists concentrate on a few films, and how many ratings back those."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
+    sets = splits.experiment(inputs)
     model = fit(sets.train, REGULARIZED)
     by_film = recommend(model, sets.dev, inputs.titles()).groupBy("movie_id", "title")
     exposure, measured = materialize_measuring(
@@ -210,17 +222,19 @@ def recommendation_exposure(
     return Store(spark, output_dir).write("recommendation_exposure", report)
 
 
-def _requesters(requests: DataFrame) -> Lookup:
-    """The distinct signed-in users of the requests, with the longest list each one wants."""
-    users = requests.where("user_id IS NOT NULL").groupBy("user_id")
-    return Lookup.build(users.agg(F.max("list_size").alias("list_size")), "user_id")
+def _model_of_user(ratings: DataFrame, user_id: int, penalty: float) -> AdditiveModel:
+    """The movie and user model, without fitting anyone else's effect."""
+    films = fit(ratings, Penalties(movie=penalty))
+    return films.with_users(ratings.where(F.col("user_id") == user_id), penalty)
 
 
-def _model_for(users: Lookup, ratings: DataFrame) -> tuple[AdditiveModel, DataFrame]:
+def _model_for(
+    users: Lookup, ratings: DataFrame, penalty: float
+) -> tuple[AdditiveModel, DataFrame]:
     """The movie and user model with effects for only these users, and those users' ratings."""
     films, history = in_parallel(
         ratings.sparkSession,
-        lambda: fit(ratings, _MOVIE_STAGE),
+        lambda: fit(ratings, Penalties(movie=penalty)),
         lambda: materialize(attach(ratings.drop("ts"), users.select(), how="left_semi")),
     )
-    return films.with_users(history), history
+    return films.with_users(history, penalty), history

@@ -9,8 +9,9 @@ from reelfit.operators.checks import require_known
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import with_running_total
 from reelfit.operators.sampling import Draw, quartile_bands, stratified_draw
-from reelfit.operators.splits import TEST_DRAW, VALIDATION_DRAW, Experiment, Holdout
+from reelfit.operators.splits import VALIDATION_DRAW, Experiment, Holdout, Split
 from reelfit.operators.tables import stacked
+from reelfit.plans.sets import HOLDOUT, STANDARD_SPLITS, TRAIN_TEST, Splits
 from reelfit.runtime.scratch import scratch_scope
 from reelfit.sources.inputs import Inputs
 from reelfit.sources.store import Store
@@ -38,17 +39,19 @@ def holdout_split(
     Rows without a usable rating go to a quarantine. No other row is lost.
     """
     inputs = Inputs(spark, data_dir)
+    origin = Splits(draw).origin(inputs, HOLDOUT)
     holdout = Holdout(inputs.usable_ratings(), draw)
     catalog = Lookup.over(with_year(inputs.table("movies")), "movie_id")
     faults = inputs.table("ratings").withColumn("reason", rating_fault())
     stored = Store(spark, output_dir).write_together(
-        "holdout",
+        HOLDOUT,
         {
             "dev": attach(holdout.dev, catalog),
             "validation": attach(holdout.validation, catalog),
             "quarantine": faults.where("reason IS NOT NULL"),
         },
         check=lambda tables: require_known(tables["validation"], tables["dev"]),
+        origin=origin,
     )
     return stacked("split", dev=stored["dev"], validation=stored["validation"])
 
@@ -58,17 +61,23 @@ def train_test_split(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    validation_draw: Draw = VALIDATION_DRAW,
-    test_draw: Draw = TEST_DRAW,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Split the development set into training rows and a fifth for testing."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings(), validation_draw, test_draw)
+    origin = splits.origin(inputs, TRAIN_TEST)
+    if splits.stored_in:
+        inner = Split(splits.holdout(inputs).dev, splits.test_draw)
+        train, test = inner.undrawn, inner.held_out
+    else:
+        sets = splits.experiment(inputs)
+        train, test = sets.train, sets.test
     catalog = Lookup.over(with_year(inputs.table("movies")), "movie_id")
     stored = Store(spark, output_dir).write_together(
-        "train_test",
-        {"train": attach(sets.train, catalog), "test": attach(sets.test, catalog)},
+        TRAIN_TEST,
+        {"train": attach(train, catalog), "test": attach(test, catalog)},
         check=lambda tables: require_known(tables["test"], tables["train"]),
+        origin=origin,
     )
     return stacked("split", **stored)
 
@@ -83,9 +92,14 @@ def cold_start_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @scratch_scope()
-def split_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def split_balance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    splits: Splits = STANDARD_SPLITS,
+) -> DataFrame:
     """Compare the size, coverage and rating level of the four sets."""
-    sets = Experiment(Inputs(spark, data_dir).usable_ratings())
+    sets = splits.experiment(Inputs(spark, data_dir))
 
     def describe(ratings: DataFrame) -> DataFrame:
         return ratings.agg(

@@ -3,8 +3,10 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import best_first
 from reelfit.functions.ratings import RATING_COLUMNS
@@ -58,11 +60,13 @@ def rating_study(
 ) -> DataFrame:
     """Run the whole study: parse, split twice, compare six models, profile, recommend, validate.
 
-    Returns the test error of each model and the validation error of the last. Run again on the
+    Returns the test error of each model and the validation error of the last. Its datasets lie in
+    a folder ``study`` of their own, so that no other job's are mistaken for them. Run again on the
     same ``output_dir``, it skips the stages that are already published.
     """
     settings = StudySettings(validation_draw, test_draw, penalties, user_id)
-    return Study(Inputs(spark, data_dir), Store(spark, output_dir), settings).run()
+    own_folder = Store(spark, output_dir).folder / "study"
+    return Study(Inputs(spark, data_dir), Store(spark, own_folder.path), settings).run()
 
 
 @dataclass(frozen=True)
@@ -95,8 +99,19 @@ class Study:
         in_parallel(
             self._store.spark,
             lambda: self._once("test_errors", self._compare_models),
-            lambda: self._once("profiles", self._profile),
-            lambda: self._once("user_recommendations", self._recommend),
+            self._explore,
+        )
+
+    @scratch_scope()
+    def _explore(self) -> None:
+        """The profiles and the user's list, which start from the same film effects."""
+        if self._store.has("profiles") and self._store.has("user_recommendations"):
+            return
+        unshrunk = fit(self._train(), Penalties(movie=0.0))
+        in_parallel(
+            self._store.spark,
+            lambda: self._once("profiles", partial(self._profile, unshrunk)),
+            lambda: self._once("user_recommendations", partial(self._recommend, unshrunk)),
         )
 
     def _claim_output_folder(self) -> None:
@@ -118,7 +133,7 @@ class Study:
         _publish_holdout(self._inputs, self._store, self._settings.validation_draw, dataset)
 
     def _split_dev(self, dataset: str) -> None:
-        split = Split(self._dev(), self._settings.test_draw)
+        split = Split(self._dev().drop("title"), self._settings.test_draw)
         self._store.write_together(
             dataset,
             {"train": split.undrawn, "test": split.held_out},
@@ -132,9 +147,8 @@ class Study:
         rows = [("test", number, *errors[model]) for number, model in enumerate(ladder, start=1)]
         self._store.write(dataset, small_table(self._store.spark, rows, _RESULTS_SCHEMA))
 
-    def _profile(self, dataset: str) -> None:
+    def _profile(self, unshrunk: AdditiveModel, dataset: str) -> None:
         dev = self._dev()
-        unshrunk = fit(self._train(), Penalties(movie=0.0))
         tables = {
             "movie_effect_histogram": effect_histogram(unshrunk.effects["movie"].rows),
             "movie_effect_summary": effect_summary(unshrunk.effects["movie"].rows),
@@ -143,16 +157,21 @@ class Study:
         }
         self._store.write_together(dataset, tables)
 
-    def _recommend(self, dataset: str) -> None:
+    def _recommend(self, unshrunk: AdditiveModel, dataset: str) -> None:
         """Where archives disagree about a title, the latest delivery that has one is shown."""
         dev, settings = self._dev(), self._settings
-        best = best_for_user(self._train(), dev, settings.user_id, penalties=settings.penalties)
+        movie_penalty, user_penalty, *_ = settings.penalties.as_numbers()
+        own_ratings = self._train().where(F.col("user_id") == settings.user_id)
+        model = unshrunk.shrunk(movie_penalty).with_users(own_ratings, user_penalty)
+        best = best_for_user(model, dev, settings.user_id)
         named = attach(dev.dropna(subset="title"), Lookup.over(best, "movie_id"), how="left_semi")
         titles = materialize(last_entries(named, ["movie_id"], ["archive_id"]).drop("genres"))
         self._store.write(dataset, with_titles(best, titles))
 
     def _refit(self, dataset: str) -> None:
-        fit(self._dev(), self._settings.penalties).publish(self._store, dataset)
+        draw, stages = self._settings.validation_draw, self._settings.penalties.stages()
+        origin = self._inputs.origin("rating_archives", validation_draw=draw, stages=stages)
+        fit(self._dev(), stages).publish(self._store, dataset, origin)
 
     def _validate(self, dataset: str) -> None:
         model = AdditiveModel.load(self._store.current("final_model"))

@@ -16,29 +16,39 @@ from reelfit.models.tuning import (
     search_penalties,
 )
 from reelfit.models.validation import validate
-from reelfit.operators.splits import Experiment
+from reelfit.plans.sets import STANDARD_SPLITS, Splits
 from reelfit.runtime.scratch import scratch_scope
 from reelfit.runtime.session import small_table
 from reelfit.sources.inputs import Inputs
+from reelfit.sources.origin import Origin
 from reelfit.sources.store import Store
 
+TUNED_MODEL = "tuned_model"
+TUNING_REPORT = "tuning.json"
+
 
 @scratch_scope()
 def sweep_shared_penalty(
-    spark: SparkSession, data_dir: str, grid: Sequence[float] = SHARED_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Sequence[float] = SHARED_GRID,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Trace the test error of the movie and user model over one penalty that both share."""
-    sets = Experiment(Inputs(spark, data_dir).usable_ratings())
-    return _curve_table(spark, _shared_curve(sets, grid), "movie")
+    sets = splits.experiment(Inputs(spark, data_dir))
+    return _curve_table(spark, _shared_curve(sets.flagged_dev, grid), "movie")
 
 
 @scratch_scope()
 def sweep_year_penalty(
-    spark: SparkSession, data_dir: str, grid: Sequence[float] = YEAR_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Sequence[float] = YEAR_GRID,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Find out whether shrinking the release-year effect helps."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
+    sets = splits.experiment(inputs)
     settings = [replace(REGULARIZED, year=penalty) for penalty in grid]
     curve = error_curve(sets.flagged_dev, settings, inputs.film_traits())
     return _curve_table(spark, curve, "year")
@@ -46,18 +56,23 @@ def sweep_year_penalty(
 
 @scratch_scope()
 def sweep_genre_penalty(
-    spark: SparkSession, data_dir: str, grid: Sequence[float] = GENRE_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Sequence[float] = GENRE_GRID,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Trace the test error of the full model over the genre penalty."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
-    return _curve_table(spark, _genre_curve(sets, inputs, REGULARIZED, grid), "genres")
+    sets = splits.experiment(inputs)
+    return _curve_table(spark, _genre_curve(sets.flagged_dev, inputs, REGULARIZED, grid), "genres")
 
 
 @scratch_scope()
-def sweep_separate_penalties(spark: SparkSession, data_dir: str, highest: int = 10) -> DataFrame:
+def sweep_separate_penalties(
+    spark: SparkSession, data_dir: str, highest: int = 10, splits: Splits = STANDARD_SPLITS
+) -> DataFrame:
     """Tune the movie and the user penalty independently, over all whole numbers to ``highest``."""
-    sets = Experiment(Inputs(spark, data_dir).usable_ratings())
+    sets = splits.experiment(Inputs(spark, data_dir))
     settings = [Penalties(*both) for both in product(range(highest + 1), repeat=2)]
     curve = error_curve(sets.flagged_dev, settings)
     best = best_setting(curve)
@@ -67,10 +82,12 @@ def sweep_separate_penalties(spark: SparkSession, data_dir: str, highest: int =
 
 
 @scratch_scope()
-def search_all_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_all_penalties(
+    spark: SparkSession, data_dir: str, splits: Splits = STANDARD_SPLITS
+) -> DataFrame:
     """Tune all four penalties together, until no nearby setting is noticeably better."""
     inputs = Inputs(spark, data_dir)
-    sets = Experiment(inputs.usable_ratings())
+    sets = splits.experiment(inputs)
     found, errors = search_penalties(sets.flagged_dev, inputs.film_traits(), start=FULL)
     rows = [(*astuple(found), errors[found], errors[FULL])] if errors else []
     schema = (
@@ -82,42 +99,56 @@ def search_all_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @scratch_scope()
 def tune_and_validate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Pick the shared and then the genre penalty, refit with them and report the final error.
 
-    Both error curves and the refitted model are stored.
+    Both error curves are stored, and so is the refitted model with its errors and its origin.
     """
     schema = "shared_penalty double, genre_penalty double, test_rmse double, validation_rmse double"
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    sets = Experiment(inputs.usable_ratings())
-    shared_curve = _shared_curve(sets, SHARED_GRID)
+    origin, sets = tuning_origin(inputs, splits), splits.experiment(inputs)
+    shared_curve = _shared_curve(sets.flagged_dev, SHARED_GRID)
     if not shared_curve:
         return small_table(spark, [], schema)
-    genre_curve = _genre_curve(sets, inputs, best_setting(shared_curve), GENRE_GRID)
+    genre_curve = _genre_curve(sets.flagged_dev, inputs, best_setting(shared_curve), GENRE_GRID)
     curves = {
         "shared": _curve_table(spark, shared_curve, "movie"),
         "genre": _curve_table(spark, genre_curve, "genres"),
     }
-    store.write_together("penalty_curves", curves)
+    store.write_together("penalty_curves", curves, origin=origin)
 
     chosen = best_setting(genre_curve)
     model = fit(sets.dev, chosen, inputs.film_traits())
     final = validate(model, sets.validation)
-    model.publish(store, "tuned_model")
-    rows = [(chosen.movie, chosen.genres, genre_curve[chosen], final.rmse)] if final.n_eval else []
-    return small_table(spark, rows, schema)
+    figures = (chosen.movie, chosen.genres, genre_curve[chosen], final.rmse)
+    report = small_table(spark, [figures] if final.n_eval else [], schema)
+    with store.new_version(TUNED_MODEL) as folder:
+        model.save(folder)
+        origin.save(folder)
+        (folder / TUNING_REPORT).write_json(dict(zip(report.columns, figures)))
+    return report
+
+
+def tuning_origin(inputs: Inputs, splits: Splits) -> Origin:
+    """What a tuned model and its error curves are made from."""
+    return inputs.origin(
+        "ratings", "movies", validation_draw=splits.validation_draw, test_draw=splits.test_draw
+    )
 
 
-def _shared_curve(sets: Experiment, grid: Sequence[float]) -> dict[Penalties, float]:
-    return error_curve(sets.flagged_dev, [Penalties(penalty, penalty) for penalty in grid])
+def _shared_curve(flagged: DataFrame, grid: Sequence[float]) -> dict[Penalties, float]:
+    return error_curve(flagged, [Penalties(penalty, penalty) for penalty in grid])
 
 
 def _genre_curve(
-    sets: Experiment, inputs: Inputs, earlier: Penalties, grid: Sequence[float]
+    flagged: DataFrame, inputs: Inputs, earlier: Penalties, grid: Sequence[float]
 ) -> dict[Penalties, float]:
     settings = [replace(earlier, year=YEAR_PENALTY, genres=penalty) for penalty in grid]
-    return error_curve(sets.flagged_dev, settings, inputs.film_traits())
+    return error_curve(flagged, settings, inputs.film_traits())
 
 
 def _curve_table(spark: SparkSession, curve: Mapping[Penalties, float], stage: str) -> DataFrame:

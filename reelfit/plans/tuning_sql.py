@@ -78,13 +78,13 @@ GENRE_PENALTY_CURVE = statement(
     SETS, _last_stage_curve(YEAR_STAGES, "genres", 9, "33 + grid_id / 2"), "FROM last_stage_curve"
 )
 
-TUNED_VALIDATION = statement(
-    SETS,
-    _SHARED_GRID,
-    _TWO_STAGE_CURVE,
-    _last_stage_curve(_TUNED_STAGES, "genres", 9, "33 + grid_id / 2"),
-    fitted("tuned", "dev", {**_TUNED_STAGES, "genres": _BEST_GENRE}),
-    f"""SELECT {_BEST_SHARED} AS shared_penalty, penalty AS genre_penalty, rmse AS test_rmse,
-           (SELECT {RMSE} FROM {scored("validation", "tuned", FULL_STAGES)}) AS validation_rmse
-    FROM last_stage_curve WHERE is_best AND EXISTS (FROM validation)""",
-)
+# ``model``, refitted with the best penalties, and those penalties and their errors as ``chosen``.
+TUNED_MODEL = f"""{SETS}, {_SHARED_GRID}, {_TWO_STAGE_CURVE},
+{_last_stage_curve(_TUNED_STAGES, "genres", 9, "33 + grid_id / 2")},
+{fitted("model", "dev", {**_TUNED_STAGES, "genres": _BEST_GENRE})},
+chosen AS (
+    SELECT {_BEST_SHARED} AS shared_penalty, penalty AS genre_penalty, rmse AS test_rmse,
+           (SELECT {RMSE} FROM {scored("validation", "model", FULL_STAGES)}) AS validation_rmse
+    FROM last_stage_curve WHERE is_best AND EXISTS (FROM validation))"""
+
+TUNED_VALIDATION = statement(TUNED_MODEL, "FROM chosen")

@@ -1,10 +1,10 @@
-"""Scoring the catalogue for a single user, without fitting anyone else's effect."""
+"""Scoring the catalogue for a single user."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import best_first
-from reelfit.models.additive import REGULARIZED, Penalties, fit
+from reelfit.models.additive import AdditiveModel
 from reelfit.operators.ranking import top_k
 from reelfit.recommend.shared_order import LIST_SIZE
 
@@ -12,18 +12,14 @@ from reelfit.recommend.shared_order import LIST_SIZE
 CLIENT_ID = 31324
 
 
-def score_catalog(
-    ratings: DataFrame, history: DataFrame, user_id: int, penalties: Penalties = REGULARIZED
-) -> DataFrame:
-    """``user_id, movie_id, score, prediction, seen`` for every film of ``ratings``.
+def score_catalog(model: AdditiveModel, history: DataFrame, user_id: int) -> DataFrame:
+    """``user_id, movie_id, score, prediction, seen`` for every film of the model.
 
-    A user without ratings gets no rows.
+    A user whom the model does not know gets no rows.
     """
     is_user = F.col("user_id") == user_id
-    films = fit(ratings, Penalties(movie=penalties.movie))
-    model = films.with_users(ratings.where(is_user), penalties.user)
     seen = history.where(is_user).select("movie_id", F.lit(True).alias("seen")).distinct()
-    user = model.user_levels().rows.first()
+    user = model.user_levels().rows.where(is_user).first()
     scored = model.film_scores().join(seen, "movie_id", "left").select(
         F.lit(user_id).cast("long").alias("user_id"),
         "movie_id",
@@ -35,13 +31,9 @@ def score_catalog(
 
 
 def best_for_user(
-    ratings: DataFrame,
-    history: DataFrame,
-    user_id: int,
-    list_size: int = LIST_SIZE,
-    penalties: Penalties = REGULARIZED,
+    model: AdditiveModel, history: DataFrame, user_id: int, list_size: int = LIST_SIZE
 ) -> DataFrame:
     """``user_id, rank, movie_id, prediction`` of the user's best films outside ``history``."""
-    unseen = score_catalog(ratings, history, user_id, penalties).where("NOT seen")
+    unseen = score_catalog(model, history, user_id).where("NOT seen")
     best = top_k(unseen, best_first("score"), list_size)
     return best.select("user_id", "rank", "movie_id", "prediction")

@@ -43,6 +43,22 @@ class Location:
         summary = file_system.getContentSummary(path)
         return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
+    def identity(self) -> dict[str, str]:
+        """The full path and, if it exists, a digest of the names, sizes and times of its files."""
+        file_system, path = self._hadoop()
+        identity = {"path": file_system.makeQualified(path).toString()}
+        if not file_system.exists(path):
+            return identity
+        status = file_system.getFileStatus(path)
+        if status.isFile():
+            digest = (status.getLen(), status.getModificationTime())
+        else:
+            files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+            hashes = "bit_xor(xxhash64(path, length, modificationTime))"
+            digest = files.selectExpr("sum(length)", hashes).first()
+        identity["files"] = ":".join(map(str, digest))
+        return identity
+
     def write_json(self, value: Any) -> None:
         """Create a small JSON file. An existing file is an error."""
         file_system, path = self._hadoop()

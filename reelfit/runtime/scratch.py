@@ -6,7 +6,7 @@ need and, unlike a cache, outlives any executor.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.runtime.files import Location, OwnFolder
+from reelfit.runtime.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Scratch tables are read back at once, so they favour fast writes and many read splits.
+# A task writes one file, which keeps its rows together and in order.
 _WRITE_OPTIONS = {
+    "maxRecordsPerFile": "0",
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(16 << 20),
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
@@ -68,6 +71,12 @@ def keep_partitioned(rows: DataFrame) -> DataFrame:
     return rows.persist(StorageLevel.DISK_ONLY)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block whose steps all end in stored tables: Spark drops each one's shuffle files."""
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    return session_settings(spark, settings)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a plain scan of a scratch table."""
     return scratch_folder(rows.sparkSession).write_table(rows, **_WRITE_OPTIONS)

@@ -23,7 +23,7 @@ from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import with_position
 from reelfit.operators.skew import spread
 from reelfit.runtime.scratch import materialize
-from reelfit.runtime.session import ship_with_tasks
+from reelfit.runtime.session import ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
@@ -31,9 +31,9 @@ ship_with_tasks(__name__)
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
+_MAX_LENGTH_SETTING = "spark.sql.sources.binaryFile.maxLength"
 _CHUNK_CHARACTERS = 8 << 10
 _CHUNKS_PER_BATCH = 512
-_VERIFY_BYTES = 1 << 20
 _CHUNK_SCHEMA = pa.schema(
     [
         ("archive_id", pa.int64()),
@@ -60,30 +60,61 @@ _DAMAGE = (
 
 
 class Unpacked(NamedTuple):
-    """``lines`` has ``archive_id, member, line_no, line``; ``problems`` has
-    ``archive_id, member, problem`` (``no_content``, ``unreadable`` or ``missing_member``)."""
+    """``lines`` has ``archive_id, member, line_no, line``.
+
+    ``problems`` has ``archive_id, member, problem`` and, if known, the ``file_name``. A problem is
+    ``no_content``, ``empty_file``, ``too_large``, ``unreadable`` or ``missing_member``.
+    """
 
     lines: DataFrame
     problems: DataFrame
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files of a folder as ``archive_id, file_name, content``, numbered by path."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    numbers = Lookup.over(with_position(files.select("path"), ["path"], "archive_id"), "path")
-    file_name = F.substring_index("path", "/", -1).alias("file_name")
-    return attach(files, numbers).select("archive_id", file_name, "content")
+    """Every file of a folder as ``archive_id, file_name, content, problem``, numbered by path.
+
+    Whether a file is a zip archive is left to its content. Only names that start with ``_`` or
+    ``.`` are passed over, as in all of Spark. A file that is empty, or longer than
+    ``spark.sql.sources.binaryFile.maxLength``, has a ``problem`` instead of content.
+    """
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = scan.select(_plain_path("_metadata.file_path"), "length", "content")
+    # The scan has no row for an empty file, but its listing does.
+    listed = small_table(spark, zip(scan.inputFiles()), "path string").select(_plain_path("path"))
+    sized = listed.join(files.drop("content"), "path", "left")
+    escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    numbered = with_position(sized, ["path"], "archive_id").withColumn(
+        "file_name", F.url_decode(escaped_name)
+    )
+
+    fits = F.col("length").between(1, int(spark.conf.get(_MAX_LENGTH_SETTING)))
+    read = attach(files.where(fits).drop("length"), Lookup.over(numbered, "path"))
+    problem = F.when(F.col("length") > 0, "too_large").otherwise("empty_file")
+    unread = numbered.where(~fits | F.isnull("length")).withColumn("problem", problem)
+    both = read.unionByName(unread, allowMissingColumns=True)
+    return both.select("archive_id", "file_name", "content", "problem")
 
 
 def unpack(archives: DataFrame) -> Unpacked:
     """Read both members of every archive. A damaged archive gives a problem and no lines."""
-    contents = spread(archives.select("archive_id", "content"), "archive_id")
+    if "problem" not in archives.columns:
+        archives = archives.withColumn("problem", F.when(F.isnull("content"), "no_content"))
+    contents = spread(archives.select("archive_id", "content", "problem"), "archive_id")
     inflated = contents.mapInArrow(_inflate, from_arrow_schema(_CHUNK_SCHEMA))
-    chunks = materialize(inflated.repartition("archive_id", "member", "first_line"))
-    lines = chunks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
+    place = ("archive_id", "member", "first_line")
+    chunks = materialize(inflated.repartition(*place))
+
+    problems = chunks.where("problem IS NOT NULL").select("archive_id", "member", "problem")
+    # Damage may show only at the end of a member, when its first chunks are long gone.
+    damaged = Lookup.over(problems.where("problem = 'unreadable'"), "archive_id").select()
+    sound = attach(chunks, damaged, how="left_anti")
+    lines = (sound if damaged.is_small else sound.repartition(*place)).select(
+        "*", F.posexplode(F.split("text", "\n")).alias("offset", "line")
+    )
+    if "file_name" in archives.columns:
+        problems = problems.join(archives.select("archive_id", "file_name"), "archive_id")
     return Unpacked(
-        lines.selectExpr("archive_id", "member", "first_line + offset AS line_no", "line"),
-        chunks.where("problem IS NOT NULL").select("archive_id", "member", "problem"),
+        lines.selectExpr("archive_id", "member", "first_line + offset AS line_no", "line"), problems
     )
 
 
@@ -92,45 +123,42 @@ def is_member(name: str) -> Column:
     return F.substring_index("member", "/", -1) == name
 
 
+def _plain_path(column: str) -> Column:
+    """Listings write ``file:///a`` where scans write ``file:/a``."""
+    return F.regexp_replace(column, r"\A([^/]+:)///", "$1/").alias("path")
+
+
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records = (
         {"archive_id": archive_id.as_py(), **record}
         for batch in batches
-        for archive_id, content in zip(batch["archive_id"], batch["content"])
-        for record in _archive_records(content.as_py())
+        for archive_id, content, problem in zip(*batch.columns)
+        for record in _archive_records(content, problem.as_py())
     )
     while some := list(islice(records, _CHUNKS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some, _CHUNK_SCHEMA)
 
 
-def _archive_records(content: bytes | None) -> Iterator[dict]:
-    if content is None:
-        yield {"problem": "no_content"}
+def _archive_records(content: pa.BinaryScalar, problem: str | None) -> Iterator[dict]:
+    if problem:
+        yield {"problem": problem}
         return
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        members = _verified_members(archive)
+        archive = zipfile.ZipFile(io.BytesIO(content.as_py()))
+        names = {path: path.rpartition("/")[2] for path in archive.namelist()}
+        for path, name in names.items():
+            if name in (RATINGS_MEMBER, MOVIES_MEMBER):
+                yield from _member_chunks(archive, path)
     except _DAMAGE:
         yield {"problem": "unreadable"}
         return
+    for name in {RATINGS_MEMBER, MOVIES_MEMBER} - set(names.values()):
+        yield {"member": name, "problem": "missing_member"}
+
 
-    for name in (RATINGS_MEMBER, MOVIES_MEMBER):
-        if name not in members.values():
-            yield {"member": name, "problem": "missing_member"}
-    for path in members:
-        with io.TextIOWrapper(archive.open(path), encoding="utf-8", errors="replace") as text:
-            first_line = 1
-            while chunk := text.read(_CHUNK_CHARACTERS) + text.readline():
-                yield {"member": path, "first_line": first_line, "text": chunk.removesuffix("\n")}
-                first_line += chunk.count("\n")
-
-
-def _verified_members(archive: zipfile.ZipFile) -> dict[str, str]:
-    """Path and name of the wanted members, read to the end so that damage shows before any line."""
-    names = {path: path.rpartition("/")[2] for path in archive.namelist()}
-    wanted = {path: name for path, name in names.items() if name in (RATINGS_MEMBER, MOVIES_MEMBER)}
-    for path in wanted:
-        with archive.open(path) as member:
-            while member.read(_VERIFY_BYTES):
-                pass
-    return wanted
+def _member_chunks(archive: zipfile.ZipFile, path: str) -> Iterator[dict]:
+    with io.TextIOWrapper(archive.open(path), encoding="utf-8", errors="replace") as text:
+        first_line = 1
+        while chunk := text.read(_CHUNK_CHARACTERS) + text.readline():
+            yield {"member": path, "first_line": first_line, "text": chunk.removesuffix("\n")}
+            first_line += chunk.count("\n")

@@ -4,15 +4,23 @@ A stream uses its batch id as the commit number. A number that is already commit
 so a batch that is replayed after a stop takes effect exactly once.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfit.operators.lookup import Lookup, attach
 from reelfit.runtime.files import Location, OwnFolder
+from reelfit.runtime.scratch import materialize_measuring, scratch_scope
+from reelfit.runtime.session import small_table
 from reelfit.sources.store import Store
 
 COMPACT_AFTER = 16
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 1 << 16
+
+_LAYOUT_FILE = "_layout.json"
 
 
 class AppendTable:
@@ -44,7 +52,8 @@ class KeyedTable:
     """A table with one row per key: a snapshot, overridden by the upserts made since.
 
     An upsert writes only the changed rows. Once ``compact_after`` of them have piled up, they
-    are folded into a new snapshot.
+    are folded into a new snapshot. A snapshot is cut into buckets by the first key column, so
+    looking up a few keys reads a few buckets, however large the table has grown.
     """
 
     def __init__(self, store: Store, name: str, *key: str, compact_after: int = COMPACT_AFTER):
@@ -80,23 +89,27 @@ class KeyedTable:
         with self._store.new_version(f"{self._name}/changes", number) as folder:
             folder.write_table(rows.withColumn("_commit", F.lit(number).cast("long")))
             if check:
-                check(self._snapshot_with([*self._unfolded(), folder]))
+                check(self._current([*self._unfolded(), folder]))
         self._changes[number] = folder
         if len(self._unfolded()) >= self._compact_after:
             self._remove_own_parts_before(max(self._snapshots))
             self._commit_snapshot(self.read(), number)
 
-    def read(self) -> DataFrame:
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """All rows, or ``only`` those of a lookup whose key starts like the table's."""
         if not self._snapshots:
             raise FileNotFoundError(f"{self._name!r} has no commit in {self._store.folder}")
-        return self._snapshot_with(self._unfolded())
+        return self._current(self._unfolded(), only)
 
-    def _snapshot_with(self, parts: list[Location]) -> DataFrame:
-        snapshot = self._snapshots[max(self._snapshots)].read_table()
+    def _current(self, parts: list[Location], only: Lookup | None = None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if only is None else attach(rows, only.select(), how="left_semi")
+
+        snapshot = narrowed(self._snapshot(only))
         if not parts:
             return snapshot
         schema = snapshot.withColumn("_commit", F.lit(0).cast("long")).schema
-        changes = self._store.spark.read.schema(schema).parquet(*map(str, parts))
+        changes = narrowed(self._store.spark.read.schema(schema).parquet(*map(str, parts)))
         if len(parts) > 1:
             newest = F.max_by(F.struct(*snapshot.columns), "_commit").alias("newest")
             changes = changes.groupBy(*self.key).agg(newest).select("newest.*")
@@ -107,13 +120,37 @@ class KeyedTable:
         folded = max(self._snapshots)
         return [folder for number, folder in self._changes.items() if number > folded]
 
+    def _snapshot(self, only: Lookup | None) -> DataFrame:
+        """The buckets of the newest snapshot in which the wanted keys can lie."""
+        spark, folder = self._store.spark, self._snapshots[max(self._snapshots)]
+        layout = (folder / _LAYOUT_FILE).read_json()
+        buckets = set(layout["filled"])
+        if only is not None and len(buckets) > 1:
+            wanted = only.rows.select(self._bucket(layout["n_buckets"])).distinct()
+            buckets &= {bucket for (bucket,) in wanted.collect()}
+        if not buckets:
+            return small_table(spark, [], layout["schema"])
+        paths = [f"{folder}/_bucket={bucket}" for bucket in sorted(buckets)]
+        return spark.read.schema(layout["schema"]).parquet(*paths)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets))
+
+    @scratch_scope()
     def _commit_snapshot(
         self, rows: DataFrame, number: int, check: Callable[[DataFrame], None] | None = None
     ) -> None:
+        stored, measured = materialize_measuring(rows, n_rows="count(1)")
+        if check:
+            check(stored)
+        n_buckets = min(math.ceil(max(measured["n_rows"], 1) / ROWS_PER_BUCKET), MAX_BUCKETS)
+        bucketed = stored.withColumn("_bucket", self._bucket(n_buckets))
         with self._store.new_version(f"{self._name}/snapshots", number) as folder:
-            stored = folder.write_table(rows)
-            if check:
-                check(stored)
+            bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder.path)
+            names = (name.partition("_bucket=")[2] for name in folder.children())
+            filled = [int(name) for name in names if name]
+            layout = {"schema": stored.schema.toDDL(), "n_buckets": n_buckets, "filled": filled}
+            (folder / _LAYOUT_FILE).write_json(layout)
         self._snapshots[number] = folder
 
     def _remove_own_parts_before(self, snapshot: int) -> None:

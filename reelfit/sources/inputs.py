@@ -4,12 +4,17 @@ Each input is ``<name>.parquet``, a file or a folder. Deliveries may instead lie
 arrived: zip files in ``rating_archives/``, text files in ``rating_lines/`` and ``movie_lines/``.
 """
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.functions.films import release_year
 from reelfit.functions.ratings import on_scale
 from reelfit.runtime.files import Location
+from reelfit.runtime.scratch import materialize
 from reelfit.sources.archives import read_archives
+from reelfit.sources.origin import Origin
 from reelfit.sources.text import read_lines
 
 SCHEMAS = {
@@ -52,6 +57,16 @@ class Inputs:
             return _RAW_READERS[name](self.spark, path)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def parsed_lines(self, name: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A table of lines after ``parse``, stored once for jobs that read it more than once."""
+        if self.is_raw(name):
+            return read_lines(self.spark, self.location(name).path, parse)
+        return materialize(parse(self.table(name)))
+
+    def origin(self, *names: str, **settings: Any) -> Origin:
+        """The origin of whatever is made from these inputs as they are now. No row is read."""
+        return Origin({name: self.location(name).identity() for name in names}, settings)
+
     def usable_ratings(self) -> DataFrame:
         """The rows of the log that are rated on the scale. Repeats all count."""
         return self.table("ratings").where(on_scale())

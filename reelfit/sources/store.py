@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfit.runtime.files import Location, OwnFolder
 from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import shared_folder
+from reelfit.sources.origin import Origin
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,16 @@ class Store:
             raise FileNotFoundError(f"nothing is published as {name!r} in {self.folder}")
         return versions[max(versions)]
 
+    def find(self, name: str, origin: Origin) -> Location | None:
+        """The newest version of a dataset that has this origin, if any."""
+        return next(filter(origin.made, reversed(self.versions(name).values())), None)
+
+    def require(self, name: str, origin: Origin) -> Location:
+        folder = self.find(name, origin)
+        if folder is None:
+            raise FileNotFoundError(f"{self.folder} has no {name!r} that was made from {origin}")
+        return folder
+
     @contextmanager
     def new_version(self, name: str, number: int | None = None) -> Iterator[OwnFolder]:
         """A folder to fill. It becomes the current version if the block ends without an error."""
@@ -72,6 +83,7 @@ class Store:
         name: str,
         tables: Mapping[str, DataFrame],
         check: Callable[[dict[str, DataFrame]], None] | None = None,
+        origin: Origin | None = None,
     ) -> dict[str, DataFrame]:
         """Publish several tables as one version, unless ``check`` raises on the stored rows."""
         with self.new_version(name) as folder:
@@ -79,6 +91,8 @@ class Store:
             stored = dict(zip(tables, in_parallel(self.spark, *writes)))
             if check:
                 check(stored)
+            if origin:
+                origin.save(folder)
             return stored
 
     def read(self, name: str, table: str | None = None) -> DataFrame:

@@ -1,10 +1,14 @@
 """Headerless ``::``-separated text: reading files as numbered lines and parsing the lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import rating_fault
-from reelfit.operators.ranking import with_position
+from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.ranking import with_running_total
+from reelfit.runtime.scratch import materialize
 
 SEPARATOR = "::"
 
@@ -21,10 +25,14 @@ RATING_FIELDS = (
 )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The text files of a folder as ``line_id, file_name, line``, numbered in file name order."""
-    numbered = number_lines(with_file_places(spark.read.text(folder)))
-    return numbered.select("line_id", "file_name", "line")
+def read_lines(
+    spark: SparkSession, folder: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """The text files of a folder as ``line_id, file_name, line``, numbered in file name order.
+
+    ``parse`` may add or change columns before the lines are stored; it must keep every row.
+    """
+    return number_lines(materialize(parse(with_file_places(spark.read.text(folder)))))
 
 
 def with_file_places(text: DataFrame) -> DataFrame:
@@ -37,11 +45,22 @@ def with_file_places(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(placed: DataFrame, after: int = 0) -> DataFrame:
-    """Give the lines of :func:`with_file_places` a ``line_id``. Large files stay in splits."""
-    in_read_order = placed.withColumn("_read", F.monotonically_increasing_id())
-    numbered = with_position(in_read_order, ["_path", "_split", "_read"], "line_id")
-    return numbered.withColumn("line_id", F.col("line_id") + after).drop("_path", "_split", "_read")
+def number_lines(stored: DataFrame, after: int = 0) -> DataFrame:
+    """Put a ``line_id`` before the lines of :func:`with_file_places`, stored as they were read.
+
+    A split's lines lie side by side in one stored file. So only the line counts of the splits are
+    sorted and added up, and no text is shuffled.
+    """
+    placed = stored.selectExpr(
+        "*", "_metadata.row_index AS _row", "xxhash64(_path, _split) AS _key"
+    )
+    splits = placed.groupBy("_path", "_split", "_key").agg(
+        F.count("*").alias("n_lines"), F.max("_row").alias("last_row")
+    )
+    ends = with_running_total(splits, ["_path", "_split"], "n_lines", "last_line")
+    offsets = Lookup.build(ends.selectExpr("_key", "last_line - last_row AS _offset"), "_key")
+    line_id = (F.col("_row") + F.col("_offset") + after).alias("line_id")
+    return attach(placed, offsets).select(line_id, *stored.drop("_path", "_split").columns)
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:

@@ -1,23 +1,20 @@
 """What all streaming jobs share: file sources, de-duplication and restartable micro-batches."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import on_scale
 from reelfit.models.additive import AdditiveModel
 from reelfit.plans.fitting import published_model
 from reelfit.runtime.scratch import scratch_folder, scratch_scope
-from reelfit.runtime.session import session_settings, ship_with_tasks, small_table
+from reelfit.runtime.session import session_settings, small_table
 from reelfit.sources.inputs import SCHEMAS, Inputs
 from reelfit.sources.store import Store
 from reelfit.sources.text import with_file_places
 
-ship_with_tasks(__name__)
-
 # No event is ever too late, so state only grows. RocksDB keeps it on disk instead of the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -75,23 +72,30 @@ class StreamJob:
     def distinct_events(self) -> DataFrame:
         """The usable events, each once however much later it is delivered again.
 
-        A stream's ``dropDuplicates`` sends all copies of an event to one task, so a flood of
-        them is first thinned out where it is read.
+        This is an aggregate, which thins out a flood of copies where it is read; a stream's
+        ``dropDuplicates`` would send them all to one task. An event is new while the first batch
+        that held it is also the last. Every batch has one time, which a replay keeps.
         """
         events = self.usable_events()
-        return events.mapInArrow(_first_copies, events.schema).dropDuplicates(["event_id"])
+        values = [F.first(name).alias(name) for name in events.columns if name != "event_id"]
+        return (
+            events.withColumn("batch_time", F.current_timestamp())
+            .groupBy("event_id")
+            .agg(*values, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
 
     def model(self, name: str) -> AdditiveModel:
-        """The stored model. A stream stays with the version that it first started on."""
-        with scratch_scope():
-            published_model(self.inputs, self.store, name)
-        versions = self.store.versions(name)
-        first_used = self.store.first_value(f"{self._progress}/model_version", max(versions))
-        return AdditiveModel.load(versions[first_used])
-
-    def run(
-        self, rows: DataFrame, commit: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
+        """The stored model of the log. A stream stays with the version that it first started on."""
+        choice, version = f"{self._progress}/model_version", None
+        if not self.store.has(choice):
+            with scratch_scope():
+                version = published_model(self.inputs, self.store, name).path.rpartition("/")[2]
+        first_used = self.store.first_value(choice, version)
+        return AdditiveModel.load(self.store.folder / name / first_used)
+
+    def run(self, rows: DataFrame, commit: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch and its number to ``commit``, which must ignore a repeated number.
 
         A batch is stored first. That advances the stream's state exactly once, however often
@@ -102,12 +106,13 @@ class StreamJob:
         def handle(batch: DataFrame, batch_id: int) -> None:
             nonlocal handled
             with scratch_scope():
-                commit(scratch_folder(self._spark).write_table(batch), batch_id + 1)
+                stored = scratch_folder(self._spark).write_table(batch, maxRecordsPerFile="0")
+                commit(stored, batch_id + 1)
             handled = True
 
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
+        writer = rows.writeStream.foreachBatch(handle).outputMode("update").trigger(**trigger)
         checkpoint = self.store.folder / self._progress / "checkpoint"
         with session_settings(self._spark, _STATE_SETTINGS):
             query = writer.start(checkpointLocation=checkpoint.path)
@@ -118,8 +123,3 @@ class StreamJob:
         if not handled:
             # Before any file has arrived, readers should find empty tables rather than none.
             handle(small_table(self._spark, [], rows.schema.toDDL()), -1)
-
-
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])

@@ -8,9 +8,10 @@ from reelfit.functions.ratings import PAIR
 from reelfit.models.additive import AdditiveModel
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.plans.fitting import REGULARIZED_MODEL
-from reelfit.recommend.shared_order import LIST_SIZE, film_order
+from reelfit.recommend.shared_order import LIST_SIZE, FullOrder
+from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import materialize, scratch_scope
-from reelfit.sources.incremental import AppendTable, KeyedTable
+from reelfit.sources.incremental import KeyedTable
 from reelfit.sources.store import Store
 from reelfit.streaming.runner import UNTIL_CAUGHT_UP, Pace, StreamJob
 from reelfit.streaming.totals import added_to_stored
@@ -41,52 +42,65 @@ def live_recommendations(store: Store) -> DataFrame:
 
 
 class ListRefresher:
-    """Keeps one row per active user: the sums behind their effect, and their whole list.
+    """Keeps two tables by user: the sums behind their effect with their list, and what they saw.
 
-    The log that the model was fitted on is not read again for each batch. Its share of a user's
-    effect follows from the model, and of the films seen only those near the top matter.
+    Both start from the log, once. After that a batch reads only the buckets of its own users, and
+    neither the log nor any earlier event.
     """
 
     def __init__(self, store: Store, model: AdditiveModel, ratings: DataFrame, list_size: int):
         self._model = model
-        self._logged = ratings.select(*PAIR)
+        self._penalty = sql_double(model.stages[-1].penalty)
         self._list_size = list_size
-        self._order = film_order(model)
-        self._logged_in_head = materialize(self._order.within_head(ratings))
-        self._streamed = AppendTable(store, "live_history")
+        self._order = FullOrder(model.film_scores())
+        self._seen = KeyedTable(store, "live_history", "user_id", "block")
         self._users = _user_table(store)
+        if not self._seen.exists():
+            self._seen.upsert(self._order.seen_blocks(ratings.select(*PAIR)), 0)
+        if not self._users.exists():
+            self._users.upsert(self._fitted_sums(), 0)
 
     def commit(self, events: DataFrame, number: int) -> None:
-        self._streamed.append(events.select(*PAIR), number)
-        totals = Lookup.build(added_to_stored(self._users, self._sums_by_user(events)), "user_id")
+        """Marking a film as seen twice does no harm, so a stop between the two upserts is safe."""
+        seen, totals = in_parallel(
+            events.sparkSession,
+            lambda: self._mark_seen(events, number),
+            lambda: materialize(added_to_stored(self._users, self._sums_by_user(events))),
+        )
+        users = totals.selectExpr(
+            "user_id",
+            f"{sql_double(self._model.mean)} + residual / (n + {self._penalty}) AS level",
+            f"{self._list_size} AS list_size",
+        )
         film = F.struct("rank", "movie_id", F.expr("level + score AS prediction"))
         films = F.sort_array(F.collect_list(film)).alias("films")
-        lists = self._lists(totals).groupBy("user_id").agg(films)
-        self._users.upsert(totals.rows.join(lists, "user_id", "left"), number)
+        lists = self._order.best_unseen(users, seen).groupBy("user_id").agg(films)
+        self._users.upsert(totals.join(lists, "user_id", "left"), number)
+
+    def _fitted_sums(self) -> DataFrame:
+        """The log's share of every user's effect, which follows from the model, and no list yet."""
+        return self._model.effects["user"].rows.selectExpr(
+            "user_id",
+            "user_n AS n",
+            f"user_effect * (user_n + {self._penalty}) AS residual",
+            "CAST(NULL AS array<struct<rank long, movie_id long, prediction double>>) AS films",
+        )
 
     def _sums_by_user(self, events: DataFrame) -> DataFrame:
         residual = f"rating - {sql_double(self._model.mean)} - coalesce(movie_effect, 0)"
         movie_effects = self._model.effects["movie"].select("movie_effect")
         by_user = attach(events, movie_effects).groupBy("user_id")
-        return by_user.agg(F.count("*").alias("n_events"), F.expr(f"sum({residual}) AS residual"))
-
-    def _lists(self, totals: Lookup) -> DataFrame:
-        penalty = sql_double(self._model.stages[-1].penalty)
-        fitted_sum = f"coalesce(user_effect * (user_n + {penalty}), 0)"
-        effect = f"({fitted_sum} + residual) / (coalesce(user_n, 0) + n_events + {penalty})"
-        fitted = attach(self._model.effects["user"].rows, totals.select(), how="left_semi")
-        users = totals.rows.join(fitted, "user_id", "left").selectExpr(
-            "user_id",
-            f"{sql_double(self._model.mean)} + {effect} AS level",
-            f"{self._list_size} AS list_size",
-        )
-        streamed = self._streamed.read()
-        in_head = self._logged_in_head.unionByName(self._order.within_head(streamed))
-        return self._order.best_unseen(
-            users,
-            history=self._logged.unionByName(streamed),
-            head_history=attach(in_head, totals.select(), how="left_semi"),
-        )
+        return by_user.agg(F.count("*").alias("n"), F.expr(f"sum({residual}) AS residual"))
+
+    def _mark_seen(self, events: DataFrame, number: int) -> DataFrame:
+        """Store the blocks that the events change, and return all blocks of their users."""
+        users = Lookup.build(events.select("user_id").distinct(), "user_id")
+        added = self._order.seen_blocks(events).withColumnRenamed("seen", "added")
+        both = F.expr("coalesce(array_union(seen, added), seen, added)")
+        joined = self._seen.read(only=users).join(added, list(self._seen.key), "full")
+        blocks = materialize(joined.withColumn("seen", both))
+        self._seen.upsert(blocks.where("added IS NOT NULL").drop("added"), number)
+        return blocks.drop("added")
 
 
 def _user_table(store: Store) -> KeyedTable:

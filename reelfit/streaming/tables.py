@@ -13,6 +13,7 @@ from reelfit.sources.incremental import AppendTable, KeyedTable
 from reelfit.sources.store import Store
 from reelfit.sources.text import accepted, number_lines, quarantined, screen_ratings
 from reelfit.streaming.runner import UNTIL_CAUGHT_UP, Pace, StreamJob
+from reelfit.streaming.totals import added_to_stored
 
 # Lines of plain text files are numbered within their batch, and each batch gets this many ids.
 _LINE_IDS_PER_BATCH = 1 << 40
@@ -49,7 +50,7 @@ def stream_latest_ratings(
     job = StreamJob(spark, "latest_ratings", data_dir, output_dir, pace)
     current = KeyedTable(job.store, "latest_ratings", *PAIR)
     latest = latest_per_pair(job.usable_events(), ["ts", "event_id", "rating"])
-    job.run(latest.select(*PAIR, "event_id", "rating", "ts"), current.upsert, mode="update")
+    job.run(latest.select(*PAIR, "event_id", "rating", "ts"), current.upsert)
     return current.read()
 
 
@@ -62,10 +63,15 @@ def stream_movie_effects(
     and sum, and :func:`live_movie_effects` turns those into effects at any time.
     """
     job = StreamJob(spark, "movie_effects", data_dir, output_dir, pace)
-    totals = job.distinct_events().groupBy("movie_id").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("stars")
-    )
-    job.run(totals, _movie_totals(job.store).upsert, mode="update")
+    totals = _movie_totals(job.store)
+
+    def commit(events: DataFrame, number: int) -> None:
+        increments = events.groupBy("movie_id").agg(
+            F.count("*").alias("n"), F.sum("rating").alias("stars")
+        )
+        totals.upsert(added_to_stored(totals, increments), number)
+
+    job.run(job.distinct_events().select("movie_id", "rating"), commit)
     return live_movie_effects(job.store)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.lookup import Lookup
 from reelfit.sources.incremental import KeyedTable
 
 
@@ -12,6 +12,6 @@ def added_to_stored(table: KeyedTable, increments: DataFrame) -> DataFrame:
     if not table.exists():
         return increments
     touched = Lookup.build(increments, *table.key)
-    earlier = attach(table.read().select(*increments.columns), touched.select(), how="left_semi")
+    earlier = table.read(only=touched).select(*increments.columns)
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.key]
     return earlier.unionByName(touched.rows).groupBy(*table.key).agg(*sums)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from reelfit.runtime.files import Location
 from reelfit.runtime.session import build_session, session_settings
 from reelfit.sources.inputs import Inputs
 from tests import sample_data
@@ -56,3 +57,16 @@ def no_broadcasts(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    plans, write_table = [], Location.write_table
+
+    def recording(location, rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_table(location, rows, **options)
+
+    monkeypatch.setattr(Location, "write_table", recording)
+    return plans

@@ -10,6 +10,7 @@ from reelfit.operators.checks import DataCheckError
 from reelfit.operators.profiles import effect_histogram, effect_summary
 from reelfit.recommend.shared_order import recommend
 from reelfit.runtime.session import small_table
+from reelfit.sources.origin import Origin
 from reelfit.sources.store import Store
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -92,7 +93,7 @@ def test_an_unknown_id_gives_no_prediction_but_an_unknown_trait_adds_nothing(spa
 
 
 def test_a_stored_model_predicts_like_the_fitted_one(spark, model, held_out, tmp_path):
-    model.publish(Store(spark, str(tmp_path)), "model")
+    model.publish(Store(spark, str(tmp_path)), "model", Origin({}, {}))
     loaded = AdditiveModel.load(Store(spark, str(tmp_path)).current("model"))
     assert loaded.stages == FULL.stages()
     assert_same_rows(loaded.predict(held_out), model.predict(held_out))

@@ -3,8 +3,11 @@
 import zipfile
 from collections import Counter
 
+import pytest
+
 from reelfit.plans.ingest import scan_archive_lines
-from reelfit.runtime.session import small_table
+from reelfit.plans.study import archives_to_holdout, rating_study
+from reelfit.runtime.session import session_settings, small_table
 from reelfit.sources.archives import unpack
 from reelfit.sources.store import Store
 from tests.compare import largest_share, tuples
@@ -84,13 +87,40 @@ def test_one_large_archive_is_spread_over_many_tasks(spark, no_broadcasts):
     assert largest_share(lines) < 0.3
 
 
-def test_a_folder_of_zip_files_is_numbered_by_path(spark, tmp_path):
-    folder = tmp_path / "rating_archives"
-    folder.mkdir()
-    (folder / "b.zip").write_bytes(zipped(("x/ratings.dat", "r"), ("x/movies.dat", "m")))
-    (folder / "a.zip").write_bytes(b"no zip")
-    (folder / "readme.txt").write_text("ignored")
-    lines = scan_archive_lines(spark, str(tmp_path), str(tmp_path / "out"))
-    assert set(tuples(lines)) == {(2, "x/ratings.dat", 1, "r"), (2, "x/movies.dat", 1, "m")}
-    problems = Store(spark, str(tmp_path / "out")).read("archive_lines", "problems")
-    assert tuples(problems) == {(1, None, "unreadable"): 1}
+@pytest.mark.parametrize(
+    ("job", "dataset", "read", "reported"),
+    [
+        (scan_archive_lines, "archive_lines", "lines", "problems"),
+        (archives_to_holdout, "holdout", "dev", "archive_quarantine"),
+        (rating_study, "study/holdout", "dev", "archive_quarantine"),
+    ],
+    ids=["lines", "holdout", "study"],
+)
+def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path, job, dataset, read, reported):
+    ratings = "".join(f"{n % 3}::{n % 4}::4::{n}\n" for n in range(40)) + "broken"
+    archive = zipped(("x/ratings.dat", ratings), ("x/movies.dat", "1::T::G\nx::T::G"))
+    files = {
+        "B.ZIP": archive,
+        "a 100%+.zip": archive,
+        "c.zip": b"",
+        "d/large.zip": archive + bytes(2000),
+        "readme.txt": b"no zip",
+    }
+    (tmp_path / "rating_archives" / "d").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "rating_archives" / name).write_bytes(content)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "2000"}):
+        job(spark, str(tmp_path), str(tmp_path / "out"))
+
+    store = Store(spark, str(tmp_path / "out"))
+    assert set(tuples(store.read(dataset, read).select("archive_id"))) == {(1,), (2,)}
+    assert sorted(store.read(dataset, reported).collect()) == [
+        (3, None, "empty_file", "c.zip"),
+        (4, None, "too_large", "large.zip"),
+        (5, None, "unreadable", "readme.txt"),
+    ]
+    if job is not scan_archive_lines:
+        assert set(tuples(store.read(dataset, "line_quarantine").where("archive_id = 2"))) == {
+            (2, "x/ratings.dat", 41, "broken", "field_count"),
+            (2, "x/movies.dat", 2, "x::T::G", "bad_id"),
+        }

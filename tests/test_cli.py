@@ -5,6 +5,7 @@ import pytest
 from reelfit.cli import all_jobs, job_options, main
 from reelfit.models.additive import Penalties
 from reelfit.operators.sampling import Draw
+from reelfit.plans.sets import Splits
 from reelfit.sources.store import Store
 
 
@@ -15,6 +16,9 @@ def test_options_can_set_values_and_their_fields():
         "test_draw": Draw(0.2, 3),
         "penalties": Penalties(4.9, 4.9, None, 20),
     }
+    nested = ["splits.test_draw.seed=3", "splits.stored_in=/sets"]
+    options = job_options(all_jobs()["model_leaderboard"], nested)
+    assert options == {"splits": Splits(test_draw=Draw(0.2, 3), stored_in="/sets")}
 
 
 @pytest.mark.parametrize("assignment", ["colour=red", "penalties.movie=-1", "user_id.x=1"])

@@ -6,6 +6,8 @@ import pytest
 
 from reelfit.operators import skew
 from reelfit.plans import (
+    deployment,
+    deployment_sql,
     evaluation,
     evaluation_sql,
     fitting,
@@ -86,6 +88,8 @@ STATEMENTS = {
     recommendations.top_movies_by_genre: recommendations_sql.GENRE_TOP_LISTS,
     recommendations.recommendation_hit_rate: recommendations_sql.HIT_RATES,
     recommendations.recommendation_exposure: recommendations_sql.EXPOSURE,
+    deployment.tune_store_and_serve: deployment_sql.TUNED_LISTS,
+    deployment.promote_better_model: deployment_sql.MODEL_COMPARISON,
     tables.stream_ingest_lines: results_sql.INGESTED_LINES,
     tables.stream_latest_ratings: results_sql.LATEST_RATINGS,
     tables.stream_movie_effects: results_sql.LIVE_MOVIE_EFFECTS,

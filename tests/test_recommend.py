@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from reelfit.models.additive import REGULARIZED, fit
 from reelfit.models.factors import FactorModel
 from reelfit.operators.lookup import Lookup
 from reelfit.plans import learning, recommendations
@@ -48,8 +49,9 @@ def test_lists_reach_past_the_head_when_they_must(spark, no_broadcasts, block_si
 
 def test_a_stranger_gets_no_list(odd_inputs):
     ratings = odd_inputs.usable_ratings()
-    assert best_for_user(ratings, ratings, user_id=123_456_789).isEmpty()
-    assert best_for_user(ratings, ratings, user_id=-4, list_size=12).count() == 12
+    model = fit(ratings, REGULARIZED)
+    assert best_for_user(model, ratings, user_id=123_456_789).isEmpty()
+    assert best_for_user(model, ratings, user_id=-4, list_size=12).count() == 12
 
 
 def test_every_request_is_answered_or_reported(spark, odd_dir, tmp_path):

@@ -5,6 +5,8 @@ import pytest
 from reelfit.plans import fitting, ingest
 from reelfit.plans.fitting_sql import EFFECT_MOVES
 from reelfit.plans.ingest_sql import MERGED_CATALOG, MERGED_LATEST_RATINGS
+from reelfit.sources.store import Store
+from tests import sample_data
 from tests.compare import assert_same_rows, query
 from tests.stops import stop_at
 
@@ -23,3 +25,23 @@ def test_a_stopped_job_can_be_run_again_and_again(spark, odd_dir, tmp_path, job)
         job(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         assert_same_rows(job(spark, odd_dir, str(tmp_path)), query(odd_dir, sql))
+
+
+def test_merges_quarantine_their_unusable_lines(spark, tmp_path):
+    tables = {
+        "ratings": [(1, 1, 3.0, 5)],
+        "movies": [(1, "One", "A")],
+        "rating_lines": [(1, "a.dat", "1::1::4::9"), (2, "a.dat", "1::2::9::9"), (3, "b.dat", "")],
+        "movie_lines": [(1, "2::Two::B"), (2, "two::Two::B")],
+    }
+    for name, rows in tables.items():
+        sample_data.write_table(tmp_path / f"{name}.parquet", name, rows)
+    folders = str(tmp_path), str(tmp_path / "out")
+    ingest.merge_movie_catalog(spark, *folders)
+    ingest.merge_latest_ratings(spark, *folders)
+    store = Store(spark, folders[1])
+    assert store.read("catalog_quarantine").collect() == [(2, "two::Two::B", "bad_id")]
+    assert sorted(store.read("current_ratings_quarantine").collect()) == [
+        (2, "a.dat", "1::2::9::9", "off_scale"),
+        (3, "b.dat", "", "blank"),
+    ]

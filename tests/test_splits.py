@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from reelfit.operators.sampling import Draw, quartile_bands, stratified_draw
+from reelfit.operators.sampling import Draw, Tally, quartile_bands, stratified_draw
 from reelfit.operators.splits import Experiment
-from reelfit.plans.splitting import holdout_split
+from reelfit.plans.splitting import holdout_split, stratified_sample
 from reelfit.runtime.session import small_table
 from reelfit.sources.inputs import SCHEMAS
 from reelfit.sources.store import Store
@@ -29,11 +29,13 @@ def drawn_rows(ratings, draw: Draw) -> Counter:
         ([1.0, 5.0], (2.0, 3.0, 4.0), (1, 0, 0, 1)),
         ([1.0, 1.0, 1.0, 1.0, 2.0, 5.0], (1.75,), (4, 2)),
         ([1.0, 4.0, 4.0, 4.0, 4.0], (4.0,), (5, 0)),
+        ([1.0, 2.0, 3.25, 4.0, 4.75], (2.0, 3.25, 4.0), (2, 1, 1, 1)),
     ],
 )
 def test_bands_merge_equal_cuts_and_skip_the_minimum(spark, ratings, cuts, sizes):
-    bands = quartile_bands(small_table(spark, [(rating,) for rating in ratings], "rating double"))
-    assert (bands.cuts, bands.sizes) == (cuts, sizes)
+    rows = small_table(spark, [(rating,) for rating in ratings], "rating double")
+    for bands in (quartile_bands(rows), quartile_bands(*Tally.while_storing(rows))):
+        assert (bands.cuts, bands.sizes) == (cuts, sizes)
 
 
 def test_a_quota_is_not_inflated_by_binary_fractions():
@@ -76,3 +78,9 @@ def test_every_logged_row_is_split_or_quarantined(spark, odd_dir, tmp_path):
     quarantine = Store(spark, str(tmp_path)).read("holdout", "quarantine")
     assert used.count() + quarantine.count() == len(sample_data.tables()["ratings"])
     assert tuples(quarantine.select("reason")) == {("no_rating",): 2, ("off_scale",): 10}
+
+
+def test_a_sample_and_its_complement_make_the_usable_log(spark, odd_dir, odd_inputs, tmp_path):
+    sample = stratified_sample(spark, odd_dir, str(tmp_path))
+    complement = Store(spark, str(tmp_path)).read("stratified_sample", "complement")
+    assert tuples(sample.union(complement).drop("band")) == tuples(odd_inputs.usable_ratings())

@@ -4,8 +4,12 @@ import shutil
 
 import pytest
 
-from reelfit.plans.fitting import fit_regularized_model
-from reelfit.sources.incremental import AppendTable
+from reelfit.plans.fitting import fit_regularized_model, refit_with_new_ratings
+from reelfit.plans.fitting_sql import EFFECT_MOVES
+from reelfit.runtime.files import Location
+from reelfit.runtime.session import session_settings
+from reelfit.sources import incremental
+from reelfit.sources.incremental import COMPACT_AFTER, AppendTable
 from reelfit.sources.store import Store
 from reelfit.streaming import results_sql
 from reelfit.streaming.monitoring import (
@@ -14,7 +18,7 @@ from reelfit.streaming.monitoring import (
     stream_weekly_genre_profile,
 )
 from reelfit.streaming.runner import Pace
-from reelfit.streaming.serving import stream_refresh_recommendations
+from reelfit.streaming.serving import ListRefresher, stream_refresh_recommendations
 from reelfit.streaming.tables import (
     stream_ingest_lines,
     stream_latest_ratings,
@@ -34,7 +38,7 @@ STREAMS = {
     stream_score_feed: (results_sql.SCORED_EVENTS, "scored_events", False),
     stream_daily_rmse: (results_sql.DAILY_ERRORS, "daily_errors/changes", True),
     stream_weekly_genre_profile: (results_sql.WEEKLY_GENRE_MEANS, "weekly_genres/changes", False),
-    stream_refresh_recommendations: (results_sql.REFRESHED_LISTS, "live_history", True),
+    stream_refresh_recommendations: (results_sql.REFRESHED_LISTS, "live_history/changes", True),
 }
 
 
@@ -81,6 +85,53 @@ def test_a_stream_starts_empty_and_keeps_its_first_model(spark, landing, tmp_pat
     assert_same_rows(days, query(landing, results_sql.DAILY_ERRORS))
 
 
+def test_other_models_in_the_output_folder_change_no_result(spark, odd_dir, tmp_path):
+    folders = odd_dir, str(tmp_path)
+    fit_regularized_model(spark, *folders, penalty=50)
+    assert_same_rows(refit_with_new_ratings(spark, *folders), query(odd_dir, EFFECT_MOVES))
+    for stream in (stream_daily_rmse, stream_refresh_recommendations):
+        assert_same_rows(stream(spark, *folders), query(odd_dir, STREAMS[stream][0]))
+
+
+def test_a_batch_reads_no_more_as_the_stream_gets_older(spark, landing, tmp_path, monkeypatch):
+    files_by_batch = []
+    commit, write_table = ListRefresher.commit, Location.write_table
+
+    def recording(refresher, events, number):
+        files = set()
+
+        def write(location, rows, **options):
+            files.update(name for name in rows.inputFiles() if str(tmp_path) in name)
+            return write_table(location, rows, **options)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Location, "write_table", write)
+            commit(refresher, events, number)
+        files_by_batch.append(files)
+
+    (landing / "rating_lines.parquet").rmdir()
+    monkeypatch.setattr(ListRefresher, "commit", recording)
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 10)
+    events = [row for row in sample_data.tables()["rating_feed"] if row[3]]
+    for numbers in (range(12), range(12, 30)):
+        for number in numbers:
+            path = landing / "rating_feed.parquet" / f"{number}.parquet"
+            sample_data.write_table(path, "rating_feed", [events[number], events[0]])
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            lists = stream_refresh_recommendations(
+                spark, str(landing), str(tmp_path / "out"), FILE_BY_FILE
+            )
+
+    assert_same_rows(lists, query(landing, results_sql.REFRESHED_LISTS))
+    assert len(files_by_batch) == 30
+    for number, files in enumerate(files_by_batch, start=1):
+        assert not any(str(landing) in name for name in files)
+        if number % COMPACT_AFTER:
+            folders = {name.rpartition("/")[0] for name in files}
+            assert sum("/snapshots/" in folder for folder in folders) <= 2
+            assert sum("/changes/" in folder for folder in folders) < 2 * COMPACT_AFTER
+
+
 def test_plain_text_files_are_picked_up_as_they_arrive(spark, odd_dir, tmp_path):
     shutil.copy(f"{odd_dir}/movies.parquet", tmp_path)
     (tmp_path / "rating_lines").mkdir()

@@ -56,7 +56,7 @@ def test_a_stopped_study_resumes_without_redoing_stages(spark, odd_dir, expected
     output = str(tmp_path)
     with stop_at("profiles"):
         rating_study(spark, odd_dir, output)
-    store = Store(spark, output)
+    store = Store(spark, f"{output}/study")
     assert store.has("train_test") and not store.has("results")
 
     assert_same_rows(rating_study(spark, odd_dir, output), expected(study_sql.STUDY_ERRORS))

@@ -1,5 +1,6 @@
 """Reading and parsing ``::`` text, and the expressions over titles and genres."""
 
+import re
 from collections import Counter
 
 from reelfit.functions.films import genre_labels, release_year
@@ -8,7 +9,7 @@ from reelfit.runtime.session import session_settings, small_table
 from reelfit.sources.store import Store
 from reelfit.sources.text import parse_movies, parse_ratings, read_lines, screen_ratings
 from tests import sample_data
-from tests.compare import tuples
+from tests.compare import physical_plan, tuples
 
 REJECTED = (None, None, None, None)
 
@@ -74,12 +75,16 @@ def test_labels_are_distinct_trimmed_and_case_sensitive(spark):
     assert by_input(spark, expected, "genres", lambda t: t.select("*", genre_labels())) == expected
 
 
-def test_lines_are_numbered_in_file_order_even_when_files_are_split(spark, tmp_path, no_broadcasts):
+def test_split_files_are_numbered_in_order_without_a_shuffle(spark, tmp_path, written_plans):
     files = {name: [f"{name} line {n}" for n in range(700)] for name in ("b.dat", "a.dat")}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        numbered = sorted(tuples(read_lines(spark, str(tmp_path))))
+        lines = read_lines(spark, str(tmp_path))
+        numbered = sorted(tuples(lines))
+    plans = [*written_plans, physical_plan(lines)]
+    with_text = [plan for plan in plans if re.search(r"\bline#", plan)]
+    assert len(with_text) == 2 and not any("partitioning" in plan for plan in with_text)
     in_order = [(name, line) for name in sorted(files) for line in files[name]]
     assert numbered == [(number, *line) for number, line in enumerate(in_order, start=1)]
 
