@@ -86,6 +86,12 @@ class HotKeys:
         return joined.withColumn("_n_pieces", F.coalesce("_n_pieces", F.lit(1))).drop("_key_hash")
 
 
+def has_fixed_order(rows: DataFrame) -> bool:
+    """Whether a retried task is sure to see its rows in the same order, as in a plain scan."""
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _ORDER_KEEPING_STEPS
+
+
 def salt_source(rows: DataFrame, key: Sequence[str]) -> Column:
     """A number that varies among the rows of one key, and is the same when a task is retried.
 
@@ -93,8 +99,7 @@ def salt_source(rows: DataFrame, key: Sequence[str]) -> Column:
     used, which parts even exact copies. Behind a shuffle the order is not fixed. There the
     partition and another id column have to do, and an earlier salt has spread the copies already.
     """
-    plan = rows._jdf.queryExecution().analyzed().toString()
-    if set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _ORDER_KEEPING_STEPS:
+    if has_fixed_order(rows):
         return F.hash(F.monotonically_increasing_id())
     other_ids = [column for column in _whole_number_columns(rows) if column not in key]
     return F.hash(F.spark_partition_id(), *other_ids[:1])

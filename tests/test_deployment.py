@@ -104,7 +104,9 @@ def test_a_rerun_replaces_everyones_lists(spark, odd_dir, folders):
     assert_same_rows(Store(spark, folders[1]).read("recommendations"), query(odd_dir, ALL_LISTS))
 
 
-@pytest.mark.parametrize(("newest", "winner", "n_served"), [(5.0, "candidate", 8), (1.0, "current", 4)])
+@pytest.mark.parametrize(
+    ("newest", "winner", "n_served"), [(5.0, "candidate", 8), (1.0, "current", 4)]
+)
 def test_only_a_better_candidate_is_served(spark, tmp_path, newest, winner, n_served):
     """The log's mean is 1 and the candidate's 3; one film and one user leave no effects."""
     received = datetime(2025, 1, 1, tzinfo=timezone.utc)
