@@ -54,9 +54,9 @@ def pack_conversations(
     gets a larger pack. Which conversations share a pack depends on the partitioning; what each
     one reads does not.
 
-    A null role or text is empty, a null ``turn`` comes last, and rows without ``conv_id`` are one
-    conversation. Ties in ``turn`` go by role, then text, and repeated rows all stay. Other columns
-    are ignored, and no rows give no rows.
+    A null role or text is empty, a null ``turn`` comes last, and a row without ``conv_id`` is a
+    conversation by itself. Ties in ``turn`` go by role, then text, and repeated rows all stay.
+    Other columns are ignored, and no rows give no rows.
     """
     vocabulary = share_vocabulary(turns.sparkSession, vocabulary_file)
     if vocabulary().normalizer or vocabulary().separator:
@@ -110,7 +110,12 @@ def depth_first_order(turns: DataFrame, trained_role: str) -> DataFrame:
     """One row per conversation with its rendered turns, sorted so that shared openings meet."""
     role, text = text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
     sortable = F.struct(F.isnull("turn"), F.col("turn"), role, text)
-    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(sortable)).alias("turns"))
+    gathered = (
+        turns.where("conv_id IS NOT NULL")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(sortable)).alias("turns"))
+        .union(turns.where("conv_id IS NULL").select("conv_id", F.array(sortable)))
+    )
 
     def render(turn: Column) -> Column:
         opening = F.concat(F.lit(TURN_START), _escape(turn.role, _ESCAPED_IN_ROLE), F.lit(ROLE_END))

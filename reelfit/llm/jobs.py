@@ -77,6 +77,14 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "glob")
 
 
+def format_conversations(
+    spark: SparkSession, data_dir: str, vocabulary_file: str | None = None
+) -> DataFrame:
+    """All conversations as packs of tokens for training, with shared openings stored once."""
+    vocabulary_file = vocabulary_file or vocabulary_path(LOSSLESS_VOCABULARY)
+    return pack_conversations(read_table(spark, data_dir, "conversations"), vocabulary_file)
+
+
 def conversation_digests(turns: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Pack conversations, and digest each one's turns and trained text as read back."""
     vocabulary_file = vocabulary_file or vocabulary_path(LOSSLESS_VOCABULARY)

@@ -38,7 +38,8 @@ _STRICT = {
 }
 _LOOSE = {
     "email": re.compile(
-        r"(?<![\w.+-])[\w.+-]{1,64}(?: ?[\[(]at[\])] ?| @ |@)[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?)\w+)+",
+        r"(?<![\w.+-])[\w.+-]{1,64}(?: ?[\[(]at[\])] ?| @ |@)"
+        r"[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?)\w+)+",
         re.IGNORECASE,
     ),
     "ip": re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)"),

@@ -22,7 +22,8 @@ TELLING_FORMS = {
     "card": ("37## ###### #####", "34#############", "4###.####.####.####", "36##-######-####"),
     "phone": (
         *("(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-8##-%##-####", "0%## %######"),
-        *("0% ## ## ## ##", "0%#/%#######", "0%# #### ####", "00%# %## #######", "+(%#) %## %####"),
+        *("0% ## ## ## ##", "0%#/%#######", "0%# #### ####"),
+        *("00%# %## #######", "+(%#) %## %####"),
     ),
     "ssn": ("###-##-####",),
     "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "ES00" + " ####" * 5),

@@ -50,7 +50,7 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_rows: int = 20_00
     nothing can be learned and every score is one half.
     """
     ids = thinned(trusted.select("doc_id").distinct(), max_rows, "doc_id")
-    chosen = F.broadcast(first_tickets(ids, max_rows).select("doc_id", F.lit(True).alias("trusted")))
+    chosen = F.broadcast(first_tickets(ids, max_rows).selectExpr("doc_id", "true AS trusted"))
     texts = docs.select("doc_id", "text")
     sampled = (
         thinned(texts, max_rows, "doc_id", F.octet_length("text"))
@@ -118,7 +118,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Adam on the logistic loss. While the risk on negatives is below zero, it is raised instead."""
+    """Adam on the logistic loss. While the risk on negatives is below zero, a step raises it."""
     weights, mean, square = np.zeros((3, positives.shape[1]))
     for step in range(1, _STEPS + 1):
         on_positives, on_unlabelled = positives @ weights, unlabelled @ weights

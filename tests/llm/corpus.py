@@ -29,13 +29,14 @@ ODD_TEXTS = [
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = ("row", "range", "key", "content", "node", "rank", "bin", "col", "_salt", "a.b")
 
+_LETTERS = "etaoinshrdlucmfwyp"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def prose(seed: object, n_words: int) -> str:
     chance = random.Random(str(seed))
-    letters = "etaoinshrdlucmfwyp"
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    spellings = (chance.choices(_LETTERS, k=chance.randint(2, 8)) for _ in range(n_words))
+    return " ".join(map("".join, spellings))
 
 
 def edited(text: str, seed: object, n_edits: int) -> str:

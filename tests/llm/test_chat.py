@@ -4,11 +4,15 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+from reelfit.cli import main
+from reelfit.llm.__main__ import JOBS
 from reelfit.llm.chat import depth_first_order, pack_conversations, unpack_conversations
 from reelfit.llm.jobs import conversation_digests
+from reelfit.llm.tables import read_table
 from reelfit.llm.vocabulary import LOSSLESS_VOCABULARY, WORD_VOCABULARY, vocabulary_path
 from reelfit.runtime.session import small_table
-from tests.compare import largest_share
+from reelfit.sources.store import Store
+from tests.compare import largest_share, tuples
 from tests.llm import corpus
 
 # All conversations here are made up for the tests.
@@ -37,7 +41,7 @@ def test_everything_reads_back_whatever_marks_the_texts_hold(spark):
 
     rows = [
         (
-            chance.choice([None, *range(150)]),
+            chance.randrange(150),
             chance.choice([None, 0, 1, 2]),
             chance.choice([None, "user", "assistant", "assistant", "Assistant", marks()]),
             chance.choice([marks(), marks(), chance.choice(corpus.ODD_TEXTS)]),
@@ -59,6 +63,20 @@ def test_everything_reads_back_whatever_marks_the_texts_hold(spark):
         assert row[1:5] == (len(own), corpus.sha256(whole), len(trained), corpus.sha256(trained))
 
 
+def test_rows_without_an_id_stay_apart(spark):
+    turns = small_table(spark, [(None, 0, "user", "a"), (None, 1, "assistant", "bc")] * 2, SCHEMA)
+    digests = conversation_digests(turns).select("conv_id", "n_turns", "loss_chars")
+    assert tuples(digests) == {(None, 1, 0): 2, (None, 1, 2): 2}
+
+
+def test_the_job_publishes_packs_of_all_conversations(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    main(["format_conversations", "--data", folder, "--output", str(tmp_path), "--show", "0"], JOBS)
+    packs = Store(spark, str(tmp_path)).read("format_conversations")
+    expected = read_table(spark, folder, "conversations").select("conv_id").distinct()
+    assert tuples(packs.selectExpr("explode(conversations.conv_id)")) == tuples(expected)
+
+
 def test_the_template(spark, path):
     turns = small_table(spark, alternating([["\\### a </turn>", "fine"]]), SCHEMA)
     [row] = unpack_conversations(pack_conversations(turns, path), path).collect()
@@ -68,7 +86,8 @@ def test_the_template(spark, path):
 
 def test_shared_turns_are_stored_once_with_their_positions_and_ancestors(spark, path):
     conversations = [["a", "b", "c"], ["a", "d"], ["a", "b", "e"], ["a"], ["f", "b"], ["a", "d"]]
-    [pack] = pack_conversations(small_table(spark, alternating(conversations), SCHEMA), path).collect()
+    turns = small_table(spark, alternating(conversations), SCHEMA)
+    [pack] = pack_conversations(turns, path).collect()
     assert sorted(turn.n_conversations for turn in pack.turns) == [1, 1, 1, 1, 2, 2, 5]
     assert [turn.start for turn in pack.turns[1:]] == [turn.end for turn in pack.turns[:-1]]
     library = Tokenizer.from_file(path)

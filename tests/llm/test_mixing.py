@@ -22,7 +22,7 @@ def expected_targets(sizes: dict) -> dict:
     while True:
         free = {source: weight for source, weight in weights.items() if source not in capped}
         rate = (sum(sizes.values()) - sum(capped.values())) / sum(free.values())
-        over = {source: 3 * sizes[source] for source in free if rate * free[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in free if rate * free[name] > 3 * sizes[name]}
         if not over:
             return capped | {source: rate * weight for source, weight in free.items()}
         capped |= over
@@ -38,7 +38,8 @@ def assert_follows_recipe(plan, docs) -> None:
         largest[doc.source] = max(largest[doc.source], row.size)
     targets = expected_targets(sizes)
     for row, doc in rows:
-        assert (row.source_size, row.target) == (sizes[doc.source], pytest.approx(targets[doc.source]))
+        assert row.source_size == sizes[doc.source]
+        assert row.target == pytest.approx(targets[doc.source])
         assert 0 <= row.copies <= 3
         assert not row.size or abs(row.copies - row.target / row.source_size) < 1
     assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 for source in sizes)

@@ -102,7 +102,8 @@ def test_accuracy_and_calibration_on_unseen_examples(spark, model):
 def test_long_and_hostile_texts_are_searched_to_their_end(spark, model):
     fillers = ["a" * 300_000, "1" * 300_000, "1." * 100_000, "a@" * 100_000, "+1 " * 100_000]
     docs = corpus.documents(spark, [f"{filler}; jo@example.com" for filler in fillers])
-    assert all(row.redacted.endswith("; [EMAIL]") for row in find_personal_data(docs, model).collect())
+    rows = find_personal_data(docs, model).collect()
+    assert all(row.redacted.endswith("; [EMAIL]") for row in rows)
 
 
 def test_other_columns_stay_and_no_rows_give_no_rows(spark, model):

@@ -30,7 +30,8 @@ def test_the_prior_and_the_boundary_are_learned_without_negatives(prior):
 
 
 def test_unseen_texts_are_told_apart_and_odd_ones_get_a_score(spark):
-    texts = [prose(number, 60 + number % 90) for number in range(700)] + list(map(spoiled, range(300)))
+    texts = [prose(number, 60 + number % 90) for number in range(700)]
+    texts += map(spoiled, range(300))
     trusted = small_table(spark, [(n,) for n in [*range(300), 5, None, -1]], "doc_id long")
     docs = corpus.with_clashing_columns(corpus.documents(spark, texts), "trusted", "ticket")
     model = fit_quality_model(docs, trusted, max_rows=500)
@@ -38,7 +39,8 @@ def test_unseen_texts_are_told_apart_and_odd_ones_get_a_score(spark):
 
     good, poor = [prose(-n, 100) for n in range(1, 51)], list(map(spoiled, range(1000, 1050)))
     unseen = [*good, *poor, *corpus.ODD_TEXTS, prose("long", 300_000), good[0]]
-    scored = score_quality(corpus.with_clashing_columns(corpus.documents(spark, unseen), "score"), model)
+    others = corpus.with_clashing_columns(corpus.documents(spark, unseen), "score")
+    scored = score_quality(others, model)
     scores = [row.score for row in corpus.by_id(scored)]
     assert min(scores[:50]) > 0.5 > max(scores[50:100])
     assert all(0 <= score <= 1 for score in scores)
@@ -57,7 +59,8 @@ def test_without_trusted_documents_every_score_is_one_half(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_job_is_right_on_held_out_labels(spark, data_root, scale):
     folder = str(data_root / scale)
-    rows = classify_quality(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
+    labels = read_table(spark, folder, "labels")
+    rows = classify_quality(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     assert np.mean([row.predicted == row.quality for row in rows if row.held_out]) >= 0.93

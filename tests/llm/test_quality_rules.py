@@ -1,6 +1,7 @@
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -55,7 +56,7 @@ def test_the_suffix_array_equals_sorting_all_suffixes(symbols):
     order, common = suffix_array(np.array(symbols, int))
     suffixes = sorted(symbols[at:] for at in range(len(symbols)))
     assert [symbols[at:] for at in order] == suffixes
-    assert common.tolist() == [len(os.path.commonprefix(two)) for two in zip(suffixes, suffixes[1:])]
+    assert common.tolist() == [len(os.path.commonprefix(two)) for two in pairwise(suffixes)]
 
 
 def test_measures_equal_brute_force(spark):

@@ -48,7 +48,8 @@ CASES = {
     f"http://a.test/{'a' * 50_000}.exe": ("a.test", f"/{'a' * 50_000}.exe", None, "block"),
 }
 
-_GLOBS = st.tuples(st.lists(st.sampled_from(list(AS_REGEX)), max_size=6), st.sampled_from(list(ENDINGS)))
+_PARTS = st.lists(st.sampled_from(list(AS_REGEX)), max_size=6)
+_GLOBS = st.tuples(_PARTS, st.sampled_from(list(ENDINGS)))
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -89,7 +90,8 @@ def test_the_job_applies_the_longest_rule(spark, data_root):
     for row, page in zip(corpus.by_id(filter_urls(spark, folder), "page_id"), pages, strict=True):
         host, slash, rest = re.split("[?#]", page.url.partition("://")[2])[0].partition("/")
         host, path = corpus.lowered(host), slash + rest
-        fits = [r for r in SITE_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        of_host = [rule for rule in SITE_RULES if f".{host}".endswith(f".{rule.host}")]
+        fits = [rule for rule in of_host if path.startswith(rule.path)]
         best = max(fits, key=lambda rule: len(rule.name), default=None)
         verdict = best.verdict if best else "block" if row.glob else "allow"
         assert row[:5] == (page.page_id, host, path, best and best.name, verdict)
