@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelfit.llm.batches import bounds_of, run_starts
+from reelfit.llm.batches import bounds_of, lists, run_starts
 from reelfit.llm.words import Words, combine_hashes, hash_multipliers
 
 # Ties between equal tokens go by a scrambled position, which keeps trees of repeats shallow.
@@ -84,19 +84,35 @@ class PassageSearch:
         return pa.concat_tables(bands)
 
     def verify(self, excerpts: pa.StructArray) -> dict:
-        """For pairs of excerpts, the byte ranges of the first that nearly repeat the second."""
+        """For pairs of excerpts, the byte ranges of the first that nearly repeat the second.
+
+        These are ``found``. Every passage of the first that is left intact is ``unmatched``.
+        """
         own, source = (Words(pc.ascii_lower(side)) for side in excerpts.flatten())
         tokens, bounds = own.shingles(self.shingle_words)
         theirs, their_bounds = source.shingles(self.shingle_words)
         pairs = zip(np.split(tokens, bounds[1:-1]), np.split(theirs, their_bounds[1:-1]))
-        found = [
-            [
-                (*self._byte_range(own, row, first, end - self.min_tokens), similarity)
-                for first, end, similarity in self._similar_stretches(*pair)
-            ]
-            for row, pair in enumerate(pairs)
-        ]
-        return {"found": found}
+        found, matched = [[] for _ in range(len(excerpts))], np.zeros(len(tokens), bool)
+        for row, pair in enumerate(pairs):
+            for first, end, similarity in self._similar_stretches(*pair):
+                matched[bounds[row] + first : bounds[row] + end] = True
+                place = self._byte_range(own, row, first, end - self.min_tokens)
+                found[row].append((*place, similarity))
+        return {"found": found, "unmatched": self._intact_passages(own, tokens, bounds, matched)}
+
+    def _intact_passages(
+        self, words: Words, tokens: np.ndarray, bounds: np.ndarray, matched: np.ndarray
+    ) -> pa.Array:
+        """Each text's passages without a matched token, signed by the sum of all their tokens."""
+        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        firsts = np.flatnonzero(np.arange(len(tokens)) + self.min_tokens <= bounds[row + 1])
+        n_matched = bounds_of(matched)
+        firsts = firsts[n_matched[firsts + self.min_tokens] == n_matched[firsts]]
+        sums, row = bounds_of(tokens.view(np.int64)), row[firsts]
+        place = self._byte_range(words, row, firsts - bounds[row], firsts - bounds[row])
+        fields = [sums[firsts + self.min_tokens] - sums[firsts], *place]
+        passages = pa.StructArray.from_arrays(fields, ["signature", "start", "end"])
+        return lists(passages, np.searchsorted(firsts, bounds))
 
     def _join_windows(
         self, tokens: np.ndarray, bounds: np.ndarray, multipliers: np.ndarray

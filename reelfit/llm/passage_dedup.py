@@ -7,6 +7,8 @@
    it unlikely that this first window shares no more than a stock phrase.
 3. Matches that overlap in both documents are joined into candidates, across all bands.
 4. The two excerpts of each candidate are compared on their shingles.
+5. The first document of a signature may hold only part of what later ones share. So the passages
+   that it leaves unmatched are grouped once more, by their whole content.
 """
 
 from collections.abc import Iterator
@@ -21,11 +23,9 @@ from reelfit.llm.batches import map_slices, run_starts, slices
 from reelfit.llm.columns import boxed, text_or_empty, unboxed, with_fields
 from reelfit.llm.compact_windows import PassageSearch
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.runtime.scratch import materialize
-from reelfit.runtime.session import session_settings
+from reelfit.operators.skew import has_fixed_order
+from reelfit.runtime.scratch import freeing_shuffles, materialize
 
-# Every step ends in a stored table, so its shuffle files can go at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROWS_PER_BATCH = 100_000
 
 # ``version`` is a hash of the text that tells apart the rows that share an id.
@@ -39,21 +39,23 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     - ``passages``: what was cut, as ``start`` and ``end`` in bytes of the original UTF-8 text, with
       the smallest ``source_id`` and the lowest ``similarity`` of the matches that cover it.
     - ``removed_bytes``: their total length.
-    - ``times_copied``: how many matches in later documents have this one as their source.
+    - ``times_copied``: how many later documents repeat a passage of this one.
 
     Letter case (A to Z) and white space do not matter. Repeats within one document stay. A text
     that is null or shorter than a passage stays as it is, and so does a row without an id. A long
     text is searched whole. Rows that tie in id are ordered by a hash of their texts, and fully
     repeated rows count as one document. No rows give no rows.
     """
+    # The input is read three times, and a retried task has to batch it in the same way.
+    docs = docs if has_fixed_order(docs) else materialize(docs)
     keyed = boxed(docs, doc_id=F.col("doc_id"), version=F.hash(text_or_empty()))
     texts = keyed.where("doc_id IS NOT NULL").select(
         *_DOCUMENT, text_or_empty("row.text").alias("text")
     )
-    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(docs.sparkSession):
         windows = materialize(_shared_windows(texts, search))
         candidates = materialize(_candidates(windows, search))
-        matches = materialize(_verified(candidates, texts, search))
+        matches = materialize(_matches(materialize(_verified(candidates, texts, search))))
         findings = materialize(_by_document(matches))
     cut = _cut_out(keyed.join(findings, _DOCUMENT, "left"))
     return unboxed(cut, "passages", "removed_bytes", "times_copied")
@@ -86,7 +88,8 @@ def _windows_of_batches(
             parts.append(pa.table(owners | found))
         windows = pa.concat_tables(parts)
         signatures = windows["signature"].to_numpy()
-        order, places = np.argsort(signatures), np.arange(len(windows), dtype=np.int32)
+        order = np.argsort(signatures, kind="stable")
+        places = np.arange(len(windows), dtype=np.int32)
         first = run_starts(signatures[order])
         lanes, alone = np.empty_like(places), np.empty_like(first)
         lanes[order] = places - np.maximum.accumulate(places * first)
@@ -95,23 +98,27 @@ def _windows_of_batches(
         yield from laned.to_batches(_ROWS_PER_BATCH)
 
 
-def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Byte ranges of a document and of an earlier source on which enough bands agree."""
+def _with_sources(spans: DataFrame) -> DataFrame:
+    """Pair each span with the first that has its signature, if that is in another document."""
     firsts = (
-        windows.groupBy("signature")
-        .agg(F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first"))
-        .select("signature", "first.*")
-        .toDF("signature", "source_id", "source_version", "source_start", "source_end")
-    )
-    matched = attach(windows, Lookup.build(firsts, "signature"), how="inner").where(
-        "doc_id != source_id OR version != source_version"
+        spans.groupBy("signature")
+        .agg(F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("signature", "n", "first.*")
+        .toDF("signature", "n", "source_id", "source_version", "source_start", "source_end")
     )
+    paired = attach(spans, Lookup.build(firsts, "signature").counting("n"), how="inner")
+    return paired.where("doc_id != source_id OR version != source_version")
+
+
+def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """Byte ranges of a document and of an earlier source on which enough bands agree."""
     along = Window.partitionBy(_PAIR).orderBy("start", "signature")
     source_jumps = (F.col("source_start") > F.lag("source_end").over(along)) | (
         F.col("source_end") < F.lag("source_start").over(along)
     )
     return (
-        _number_stretches(matched, along, source_jumps)
+        _number_stretches(_with_sources(windows), along, source_jumps)
         .groupBy(*_PAIR, "stretch")
         .agg(
             *(F.min(name).alias(name) for name in ("start", "source_start")),
@@ -132,7 +139,7 @@ def _number_stretches(spans: DataFrame, along: WindowSpec, also_breaks: Column)
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The parts of the candidates that are similar enough. One join fetches both excerpts."""
+    """What is ``found`` and ``unmatched`` in each candidate. One join fetches both excerpts."""
     requests = candidates.selectExpr(
         f"struct({', '.join(_PAIR)}, stretch, start) AS candidate",
         "stack(2, true, doc_id, version, start, end,"
@@ -149,15 +156,23 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
             F.max(F.when(~F.col("own"), F.col("excerpt"))).alias("source"),
         )
     )
-    schema = "found array<struct<start int, end int, similarity double>>"
-    found = map_slices(F.struct("own", "source"), schema, lambda: search.verify)
-    return (
-        with_fields(pairs, found)
-        .select("candidate.*", F.explode("found").alias("part"))
-        .selectExpr(
-            *_PAIR, "start + part.start AS start", "start + part.end AS end", "part.similarity"
+    schema = """found array<struct<start int, end int, similarity double>>,
+        unmatched array<struct<signature long, start int, end int>>"""
+    outcome = map_slices(F.struct("own", "source"), schema, lambda: search.verify)
+    return with_fields(pairs, outcome).select("candidate.*", "found", "unmatched")
+
+
+def _matches(verified: DataFrame) -> DataFrame:
+    """The verified parts, and the unmatched passages that equal one in an earlier document."""
+
+    def parts(listed: str, field: str) -> DataFrame:
+        return verified.withColumn("part", F.explode(listed)).selectExpr(
+            *_PAIR, "start + part.start AS start", "start + part.end AS end", f"part.{field}"
         )
-    )
+
+    found = parts("found", "similarity")
+    equal = _with_sources(parts("unmatched", "signature").drop("source_id", "source_version"))
+    return found.union(equal.withColumn("similarity", F.lit(1.0)).select(found.columns))
 
 
 def _by_document(matches: DataFrame) -> DataFrame:
@@ -177,7 +192,7 @@ def _by_document(matches: DataFrame) -> DataFrame:
         .groupBy(_DOCUMENT)
         .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
     )
-    sources = matches.groupBy("source_id", "source_version").count()
+    sources = matches.select(_PAIR).distinct().groupBy("source_id", "source_version").count()
     return passages.join(sources.toDF(*_DOCUMENT, "times_copied"), _DOCUMENT, "full")
 
 

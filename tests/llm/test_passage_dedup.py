@@ -56,8 +56,8 @@ def test_exact_passages_are_cut_to_the_word_from_all_but_their_first_document(sp
     hot, short = "é " + prose("hot", 49), prose("short", 49)
     texts = [f"{prose(n, n % 70)} x{n} {hot} y{n} {prose(-n - 1, 30)}" for n in range(150)]
     texts += [f"a{n} {short} b{n} {prose((n, 1), 80)}" for n in range(5)]
-    texts += [*corpus.ODD_TEXTS, f"{prose('long', 300_000)} {hot.replace(' ', '\n ').title()}"]
-    texts[-1] = texts[-1].replace("É", "é")
+    respelled = hot.replace(" ", "\n ").replace("e", "E")
+    texts += [*corpus.ODD_TEXTS, f"{prose('long', 300_000)} {respelled}"]
     rows = corpus.by_id(drop_repeated_passages(corpus.documents(spark, texts)))
     assert [len(row.passages) for row in rows] == [0] + [1] * 149 + [0] * 15 + [1]
     assert all(removed_parts(rows[n], texts[n]) == [hot] for n in range(1, 150))
@@ -86,6 +86,15 @@ def test_stock_phrases_in_earlier_documents_do_not_hide_a_passage(spark):
     assert_whole_and_sound(rows, texts)
 
 
+def test_an_earlier_document_with_most_of_a_passage_does_not_hide_it(spark):
+    passage = prose("passage", 51)
+    texts = [f"{prose(0, 60)} {' '.join(passage.split()[1:50])} {prose(1, 60)}"]
+    texts += [f"{prose(n, 40)} x{n} {passage} y{n} {prose(-n, 40)}" for n in (2, 3, 4)]
+    rows = corpus.by_id(drop_repeated_passages(corpus.documents(spark, texts)))
+    assert list(map(removed_parts, rows, texts)) == [[], [], [passage], [passage]]
+    assert [row.times_copied for row in rows] == [0, 2, 0, 0]
+
+
 def test_odd_ids_other_columns_and_no_rows(spark):
     first, other = prose(1, 80), prose(2, 80)
     docs = corpus.documents(spark, [first, first, first, other, first], [1, 1, 2, 2, None])
