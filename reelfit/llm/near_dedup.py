@@ -19,7 +19,7 @@ from reelfit.llm.columns import boxed, text_or_empty, with_fields
 from reelfit.llm.minhash import MinHash
 from reelfit.llm.stars import component_roots
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.runtime.scratch import materialize
+from reelfit.runtime.scratch import freeing_shuffles, materialize, materialize_measuring
 
 # A tile holds at most two blocks. A set weighs its shingles and a fixed amount on top.
 BLOCK_WEIGHT = 250_000
@@ -57,26 +57,16 @@ def _text_hash() -> Column:
 
 def _mark(docs: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
     texts = docs.select("doc_id", _text_hash().alias("text_hash"), "text")
-    sketches = materialize(
-        _sketched(texts, minhash, "n_shingles long, digest binary, bands array<long>")
-    )
-    nodes = materialize(
-        sketches.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(
-            F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"),
-            F.first("bands").alias("bands"),
-            F.count("*").alias("n_rows"),
+    with freeing_shuffles(docs.sparkSession):
+        sketches = materialize(
+            _sketched(texts, minhash, "n_shingles long, digest binary, bands array<long>")
         )
-        .select("digest", "first.doc_id", "first.text_hash", "bands", "n_rows")
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    members = _neighbourhoods(nodes)
-    sets = _full_sets(texts, nodes.join(members, "node", "left_semi"), minhash)
-    roots = _connect(members, sets, minhash, block_weight)
+        nodes = materialize(_distinct_sets(sketches))
+        sets = _full_sets(texts, nodes.join(_pivots_by_node(nodes), "node"), minhash)
+        names = _name_components(nodes, _connect(sets, minhash, block_weight))
 
     component_id = F.coalesce("component_id", "doc_id")
-    return attach(sketches.drop("bands"), _name_components(nodes, roots)).select(
+    return attach(sketches.drop("bands"), names).select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -90,29 +80,46 @@ def _sketched(texts: DataFrame, minhash: MinHash, schema: str) -> DataFrame:
     return with_fields(texts, sketch).drop("text")
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Distinct rows of ``pivot`` and ``node`` for all buckets that hold more than one node."""
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One numbered ``node`` for each set that is not empty, with its first document."""
+    return (
+        sketches.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(
+            F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"),
+            F.first("bands").alias("bands"),
+            F.count("*").alias("n_rows"),
+        )
+        .select("digest", "first.doc_id", "first.text_hash", "bands", "n_rows")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _pivots_by_node(nodes: DataFrame) -> DataFrame:
+    """For each node that shares a bucket, the ``pivots`` of its buckets: at most one per band."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("pivot"), F.count("*").alias("n_nodes"))
         .where("n_nodes > 1")
-        .drop("n_nodes")
     )
-    pivots = Lookup.build(shared, "bucket")
-    return materialize(attach(entries, pivots, how="inner").select("pivot", "node").distinct())
+    pivots = Lookup.build(shared, "bucket").counting("n_nodes").select("pivot")
+    placed = attach(entries, pivots, how="inner")
+    return placed.groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
     """Sets and signatures of the wanted nodes. Storing all would take more room than the corpus."""
-    lookup = Lookup.build(wanted.select("doc_id", "text_hash", "node"), "doc_id", "text_hash")
-    chosen = attach(texts, lookup, how="inner").select("node", "text").dropDuplicates(["node"])
-    return materialize(
-        _sketched(chosen, minhash, "n_shingles long, shingles array<long>, signature binary")
-    )
+    key = ("doc_id", "text_hash")
+    lookup = Lookup.build(wanted.select(*key, "node", "pivots", "n_rows"), *key).counting("n_rows")
+    chosen = attach(texts, lookup, how="inner").select("node", "pivots", "text")
+    schema = "n_shingles long, shingles array<long>, signature binary"
+    sets, measured = materialize_measuring(_sketched(chosen, minhash, schema), n_rows="count(1)")
+    has_repeated_rows = measured["n_rows"] > lookup.n_rows
+    return materialize(sets.dropDuplicates(["node"])) if has_repeated_rows else sets
 
 
-def _connect(members: DataFrame, sets: DataFrame, minhash: MinHash, block_weight: int) -> Lookup:
+def _connect(sets: DataFrame, minhash: MinHash, block_weight: int) -> Lookup:
     """The root of every node that is linked with a lower one."""
 
     def n_blocks(counted: Column) -> Column:
@@ -120,25 +127,36 @@ def _connect(members: DataFrame, sets: DataFrame, minhash: MinHash, block_weight
         return F.ceil(F.sum(weight) / block_weight)
 
     def links_of(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(sets.drop("n_shingles"), "node").groupBy("pivot", "tile")
-        return filled.applyInArrow(lambda tile: minhash.link_tile(tile), "a long, b long")
+        grouped = tiles.select("pivot", "tile", "root", "probes", "shingles", "signature")
+        return grouped.groupBy("pivot", "tile").applyInArrow(
+            lambda tile: minhash.link_tile(tile), "a long, b long"
+        )
 
-    weighed = members.join(sets.select("node", "n_shingles"), "node")
-    sized = weighed.groupBy("pivot").agg(n_blocks(F.lit(True)).alias("n_blocks"))
+    members = sets.withColumn("pivot", F.explode("pivots")).drop("pivots")
+    sized = members.groupBy("pivot").agg(n_blocks(F.lit(True)).alias("n_blocks"))
     crowded = Lookup.build(sized.where("n_blocks > 1"), "pivot")
     roots = component_roots(links_of(_pivot_tiles(attach(members, crowded))))
     if not crowded.n_rows:
         return roots
 
-    sides = _find_strays(attach(members, crowded, how="left_semi"), sets, roots, minhash)
+    crowd = materialize(
+        attach(members, crowded, how="left_semi")
+        .groupBy("node")
+        .agg(
+            F.collect_list("pivot").alias("pivots"),
+            *(F.first(name).alias(name) for name in ("n_shingles", "shingles", "signature")),
+        )
+    )
+    sides = _find_strays(crowd, roots, minhash)
     counts = sides.groupBy("pivot").agg(
         n_blocks(F.col("stray")).alias("n_stray"), n_blocks(~F.col("stray")).alias("n_settled")
     )
     unsettled = Lookup.build(counts.where("n_stray > 0"), "pivot")
     if not unsettled.n_rows:
         return roots
-    more_links = links_of(_stray_tiles(attach(sides, unsettled, how="inner")))
-    return component_roots(more_links.union(roots.rows.select("node", "root")))
+    open_sides = attach(sides, unsettled, how="inner")
+    filled = open_sides.join(crowd.select("node", "shingles", "signature"), "node")
+    return component_roots(links_of(_stray_tiles(filled)).union(roots.rows))
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
@@ -146,20 +164,18 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     last = F.coalesce("n_blocks", F.lit(1)) - 1
     own = F.array(F.pmod(F.xxhash64("node", "pivot"), last + 1))
     tiles = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), last)).otherwise(own)
-    return members.withColumn("tile", F.explode(tiles)).selectExpr(
-        "pivot", "tile", "node", "node AS root", "true AS probes"
-    )
+    dealt = members.withColumn("tile", F.explode(tiles))
+    return dealt.selectExpr("*", "node AS root", "true AS probes")
 
 
-def _find_strays(members: DataFrame, sets: DataFrame, roots: Lookup, minhash: MinHash) -> DataFrame:
+def _find_strays(crowd: DataFrame, roots: Lookup, minhash: MinHash) -> DataFrame:
     """The members that could have a link at all, as ``stray`` or in their main component.
 
     A set cannot reach the threshold if too many of its shingles occur in no other member. That
     empties the large buckets of unrelated documents which merely share some boilerplate.
     """
-    involved = sets.join(members, "node", "left_semi")
     private = (
-        involved.select("node", F.explode("shingles").alias("shingle"))
+        crowd.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
         .where("n_holders = 1")
@@ -168,12 +184,13 @@ def _find_strays(members: DataFrame, sets: DataFrame, roots: Lookup, minhash: Mi
     )
     n_common = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     linkable = (
-        involved.join(private, "node", "left")
+        crowd.join(private, "node", "left")
         .where(100 * n_common >= minhash.min_percent * F.col("n_shingles"))
-        .select("node", "n_shingles")
+        .select("node", "n_shingles", "pivots")
+    )
+    placed = attach(materialize(linkable), roots).selectExpr(
+        "node", "n_shingles", "coalesce(root, node) AS root", "explode(pivots) AS pivot"
     )
-    placed = attach(attach(members, Lookup.build(linkable, "node"), how="inner"), roots)
-    placed = placed.withColumn("root", F.coalesce("root", "node"))
     main = (
         placed.groupBy("pivot", "root")
         .count()
@@ -195,10 +212,8 @@ def _stray_tiles(sides: DataFrame) -> DataFrame:
         sides.withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .selectExpr(
-            "pivot",
+            "*",
             "least(block, partner) * (n_stray + n_settled) + greatest(block, partner) AS tile",
-            "node",
-            "root",
             "block <= partner AS probes",
         )
     )
