@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from reelfit.operators.skew import HotKeys, salt_source
+from reelfit.operators.skew import HotKeys, key_hash, salt_source
 from reelfit.runtime.files import Location
 from reelfit.runtime.scratch import materialize_measuring
 from reelfit.runtime.session import shuffle_partitions
@@ -22,6 +22,8 @@ BROADCAST_SETTING = "spark.reelfit.broadcastBytes"
 # Spark's own threshold applies to compressed files, whereas lookups are measured in memory.
 _BROADCAST_THRESHOLD_FACTOR = 6
 _HASH_TABLE_BYTES = 64 << 20
+_KEYS_PER_WORD = 6
+_MOST_KEYS_PER_WORD = 40
 _SLOT_BYTES = 8
 _SUMMARY_FILE = "_lookup.json"
 
@@ -112,6 +114,26 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return joined.drop("_source") if large else joined
 
 
+def screened(facts: DataFrame, lookup: Lookup) -> DataFrame:
+    """Drop most of the facts that a large lookup has no key for, before they are shuffled.
+
+    This broadcasts a Bloom filter of four bytes a key, as a table of 64-bit words. It never grows
+    beyond the broadcast limit but lets more through instead, until it is no longer worth using.
+    """
+    most_words = _broadcast_limit(facts.sparkSession) // (3 * _SLOT_BYTES)
+    n_words = min(lookup.n_rows // _KEYS_PER_WORD + 1, most_words)
+    if lookup.is_small or lookup.n_rows > _MOST_KEYS_PER_WORD * n_words:
+        return facts
+    hashed = key_hash(lookup.rows, lookup.key)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(n_words))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = lookup.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.join(F.broadcast(words), all_set, "left_semi")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     default = _BROADCAST_THRESHOLD_FACTOR * threshold

@@ -44,7 +44,8 @@ class HotKeys:
     def __init__(self, counts: DataFrame, key: Sequence[str], count: str):
         """``counts`` has one row per key, with its number of rows in the column ``count``."""
         self.key = tuple(key)
-        self._counts = counts.select(F.xxhash64(*key).alias("_key_hash"), F.col(count).alias("n"))
+        self._hash = key_hash(counts, key)
+        self._counts = counts.select(self._hash.alias("_key_hash"), F.col(count).alias("n"))
 
     @classmethod
     def sampled(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -82,10 +83,15 @@ class HotKeys:
         if not self._pieces:
             return rows.withColumn("_n_pieces", F.lit(1))
         pieces = small_table(rows.sparkSession, self._pieces, "_key_hash long, _n_pieces int")
-        joined = rows.join(F.broadcast(pieces), F.xxhash64(*self.key) == F.col("_key_hash"), "left")
+        joined = rows.join(F.broadcast(pieces), self._hash == F.col("_key_hash"), "left")
         return joined.withColumn("_n_pieces", F.coalesce("_n_pieces", F.lit(1))).drop("_key_hash")
 
 
+def key_hash(table: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the table's key that is the same in a table whose key has a narrower type."""
+    return F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in key))
+
+
 def has_fixed_order(rows: DataFrame) -> bool:
     """Whether a retried task is sure to see its rows in the same order, as in a plain scan."""
     plan = rows._jdf.queryExecution().analyzed().toString()

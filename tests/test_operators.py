@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfit.operators.components import component_sizes
-from reelfit.operators.lookup import BROADCAST_SETTING, Lookup, attach
+from reelfit.operators.lookup import BROADCAST_SETTING, Lookup, attach, screened
 from reelfit.operators.order_statistics import Population, select_ranks
 from reelfit.operators.ranking import top_k, top_k_per_group, with_position, with_running_total
 from reelfit.operators.skew import HotKeys, cluster_by, explode_range, in_sketch_tasks, salt_source
@@ -71,6 +71,21 @@ def test_sketching_tasks_grow_with_the_input_whatever_the_cores(spark):
     assert [in_sketch_tasks(scan, scan).rdd.getNumPartitions() for scan in scans] == [3, 160, 800]
 
 
+def test_hot_keys_of_different_widths_still_meet(spark, skewed, no_broadcasts):
+    table = Lookup.build(spark.range(1000).selectExpr("int(id) AS key"), "key")
+    assert attach(skewed, table, how="inner").count() == skewed.dropna().count()
+
+
+def test_a_screen_keeps_every_match_and_few_other_rows(spark):
+    facts = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    table = Lookup.build(facts.where("key % 10 = 0 OR key IS NULL"), "key")
+    with session_settings(spark, {BROADCAST_SETTING: "50000"}):
+        passed = screened(facts, table)
+        assert attach(passed, table, how="inner").count() == 10_000 < passed.count() < 13_000
+    with session_settings(spark, {BROADCAST_SETTING: "1000"}):
+        assert screened(facts, table) is facts
+
+
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, skewed):
     long_texts = spark.range(100).selectExpr("id AS key", "repeat('x', 5000) AS text")
     table = Lookup.build(long_texts, "key")
