@@ -38,7 +38,15 @@ def mark_copies(
     A null text counts as empty, and a text of any length is compared whole. A null id loses
     against every other. Of rows that tie in text and id, exactly one is kept. No rows give no rows.
     """
-    marked = _mark(docs, keep, normalize, docs.columns if columns is None else columns)
+    carried = docs.columns if columns is None else columns
+    runs = materialize(_sorted_runs(docs, keep, normalize, carried))
+    marked = attach(runs, _join_split_groups(runs, keep)).select(
+        "row",
+        F.coalesce("group_id", "run_id").alias("keep_id"),
+        F.coalesce("group_size", "run_size").alias("group_size"),
+        F.expr("starts_run AND leads_group IS NOT FALSE AS kept"),
+        "text_sha256",
+    )
     return unboxed(marked, "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -46,27 +54,24 @@ def drop_copies(
     docs: DataFrame, keep: str = "smallest", normalize: Callable[[Column], Column] = ascii_lower
 ) -> DataFrame:
     """The rows that :func:`mark_copies` keeps, with their columns unchanged."""
-    return _mark(docs, keep, normalize, docs.columns).where("kept").select("row.*")
+    firsts = _sorted_runs(docs, keep, normalize, docs.columns).where("starts_run")
+    runs = materialize(firsts.drop("text_sha256").withColumn("run_size", F.lit(1)))
+    joined = attach(runs, _join_split_groups(runs, keep))
+    return joined.where("leads_group IS NOT FALSE").select("row.*")
 
 
-def _mark(docs: DataFrame, keep: str, normalize: Callable, columns: Sequence[str]) -> DataFrame:
+def _sorted_runs(
+    docs: DataFrame, keep: str, normalize: Callable[[Column], Column], columns: Sequence[str]
+) -> DataFrame:
     if keep not in _ID_ORDERS:
         raise ValueError(f"keep must be one of {list(_ID_ORDERS)}, not {keep!r}")
-    id_order = _ID_ORDERS[keep]
     content = normalize(text_or_empty("row.text")).cast("binary").alias("content")
     carried = F.struct(*(F.col("row")[name].alias(name) for name in columns)).alias("row")
     # The content is derived again behind the shuffle, so that each text travels only once.
     ranged = deal_into_ranges(boxed(docs), content).select(
         carried, "row.doc_id", content, "range", "at_splitter"
     )
-    runs = materialize(_compare_neighbours(ranged, id_order))
-    return attach(runs, _join_split_groups(runs, id_order)).select(
-        "row",
-        F.coalesce("group_id", "run_id").alias("keep_id"),
-        F.coalesce("group_size", "run_size").alias("group_size"),
-        (F.col("starts_run") & F.coalesce("leads_group", F.lit(True))).alias("kept"),
-        "text_sha256",
-    )
+    return _compare_neighbours(ranged, keep)
 
 
 def deal_into_ranges(rows: DataFrame, content: Column) -> DataFrame:
@@ -113,9 +118,9 @@ def _sample_splitters(rows: DataFrame, content: Column, n_ranges: int) -> list[s
     return sorted({keys[len(keys) * cut // n_ranges] for cut in range(1, n_ranges) if keys})
 
 
-def _compare_neighbours(ranged: DataFrame, id_order: Callable) -> DataFrame:
+def _compare_neighbours(ranged: DataFrame, keep: str) -> DataFrame:
     """Number the runs of equal content in each range; give each row its run's size and first id."""
-    in_order = Window.partitionBy("range").orderBy("content", id_order("doc_id"))
+    in_order = Window.partitionBy("range").orderBy("content", _ID_ORDERS[keep]("doc_id"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts_run = F.col("starts_run")
     return (
@@ -135,9 +140,9 @@ def _compare_neighbours(ranged: DataFrame, id_order: Callable) -> DataFrame:
     )
 
 
-def _join_split_groups(runs: DataFrame, id_order: Callable) -> Lookup:
+def _join_split_groups(runs: DataFrame, keep: str) -> Lookup:
     """The totals of groups that span ranges, for each of their runs: about two for a range."""
-    group = Window.partitionBy("split_content").orderBy(id_order("run_id"), "range")
+    group = Window.partitionBy("split_content").orderBy(_ID_ORDERS[keep]("run_id"), "range")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = runs.where("split_content IS NOT NULL").select(
         "range",
