@@ -18,7 +18,7 @@ from reelfit.llm.batches import map_slices
 from reelfit.llm.columns import boxed, text_or_empty, with_fields
 from reelfit.llm.minhash import MinHash
 from reelfit.llm.stars import component_roots
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.lookup import Lookup, attach, screened
 from reelfit.runtime.scratch import freeing_shuffles, materialize, materialize_measuring
 
 # A tile holds at most two blocks. A set weighs its shingles and a fixed amount on top.
@@ -104,7 +104,7 @@ def _pivots_by_node(nodes: DataFrame) -> DataFrame:
         .where("n_nodes > 1")
     )
     pivots = Lookup.build(shared, "bucket").counting("n_nodes").select("pivot")
-    placed = attach(entries, pivots, how="inner")
+    placed = attach(screened(entries, pivots), pivots, how="inner")
     return placed.groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
 
 
@@ -112,7 +112,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFra
     """Sets and signatures of the wanted nodes. Storing all would take more room than the corpus."""
     key = ("doc_id", "text_hash")
     lookup = Lookup.build(wanted.select(*key, "node", "pivots", "n_rows"), *key).counting("n_rows")
-    chosen = attach(texts, lookup, how="inner").select("node", "pivots", "text")
+    chosen = attach(screened(texts, lookup), lookup, how="inner").select("node", "pivots", "text")
     schema = "n_shingles long, shingles array<long>, signature binary"
     sets, measured = materialize_measuring(_sketched(chosen, minhash, schema), n_rows="count(1)")
     has_repeated_rows = measured["n_rows"] > lookup.n_rows
