@@ -23,6 +23,7 @@ from reelfit.llm.bpe import share_vocabulary
 from reelfit.llm.columns import text_or_empty
 from reelfit.llm.fragments import Decoder, Encoder
 from reelfit.llm.prefix_tree import Turn, pack_depth_first
+from reelfit.operators.lookup import Lookup, attach
 
 TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
 
@@ -107,28 +108,41 @@ def unpack_conversations(packs: DataFrame, vocabulary_file: str) -> DataFrame:
 
 
 def depth_first_order(turns: DataFrame, trained_role: str) -> DataFrame:
-    """One row per conversation with its rendered turns, sorted so that shared openings meet."""
-    role, text = text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
-    sortable = F.struct(F.isnull("turn"), F.col("turn"), role, text)
-    gathered = (
-        turns.where("conv_id IS NOT NULL")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(sortable)).alias("turns"))
-        .union(turns.where("conv_id IS NULL").select("conv_id", F.array(sortable)))
-    )
+    """One row per conversation with its rendered turns, sorted so that shared openings meet.
+
+    While the shared openings are few enough to broadcast, all other conversations stay in the task
+    that gathered them, which spares their texts the second shuffle.
+    """
+
+    def turn_hash(turn: Column) -> Column:
+        return F.xxhash64(turn.role, turn.text)
 
     def render(turn: Column) -> Column:
         opening = F.concat(F.lit(TURN_START), _escape(turn.role, _ESCAPED_IN_ROLE), F.lit(ROLE_END))
         pieces = F.array(opening, _escape(turn.text, _ESCAPED_IN_TEXT), F.lit(TURN_END))
         return F.struct(pieces.alias("pieces"), (turn.role == trained_role).alias("trained"))
 
-    path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
-    return (
-        gathered.withColumn("path", path)
-        .repartitionByRange(F.slice("path", 1, _TURNS_IN_RANGE_KEY), "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-        .select("conv_id", F.transform("turns", render).alias("turns"))
+    def in_ranges(conversations: DataFrame) -> DataFrame:
+        return conversations.repartitionByRange(F.slice("path", 1, _TURNS_IN_RANGE_KEY), "conv_id")
+
+    place = (F.isnull("turn"), F.col("turn"))
+    sortable = F.struct(*place, *(text_or_empty(name).alias(name) for name in ("role", "text")))
+    by_id = turns.where("conv_id IS NOT NULL").groupBy("conv_id")
+    gathered = (
+        by_id.agg(F.sort_array(F.collect_list(sortable)).alias("turns"))
+        .union(turns.where("conv_id IS NULL").select("conv_id", F.array(sortable)))
+        .withColumn("path", F.transform("turns", turn_hash))
+        .withColumn("opening", F.col("path")[0])
     )
+    openings = by_id.agg(F.min_by(turn_hash(sortable), F.struct(*place)).alias("opening"))
+    shared = Lookup.build(openings.groupBy("opening").count().where("count > 1"), "opening")
+    if shared.is_small:
+        sharing, alone = (attach(gathered, shared, how=how) for how in ("left_semi", "left_anti"))
+        dealt = in_ranges(sharing).union(alone)
+    else:
+        dealt = in_ranges(gathered)
+    ordered = dealt.sortWithinPartitions("path", "conv_id")
+    return ordered.select("conv_id", F.transform("turns", render).alias("turns"))
 
 
 def _escape(text: Column, pattern: str) -> Column:

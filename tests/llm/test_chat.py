@@ -86,9 +86,10 @@ def test_the_template(spark, path):
 
 def test_shared_turns_are_stored_once_with_their_positions_and_ancestors(spark, path):
     conversations = [["a", "b", "c"], ["a", "d"], ["a", "b", "e"], ["a"], ["f", "b"], ["a", "d"]]
+    conversations.append(["f"])
     turns = small_table(spark, alternating(conversations), SCHEMA)
     [pack] = pack_conversations(turns, path).collect()
-    assert sorted(turn.n_conversations for turn in pack.turns) == [1, 1, 1, 1, 2, 2, 5]
+    assert sorted(turn.n_conversations for turn in pack.turns) == [1, 1, 1, 2, 2, 2, 5]
     assert [turn.start for turn in pack.turns[1:]] == [turn.end for turn in pack.turns[:-1]]
     library = Tokenizer.from_file(path)
     for conv_id, last_turn in pack.conversations:
