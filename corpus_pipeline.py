@@ -5,7 +5,8 @@ is written as Parquet to the cluster's shared folder and read back, so a lost ex
 than the running stage's tasks. All stages but the last return the columns that they were given.
 
 In every stage, other columns pass through whatever their names and values, a text of any length
-is used whole, and no rows give no rows.
+is used whole, and no rows give no rows. Fully repeated rows share one fate, except in the exact
+deduplication, which keeps one of them. In a choice between documents, a null id loses.
 """
 
 from pyspark.sql import DataFrame, SparkSession
