@@ -5,7 +5,7 @@ still missing are filled with one more copy of some documents. Each has an inclu
 ``p`` and a seeded uniform number ``u``, and they are taken in increasing order of
 ``(u / (1 - u)) / (p / (1 - p))`` (Rosén, "On Sampling with Probability Proportional to Size",
 1997). The size of that sample is fixed in words, the unit of the targets, so a source misses its
-target by at most half a document.
+target by at most half a document. Give every document the size 1 to fix their number instead.
 """
 
 from collections.abc import Callable, Mapping
