@@ -122,8 +122,9 @@ def test_the_job_reports_all_strict_spans_and_adds_only_real_ones(spark, data_ro
     for row, doc in zip(corpus.by_id(report_personal_data(spark, folder)), docs, strict=True):
         strict = strict_spans(doc.text)
         secrets = [("secret", *m.span(1)) for m in re.finditer(r'(?i)token = "(\w+)"', doc.text)]
-        # The strict rule misses a card number that has other digits right beside it.
-        cards = [("card", *match.span()) for match in re.finditer(r"\b\d{16}\b", doc.text)]
+        # The strict rule misses a valid card number that has other digits right beside it.
+        numbers = re.finditer(r"\b\d{16}\b", doc.text)
+        cards = [("card", *number.span()) for number in numbers if strict_spans(number[0])]
         assert row[1:5] == tuple(sum(span[0] == kind for span in strict) for kind in STRICT)
         assert row.base_sha256 == corpus.sha256(listed(strict))
         assert row.spans == listed({*strict, *secrets, *cards})
