@@ -33,6 +33,7 @@ def map_slices(column: Column, schema: str, make_step: Callable[[], Step]) -> Co
                 found = step(part)
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+                pa.default_memory_pool().release_unused()
 
     # Unless told otherwise, the optimizer repeats the call in every filter on its result.
     return F.arrow_udf(over_slices, struct).asNondeterministic()(column)

@@ -22,13 +22,13 @@ from reelfit.llm.words import is_white_space
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_CHUNKS = 500_000
+_MAX_REMEMBERED_BYTES = 10 << 20
 _SHORT = 48
 _GONE = -1
 
 
 class Encoder:
-    """Turns texts into token ids, and remembers a bounded number of short chunks."""
+    """Turns texts into token ids, and remembers the ids of a bounded amount of chunks."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -37,21 +37,15 @@ class Encoder:
         self._rank_of = {pair: rank for rank, pair in enumerate(self._ranks.tolist())}
         self._byte_of = np.zeros(0x200, np.uint8)
         self._byte_of[[ord(character) for character in byte_alphabet()]] = np.arange(256)
-        self._added = {
-            token: np.array(number, ID_TYPE).tobytes()
-            for token, number in vocabulary.added_tokens.items()
-        }
-        longest_first = sorted(self._added, key=len, reverse=True)
+        longest_first = sorted(vocabulary.added_tokens, key=len, reverse=True)
         self._added_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self._known = dict(self._added)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between texts."""
         data, text_bounds = raw_bytes(texts)
         cuts = self._chunk_cuts(data, text_bounds)
-        chunks = byte_strings(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        packed, chunk_bounds = raw_bytes(self._packed_ids(distinct).take(chunks.indices))
+        packed, chunk_bounds = raw_bytes(self._packed_ids(byte_strings(data, cuts)))
         bounds = chunk_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         return packed.view(ID_TYPE), bounds
 
@@ -67,23 +61,30 @@ class Encoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _packed_ids(self, chunks: np.ndarray) -> pa.Array:
-        if len(self._known) > _MAX_REMEMBERED_CHUNKS:
-            self._known = dict(self._added)
-        packed = list(map(self._known.get, chunks))
-        new = [number for number, ids in enumerate(packed) if ids is None]
-        for number, chunk, ids in zip(new, chunks[new], self._encode_chunks(chunks[new])):
-            packed[number] = ids
-            if len(chunk) <= _SHORT:
-                self._known[chunk] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def _encode_chunks(self, chunks: np.ndarray) -> list[bytes]:
+    def _forget(self) -> None:
+        """Know no chunks but the added tokens."""
+        added = self._vocabulary.added_tokens
+        self._known = pa.array(list(added), pa.large_binary())
+        ids = np.array(list(added.values()), ID_TYPE)
+        self._known_ids = byte_strings(ids, np.arange(len(ids) + 1) * ID_TYPE.itemsize)
+
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk as bytes. Chunks are numbered as they first occur."""
+        if self._known.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        n_known = len(self._known)
+        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        self._known = numbered.dictionary
+        new_ids = self._encode_chunks(self._known[n_known:])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(numbered.indices[n_known:])
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         vocabulary = self._vocabulary
         normalize = vocabulary.normalizer.normalize_str if vocabulary.normalizer else str
         split = vocabulary.pre_tokenizer.pre_tokenize_str
         words, word_bounds = [], [0]
-        for chunk in chunks:
+        for chunk in chunks.to_numpy(zero_copy_only=False):
             words += [word for word, _ in split(normalize(chunk.decode(errors="replace")))]
             word_bounds.append(len(words))
 
@@ -97,9 +98,8 @@ class Encoder:
 
         merged = self._merge_fragments(symbols, np.flatnonzero(cut))
         left = merged != _GONE
-        packed = merged[left].astype(ID_TYPE).tobytes()
         bounds = bounds_of(left)[byte_bounds[word_bounds]] * ID_TYPE.itemsize
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        return byte_strings(merged[left].astype(ID_TYPE), bounds)
 
     def _merge_fragments(self, symbols: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """Apply the merges to every fragment; places that fall free are marked ``_GONE``.

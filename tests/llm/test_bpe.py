@@ -74,7 +74,7 @@ def test_any_unicode_is_encoded_as_the_library_does(encoder, library, texts):
 
 
 def test_forgetting_chunks_changes_no_id(encoder, library, monkeypatch):
-    monkeypatch.setattr(fragments, "_MAX_REMEMBERED_CHUNKS", 3)
+    monkeypatch.setattr(fragments, "_MAX_REMEMBERED_BYTES", 100)
     for text in (corpus.prose(1, 40), corpus.prose(1, 60) + "<|endoftext|>"):
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(library, text)
 
