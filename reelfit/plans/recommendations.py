@@ -14,7 +14,6 @@ from reelfit.models.additive import FULL, REGULARIZED, SHARED_PENALTY, AdditiveM
 from reelfit.operators.catalog import with_titles
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import top_k_per_group, with_position
-from reelfit.operators.splits import Experiment
 from reelfit.operators.tables import stacked
 from reelfit.plans.sets import STANDARD_SPLITS, Splits
 from reelfit.recommend.genre_tastes import recommend_by_taste
