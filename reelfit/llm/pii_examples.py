@@ -37,11 +37,11 @@ AMBIGUOUS_FORMS = {
 }
 HARMLESS_FORMS = (
     *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "20##-1#-2# 1#:2#:3#", "1#:0#:4#", "19##-20##"),
-    *("978-#-###-#####-#", "978##########", "1############", "% ### ###", "%#.###.###", "#.#######"),
+    *("978-#-###-#####-#", "978##########", "1############", "% ### ###", "%#.###.###"),
     *("%####.##", "%######", "%#######", "## ## ## # ## ###", "19## 19## 20## 20##", "(19##-20##)"),
     *("#.#.####.####", "###-#######-#######", "~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~", "#" * 22),
     *("AB############", "^^^^/^^^^^/20##/^^^^^^^-^^^", "^^^^^_^^^^^^_^^^^^^_v#"),
-    *("%# @ #.##", "~~:~~:~~", "10.####/^^^^.20##.#####"),
+    *("#.#######", "%# @ #.##", "~~:~~:~~", "10.####/^^^^.20##.#####"),
 )
 
 _ALPHABETS = {

@@ -8,7 +8,7 @@ from reelfit.llm.jobs import mix_sources
 from reelfit.llm.mixing import Recipe, cyclic_weights, mix, named_weights, plan_mix
 from reelfit.llm.tables import read_table
 from reelfit.runtime.session import small_table
-from tests.compare import physical_plan, tuples
+from tests.compare import physical_plan
 from tests.llm import corpus
 
 SCHEMA = "doc_id long, source string, text string"
