@@ -6,7 +6,8 @@
    the work stays linear when millions of documents share a passage. A band of several hashes makes
    it unlikely that this first window shares no more than a stock phrase.
 3. Matches that overlap in both documents are joined into candidates, across all bands.
-4. The two excerpts of each candidate are compared on their shingles.
+4. The two excerpts of each candidate are compared on their shingles. A source that very many
+   candidates name is copied to several tasks, which each cut out a bounded amount of text.
 5. The first document of a signature may hold only part of what later ones share. So the passages
    that it leaves unmatched are grouped once more, by their whole content.
 """
@@ -26,6 +27,9 @@ from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.skew import has_fixed_order
 from reelfit.runtime.scratch import freeing_shuffles, materialize
 
+# One copy of a text serves excerpts of about this weight: their bytes and a fixed amount for each.
+COPY_WEIGHT = 16 << 20
+_EXCERPT_WEIGHT = 1 << 10
 _ROWS_PER_BATCH = 100_000
 
 # ``version`` is a hash of the text that tells apart the rows that share an id.
@@ -146,10 +150,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
         " false, source_id, source_version, source_start, source_end)"
         " AS (own, doc_id, version, start, end)",
     )
-    excerpt = _bytes_between(F.col("text").cast("binary"), F.col("start"), F.col("end"))
     pairs = (
-        requests.join(texts, _DOCUMENT)
-        .select("candidate", "own", excerpt.alias("excerpt"))
+        with_excerpts(requests, texts)
         .groupBy("candidate")
         .agg(
             F.max(F.when(F.col("own"), F.col("excerpt"))).alias("own"),
@@ -162,6 +164,30 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
     return with_fields(pairs, outcome).select("candidate.*", "found", "unmatched")
 
 
+def with_excerpts(
+    requests: DataFrame, texts: DataFrame, copy_weight: int = COPY_WEIGHT
+) -> DataFrame:
+    """Add to each request the ``excerpt`` of its document from byte ``start`` to byte ``end``.
+
+    Requests are narrow and excerpts wide, so Spark cannot tell from the join's input that one
+    document would overload a task. Its requests are therefore dealt to several copies of the text.
+    """
+    start, end = F.col("start"), F.col("end")
+    weight = F.sum(end - start + _EXCERPT_WEIGHT)
+    n_copies = F.least(F.ceil(weight / copy_weight), F.count("*")).alias("n_copies")
+    busy = Lookup.build(requests.groupBy(_DOCUMENT).agg(n_copies).where("n_copies > 1"), *_DOCUMENT)
+    if busy.n_rows:
+        copies = F.coalesce("n_copies", F.lit(1))
+        dealt = attach(requests, busy).withColumn("copy", F.pmod(F.hash("*"), copies) + 1)
+        copied = attach(texts, busy).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        # Broadcasting the requests would leave all copies in the task that reads the text.
+        joined = dealt.join(copied.hint("merge"), [*_DOCUMENT, "copy"])
+    else:
+        joined = requests.join(texts, _DOCUMENT)
+    excerpt = _bytes_between(F.col("text").cast("binary"), start, end)
+    return joined.select(*requests.columns, excerpt.alias("excerpt"))
+
+
 def _matches(verified: DataFrame) -> DataFrame:
     """The verified parts, and the unmatched passages that equal one in an earlier document."""
 

@@ -6,9 +6,10 @@ from hypothesis import strategies as st
 from reelfit.llm.batches import bounds_of
 from reelfit.llm.compact_windows import PassageSearch, cartesian_nodes
 from reelfit.llm.jobs import dedup_passages
-from reelfit.llm.passage_dedup import drop_repeated_passages
+from reelfit.llm.passage_dedup import drop_repeated_passages, with_excerpts
 from reelfit.llm.tables import read_table
-from tests.compare import tuples
+from reelfit.runtime.session import session_settings
+from tests.compare import largest_share, tuples
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose
 
@@ -95,6 +96,20 @@ def test_an_earlier_document_with_most_of_a_passage_does_not_hide_it(spark):
     assert [row.times_copied for row in rows] == [0, 2, 0, 0]
 
 
+def test_the_excerpts_of_a_much_copied_source_are_shared_among_the_tasks(spark):
+    texts = [prose(number, 100) for number in range(50)]
+    docs = corpus.documents(spark, texts).selectExpr("*", "0 AS version")
+    requests = spark.range(6000).selectExpr(
+        "id", "if(id < 50, id, 7) doc_id", "0 version", "int(id % 90) start", "int(id % 90 + 9) end"
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        answered = with_excerpts(requests, docs, copy_weight=50_000)
+        assert largest_share(answered) < 0.25
+        rows = corpus.by_id(answered, "id")
+    assert [row.id for row in rows] == list(range(6000))
+    assert all(row.excerpt == texts[row.doc_id][row.start : row.end] for row in rows)
+
+
 def test_odd_ids_other_columns_and_no_rows(spark):
     first, other = prose(1, 80), prose(2, 80)
     docs = corpus.documents(spark, [first, first, first, other, first], [1, 1, 2, 2, None])
