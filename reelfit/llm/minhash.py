@@ -28,6 +28,10 @@ class MinHash:
     band_size: int = 5
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.min_percent <= 100:
+            raise ValueError(f"min_percent must be above 0 and at most 100, not {self.min_percent}")
+
     def sketch(self, texts: pa.Array) -> dict:
         """Each text's shingle set with its size, digest, band keys and signature."""
         shingles = Words(pc.ascii_lower(texts)).shingles(self.shingle_words)

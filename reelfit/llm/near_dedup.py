@@ -3,11 +3,12 @@
 1. Documents with the same set become one node, however many there are.
 2. Nodes that share a band of their signatures share a bucket. All buckets with the same lowest
    node, the pivot, form a neighbourhood, so that a pair is not examined again for each band.
-3. A neighbourhood is cut into tiles of bounded size, each with a copy of the pivot. A tile checks
-   signatures, confirms on full sets and returns fewer links than it has members. That settles
-   every neighbourhood of one tile, and every tight group of any size.
-4. In a larger neighbourhood, the strays outside its main component are compared with all other
-   members, again in tiles. So no bucket is capped and no candidate goes unexamined.
+3. A neighbourhood is cut into tiles of bounded size, each with a copy of its most central member.
+   A tile checks signatures, confirms on full sets and returns fewer links than it has members.
+   That settles every neighbourhood of one tile, and the copies of one original however many.
+4. In a larger neighbourhood, some members are chosen as probes so that every link that may still
+   be missing ends at one (:mod:`reelfit.llm.tiles`). They are compared with all other members,
+   again in tiles. So no bucket is capped and no candidate goes unexamined.
 5. Large-star and small-star steps turn the links into components.
 """
 
@@ -18,13 +19,10 @@ from reelfit.llm.batches import map_slices
 from reelfit.llm.columns import boxed, text_or_empty, with_fields
 from reelfit.llm.minhash import MinHash
 from reelfit.llm.stars import component_roots
+from reelfit.llm.tiles import BLOCK_WEIGHT, choose_probes, hub_tiles, n_blocks, probe_tiles
 from reelfit.operators.lookup import Lookup, attach, screened
 from reelfit.runtime.scratch import freeing_shuffles, materialize, materialize_measuring
 
-# A tile holds at most two blocks. A set weighs its shingles and a fixed amount on top.
-BLOCK_WEIGHT = 250_000
-_SET_WEIGHT = 500
-
 
 def mark_near_copies(
     docs: DataFrame, minhash: MinHash = MinHash(), block_weight: int = BLOCK_WEIGHT
@@ -96,23 +94,28 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _pivots_by_node(nodes: DataFrame) -> DataFrame:
-    """For each node that shares a bucket, the ``pivots`` of its buckets: at most one per band."""
+    """For each node that shares a bucket, the ``pivots`` of its buckets: at most one per band.
+
+    ``centrality`` is the total size of these buckets. It is highest for the original of a family.
+    """
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("pivot"), F.count("*").alias("n_nodes"))
         .where("n_nodes > 1")
     )
-    pivots = Lookup.build(shared, "bucket").counting("n_nodes").select("pivot")
+    pivots = Lookup.build(shared, "bucket").counting("n_nodes")
     placed = attach(screened(entries, pivots), pivots, how="inner")
-    return placed.groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
+    return placed.groupBy("node").agg(
+        F.collect_set("pivot").alias("pivots"), F.sum("n_nodes").alias("centrality")
+    )
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
     """Sets and signatures of the wanted nodes. Storing all would take more room than the corpus."""
-    key = ("doc_id", "text_hash")
-    lookup = Lookup.build(wanted.select(*key, "node", "pivots", "n_rows"), *key).counting("n_rows")
-    chosen = attach(screened(texts, lookup), lookup, how="inner").select("node", "pivots", "text")
+    key, carried = ("doc_id", "text_hash"), ("node", "pivots", "centrality")
+    lookup = Lookup.build(wanted.select(*key, *carried, "n_rows"), *key).counting("n_rows")
+    chosen = attach(screened(texts, lookup), lookup, how="inner").select(*carried, "text")
     schema = "n_shingles long, shingles array<long>, signature binary"
     sets, measured = materialize_measuring(_sketched(chosen, minhash, schema), n_rows="count(1)")
     has_repeated_rows = measured["n_rows"] > lookup.n_rows
@@ -122,10 +125,6 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFra
 def _connect(sets: DataFrame, minhash: MinHash, block_weight: int) -> Lookup:
     """The root of every node that is linked with a lower one."""
 
-    def n_blocks(counted: Column) -> Column:
-        weight = F.when(counted, F.col("n_shingles") + _SET_WEIGHT).otherwise(0)
-        return F.ceil(F.sum(weight) / block_weight)
-
     def links_of(tiles: DataFrame) -> DataFrame:
         grouped = tiles.select("pivot", "tile", "root", "probes", "shingles", "signature")
         return grouped.groupBy("pivot", "tile").applyInArrow(
@@ -133,9 +132,12 @@ def _connect(sets: DataFrame, minhash: MinHash, block_weight: int) -> Lookup:
         )
 
     members = sets.withColumn("pivot", F.explode("pivots")).drop("pivots")
-    sized = members.groupBy("pivot").agg(n_blocks(F.lit(True)).alias("n_blocks"))
+    sized = members.groupBy("pivot").agg(
+        n_blocks(F.lit(True), block_weight).alias("n_blocks"),
+        F.max_by("node", "centrality").alias("hub"),
+    )
     crowded = Lookup.build(sized.where("n_blocks > 1"), "pivot")
-    roots = component_roots(links_of(_pivot_tiles(attach(members, crowded))))
+    roots = component_roots(links_of(hub_tiles(attach(members, crowded))))
     if not crowded.n_rows:
         return roots
 
@@ -147,76 +149,11 @@ def _connect(sets: DataFrame, minhash: MinHash, block_weight: int) -> Lookup:
             *(F.first(name).alias(name) for name in ("n_shingles", "shingles", "signature")),
         )
     )
-    sides = _find_strays(crowd, roots, minhash)
-    counts = sides.groupBy("pivot").agg(
-        n_blocks(F.col("stray")).alias("n_stray"), n_blocks(~F.col("stray")).alias("n_settled")
-    )
-    unsettled = Lookup.build(counts.where("n_stray > 0"), "pivot")
+    sides, unsettled = choose_probes(crowd, roots, minhash.min_percent, block_weight)
     if not unsettled.n_rows:
         return roots
-    open_sides = attach(sides, unsettled, how="inner")
-    filled = open_sides.join(crowd.select("node", "shingles", "signature"), "node")
-    return component_roots(links_of(_stray_tiles(filled)).union(roots.rows))
-
-
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Deal each member to one tile of its neighbourhood, and the pivot to all."""
-    last = F.coalesce("n_blocks", F.lit(1)) - 1
-    own = F.array(F.pmod(F.xxhash64("node", "pivot"), last + 1))
-    tiles = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), last)).otherwise(own)
-    dealt = members.withColumn("tile", F.explode(tiles))
-    return dealt.selectExpr("*", "node AS root", "true AS probes")
-
-
-def _find_strays(crowd: DataFrame, roots: Lookup, minhash: MinHash) -> DataFrame:
-    """The members that could have a link at all, as ``stray`` or in their main component.
-
-    A set cannot reach the threshold if too many of its shingles occur in no other member. That
-    empties the large buckets of unrelated documents which merely share some boilerplate.
-    """
-    private = (
-        crowd.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
-        .where("n_holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("n_private"))
-    )
-    n_common = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
-    linkable = (
-        crowd.join(private, "node", "left")
-        .where(100 * n_common >= minhash.min_percent * F.col("n_shingles"))
-        .select("node", "n_shingles", "pivots")
-    )
-    placed = attach(materialize(linkable), roots).selectExpr(
-        "node", "n_shingles", "coalesce(root, node) AS root", "explode(pivots) AS pivot"
-    )
-    main = (
-        placed.groupBy("pivot", "root")
-        .count()
-        .groupBy("pivot")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("main_root"))
-    )
-    sides = attach(placed, Lookup.build(main, "pivot"))
-    return sides.selectExpr("pivot", "node", "root", "n_shingles", "root != main_root AS stray")
-
-
-def _stray_tiles(sides: DataFrame) -> DataFrame:
-    """A tile for each block of strays with itself, with later strays and with settled blocks."""
-    spread = F.xxhash64("node", "pivot")
-    block = F.when(F.col("stray"), F.pmod(spread, "n_stray")).otherwise(
-        F.col("n_stray") + F.pmod(spread, "n_settled")
-    )
-    partners = F.expr("sequence(0, n_stray + if(stray, n_settled, 0) - 1)")
-    return (
-        sides.withColumn("block", block)
-        .withColumn("partner", F.explode(partners))
-        .selectExpr(
-            "*",
-            "least(block, partner) * (n_stray + n_settled) + greatest(block, partner) AS tile",
-            "block <= partner AS probes",
-        )
-    )
+    filled = sides.join(crowd.select("node", "shingles", "signature"), "node")
+    return component_roots(links_of(probe_tiles(filled)).union(roots.rows))
 
 
 def _name_components(nodes: DataFrame, roots: Lookup) -> Lookup:

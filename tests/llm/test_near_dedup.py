@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from reelfit.llm import near_dedup
 from reelfit.llm.minhash import MinHash
 from reelfit.llm.near_dedup import drop_near_copies, mark_near_copies
 from reelfit.llm.stars import component_roots
@@ -47,6 +48,46 @@ def test_groups_equal_comparing_all_pairs(spark, min_percent, block_weight):
     assert_groups(marked, texts, min_percent)
 
 
+def filled_in(template: str, number: int, n_fields: int) -> str:
+    """The template with words of the page's own in some of its fields, every tenth word."""
+    parts = template.split()
+    for place in random.Random(number).sample(range(5, len(parts) - 5, 10), n_fields):
+        parts[place] = f"field{number}"
+    return " ".join(parts)
+
+
+@pytest.fixture
+def probes(monkeypatch) -> set[int]:
+    """The nodes that are compared with whole neighbourhoods during the test."""
+    nodes, probe_tiles = set(), near_dedup.probe_tiles
+
+    def recording(sides):
+        nodes.update(row.node for row in sides.where("probes").select("node").collect())
+        return probe_tiles(sides)
+
+    monkeypatch.setattr(near_dedup, "probe_tiles", recording)
+    return nodes
+
+
+@pytest.mark.parametrize("n_fields", [3, 4], ids=["near the original only", "just short of it"])
+def test_a_large_family_is_settled_without_comparing_its_pairs(spark, probes, n_fields):
+    template = prose("template", 204)
+    texts = [*(filled_in(template, number, n_fields) for number in range(200)), template]
+    marked = mark_near_copies(corpus.documents(spark, texts), MinHash(85), block_weight=4000)
+    assert_groups(marked, texts, 85)
+    assert len(probes) <= 1
+
+
+def test_pages_that_only_a_smaller_set_links_are_found(spark, probes):
+    template = prose("template", 204)
+    short = " ".join(template.split()[:184])
+    texts = [*(filled_in(template, number, 4) for number in range(150)), template, short]
+    texts += [f"{short} {prose(number, 18 + number)}" for number in range(20)]
+    marked = mark_near_copies(corpus.documents(spark, texts), MinHash(85), block_weight=700)
+    assert_groups(marked, texts, 85)
+    assert 1 <= len(probes) <= 2
+
+
 def test_a_pair_right_at_the_threshold_is_linked(spark, no_broadcasts):
     texts = [prose(1, 104), prose(1, 89), prose(2, 104), prose(2, 88)]
     marked = mark_near_copies(corpus.documents(spark, texts), MinHash(85))
