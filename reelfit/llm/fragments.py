@@ -17,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelfit.llm.batches import bounds_of, byte_strings, lists, raw_bytes
-from reelfit.llm.vocabulary import Vocabulary, byte_alphabet
+from reelfit.llm.vocabulary import Vocabulary
+from reelfit.llm.word_splitting import SplitChunks, WordSplitter
 from reelfit.llm.words import is_white_space
 
 ID_TYPE = np.dtype("<u4")
@@ -35,8 +36,9 @@ class Encoder:
         left, right, self._merged_ids = vocabulary.merges.T
         self._ranks = pd.Index(left << 32 | right)
         self._rank_of = {pair: rank for rank, pair in enumerate(self._ranks.tolist())}
-        self._byte_of = np.zeros(0x200, np.uint8)
-        self._byte_of[[ord(character) for character in byte_alphabet()]] = np.arange(256)
+        self._splitter = WordSplitter(
+            vocabulary.normalizer, vocabulary.pre_tokenizer, vocabulary.plain_tables
+        )
         longest_first = sorted(vocabulary.added_tokens, key=len, reverse=True)
         self._added_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._forget()
@@ -80,25 +82,25 @@ class Encoder:
         return self._known_ids.take(numbered.indices[n_known:])
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        vocabulary = self._vocabulary
-        normalize = vocabulary.normalizer.normalize_str if vocabulary.normalizer else str
-        split = vocabulary.pre_tokenizer.pre_tokenize_str
-        words, word_bounds = [], [0]
-        for chunk in chunks.to_numpy(zero_copy_only=False):
-            words += [word for word, _ in split(normalize(chunk.decode(errors="replace")))]
-            word_bounds.append(len(words))
-
-        data = self._byte_of[np.frombuffer("".join(words).encode("utf-16-le"), "<u2")]
-        byte_bounds = bounds_of(list(map(len, words)))
+        plain = self._splitter.are_plain(chunks)
+        encoded = [
+            self._encode_words(self._splitter.split_plain(chunks.filter(plain))),
+            self._encode_words(self._splitter.split_any(chunks.filter(~plain))),
+        ]
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return pa.concat_arrays(encoded).take(places)
+
+    def _encode_words(self, split: SplitChunks) -> pa.Array:
+        vocabulary, data, word_ends = self._vocabulary, split.data, split.word_bounds[1:] - 1
         symbols = vocabulary.byte_ids[data]
-        symbols[byte_bounds[1:] - 1] = vocabulary.last_byte_ids[data[byte_bounds[1:] - 1]]
+        symbols[word_ends] = vocabulary.last_byte_ids[data[word_ends]]
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = ~vocabulary.joinable[data[:-1], data[1:]]
-        cut[byte_bounds] = True
+        cut[split.word_bounds] = True
 
         merged = self._merge_fragments(symbols, np.flatnonzero(cut))
         left = merged != _GONE
-        bounds = bounds_of(left)[byte_bounds[word_bounds]] * ID_TYPE.itemsize
+        bounds = bounds_of(left)[split.chunk_bounds] * ID_TYPE.itemsize
         return byte_strings(merged[left].astype(ID_TYPE), bounds)
 
     def _merge_fragments(self, symbols: np.ndarray, cuts: np.ndarray) -> np.ndarray:

@@ -9,6 +9,8 @@ from typing import Any, NamedTuple
 import numpy as np
 from tokenizers import Tokenizer
 
+from reelfit.llm.word_splitting import byte_alphabet, plain_byte_tables
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_VOCABULARY = "word_bpe_49k.json"
 LOSSLESS_VOCABULARY = "byte_bpe_50k.json"
@@ -32,6 +34,8 @@ class Vocabulary(NamedTuple):
 
     normalizer: Any
     pre_tokenizer: Any
+    # The same two steps as tables, for plain ASCII; see :mod:`reelfit.llm.word_splitting`.
+    plain_tables: tuple[np.ndarray, np.ndarray]
     added_tokens: dict[bytes, int]
     # The id of each byte inside a word, and at the end of one.
     byte_ids: np.ndarray
@@ -52,12 +56,6 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ[FOLDER_VARIABLE], name)
 
 
-def byte_alphabet() -> list[str]:
-    """The character that stands for each byte: printable ones themselves, the rest from U+0100."""
-    stand_ins = map(chr, range(0x100, 0x200))
-    return [c if c.isprintable() and c != " " else next(stand_ins) for c in map(chr, range(0x100))]
-
-
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a tokenizer file. Its truncation, padding and post-processing are not used."""
     source = Path(path).read_text(encoding="utf-8")
@@ -81,9 +79,11 @@ def load_vocabulary(path: str) -> Vocabulary:
     spelled = {number: spell(token) for token, number in ids.items()}
     spelled.update({number: content for content, number in added.items()})
     preparation = Tokenizer.from_str(source)
+    normalizer, pre_tokenizer = preparation.normalizer, preparation.pre_tokenizer
     return Vocabulary(
-        normalizer=preparation.normalizer,
-        pre_tokenizer=preparation.pre_tokenizer,
+        normalizer=normalizer,
+        pre_tokenizer=pre_tokenizer,
+        plain_tables=plain_byte_tables(normalizer, pre_tokenizer, _preparing(settings)),
         added_tokens=added,
         byte_ids=np.array([ids[character] for character in alphabet]),
         last_byte_ids=np.array([ids[character + word_end] for character in alphabet]),
@@ -95,7 +95,7 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 def _check_supported(settings: dict) -> None:
-    steps = [*_steps(settings["normalizer"]), *_steps(settings["pre_tokenizer"])]
+    steps = _preparing(settings)
     kinds = {step["type"] for step in steps}
     decoders = {step["type"] for step in _steps(settings["decoder"])}
     if settings["model"]["type"] != "BPE" or "ByteLevel" not in kinds:
@@ -107,6 +107,10 @@ def _check_supported(settings: dict) -> None:
         raise ValueError(f"the vocabulary uses unsupported settings: {sorted(unsupported)}")
 
 
+def _preparing(settings: dict) -> list[dict]:
+    return [*_steps(settings["normalizer"]), *_steps(settings["pre_tokenizer"])]
+
+
 def _steps(step: dict | None) -> Iterator[dict]:
     if step and step["type"] == "Sequence":
         for inner in next(value for value in step.values() if isinstance(value, list)):

@@ -1,5 +1,6 @@
 import json
 import random
+import string
 import struct
 from pathlib import Path
 
@@ -73,6 +74,23 @@ def test_any_unicode_is_encoded_as_the_library_does(encoder, library, texts):
     assert found == [ids_of(library, text) for text in texts]
 
 
+def test_every_kind_of_ascii_is_split_as_the_library_does(encoder, library):
+    chance = random.Random(2)
+    kinds = [string.ascii_letters, string.digits, string.punctuation, string.whitespace, "'st\x1c"]
+    text = "".join(chance.choice(chance.choice(kinds)) for _ in range(200_000))
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(library, text)
+
+
+def test_a_pattern_that_looks_beyond_pairs_is_not_put_into_tables(tmp_path):
+    altered = json.loads(Path(vocabulary_path(WORD_VOCABULARY)).read_text())
+    altered["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"\S{1,3}"}
+    file = tmp_path / "altered.json"
+    file.write_text(json.dumps(altered))
+    text = corpus.prose(3, 50)
+    ids, _ = Encoder(load_vocabulary(file)).encode(pa.array([text]))
+    assert ids.tolist() == ids_of(Tokenizer.from_file(str(file)), text)
+
+
 def test_forgetting_chunks_changes_no_id(encoder, library, monkeypatch):
     monkeypatch.setattr(fragments, "_MAX_REMEMBERED_BYTES", 100)
     for text in (corpus.prose(1, 40), corpus.prose(1, 60) + "<|endoftext|>"):
