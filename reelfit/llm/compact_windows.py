@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelfit.llm.batches import bounds_of, lists, run_starts
+from reelfit.llm.batches import bounds_of, lists, ranges, run_starts
 from reelfit.llm.words import Words, combine_hashes, hash_multipliers
 
 # Ties between equal tokens go by a scrambled position, which keeps trees of repeats shallow.
@@ -86,7 +86,7 @@ class PassageSearch:
     def verify(self, excerpts: pa.StructArray) -> dict:
         """For pairs of excerpts, the byte ranges of the first that nearly repeat the second.
 
-        These are ``found``. Every passage of the first that is left intact is ``unmatched``.
+        These are ``found``. Every passage that the second lacks word for word is ``unmatched``.
         """
         own, source = (Words(pc.ascii_lower(side)) for side in excerpts.flatten())
         tokens, bounds = own.shingles(self.shingle_words)
@@ -98,21 +98,29 @@ class PassageSearch:
                 matched[bounds[row] + first : bounds[row] + end] = True
                 place = self._byte_range(own, row, first, end - self.min_tokens)
                 found[row].append((*place, similarity))
-        return {"found": found, "unmatched": self._intact_passages(own, tokens, bounds, matched)}
-
-    def _intact_passages(
-        self, words: Words, tokens: np.ndarray, bounds: np.ndarray, matched: np.ndarray
-    ) -> pa.Array:
-        """Each text's passages without a matched token, signed by the sum of all their tokens."""
-        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        firsts = np.flatnonzero(np.arange(len(tokens)) + self.min_tokens <= bounds[row + 1])
-        n_matched = bounds_of(matched)
-        firsts = firsts[n_matched[firsts + self.min_tokens] == n_matched[firsts]]
-        sums, row = bounds_of(tokens.view(np.int64)), row[firsts]
-        place = self._byte_range(words, row, firsts - bounds[row], firsts - bounds[row])
-        fields = [sums[firsts + self.min_tokens] - sums[firsts], *place]
-        passages = pa.StructArray.from_arrays(fields, ["signature", "start", "end"])
-        return lists(passages, np.searchsorted(firsts, bounds))
+
+        rows, starts, signatures = self._passages(tokens, bounds)
+        their_rows, _, their_signatures = self._passages(theirs, their_bounds)
+        equal = _contains(np.sort(their_signatures + their_rows), signatures + rows)
+        # A stretch with very few distinct shingles can fail although its passages are equal.
+        n_matched, places = bounds_of(matched), bounds[rows] + starts
+        missed = equal & (n_matched[places + self.min_tokens] - n_matched[places] < self.min_tokens)
+        for first, last in _runs(np.flatnonzero(missed), places):
+            place = self._byte_range(own, rows[first], starts[first], starts[last])
+            found[rows[first]].append((*place, 1.0))
+
+        rows, starts = rows[~equal], starts[~equal]
+        fields = [signatures[~equal], *self._byte_range(own, rows, starts, starts)]
+        unmatched = pa.StructArray.from_arrays(fields, ["signature", "start", "end"])
+        row_bounds = np.searchsorted(rows, np.arange(len(bounds)))
+        return {"found": found, "unmatched": lists(unmatched, row_bounds)}
+
+    def _passages(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple:
+        """For every shortest passage: its text, its first word there and the sum of its tokens."""
+        counts = np.maximum(np.diff(bounds) - self.min_tokens + 1, 0)
+        rows, places = np.repeat(np.arange(len(counts)), counts), ranges(bounds[:-1], counts)
+        sums = bounds_of(tokens.view(np.int64))
+        return rows, places - bounds[rows], sums[places + self.min_tokens] - sums[places]
 
     def _join_windows(
         self, tokens: np.ndarray, bounds: np.ndarray, multipliers: np.ndarray
@@ -162,6 +170,12 @@ class PassageSearch:
                 pending += np.split(shared, [cuts[len(cuts) // 2]])
 
 
+def _runs(chosen: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The first and last of each run of chosen passages that start at consecutive places."""
+    opens = run_starts(places[chosen] - np.arange(len(chosen)))
+    return zip(chosen[opens], chosen[np.roll(opens, -1)])
+
+
 def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(values), bool)

@@ -8,8 +8,9 @@
 3. Matches that overlap in both documents are joined into candidates, across all bands.
 4. The two excerpts of each candidate are compared on their shingles. A source that very many
    candidates name is copied to several tasks, which each cut out a bounded amount of text.
-5. The first document of a signature may hold only part of what later ones share. So the passages
-   that it leaves unmatched are grouped once more, by their whole content.
+5. The first window of a signature may hold only part of what later ones share. So the passages
+   that it lacks are grouped once more, by their whole content. An exact repeat is thus never
+   missed: its first occurrence lies either in that window or among the regrouped passages.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ _ROWS_PER_BATCH = 100_000
 # ``version`` is a hash of the text that tells apart the rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
 _PAIR = [*_DOCUMENT, "source_id", "source_version"]
+_ACROSS_DOCUMENTS = "doc_id != source_id OR version != source_version"
 
 
 def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -103,7 +105,7 @@ def _windows_of_batches(
 
 
 def _with_sources(spans: DataFrame) -> DataFrame:
-    """Pair each span with the first that has its signature, if that is in another document."""
+    """Pair each span with the first that has its signature, if any other has it."""
     firsts = (
         spans.groupBy("signature")
         .agg(F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first"), F.count("*").alias("n"))
@@ -111,18 +113,26 @@ def _with_sources(spans: DataFrame) -> DataFrame:
         .select("signature", "n", "first.*")
         .toDF("signature", "n", "source_id", "source_version", "source_start", "source_end")
     )
-    paired = attach(spans, Lookup.build(firsts, "signature").counting("n"), how="inner")
-    return paired.where("doc_id != source_id OR version != source_version")
+    return attach(spans, Lookup.build(firsts, "signature").counting("n"), how="inner")
 
 
 def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Byte ranges of a document and of an earlier source on which enough bands agree."""
+    """Byte ranges of a document and of an earlier source on which enough bands agree.
+
+    Where a document repeats a signature of its own, the source range is empty. Nothing is found
+    there, but all its passages are regrouped, as a later document may repeat just these.
+    """
+    across = F.expr(_ACROSS_DOCUMENTS)
+    paired = _with_sources(windows).where(across | (F.col("start") != F.col("source_start")))
+    paired = paired.withColumns(
+        {name: F.when(across, F.col(name)).otherwise(0) for name in ("source_start", "source_end")}
+    )
     along = Window.partitionBy(_PAIR).orderBy("start", "signature")
     source_jumps = (F.col("source_start") > F.lag("source_end").over(along)) | (
         F.col("source_end") < F.lag("source_start").over(along)
     )
     return (
-        _number_stretches(_with_sources(windows), along, source_jumps)
+        _number_stretches(paired, along, source_jumps)
         .groupBy(*_PAIR, "stretch")
         .agg(
             *(F.min(name).alias(name) for name in ("start", "source_start")),
@@ -197,7 +207,8 @@ def _matches(verified: DataFrame) -> DataFrame:
         )
 
     found = parts("found", "similarity")
-    equal = _with_sources(parts("unmatched", "signature").drop("source_id", "source_version"))
+    unmatched = parts("unmatched", "signature").drop("source_id", "source_version")
+    equal = _with_sources(unmatched).where(_ACROSS_DOCUMENTS)
     return found.union(equal.withColumn("similarity", F.lit(1.0)).select(found.columns))
 
 

@@ -96,6 +96,21 @@ def test_an_earlier_document_with_most_of_a_passage_does_not_hide_it(spark):
     assert [row.times_copied for row in rows] == [0, 2, 0, 0]
 
 
+def test_exact_repeats_are_found_whatever_else_shares_their_signatures(spark):
+    texts = []
+    for number in range(40):
+        # The first holder is itself cut as a near copy, or has a near copy earlier in its text.
+        original, passage = prose(("original", number), 200).split(), prose(number, 52)
+        reworded = [*original[:100], "new", *original[101:106], "words", *original[107:]]
+        texts += map(" ".join, (original, reworded, reworded[80:131]))
+        texts += [f"{edited(passage, number, 1)} {prose(-number - 1, 90)} {passage}", passage]
+    texts += [f"{prose('a', 60)} {'to and fro ' * 20} {prose('b', 60)}", "to and fro " * 200]
+    rows = corpus.by_id(drop_repeated_passages(corpus.documents(spark, texts)))
+    assert {row.text.strip() for row in [*rows[2::5], *rows[4::5], rows[-1]]} == {""}
+    assert [row.text for row in rows[3::5]] == texts[3::5]
+    assert_whole_and_sound(rows, texts)
+
+
 def test_the_excerpts_of_a_much_copied_source_are_shared_among_the_tasks(spark):
     texts = [prose(number, 100) for number in range(50)]
     docs = corpus.documents(spark, texts).selectExpr("*", "0 AS version")
