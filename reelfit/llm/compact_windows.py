@@ -151,7 +151,8 @@ class PassageSearch:
 
         A stretch that fails, or that has a gap of half a passage, is split at its widest gap.
         """
-        pending = [np.flatnonzero(_contains(np.sort(theirs), own))]
+        source = SourceTokens(theirs)
+        pending = [np.flatnonzero(source.holds(own))]
         while pending:
             shared = pending.pop()
             if len(shared) < self.min_similarity * self.min_tokens:
@@ -161,8 +162,8 @@ class PassageSearch:
                 continue
             widest = gaps.max(initial=1)
             if 2 * (widest - 1) < self.min_tokens:
-                similarity = _best_similarity(own[first:end], theirs)
-                if similarity >= self.min_similarity:
+                similarity = source.similarity(own[first:end], self.min_similarity)
+                if similarity is not None:
                     yield first, end, similarity
                     continue
             if widest > 1:
@@ -170,6 +171,49 @@ class PassageSearch:
                 pending += np.split(shared, [cuts[len(cuts) // 2]])
 
 
+class SourceTokens:
+    """The tokens of an earlier excerpt, indexed so that a comparison need not read them all.
+
+    A long near copy is split into thousands of stretches, and each is compared with the source.
+    """
+
+    def __init__(self, tokens: np.ndarray):
+        self._tokens = tokens
+        self._places = np.argsort(tokens)
+        self._ordered = tokens[self._places]
+        self._best_starts: dict[tuple[int, int], int] = {}
+
+    def holds(self, tokens: np.ndarray) -> np.ndarray:
+        return _contains(self._ordered, tokens)
+
+    def similarity(self, stretch: np.ndarray, at_least: float) -> float | None:
+        """Jaccard similarity with the first equally long part that shares the most tokens.
+
+        It is None if it is below ``at_least``.
+        """
+        own, width = _distinct(stretch), len(stretch)
+        common = own[self.holds(own)]
+        if len(common) / len(own) < at_least:
+            return None
+        # In periodic text a search is dear, but the stretches ask for the same few again and again.
+        search = (int(common.sum()), width)
+        if search not in self._best_starts:
+            self._best_starts[search] = self._best_start(common, width)
+        start = self._best_starts[search]
+        other = _distinct(self._tokens[start : start + width])
+        n_shared = np.count_nonzero(_contains(own, other))
+        similarity = n_shared / (len(own) + len(other) - n_shared)
+        return similarity if similarity >= at_least else None
+
+    def _best_start(self, wanted: np.ndarray, width: int) -> int:
+        """The first part with the most wanted tokens opens the source or ends on one of them."""
+        first, end = (np.searchsorted(self._ordered, wanted, side) for side in ("left", "right"))
+        places = np.sort(self._places[ranges(first, end - first)])
+        starts = np.maximum(places - width + 1, 0)
+        counts = np.searchsorted(places, starts + width) - np.searchsorted(places, starts)
+        return starts[counts.argmax()]
+
+
 def _runs(chosen: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
     """The first and last of each run of chosen passages that start at consecutive places."""
     opens = run_starts(places[chosen] - np.arange(len(chosen)))
@@ -182,12 +226,6 @@ def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
-def _best_similarity(stretch: np.ndarray, theirs: np.ndarray) -> float:
-    """Jaccard similarity with the equally long part of ``theirs`` that shares the most tokens."""
-    ordered, width = np.sort(stretch), min(len(stretch), len(theirs))
-    shared_before = bounds_of(_contains(ordered, theirs))
-    start = np.argmax(shared_before[width:] - shared_before[:-width])
-    other = np.sort(theirs[start : start + width])
-    own, other = ordered[run_starts(ordered)], other[run_starts(other)]
-    n_shared = np.count_nonzero(_contains(own, other))
-    return n_shared / (len(own) + len(other) - n_shared)
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]

@@ -1,10 +1,12 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelfit.llm.batches import bounds_of
-from reelfit.llm.compact_windows import PassageSearch, cartesian_nodes
+from reelfit.llm import compact_windows
+from reelfit.llm.batches import bounds_of, ranges
+from reelfit.llm.compact_windows import PassageSearch, SourceTokens, cartesian_nodes
 from reelfit.llm.jobs import dedup_passages
 from reelfit.llm.passage_dedup import drop_repeated_passages, with_excerpts
 from reelfit.llm.tables import read_table
@@ -53,6 +55,37 @@ def test_windows_are_far_fewer_than_words():
         assert 0 < len(PassageSearch().windows(pa.array([text]))) < 14_000
 
 
+_TOKENS = st.lists(st.integers(0, 12), min_size=1, max_size=30)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(_TOKENS, st.lists(_TOKENS, max_size=6), st.sampled_from([0.1, 0.5, 0.8]))
+def test_the_indexed_similarity_equals_trying_every_part_of_the_source(theirs, stretches, at_least):
+    hashes = np.random.default_rng(0).integers(1 << 64, size=13, dtype=np.uint64)
+    source = SourceTokens(hashes[theirs])
+    for own in stretches * 2:
+        parts = [theirs[at : at + len(own)] for at in range(max(len(theirs) - len(own), 0) + 1)]
+        best = max(parts, key=lambda part: sum(token in own for token in part))
+        exact = len({*own} & {*best}) / len({*own, *best})
+        assert source.similarity(hashes[own], at_least) == (exact if exact >= at_least else None)
+
+
+@pytest.mark.parametrize("periodic", [False, True])
+@pytest.mark.parametrize("spacing", [40, 60])
+def test_the_source_of_a_long_near_copy_is_not_read_for_every_piece(monkeypatch, periodic, spacing):
+    source = "to and fro " * 20_000 if periodic else prose("source", 60_000)
+    own = [f"edit{at}" if at % spacing == 0 else word for at, word in enumerate(source.split())]
+    n_read = []
+
+    def counting(starts, lengths):
+        n_read.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr(compact_windows, "ranges", counting)
+    PassageSearch().verify(pa.array([{"own": " ".join(own), "source": source}]))
+    assert sum(n_read) < 20 * len(own)
+
+
 def test_exact_passages_are_cut_to_the_word_from_all_but_their_first_document(spark):
     hot, short = "é " + prose("hot", 49), prose("short", 49)
     texts = [f"{prose(n, n % 70)} x{n} {hot} y{n} {prose(-n - 1, 30)}" for n in range(150)]
