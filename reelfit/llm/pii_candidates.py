@@ -12,7 +12,7 @@ from typing import NamedTuple
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 # No rule or pattern can match in a text without this.
-TRIGGER = r"[0-9@]|[\[(][aA][tT][\])]"
+TRIGGER = r"[0-9@]|[\[(][aA][tT][\])]|:[A-Fa-f]{0,4}:"
 
 # Words that tend to stand shortly before a value of each kind, and before harmless look-alikes.
 CUES = {

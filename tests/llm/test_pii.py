@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from reelfit.llm.boosting import fit_boosted_trees
 from reelfit.llm.jobs import report_personal_data
 from reelfit.llm.pii import find_personal_data, fit_span_model
-from reelfit.llm.pii_candidates import propose
+from reelfit.llm.pii_candidates import TRIGGER, propose
 from reelfit.llm.pii_examples import invented_examples
 from reelfit.llm.tables import read_table
 from tests.llm import corpus
@@ -76,6 +76,15 @@ def test_the_linear_rules_find_what_the_plain_patterns_do(text):
     assert [span[:3] for span in propose(text) if span.certain] == strict_spans(text)
 
 
+_WITHOUT_DIGITS = [*": .-/+", "::", "fdab:", "beef", "[at]", "(AT)", "[dot]", "DE", "x" * 20]
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(_WITHOUT_DIGITS), max_size=12).map("".join))
+def test_the_screen_passes_every_text_that_has_a_candidate(text):
+    assert re.search(TRIGGER, text) or not propose(text)
+
+
 def test_boosted_trees_learn_an_interaction():
     inputs = np.random.default_rng(0).random((4000, 4))
     labels = (inputs[:, 0] > 0.3) ^ (inputs[:, 2] > 0.6)
