@@ -57,6 +57,34 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert shared_folder(spark).children() == scratch_before
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_by_id"),
+    [
+        ("quality_rules", {1: 2, 2: 1, None: 1, 6: 1}),
+        ("exact_dedup", {1: 1, None: 1, 4: 1, 6: 1}),
+        ("near_dedup", {1: 2, 4: 1, 5: 1, 6: 1}),
+        ("mix_sources", {1: 6, 2: 3, None: 3, 6: 1}),
+        ("tokenize", {1: 2, 2: 1, None: 1, 4: 1, 5: 1, 6: 1}),
+    ],
+)
+def test_a_stage_takes_the_odd_rows_that_earlier_ones_would_drop(spark, tmp_path, name, rows_by_id):
+    text = prose("odd", 200)
+    rows = [
+        *[(1, text, "en", "a", len(text))] * 2,
+        (2, text.upper(), None, "a", None),
+        (None, edited(text, 0, 1), None, "a", None),
+        (4, None, None, None, None),
+        (5, "", "en", "a", 0),
+        (6, prose("long", 50_000), "en", None, None),
+    ]
+    docs = corpus.with_clashing_columns(small_table(spark, rows, SCHEMA), "kept", "size", "copies")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    stored = Store(spark, str(tmp_path)).write(name, result)
+    assert Counter(row.doc_id for row in stored.collect()) == rows_by_id
+    assert corpus.kept_clashing_columns(stored)
+    assert name == "tokenize" or set(stored.collect()) <= set(docs.collect())
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
