@@ -9,6 +9,7 @@ Memorization Evaluation", 2023). The tokens here are word shingles.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from reelfit.llm.words import Words, combine_hashes, hash_multipliers
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+# Bounds are widened by this much, so that rounding never rules out a stretch.
+_ROUNDING = 1e-3
 
 
 def cartesian_nodes(hashes: np.ndarray, bounds: np.ndarray, min_width: int) -> np.ndarray:
@@ -149,26 +152,77 @@ class PassageSearch:
     def _similar_stretches(self, own: np.ndarray, theirs: np.ndarray) -> Iterator[tuple]:
         """Long stretches of ``own``, from one shared token to another, that are similar enough.
 
-        A stretch that fails, or that has a gap of half a passage, is split at its widest gap.
+        They may overlap, and together cover every such stretch without a gap of half a passage.
         """
         source = SourceTokens(theirs)
-        pending = [np.flatnonzero(source.holds(own))]
-        while pending:
-            shared = pending.pop()
-            if len(shared) < self.min_similarity * self.min_tokens:
+        for shared in self._chains(source.holds(own)):
+            first, end = shared[0], shared[-1] + 1
+            similarity = source.similarity(own[first:end], self.min_similarity)
+            if similarity is not None:
+                yield first, end, similarity
                 continue
-            first, end, gaps = shared[0], shared[-1] + 1, np.diff(shared)
-            if end - first < self.min_tokens:
+            for start, stop, similarity in self._similar_parts(own[first:end], source):
+                yield first + start, first + stop, similarity
+
+    def _chains(self, held: np.ndarray) -> Iterator[np.ndarray]:
+        """The places of shared tokens between gaps of half a passage, where they may make one."""
+        shared, fewest = np.flatnonzero(held), self.min_similarity * self.min_tokens
+        if len(shared) < fewest:
+            return
+        cuts = np.flatnonzero(2 * (np.diff(shared) - 1) >= self.min_tokens) + 1
+        for chain in np.split(shared, cuts):
+            if len(chain) >= fewest and chain[-1] - chain[0] + 1 >= self.min_tokens:
+                yield chain
+
+    def _similar_parts(self, own: np.ndarray, source: "SourceTokens") -> Iterator[tuple]:
+        """From each shared token the longest similar stretch, if it ends beyond those before it.
+
+        Only stretches that cannot pass are skipped. To reach similarity t, the distinct shared
+        tokens must number t times the unshared ones and those of the source's part together.
+        """
+        least, held, previous = self.min_similarity, source.holds(own), _previous_places(own)
+        shared, novel = np.flatnonzero(held), ~held & (previous < 0)
+        sizes = source.fewest_distinct.take(np.arange(len(own) + 1), mode="clip")
+        n_repeats = np.max(np.arange(len(sizes)) - sizes)
+        limits = np.minimum(
+            _furthest_ends(held - least * (1 + novel), shared, least * n_repeats),
+            _furthest_ends(-least * novel, shared, (1 - least) * np.sum(held & (previous < 0))),
+        )
+        reached, fails_before, failed = 0, np.zeros(len(own) + 1), np.empty(0, np.uint64)
+        # Starting just after a shared token that does not recur can only lower the bound.
+        loses, limit = np.append(False, held), 0
+        loses[previous + 1] = False
+        for first, furthest in zip(shared.tolist(), limits.tolist()):
+            limit = min(limit, furthest) if loses[first] else furthest
+            nearest = max(first + self.min_tokens, reached + 1)
+            if limit < nearest:
+                continue
+            ends, inside = np.arange(first + 1, limit + 1), held[first:limit]
+            new = previous[first:limit] < first
+            common, lacking = np.cumsum(new & inside), np.cumsum(new & ~inside)
+            at_most = common / (lacking + np.maximum(common, sizes[ends - first]))
+            long = inside & (ends >= nearest) & (np.cumsum(inside) >= least * self.min_tokens)
+            ends = ends[long & (at_most >= least)]
+            limit, ends = ends.max(initial=0), ends[fails_before[ends] <= first]
+            if not len(ends):
                 continue
-            widest = gaps.max(initial=1)
-            if 2 * (widest - 1) < self.min_tokens:
-                similarity = source.similarity(own[first:end], self.min_similarity)
+            # Periodic text has many stretches with the same tokens and width. They fail together.
+            keys = np.cumsum(own[first : first + len(new)] * new)[ends - first - 1]
+            keys += np.minimum(ends - first, len(source)).astype(np.uint64)
+            untried = ~_contains(failed, keys)
+            while untried.any():
+                end, key = int(ends[untried][-1]), keys[untried][-1]
+                similarity = source.similarity(own[first:end], least)
                 if similarity is not None:
                     yield first, end, similarity
-                    continue
-            if widest > 1:
-                cuts = np.flatnonzero(gaps == widest) + 1
-                pending += np.split(shared, [cuts[len(cuts) // 2]])
+                    reached = end
+                    break
+                failed = np.insert(failed, np.searchsorted(failed, key), key)
+                # Moving either end by a token makes up for 2 of the shortfall at most.
+                radius = source.shortfall(own[first:end], least) / 2 - _ROUNDING
+                around = first + radius - np.abs(ends - end)
+                fails_before[ends] = np.maximum(fails_before[ends], around)
+                untried &= (keys != key) & (fails_before[ends] <= first)
 
 
 class SourceTokens:
@@ -183,6 +237,9 @@ class SourceTokens:
         self._ordered = tokens[self._places]
         self._best_starts: dict[tuple[int, int], int] = {}
 
+    def __len__(self) -> int:
+        return len(self._tokens)
+
     def holds(self, tokens: np.ndarray) -> np.ndarray:
         return _contains(self._ordered, tokens)
 
@@ -205,6 +262,32 @@ class SourceTokens:
         similarity = n_shared / (len(own) + len(other) - n_shared)
         return similarity if similarity >= at_least else None
 
+    @cached_property
+    def fewest_distinct(self) -> np.ndarray:
+        """For each width, a lower bound on the distinct tokens of any part that is so long."""
+        repeats, widths = np.flatnonzero(self._previous >= 0), np.arange(len(self) + 1)
+        fewest = widths - np.searchsorted(np.sort(repeats - self._previous[repeats]), widths)
+        for width in 1 << np.arange(len(self).bit_length()):
+            if fewest[width] < width:
+                fewest[width] = self._distinct_totals(np.ones(len(self)), width).min()
+        return np.maximum.accumulate(fewest)
+
+    def shortfall(self, stretch: np.ndarray, at_least: float) -> float:
+        """How many shared tokens even the most similar equally long part lacks for ``at_least``."""
+        own = _distinct(stretch)
+        gains = np.where(_contains(own, self._tokens), 1, -at_least)
+        return at_least * len(own) - self._distinct_totals(gains, len(stretch)).max()
+
+    def _distinct_totals(self, gains: np.ndarray, width: int) -> np.ndarray:
+        """For every part of this width, the sum of the gains of its distinct tokens."""
+        counts_from = np.maximum(self._previous, np.arange(len(self)) - width) + 1
+        totals = np.cumsum(np.bincount(counts_from, gains, len(self)) - gains) + gains
+        return totals[: max(len(self) - width, 0) + 1]
+
+    @cached_property
+    def _previous(self) -> np.ndarray:
+        return _previous_places(self._tokens)
+
     def _best_start(self, wanted: np.ndarray, width: int) -> int:
         """The first part with the most wanted tokens opens the source or ends on one of them."""
         first, end = (np.searchsorted(self._ordered, wanted, side) for side in ("left", "right"))
@@ -214,6 +297,21 @@ class SourceTokens:
         return starts[counts.argmax()]
 
 
+def _furthest_ends(gains: np.ndarray, places: np.ndarray, slack: float) -> np.ndarray:
+    """From each of the places, the end of the last one up to which at most ``slack`` is lost."""
+    totals = np.append(0, np.cumsum(gains))
+    best_from_back = np.maximum.accumulate(totals[places + 1][::-1])
+    n_beyond = np.searchsorted(best_from_back, totals[places] - slack - _ROUNDING)
+    return np.append(0, places + 1)[len(places) - n_beyond]
+
+
+def _previous_places(tokens: np.ndarray) -> np.ndarray:
+    """Where each token last occurred before, or -1."""
+    order, previous = np.argsort(tokens, kind="stable"), np.empty(len(tokens), np.int64)
+    previous[order] = np.where(run_starts(tokens[order]), -1, np.roll(order, 1))
+    return previous
+
+
 def _runs(chosen: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
     """The first and last of each run of chosen passages that start at consecutive places."""
     opens = run_starts(places[chosen] - np.arange(len(chosen)))

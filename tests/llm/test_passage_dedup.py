@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,6 +12,7 @@ from reelfit.llm.compact_windows import PassageSearch, SourceTokens, cartesian_n
 from reelfit.llm.jobs import dedup_passages
 from reelfit.llm.passage_dedup import drop_repeated_passages, with_excerpts
 from reelfit.llm.tables import read_table
+from reelfit.llm.words import Words
 from reelfit.runtime.session import session_settings
 from tests.compare import largest_share, tuples
 from tests.llm import corpus
@@ -86,6 +89,38 @@ def test_the_source_of_a_long_near_copy_is_not_read_for_every_piece(monkeypatch,
     assert sum(n_read) < 20 * len(own)
 
 
+def test_a_passage_across_the_middle_edit_of_a_dissimilar_copy_is_found():
+    source = prose("source", 79).split()
+    own = [f"edit{at}" if at in (8, 39, 70) else word for at, word in enumerate(source)]
+    pair = {"own": " ".join(own), "source": " ".join(source)}
+    [[(start, end, similarity)]] = PassageSearch().verify(pa.array([pair]))["found"]
+    assert pair["own"][start:end].split() == own[9:70] and similarity == 52 / 62
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_verification_covers_what_trying_every_stretch_covers(seed):
+    # Made-up copies with words replaced, added and dropped; some sources repeat themselves.
+    chance, source = np.random.default_rng(seed), prose(seed, 130).split()
+    source[60:60] = source[60 - seed % 20 : 60] * (seed % 3)
+    if seed % 4 == 0:
+        source[20:] = (source[20 : 21 + seed // 2] * 110)[:110]
+    own = list(source)
+    for at in chance.integers(len(own), size=chance.integers(3, 7)):
+        own[at : at + chance.integers(3)] = [f"edit{at}"] * chance.integers(3)
+    pair = {"own": " ".join(own), "source": " ".join(source)}
+    words = Words(pa.array(list(pair.values())))
+    tokens, bounds = words.shingles(5)
+    theirs = SourceTokens(tokens[bounds[1] :])
+    shared, expected = np.flatnonzero(theirs.holds(tokens[: bounds[1]])), set()
+    for low, high in combinations(range(len(shared)), 2):
+        first, last, gaps = shared[low], shared[high], np.diff(shared[low : high + 1]) - 1
+        long = last - first + 1 >= 46 and high - low + 1 >= 0.8 * 46 and gaps.max() < 23
+        if long and theirs.similarity(tokens[first : last + 1], 0.8):
+            expected.update(range(words.starts[first], words.ends[last + 4]))
+    [found] = PassageSearch().verify(pa.array([pair]))["found"]
+    assert {at for start, end, _ in found for at in range(start, end)} == expected
+
+
 def test_exact_passages_are_cut_to_the_word_from_all_but_their_first_document(spark):
     hot, short = "é " + prose("hot", 49), prose("short", 49)
     texts = [f"{prose(n, n % 70)} x{n} {hot} y{n} {prose(-n - 1, 30)}" for n in range(150)]
