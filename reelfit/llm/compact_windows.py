@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelfit.llm.batches import bounds_of, lists, ranges, run_starts
-from reelfit.llm.words import Words, combine_hashes, hash_multipliers
+from reelfit.llm.words import Words, combine_hashes, distinct_between, hash_multipliers
 
 # Ties between equal tokens go by a scrambled position, which keeps trees of repeats shallow.
 _SCRAMBLE = 0x9E3779B1
@@ -118,6 +118,80 @@ class PassageSearch:
         row_bounds = np.searchsorted(rows, np.arange(len(bounds)))
         return {"found": found, "unmatched": lists(unmatched, row_bounds)}
 
+    def shingles(self, excerpts: pa.Array) -> dict:
+        """The distinct ``tokens`` of each excerpt, sorted.
+
+        Up to the width ``plain``, all its parts have as many distinct tokens as they are wide.
+        """
+        tokens, bounds = Words(pc.ascii_lower(excerpts)).shingles(self.shingle_words)
+        distinct, distinct_bounds = distinct_between(tokens, bounds)
+        plain, previous = np.diff(bounds), _previous_places(tokens)
+        rows = np.repeat(np.arange(len(plain)), plain)
+        repeats = np.flatnonzero(previous >= bounds[rows])
+        np.minimum.at(plain, rows[repeats], repeats - previous[repeats])
+        return {"tokens": lists(distinct.view(np.int64), distinct_bounds), "plain": plain}
+
+    def probes(self, regions: pa.StructArray) -> dict:
+        """Tokens of which a source must hold one to match a shared token that is not ``cut`` yet.
+
+        A region lists the tokens ``known`` from earlier documents by ``rank`` in :meth:`shingles`,
+        with their frequency ``n``. Each probe comes with the byte range in which the match lies.
+        Frequent tokens are left out wherever they cannot make a passage without rarer ones.
+        A probe with a ``width`` is only for the sources that are not ``plain`` up to that width.
+        """
+        words = Words(pc.ascii_lower(regions.field("excerpt")))
+        tokens, bounds = words.shingles(self.shingle_words)
+        probes = [[] for _ in range(len(regions))]
+        for row, (known, cut) in enumerate(zip(regions.field("known"), regions.field("cut"))):
+            own = tokens[bounds[row] : bounds[row + 1]]
+            first_words = words.bounds[row] + np.arange(len(own))
+            starts = words.starts[first_words] - words.text_bounds[row]
+            ends = words.ends[first_words + self.shingle_words - 1] - words.text_bounds[row]
+            ranks, counts = (field.to_numpy() for field in known.values.flatten())
+            levels, uncut = np.zeros(len(own), np.int64), np.ones(len(own), bool)
+            levels[ranks] = np.frexp(counts)[1]
+            levels = levels[np.searchsorted(_distinct(own), own)]
+            for start, end in zip(*(field.to_numpy() for field in cut.values.flatten())):
+                uncut[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = False
+            for plain in (True, False):
+                for part, needed in self._rarest_tokens(own.view(np.int64), levels, uncut, plain):
+                    width = None if plain else int(part.stop - part.start)
+                    place = int(starts[part.start]), int(ends[part.stop - 1])
+                    probes[row].append((needed, *place, width))
+        return {"probes": probes}
+
+    def _rarest_tokens(
+        self, own: np.ndarray, levels: np.ndarray, uncut: np.ndarray, plain: bool
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Parts in which a match may lie, with the tokens that may be its rarest.
+
+        Levels grow with frequency; a token of level 0 is in no earlier document.
+        """
+        for level in _distinct(levels[(levels > 0) & (levels <= levels[uncut].max(initial=0))]):
+            held = levels >= level
+            for part in self._possible_parts(own, held, plain):
+                if np.any(held[part] & uncut[part]):
+                    yield part, _distinct(own[part][levels[part] == level])
+
+    def _possible_parts(self, own: np.ndarray, held: np.ndarray, plain: bool) -> Iterator[slice]:
+        """The parts outside which nothing can match a source that has at most the held tokens."""
+        least = self.min_similarity
+        # The source's part has the shared tokens at least; a plain one has a token for each place.
+        per_shared, per_place = (1, least) if plain else (1 - least, 0)
+        for chain in self._chains(held):
+            origin, span = chain[0], slice(chain[0], chain[-1] + 1)
+            places, previous = chain - origin, _previous_places(own[span])
+            gains = np.where(held[span], per_shared, -least) * (previous < 0) - per_place
+            # A repeated token also counts for the stretches that start after its last occurrence.
+            repeats = places[previous[places] >= 0]
+            n_again = np.searchsorted(np.sort(previous[repeats]), places)
+            n_again -= np.searchsorted(repeats, places)
+            ends = origin + _furthest_ends(gains, places, per_shared * n_again)
+            long = ends - chain >= self.min_tokens
+            firsts, reached = chain[long], np.maximum.accumulate(ends[long])
+            opens = firsts > np.append(-1, reached)[:-1]
+            yield from map(slice, firsts[opens], reached[np.roll(opens, -1)])
+
     def _passages(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple:
         """For every shortest passage: its text, its first word there and the sum of its tokens."""
         counts = np.maximum(np.diff(bounds) - self.min_tokens + 1, 0)
@@ -297,7 +371,7 @@ class SourceTokens:
         return starts[counts.argmax()]
 
 
-def _furthest_ends(gains: np.ndarray, places: np.ndarray, slack: float) -> np.ndarray:
+def _furthest_ends(gains: np.ndarray, places: np.ndarray, slack: float | np.ndarray) -> np.ndarray:
     """From each of the places, the end of the last one up to which at most ``slack`` is lost."""
     totals = np.append(0, np.cumsum(gains))
     best_from_back = np.maximum.accumulate(totals[places + 1][::-1])

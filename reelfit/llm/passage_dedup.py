@@ -11,6 +11,9 @@
 5. The first window of a signature may hold only part of what later ones share. So the passages
    that it lacks are grouped once more, by their whole content. An exact repeat is thus never
    missed: its first occurrence lies either in that window or among the regrouped passages.
+6. Later holders of a signature may also nearly repeat each other. Wherever one is not cut whole,
+   the shingles of all holders are indexed. Text that earlier ones could still match is compared
+   with a few holders of its rarest shingles, and what is left then with all their holders.
 """
 
 from collections.abc import Iterator
@@ -32,10 +35,13 @@ from reelfit.runtime.scratch import freeing_shuffles, materialize
 COPY_WEIGHT = 16 << 20
 _EXCERPT_WEIGHT = 1 << 10
 _ROWS_PER_BATCH = 100_000
+_HOLDERS_ASKED_FIRST = 4
 
 # ``version`` is a hash of the text that tells apart the rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
 _PAIR = [*_DOCUMENT, "source_id", "source_version"]
+_REGION = [*_DOCUMENT, "start", "end"]
+_SOURCE_REGION = ["source_id", "source_version", "source_start", "source_end"]
 _ACROSS_DOCUMENTS = "doc_id != source_id OR version != source_version"
 
 
@@ -62,6 +68,7 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
         windows = materialize(_shared_windows(texts, search))
         candidates = materialize(_candidates(windows, search))
         matches = materialize(_matches(materialize(_verified(candidates, texts, search))))
+        matches = _with_later_holders(matches, windows, texts, search)
         findings = materialize(_by_document(matches))
     cut = _cut_out(keyed.join(findings, _DOCUMENT, "left"))
     return unboxed(cut, "passages", "removed_bytes", "times_copied")
@@ -104,14 +111,14 @@ def _windows_of_batches(
         yield from laned.to_batches(_ROWS_PER_BATCH)
 
 
-def _with_sources(spans: DataFrame) -> DataFrame:
-    """Pair each span with the first that has its signature, if any other has it."""
+def _with_sources(spans: DataFrame, fewest: int = 2) -> DataFrame:
+    """Pair each span with the first that has its signature, if at least ``fewest`` have it."""
     firsts = (
         spans.groupBy("signature")
         .agg(F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
+        .where(F.col("n") >= fewest)
         .select("signature", "n", "first.*")
-        .toDF("signature", "n", "source_id", "source_version", "source_start", "source_end")
+        .toDF("signature", "n", *_SOURCE_REGION)
     )
     return attach(spans, Lookup.build(firsts, "signature").counting("n"), how="inner")
 
@@ -200,22 +207,113 @@ def with_excerpts(
 
 def _matches(verified: DataFrame) -> DataFrame:
     """The verified parts, and the unmatched passages that equal one in an earlier document."""
-
-    def parts(listed: str, field: str) -> DataFrame:
-        return verified.withColumn("part", F.explode(listed)).selectExpr(
-            *_PAIR, "start + part.start AS start", "start + part.end AS end", f"part.{field}"
-        )
-
-    found = parts("found", "similarity")
-    unmatched = parts("unmatched", "signature").drop("source_id", "source_version")
+    found = _parts(verified, "found", "similarity")
+    unmatched = _parts(verified, "unmatched", "signature").drop("source_id", "source_version")
     equal = _with_sources(unmatched).where(_ACROSS_DOCUMENTS)
     return found.union(equal.withColumn("similarity", F.lit(1.0)).select(found.columns))
 
 
+def _parts(verified: DataFrame, listed: str, field: str) -> DataFrame:
+    return verified.withColumn("part", F.explode(listed)).selectExpr(
+        *_PAIR, "start + part.start AS start", "start + part.end AS end", f"part.{field}"
+    )
+
+
+def _with_later_holders(
+    matches: DataFrame, windows: DataFrame, texts: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Add the matches with other holders of a signature than its first. No holder is left out.
+
+    Asking a few holders of each probe beforehand settles most of a large family in linear work.
+    """
+    regions = with_excerpts(materialize(_unsettled_regions(windows, matches)), texts)
+    # Fully repeated rows each answer a request.
+    regions = materialize(regions.distinct())
+    tokens = map_slices(F.col("excerpt"), "tokens array<long>, plain int", lambda: search.shingles)
+    shingles = with_fields(regions, tokens).select(
+        *_REGION, "plain", F.posexplode("tokens").alias("rank", "signature")
+    )
+    holders = materialize(_with_sources(materialize(shingles)))
+    known = (
+        holders.where(_ACROSS_DOCUMENTS)
+        .groupBy(_REGION)
+        .agg(F.collect_list(F.struct("rank", "n")).alias("known"))
+    )
+    regions = materialize(regions.join(known, _REGION))
+    drawn = F.pmod(F.xxhash64(*_DOCUMENT), 1 << 32) / (1 << 32) * F.col("n") < _HOLDERS_ASKED_FIRST
+    tried = None
+    for asked in (holders.where(drawn | ~F.expr(_ACROSS_DOCUMENTS)), holders):
+        probes = materialize(_probes(regions, matches, search))
+        if probes.isEmpty():
+            break
+        candidates = _probed_candidates(probes, asked)
+        tried = materialize(candidates if tried is None else candidates.subtract(tried))
+        verified = _verified(tried, texts, search)
+        matches = matches.union(materialize(_parts(verified, "found", "similarity")))
+    return matches
+
+
+def _unsettled_regions(windows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The joined windows of each signature with three or more, unless all later ones are cut."""
+    crowded = _with_sources(windows, fewest=3).join(_cut_passages(matches), _DOCUMENT, "left")
+    is_cut = "exists(passages, one -> one.start <= start AND one.end >= end)"
+    is_open = f"({_ACROSS_DOCUMENTS}) AND {is_cut} IS NOT TRUE"
+    crowded = materialize(crowded.selectExpr(*_REGION, "signature", "n", f"{is_open} AS open"))
+    unsettled = Lookup.build(crowded.where("open").select("signature", "n").distinct(), "signature")
+    members = attach(crowded.drop("n"), unsettled.counting("n"), how="left_semi")
+    return _joined(members, *_DOCUMENT)
+
+
+def _joined(spans: DataFrame, *key: str) -> DataFrame:
+    """One span for all those of a key that overlap."""
+    along = Window.partitionBy(*key).orderBy("start", "end")
+    return (
+        _number_stretches(spans, along, F.lit(False))
+        .groupBy(*key, "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("stretch")
+    )
+
+
+def _probes(regions: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Ranges that could still gain a match, with each token whose holders they have to meet."""
+    cut = F.expr("""transform(coalesce(passages, array()),
+        one -> struct(one.start - start AS start, one.end - start AS end)) AS cut""")
+    schema = "probes array<struct<tokens array<long>, start int, end int, width int>>"
+    outcome = map_slices(F.struct("excerpt", "known", cut), schema, lambda: search.probes)
+    probed = with_fields(regions.join(_cut_passages(matches), _DOCUMENT, "left"), outcome)
+    return probed.withColumn("part", F.explode("probes")).selectExpr(
+        *_DOCUMENT,
+        "start + part.start AS start",
+        "start + part.end AS end",
+        "part.width",
+        "explode(part.tokens) AS signature",
+    )
+
+
+def _probed_candidates(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Pair each probing range once with every earlier region that holds one of its probes."""
+    sources = holders.select("signature", "plain", *_REGION)
+    paired = (
+        probes.join(sources.toDF("signature", "plain", *_SOURCE_REGION), "signature")
+        .where("width IS NULL OR plain < width")
+        .where("source_id < doc_id OR (source_id = doc_id AND source_version < version)")
+        .select(*_REGION, *_SOURCE_REGION)
+        .distinct()
+    )
+    return _joined(paired, *_DOCUMENT, *_SOURCE_REGION).withColumn("stretch", F.col("source_start"))
+
+
 def _by_document(matches: DataFrame) -> DataFrame:
-    """Each document's disjoint repeated passages in order, and how often it was the source."""
+    """Each document's repeated passages, and how often it was the source."""
+    sources = matches.select(_PAIR).distinct().groupBy("source_id", "source_version").count()
+    return _cut_passages(matches).join(sources.toDF(*_DOCUMENT, "times_copied"), _DOCUMENT, "full")
+
+
+def _cut_passages(matches: DataFrame) -> DataFrame:
+    """Each document's disjoint repeated passages in order."""
     along = Window.partitionBy(_DOCUMENT).orderBy("start", "end")
-    passages = (
+    return (
         _number_stretches(matches, along, F.lit(False))
         .groupBy(*_DOCUMENT, "stretch")
         .agg(
@@ -229,8 +327,6 @@ def _by_document(matches: DataFrame) -> DataFrame:
         .groupBy(_DOCUMENT)
         .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
     )
-    sources = matches.select(_PAIR).distinct().groupBy("source_id", "source_version").count()
-    return passages.join(sources.toDF(*_DOCUMENT, "times_copied"), _DOCUMENT, "full")
 
 
 def _cut_out(rows: DataFrame) -> DataFrame:

@@ -179,6 +179,30 @@ def test_exact_repeats_are_found_whatever_else_shares_their_signatures(spark):
     assert_whole_and_sound(rows, texts)
 
 
+def test_near_repeats_are_found_behind_any_number_of_holders_that_do_not_match(spark):
+    def signatures(*texts: str) -> set[int]:
+        return set(PassageSearch().windows(pa.array(texts))["signature"].to_pylist())
+
+    decoys, originals, copies = [], [], []
+    for number in range(12):
+        # Made up: pieces of 38 words own the passage's signatures but are too short to match it.
+        words = prose(("passage", number), 50).split()
+        original, copy = " ".join(words), " ".join([*words[:25], "changed", *words[26:]])
+        pieces = [" ".join(words[n % 13 : n % 13 + 38]) for n in range(52)]
+        pieces = [f"{own} {prose((number, n), 12)}" for n, own in enumerate(pieces)]
+        if (common := signatures(original) & signatures(copy)) and common <= signatures(*pieces):
+            decoys += pieces
+            originals.append(original)
+            copies.append(copy)
+    assert len(copies) >= 8
+    texts = decoys + originals + copies
+    rows = corpus.by_id(drop_repeated_passages(corpus.documents(spark, texts)))
+    assert [row.text for row in rows] == decoys + originals + [""] * len(copies)
+    for row in rows[-len(copies) :]:
+        [passage] = row.passages
+        assert (passage.source_id, passage.similarity) == (row.doc_id - len(copies), 41 / 51)
+
+
 def test_the_excerpts_of_a_much_copied_source_are_shared_among_the_tasks(spark):
     texts = [prose(number, 100) for number in range(50)]
     docs = corpus.documents(spark, texts).selectExpr("*", "0 AS version")
