@@ -4,11 +4,13 @@ Unlabelled text is a mixture of good documents, in the share ``prior``, and poor
 on poor text can be estimated without a single poor example: the loss on unlabelled text, less
 ``prior`` times that on trusted text. Training minimises this unbiased risk and keeps its second
 term from going negative (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
-Estimator", 2017). The prior comes from the same two samples (Garg et al., "Mixture Proportion
+Estimator", 2017). The prior comes from the same two sets of rows (Garg et al., "Mixture Proportion
 Estimation and PU Learning", 2021).
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from reelfit.llm.batches import map_slices
 from reelfit.llm.columns import text_or_empty, with_fields
 from reelfit.llm.text_features import N_FEATURES, text_features
-from reelfit.llm.training import feature_matrix, first_tickets, fit_logistic, sigmoid, thinned
+from reelfit.llm.training import feature_matrix, first_tickets, sigmoid, thinned
+from reelfit.llm.words import combine_hashes
 from reelfit.runtime.scratch import materialize, scratch_scope
 
 # A feature enters as ramps that start so many deviations from its typical value, on either side.
@@ -26,6 +29,11 @@ _RAMP_STARTS = np.array([0.0, 1.0, 2.0])
 _STEPS = 400
 _STEP_SIZE = 0.05
 _WEIGHT_DECAY = 1e-4
+_STEPS_PER_PASS = 20
+_NEWTON_STEPS = 25
+
+# Takes a function that sums a vector over some feature rows; gives its sum over the corpus.
+Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,25 +53,29 @@ class QualityModel:
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``trusted`` are known to be good.
 
-    The features of at most ``max_rows`` trusted documents, and of as many drawn from all, are
-    collected. Null, repeated and unknown ids in ``trusted`` do no harm. If no document is trusted,
-    nothing can be learned and every score is one half.
+    The prior and the risk are summed over the stored features of all documents. Those of at most
+    ``max_rows`` trusted ones are collected, and as many drawn from all to guide the search. Null,
+    repeated and unknown ids in ``trusted`` do no harm. If no document is trusted, nothing can be
+    learned and every score is one half.
     """
     ids = thinned(trusted.select("doc_id").distinct(), max_rows, "doc_id")
-    chosen = F.broadcast(first_tickets(ids, max_rows).selectExpr("doc_id", "true AS trusted"))
-    texts = docs.select("doc_id", "text")
-    sampled = (
-        thinned(texts, max_rows, "doc_id", F.octet_length("text"))
-        .withColumn("trusted", F.lit(False))
-        .unionByName(texts.join(chosen, "doc_id").withColumn("ticket", F.lit(0.0)))
-    )
+    chosen = F.broadcast(first_tickets(ids, max_rows).select("doc_id"))
     described = map_slices(text_or_empty(), "features array<double>", lambda: _feature_rows)
-    stored = materialize(with_fields(sampled, described).select("ticket", "trusted", "features"))
-    positives, unlabelled = (
-        feature_matrix(first_tickets(stored.where(part), max_rows).toArrow(), N_FEATURES)
-        for part in ("trusted", "NOT trusted")
+    stored = materialize(
+        with_fields(docs.select("doc_id", "text"), described).select(
+            "doc_id", F.octet_length("text").alias("n_bytes"), "features"
+        )
+    )
+    positives, sample = (
+        feature_matrix(first_tickets(rows["ticket", "features"], max_rows).toArrow(), N_FEATURES)
+        for rows in (
+            stored.join(chosen, "doc_id").withColumn("ticket", F.lit(0.0)),
+            thinned(stored, max_rows, "doc_id", "n_bytes"),
+        )
     )
-    return fit_on_features(positives, unlabelled)
+    if len(sample) == stored.count():
+        return fit_on_features(positives, sample)
+    return fit_on_features(positives, sample, partial(_total, stored.select("features")))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -78,54 +90,86 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_fields(docs, map_slices(text_or_empty(), "score double", lambda: step))
 
 
-def fit_on_features(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+def fit_on_features(
+    positives: np.ndarray, unlabelled: np.ndarray, total: Total | None = None
+) -> QualityModel:
     """Estimate the prior, then minimise the non-negative risk.
 
+    If ``unlabelled`` is only a sample, ``total`` sums over all the rows that it was drawn from.
+
     Too low a prior only scales the scores of good text down, but too high a one lifts poor text.
-    So the risk is taken at the lower end of what the two samples allow.
+    So the risk is taken at the lower end of what the rows allow.
     """
     if not len(positives) or not len(unlabelled):
         centre, scale = np.zeros(positives.shape[1]), np.ones(positives.shape[1])
         return QualityModel(centre, scale, np.zeros(_ramps(positives, centre, scale).shape[1]), 0.5)
+    total = total or (lambda summed: summed(unlabelled))
     centre = np.median(positives, axis=0)
-    scale = np.maximum(np.maximum(unlabelled.std(axis=0), 3 * positives.std(axis=0)), 0.01)
-    positives, unlabelled = (_ramps(rows, centre, scale) for rows in (positives, unlabelled))
-    prior = estimate_prior(positives, unlabelled)
-    cautious = prior / (1 + _sampling_error(positives, unlabelled))
-    return QualityModel(centre, scale, minimise_risk(positives, unlabelled, cautious), prior)
+    count, linear, square = total(
+        lambda rows: np.concatenate([((rows - centre) ** power).sum(axis=0) for power in range(3)])
+    ).reshape(3, -1)
+    spread = np.sqrt(np.maximum(square / count - (linear / count) ** 2, 0))
+    scale = np.maximum(np.maximum(spread, 3 * positives.std(axis=0)), 0.01)
+
+    def total_of_ramps(summed: Callable) -> np.ndarray:
+        return total(lambda rows: summed(_ramps(rows, centre, scale)))
 
+    known, sample = (_ramps(rows, centre, scale) for rows in (positives, unlabelled))
+    prior = estimate_prior(known, sample, total_of_ramps)
+    cautious = prior / (1 + _sampling_error(len(known), count[0]))
+    weights = minimise_risk(known, sample, total_of_ramps, cautious)
+    return QualityModel(centre, scale, weights, prior)
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows, by best-bin estimation.
 
-    Rows are scored by a model that tells the two samples apart and has not seen them. Above a
+def estimate_prior(positives: np.ndarray, sample: np.ndarray, total: Total) -> float:
+    """The share of positives among all unlabelled rows, by best-bin estimation.
+
+    Rows are scored by a model that tells the two kinds apart and has not seen them. Above a
     score that hardly any negative reaches, the unlabelled share is the prior times the positive
     share. The cut with the lowest upper confidence bound on that ratio is used.
     """
-    inputs = np.concatenate([positives, unlabelled])
-    is_positive = np.arange(len(inputs)) < len(positives)
-    scores = np.empty(len(inputs))
-    for fold in (np.arange(len(inputs)) % 2 == half for half in (0, 1)):
-        scores[fold] = inputs[fold] @ fit_logistic(inputs[~fold], is_positive[~fold], penalty=1.0)
-
-    cuts = np.unique(scores[is_positive])
-    above, above_unlabelled = (
-        1 - np.searchsorted(np.sort(own), cuts) / len(own)
-        for own in (scores[is_positive], scores[~is_positive])
-    )
-    best = np.argmin((above_unlabelled + _sampling_error(positives, unlabelled)) / above)
+
+    def over_unlabelled(summed: Callable) -> np.ndarray:
+        # Collected rows alternate between the halves; the others have no order and go by a hash.
+        def hashed(rows: np.ndarray) -> np.ndarray:
+            return summed(rows, _hashed_halves(rows))
+
+        return total(hashed) - hashed(sample) + summed(sample, _alternating_halves(sample))
+
+    def scores(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        return (rows * models[1 - halves]).sum(axis=1)
+
+    def histogram(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        bins = np.searchsorted(cuts, scores(rows, halves), side="right")
+        return np.bincount(bins, minlength=len(cuts) + 1)
+
+    models = _tell_apart(positives, over_unlabelled, len(sample))
+    cuts = np.unique(scores(positives, _alternating_halves(positives)))
+    known = histogram(positives, _alternating_halves(positives))
+    unlabelled = over_unlabelled(histogram)
+    above, above_unlabelled = (1 - np.cumsum(own)[:-1] / own.sum() for own in (known, unlabelled))
+    best = np.argmin((above_unlabelled + _sampling_error(known.sum(), unlabelled.sum())) / above)
     return float(min(above_unlabelled[best] / above[best], 1.0))
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Adam on the logistic loss. While the risk on negatives is below zero, a step raises it."""
+def minimise_risk(
+    positives: np.ndarray, sample: np.ndarray, total: Total, prior: float
+) -> np.ndarray:
+    """Adam on the logistic loss. While the risk on negatives is below zero, a step raises it.
+
+    The unlabelled loss and its slope are summed over all rows at intervals. In between, the sample
+    supplies only their change since the last pass, which vanishes as the weights settle (the
+    variance reduction of Johnson and Zhang, 2013).
+    """
     weights, mean, square = np.zeros((3, positives.shape[1]))
     for step in range(1, _STEPS + 1):
-        on_positives, on_unlabelled = positives @ weights, unlabelled @ weights
-        negative_risk = (
-            np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positives).mean()
-        )
-        negative_slope = sigmoid(on_unlabelled) @ unlabelled / len(unlabelled)
+        on_sample = _loss_sums(sample, weights) / len(sample)
+        if (step - 1) % _STEPS_PER_PASS == 0:
+            on_all = total(partial(_loss_sums, weights=weights))
+            correction = on_all / on_all[0] - on_sample
+        on_positives, unlabelled = positives @ weights, on_sample + correction
+        negative_risk = unlabelled[1] - prior * np.logaddexp(0, on_positives).mean()
+        negative_slope = unlabelled[2:]
         negative_slope -= prior * sigmoid(on_positives) @ positives / len(positives)
         positive_slope = -prior * sigmoid(-on_positives) @ positives / len(positives)
         slope = positive_slope + negative_slope if negative_risk >= 0 else -negative_slope
@@ -137,9 +181,64 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
     return weights
 
 
-def _sampling_error(*samples: np.ndarray) -> float:
-    """How far shares in these samples may be off together (Dvoretzky-Kiefer-Wolfowitz, at 95%)."""
-    return sum(np.sqrt(np.log(2 / 0.05) / (2 * len(rows))) for rows in samples)
+def _tell_apart(positives: np.ndarray, over_unlabelled: Callable, weight: int) -> np.ndarray:
+    """For each half of the rows, a ridge-penalised logistic regression by Newton's method.
+
+    The unlabelled rows together count ``weight``, so that they do not drown the positives.
+    """
+    models = np.zeros((2, positives.shape[1]))
+
+    def derivatives(rows: np.ndarray, halves: np.ndarray, target: int = 0) -> np.ndarray:
+        sums = []
+        for half, weights in enumerate(models):
+            own = rows[halves == half]
+            fitted = sigmoid(own @ weights)
+            sums += [(fitted - target) @ own, (own.T * (fitted * (1 - fitted))) @ own]
+        return np.append(len(rows), np.vstack(sums))
+
+    for _ in range(_NEWTON_STEPS):
+        unlabelled = over_unlabelled(derivatives)
+        sums = derivatives(positives, _alternating_halves(positives), 1)[1:]
+        sums += weight / unlabelled[0] * unlabelled[1:]
+        slopes, curvatures = np.split(sums.reshape(2, -1, models.shape[1]), [1], axis=1)
+        ridged = curvatures + np.eye(models.shape[1])
+        steps = np.linalg.solve(ridged, (slopes[:, 0] + models)[..., None])[..., 0]
+        models -= steps
+        if np.abs(steps).max() < 1e-6:
+            break
+    return models
+
+
+def _alternating_halves(rows: np.ndarray) -> np.ndarray:
+    return np.arange(len(rows)) % 2
+
+
+def _hashed_halves(rows: np.ndarray) -> np.ndarray:
+    return (combine_hashes((rows * (1 << 20)).astype(np.uint64).T) >> np.uint64(63)).astype(int)
+
+
+def _loss_sums(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of rows, their summed loss as negatives, and then its slope."""
+    margins = rows @ weights
+    return np.append([len(rows), np.logaddexp(0, margins).sum()], sigmoid(margins) @ rows)
+
+
+def _total(features: DataFrame, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum over all stored rows. Tasks' sums are added as decimals, so their order is immaterial."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (feature_matrix(pa.table(batch), N_FEATURES) for batch in batches)
+        sums = np.atleast_1d(sum(map(summed, parts), 0.0))
+        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+    sums = features.mapInArrow(in_task, "place long, value double").groupBy("place")
+    totals = sums.agg(F.expr("double(sum(cast(value AS decimal(38, 18)))) AS value"))
+    return totals.toArrow().sort_by("place")["value"].to_numpy()
+
+
+def _sampling_error(*sizes: float) -> float:
+    """How far shares in such samples may be off together (Dvoretzky-Kiefer-Wolfowitz, at 95%)."""
+    return sum(np.sqrt(np.log(2 / 0.05) / (2 * size)) for size in sizes)
 
 
 def _feature_rows(texts: pa.Array) -> dict:

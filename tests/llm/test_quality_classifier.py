@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelfit.llm.jobs import classify_quality
 from reelfit.llm.quality_classifier import fit_on_features, fit_quality_model, score_quality
 from reelfit.llm.tables import read_table
+from reelfit.llm.training import thinned
 from reelfit.runtime.session import small_table
 from tests.llm import corpus
 from tests.llm.corpus import prose
@@ -48,6 +49,19 @@ def test_unseen_texts_are_told_apart_and_odd_ones_get_a_score(spark):
     assert corpus.kept_clashing_columns(scored)
 
 
+def test_junk_outside_the_collected_rows_enters_the_prior_and_the_risk(spark):
+    # Made up: the poor texts are in capitals, and those that the draw would pick are left good.
+    texts = [prose(number, 60 + number % 90) for number in range(3000)]
+    draw = thinned(corpus.documents(spark, texts), 600, "doc_id", F.octet_length("text"))
+    poor = set(range(2000, 3000)) - {row.doc_id for row in draw.collect()}
+    texts = [text.upper() if number in poor else text for number, text in enumerate(texts)]
+    docs = corpus.documents(spark, texts)
+    model = fit_quality_model(docs, docs.where("doc_id < 600"), max_rows=600)
+    assert model.prior == pytest.approx(1 - len(poor) / 3000, abs=0.05)
+    rows = score_quality(docs, model).collect()
+    assert np.mean([(row.score < 0.5) == (row.doc_id in poor) for row in rows]) > 0.97
+
+
 def test_without_trusted_documents_every_score_is_one_half(spark):
     docs = corpus.documents(spark, ["some text", None], [None, None])
     for learned_from in (docs, docs.limit(0)):
