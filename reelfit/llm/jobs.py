@@ -9,20 +9,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm import bpe
+from reelfit.llm.alignment import Aligner
 from reelfit.llm.chat import pack_conversations, unpack_conversations
 from reelfit.llm.columns import text_or_empty, word_count
 from reelfit.llm.exact_dedup import mark_copies
 from reelfit.llm.minhash import MinHash
 from reelfit.llm.mixing import Recipe, cyclic_weights, plan_mix
 from reelfit.llm.near_dedup import mark_near_copies
+from reelfit.llm.packing import MAX_TOKENS, cut_pieces, place_pieces
 from reelfit.llm.passage_dedup import drop_repeated_passages
 from reelfit.llm.pii import find_personal_data, fit_span_model
 from reelfit.llm.pii_examples import invented_examples
 from reelfit.llm.quality_classifier import fit_quality_model, score_quality
 from reelfit.llm.quality_rules import judge_quality
+from reelfit.llm.search import Bm25, SignatureIndex
 from reelfit.llm.tables import read_table
 from reelfit.llm.url_filter import SiteRule, judge_urls
-from reelfit.llm.vocabulary import LOSSLESS_VOCABULARY, WORD_VOCABULARY, vocabulary_path
+from reelfit.llm.vocabulary import (
+    LOSSLESS_VOCABULARY,
+    PIECE_VOCABULARY,
+    WORD_VOCABULARY,
+    vocabulary_path,
+)
 from reelfit.runtime.scratch import materialize, scratch_scope
 from reelfit.sources.store import Store
 
@@ -169,5 +177,54 @@ def find_exact_copies(
     return Store(spark, output_dir).write("exact_copies", marked)
 
 
+@scratch_scope()
+def pack_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vocabulary_file: str | None = None,
+    max_tokens: int = MAX_TOKENS,
+) -> DataFrame:
+    """Each piece of a document, with a checksum of its ids and its place in a training sequence."""
+    vocabulary_file = vocabulary_file or vocabulary_path(LOSSLESS_VOCABULARY)
+    pieces = cut_pieces(_texts(spark, data_dir), vocabulary_file, max_tokens)
+    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return Store(spark, output_dir).write("packed_pieces", place_pieces(checked, max_tokens))
+
+
+@scratch_scope()
+def align_tokenizers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    a_file: str | None = None,
+    b_file: str | None = None,
+) -> DataFrame:
+    """How two tokenizers cut each document, and how common its linked ids are in the corpus."""
+    a_file = a_file or vocabulary_path(LOSSLESS_VOCABULARY)
+    aligner = Aligner(spark, a_file, b_file or vocabulary_path(PIECE_VOCABULARY))
+    groups = aligner.align(_texts(spark, data_dir), ["groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(groups.withColumn("groups_sha256", digest).drop("text", "groups"))
+    report = aligner.support(aligned, aligner.count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+    return Store(spark, output_dir).write("token_alignment", report)
+
+
+@scratch_scope()
+def search_benchmark(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 50,
+    ranking: Bm25 = Bm25(),
+) -> DataFrame:
+    """For each benchmark item, the documents that match its terms best, as leads to leaked text."""
+    index = SignatureIndex.build(_texts(spark, data_dir))
+    found = index.search(read_table(spark, data_dir, "benchmark"), k, ranking)
+    return Store(spark, output_dir).write("benchmark_matches", found)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

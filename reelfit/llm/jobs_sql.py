@@ -1,4 +1,4 @@
-"""What the deduplication jobs return, stated plainly in DuckDB's SQL for small tables."""
+"""What deduplication and search return, stated plainly in DuckDB's SQL for small tables."""
 
 _LOWERED = """
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
@@ -41,3 +41,28 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BEST_MATCHES = f"""
+WITH
+postings AS (SELECT doc_id, term, count(*) AS tf
+             FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY doc_id, term),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+totals AS (SELECT count(*) AS n_documents, sum(n) AS n_terms FROM lengths),
+norms AS (SELECT doc_id, 50 + (50 * n * n_documents) // n_terms AS norm FROM lengths, totals),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, n_documents),
+asked AS (SELECT DISTINCT * FROM (SELECT item_id, {_TERMS} FROM benchmark)),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(weight * ((1000000000 * tf) // (1000 * tf + 20 * norm)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY item_id, doc_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

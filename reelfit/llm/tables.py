@@ -6,5 +6,5 @@ from reelfit.runtime.files import Location
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``conversations``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
     return (Location(spark, data_dir) / f"{name}.parquet").read_table()

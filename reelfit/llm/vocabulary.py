@@ -14,6 +14,7 @@ from reelfit.llm.word_splitting import byte_alphabet, plain_byte_tables
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_VOCABULARY = "word_bpe_49k.json"
 LOSSLESS_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 # Text preparation that never looks across white space, so that a text may be cut there first.
 _LOCAL_STEPS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "Replace", "Split", "ByteLevel"}
