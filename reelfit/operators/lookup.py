@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from reelfit.operators.skew import HotKeys, key_hash, salt_source
+from reelfit.operators.skew import HotKeys, has_fixed_order, key_hash, with_row_number
 from reelfit.runtime.files import Location
 from reelfit.runtime.scratch import materialize_measuring
 from reelfit.runtime.session import shuffle_partitions
@@ -26,6 +26,7 @@ _KEYS_PER_WORD = 6
 _MOST_KEYS_PER_WORD = 40
 _SLOT_BYTES = 8
 _SUMMARY_FILE = "_lookup.json"
+_ROW_NUMBER = "_row_number"
 
 
 class Lookup:
@@ -102,16 +103,19 @@ class Lookup:
 
 
 def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
-    """Join each lookup to ``facts`` in turn; ``how`` is left, inner, left_semi or left_anti."""
-    joined, large = facts, [lookup for lookup in lookups if not lookup.is_small]
-    if large:
-        # Taken before any join, while the rows may still be in the order of their files.
-        joined = facts.withColumn("_source", salt_source(facts, large[0].key))
+    """Join each lookup to ``facts`` in turn; ``how`` is left, inner, left_semi or left_anti.
+
+    The rows of a hot key are spread evenly, even if they are exact copies in a single partition.
+    """
+    joined = facts
+    if not all(lookup.is_small for lookup in lookups) and has_fixed_order(facts):
+        # Before any join, numbering the rows needs no sort.
+        joined = with_row_number(facts, _ROW_NUMBER)
     for lookup in lookups:
         # Sampling the rows before any join spares running the earlier joins twice.
         has_key = set(lookup.key) <= set(facts.columns)
         joined = _join(joined, lookup, how, sample_from=facts if has_key else joined)
-    return joined.drop("_source") if large else joined
+    return joined.drop(_ROW_NUMBER)
 
 
 def screened(facts: DataFrame, lookup: Lookup) -> DataFrame:
@@ -148,8 +152,9 @@ def _join(facts: DataFrame, lookup: Lookup, how: str, sample_from: DataFrame) ->
         hot = HotKeys.sampled(sample_from, key) if hot is None else hot
         table = lookup.for_shuffle(hot)
         if hot:
-            facts = hot.salted(facts, F.hash("_source", salt_source(facts, key)))
-            key = (*key, "_salt")
+            if _ROW_NUMBER not in facts.columns:
+                facts = with_row_number(facts, _ROW_NUMBER)
+            facts, key = hot.salted(facts, _ROW_NUMBER), (*key, "_salt")
 
     renamed = {column: f"_lookup_{column}" for column in key}
     equals = "<=>" if lookup.measured["_null_keys"] else "="

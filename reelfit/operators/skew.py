@@ -56,11 +56,15 @@ class HotKeys:
     def __len__(self) -> int:
         return len(self._pieces)
 
-    def salted(self, rows: DataFrame, source: Column | None = None) -> DataFrame:
-        """Add ``_salt``: the piece of its key that a row belongs to, and 0 for all other keys."""
-        source = salt_source(rows, self.key) if source is None else source
-        sized = self._with_pieces(rows.withColumn("_salt", source))
-        return sized.withColumn("_salt", F.pmod("_salt", "_n_pieces")).drop("_n_pieces")
+    def salted(self, rows: DataFrame, number: str | None = None) -> DataFrame:
+        """Add ``_salt``: the piece of its key that a row belongs to, and 0 for all other keys.
+
+        ``number`` names a column from :func:`with_row_number`, if the rows have one already.
+        """
+        if number is None:
+            rows, number = with_row_number(rows, "_salt"), "_salt"
+        sized = self._with_pieces(rows)
+        return sized.withColumn("_salt", F.pmod(F.hash(number), "_n_pieces")).drop("_n_pieces")
 
     def replicated(self, table: DataFrame) -> DataFrame:
         """Repeat a hot key's row for each ``_salt`` that :meth:`salted` can give."""
@@ -98,17 +102,16 @@ def has_fixed_order(rows: DataFrame) -> bool:
     return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _ORDER_KEEPING_STEPS
 
 
-def salt_source(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A number that varies among the rows of one key, and is the same when a task is retried.
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Give every row a number of its own, exact copies included, that a retried task repeats.
 
-    Rows that come straight from files arrive in a fixed order, so their running number can be
-    used, which parts even exact copies. Behind a shuffle the order is not fixed. There the
-    partition and another id column have to do, and an earlier salt has spread the copies already.
+    Rows that come straight from files arrive in a fixed order and are simply counted. Behind a
+    shuffle only the content of a partition is fixed, so the task first sorts it by content. That
+    leaves the order of exact copies open, and it need not be known: whichever copy gets whichever
+    number, the same numbered rows come out.
     """
-    if has_fixed_order(rows):
-        return F.hash(F.monotonically_increasing_id())
-    other_ids = [column for column in _whole_number_columns(rows) if column not in key]
-    return F.hash(F.spark_partition_id(), *other_ids[:1])
+    ordered = rows if has_fixed_order(rows) else rows.sortWithinPartitions(*_content_order(rows))
+    return ordered.withColumn(name, F.monotonically_increasing_id())
 
 
 def cluster_by(rows: DataFrame, *key: str, sample_from: DataFrame | None = None) -> DataFrame:
@@ -162,6 +165,22 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     return scattered.selectExpr("*", numbers).drop("_start")
 
 
+def _content_order(rows: DataFrame) -> list[Column]:
+    """A total order on the distinct rows that is nearly always decided by one hash.
+
+    Doubles are compared, not hashed. One that is recomputed with another last bit thus keeps its
+    place, where a hash would move it and renumber all the rows in between.
+    """
+    exact, others = [], []
+    for field in rows.schema:
+        column = F.col(f"`{field.name.replace('`', '``')}`")
+        kinds = set(re.findall(r"\w+", field.dataType.json()))
+        comparable = F.to_json(F.struct(column)) if kinds & {"map", "variant"} else column
+        (others if kinds & {"float", "double"} else exact).append(comparable)
+    # The hash skips nulls, so it cannot tell (1, null) from (null, 1).
+    return [F.xxhash64(F.lit(0), *exact), *exact, *others]
+
+
 def _whole_number_columns(rows: DataFrame) -> list[str]:
     """The columns that may route a row. A recomputed double can differ in its last bit."""
     return [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]

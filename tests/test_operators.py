@@ -12,7 +12,13 @@ from reelfit.operators.components import component_sizes
 from reelfit.operators.lookup import BROADCAST_SETTING, Lookup, attach, screened
 from reelfit.operators.order_statistics import Population, select_ranks
 from reelfit.operators.ranking import top_k, top_k_per_group, with_position, with_running_total
-from reelfit.operators.skew import HotKeys, cluster_by, explode_range, in_sketch_tasks, salt_source
+from reelfit.operators.skew import (
+    HotKeys,
+    cluster_by,
+    explode_range,
+    in_sketch_tasks,
+    with_row_number,
+)
 from reelfit.plans.quality import rating_graph_components
 from reelfit.runtime.session import session_settings, small_table
 from tests import brute_force
@@ -59,13 +65,55 @@ def test_every_one_of_hundreds_of_hot_keys_is_split(spark, no_broadcasts):
         assert largest_share(attach(rows, counts)) < 2 / 300
 
 
-def test_row_numbers_salt_only_rows_whose_order_a_retry_repeats(spark, skewed):
-    assert "monotonically" in str(salt_source(skewed.where("key > 1"), ["key"]))
+def test_rows_are_numbered_as_they_come_only_if_a_retry_repeats_their_order(spark, skewed):
+    assert "Sort [xxhash64" not in physical_plan(with_row_number(skewed.where("key > 1"), "n"))
     for shuffled in (skewed.repartition(3), skewed.distinct(), skewed.join(skewed, "key")):
-        assert "monotonically" not in str(salt_source(shuffled, ["key"]))
+        assert "Sort [xxhash64" in physical_plan(with_row_number(shuffled, "n").repartition("n"))
     assert not HotKeys.sampled(spark.range(100_000), ["id"])
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_flood_of_exact_copies_in_one_shuffle_partition_is_spread(spark, no_broadcasts, how):
+    rows = spark.range(90_000).selectExpr(
+        *(f"if(id % 3 = 0, 7, id % {n}) AS {name}" for name, n in (("a", 997), ("b", 991))),
+        "if(id % 3 = 0, 4.5, id / 7) AS stars",
+    )
+    flood = rows.repartition("a", "b")
+    by_a, by_b = (spark.range(1000).selectExpr(f"id AS {key}", f"id AS of_{key}") for key in "ab")
+    joined = attach(flood, Lookup.build(by_a, "a"), Lookup.build(by_b, "b"), how=how)
+    assert largest_share(flood) > 1 / 3
+    assert largest_share(joined) < 0.2 and largest_share(cluster_by(flood, "a")) < 0.2
+    assert physical_plan(joined).count("Sort [xxhash64") == 1
+    expected = rows.join(by_a, "a", how).join(by_b, "b", how)
+    assert_same_rows(joined, expected.select(joined.columns))
+
+
+def test_a_retry_that_gets_its_rows_in_another_order_numbers_them_alike(spark):
+    rows = spark.range(3000).selectExpr(
+        "id",
+        "if(id % 2 = 0, 1, NULL) AS `a.b`",
+        "if(id % 2 = 0, NULL, 1) AS c",
+        "map('k', id % 3) AS settings",
+        "array(id % 5 / 10) AS factors",
+        "id % 7 / 10 AS total",
+    )
+
+    def attempt(seed: int) -> Counter:
+        # A sum that is recomputed can also differ in its last bits.
+        arriving = rows.repartition(1).sortWithinPartitions(F.hash("id", F.lit(seed)))
+        noisy = arriving.withColumn("total", F.col("total") + F.rand(seed) * 1e-15).drop("id")
+        numbered = with_row_number(noisy, "n").withColumn("total", F.round("total", 9))
+        return Counter(map(str, numbered.collect()))
+
+    assert attempt(1) == attempt(2) and len(attempt(1)) == 3000
+
+
+def test_rows_without_a_hot_key_are_not_sorted(spark, no_broadcasts):
+    rows = spark.range(50_000).selectExpr("id AS key").repartition(3)
+    table = Lookup.build(spark.range(1000).selectExpr("id AS key"), "key")
+    assert "Sort" not in physical_plan(attach(rows, table))
+
+
 def test_sketching_tasks_grow_with_the_input_whatever_the_cores(spark):
     scans = [spark.range(0, 10**6, 1, n_splits) for n_splits in (3, 400, 10_000)]
     assert [in_sketch_tasks(scan, scan).rdd.getNumPartitions() for scan in scans] == [3, 160, 800]
