@@ -48,15 +48,20 @@ def digest(seed: int) -> Column:
     return F.expr(f"md5(concat('{int(seed)}:', {identity}))")
 
 
-def _digest_prefix(seed: int, digits: int) -> Column:
-    return F.conv(F.substring(digest(seed), 1, digits), 16, 10).cast("long")
+def digest_below(digests: Column, share: float) -> Column:
+    """Whether a digest is among the lowest ``share`` of all there can be, give or take 2**-32."""
+    return digests < f"{int(share * 16**8):08x}" if share < 1 else F.lit(True)
 
 
-def ticket(seed: int) -> Column:
-    """The start of :func:`digest` as a number in [0, 1), which sorts the same way."""
-    return _digest_prefix(seed, _TICKET_DIGITS) / float(16**_TICKET_DIGITS)
+def ticket(digests: Column) -> Column:
+    """The start of a digest as a number in [0, 1), which sorts the same way."""
+    return _prefix(digests, _TICKET_DIGITS) / float(16**_TICKET_DIGITS)
 
 
 def fold(seed: int, n_folds: int) -> Column:
     """A repeatable fold number from 0. Copies of a rating share their fold."""
-    return (_digest_prefix(seed, 8) % n_folds).cast("int")
+    return (_prefix(digest(seed), 8) % n_folds).cast("int")
+
+
+def _prefix(digests: Column, digits: int) -> Column:
+    return F.conv(F.substring(digests, 1, digits), 16, 10).cast("long")

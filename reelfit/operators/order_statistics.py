@@ -22,12 +22,14 @@ CELLS_PER_PASS = 1 << 16
 class Population(NamedTuple):
     """The rows that meet an SQL condition, and where to look first for the wanted values.
 
-    A wrong guess for ``low`` and ``high`` costs another pass and changes no answer.
+    A wrong guess for ``low`` and ``high`` costs another pass and changes no answer. The rows may
+    be just the lowest of a population of a known ``size``; ranks beyond them get no answer.
     """
 
     condition: str
     low: float
     high: float
+    size: int | None = None
 
 
 class RankedValue(NamedTuple):
@@ -64,11 +66,13 @@ def select_ranks(
     ``ranks_for`` turns the size of a non-empty population into the wanted ranks, from 1.
     """
     histograms = _histograms(rows, column, populations, n_cells)
-    selections = [Selection(sum(cell.n for cell in cells), {}) for cells in histograms]
-    searches = [
-        _Search(population, 0, ranks_for(size) if size else (), found)
-        for population, (size, found) in zip(populations, selections)
-    ]
+    selections, searches = [], []
+    for population, cells in zip(populations, histograms):
+        n_rows = sum(cell.n for cell in cells)
+        size, found = population.size or n_rows, {}
+        ranks = [rank for rank in ranks_for(size) if rank <= n_rows] if n_rows else []
+        selections.append(Selection(size, found))
+        searches.append(_Search(population, 0, ranks, found))
     while searches := [
         narrower
         for search, cells in zip(searches, histograms)
@@ -102,7 +106,7 @@ def _histograms(
 ) -> list[list[Row]]:
     """Each population's non-empty cells in order. Two end cells take the values out of range."""
     membership, places = [], []
-    for number, (condition, low, high) in enumerate(populations):
+    for number, (condition, low, high, _) in enumerate(populations):
         membership.append(f"WHEN {condition} THEN {number}")
         place = f"(`{column}` - {sql_double(low)}) / {sql_double(high - low)}"
         places.append(f"WHEN {number} THEN {place}")

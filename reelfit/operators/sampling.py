@@ -3,6 +3,10 @@
 Every rating holds a ticket derived from its content and a seed. A band's sample is its lowest
 tickets. Instead of sorting the band, the last winning ticket is looked up by rank, after which
 drawing is a plain filter. The result does not depend on partitioning or row order.
+
+Tickets are uniform, so only those a little above the drawn share can win. The cut-offs are found
+from this shortlist alone, and the log is not copied for them. Should a band's shortlist not fill
+its quota, as a flood of copies can bring about, all of that band's ratings are added to it.
 """
 
 from __future__ import annotations
@@ -11,18 +15,21 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import sql_array, sql_double
-from reelfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING, digest, ticket
+from reelfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING, digest, digest_below, ticket
 from reelfit.operators.order_statistics import Population, RankedValue, Selection, select_ranks
 from reelfit.operators.ranking import with_running_total
 from reelfit.operators.skew import explode_range, spread
-from reelfit.runtime.scratch import materialize, materialize_measuring
+from reelfit.runtime.scratch import materialize, observed
 
+_IDENTITY = ("user_id", "movie_id", "ts")
 _QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 _HALF_STEPS = tuple(half / 2 for half in range(1, 11))
+# The shortlist is this many times the drawn share.
+_SHORTLIST_FACTOR = 1.2
 
 
 def share_of(count: int, fraction: float) -> int:
@@ -45,6 +52,9 @@ class Draw:
     def ticket_column(self) -> str:
         return f"_ticket_{self.seed}"
 
+    def shortlists(self, digests: Column) -> Column:
+        return digest_below(digests, _SHORTLIST_FACTOR * self.fraction)
+
     def quota(self, band_size: int) -> int:
         return share_of(band_size, self.fraction)
 
@@ -73,12 +83,15 @@ class Tally:
     counts: tuple[int, ...]
 
     @classmethod
-    def while_storing(cls, ratings: DataFrame, counted: str = "true") -> tuple[DataFrame, Tally]:
-        """Store ``ratings`` and tally those that meet an SQL condition."""
+    def while_storing(
+        cls, ratings: DataFrame, counted: str = "true", stored: str = "true"
+    ) -> tuple[DataFrame, Tally]:
+        """In one pass, tally the ratings that meet one SQL condition and store those of another."""
         tests = [f"rating {sign} {step}D" for step in _HALF_STEPS for sign in ("<", "<=")]
         counts = {f"n{at}": f"count_if({test} AND {counted})" for at, test in enumerate(tests)}
-        stored, measured = materialize_measuring(ratings, **counts)
-        return stored, cls(tuple(measured[name] for name in counts))
+        watched, observation = observed(ratings, **counts)
+        table, measured = materialize(watched.where(stored)), observation.get
+        return table, cls(tuple(measured[name] for name in counts))
 
     def __sub__(self, other: Tally) -> Tally:
         return Tally(tuple(own - less for own, less in zip(self.counts, other.counts)))
@@ -117,10 +130,26 @@ def quartile_bands(ratings: DataFrame, tally: Tally | None = None) -> Bands:
     return Bands(tuple(rows_up_to), tuple(end - start for start, end in zip(ends, ends[1:])))
 
 
-def with_tickets(ratings: DataFrame, *draws: Draw) -> tuple[DataFrame, Tally]:
-    """Store the ratings with their tickets, so that each is hashed only once, and tally them."""
-    tickets = {draw.ticket_column: ticket(draw.seed) for draw in draws}
-    return Tally.while_storing(spread(ratings, "user_id", "movie_id", "ts").withColumns(tickets))
+def with_shortlist(ratings: DataFrame, draw: Draw) -> tuple[DataFrame, Tally]:
+    """All ratings, with a ticket on the shortlisted ones, and their tally.
+
+    Only the shortlist is stored. The other ratings are picked from the log again whenever they
+    are read, which costs one hash each; a filter for drawn ratings does not touch them.
+    """
+    column = draw.ticket_column
+    shortlist, tally = Tally.while_storing(
+        _with_tickets(ratings, draw), stored=f"`{column}` IS NOT NULL"
+    )
+    others = spread(ratings, *_IDENTITY).where(~draw.shortlists(digest(draw.seed)))
+    return shortlist.unionByName(others, allowMissingColumns=True), tally
+
+
+def with_working_copy(ratings: DataFrame, *draws: Draw) -> tuple[DataFrame, Tally]:
+    """Like :func:`with_shortlist`, but all ratings are stored, so each is hashed only once.
+
+    This pays for a fit, which reads the undrawn ratings again and again.
+    """
+    return Tally.while_storing(_with_tickets(ratings, *draws))
 
 
 def stratified_draw(ratings: DataFrame, draw: Draw, tally: Tally | None = None) -> DataFrame:
@@ -129,36 +158,61 @@ def stratified_draw(ratings: DataFrame, draw: Draw, tally: Tally | None = None)
     Rows are taken in order of digest, then rating, then their remaining columns. Ratings that
     have their tickets already may bring their ``tally`` too.
     """
-    ticketed = ratings
+    ticketed, ticket_sql = ratings, f"`{draw.ticket_column}`"
     if draw.ticket_column not in ratings.columns:
-        ticketed, tally = with_tickets(ratings, draw)
-    ticket_sql = f"`{draw.ticket_column}`"
-    bands = quartile_bands(ticketed, tally)
-    populations = [
-        Population(f"{bands.sql} = {band}", *_likely_last_ticket(draw, size))
-        for band, size in enumerate(bands.sizes, start=1)
-    ]
-    selections = select_ranks(
-        ticketed, draw.ticket_column, populations, lambda size: [draw.quota(size)]
-    )
-
+        ticketed, tally = with_shortlist(ratings, draw)
+    bands = quartile_bands(ratings, tally)
     rows = ticketed.withColumn("band", F.expr(f"bigint({bands.sql})"))
-    decided, contested, last_tickets = rows, [], []
-    for band, (size, at_rank) in enumerate(selections, start=1):
-        last = at_rank.get(draw.quota(size))
-        last_tickets.append(sql_double(last.value if last else None))
-        if last and (places := draw.quota(size) - last.n_below) < last.n_equal:
-            tied = f"band = {band} AND {ticket_sql} = {sql_double(last.value)}"
+    last_winners = _last_winners(rows, draw, bands)
+    if short := [band for band, last in last_winners.items() if last is None]:
+        passed_over = F.isnull(F.col(ticket_sql)) & F.col("band").isin(short)
+        added = rows.where(passed_over).withColumn(draw.ticket_column, ticket(digest(draw.seed)))
+        rows = rows.where(~passed_over).unionByName(materialize(added))
+        last_winners = _last_winners(rows, draw, bands)
+
+    decided, contested, last_tickets = rows, [], [None] * len(bands.sizes)
+    for band, last in last_winners.items():
+        last_tickets[band - 1] = last.value
+        if (places := draw.quota(bands.sizes[band - 1]) - last.n_below) < last.n_equal:
+            tied = f"band = {band} AND {ticket_sql} <=> {sql_double(last.value)}"
             decided = decided.where(f"NOT ({tied})")
             contested.append(_break_tie(rows.where(tied), draw, places))
 
-    wins = F.expr(f"{ticket_sql} <= {sql_array(last_tickets)}[{bands.sql} - 1]")
+    cut_off = f"{sql_array(map(sql_double, last_tickets))}[{bands.sql} - 1]"
+    wins = F.expr(f"{ticket_sql} IS NOT NULL AND {ticket_sql} <= {cut_off}")
     flagged = decided.withColumn("drawn", wins)
     for tied_rows in contested:
         flagged = flagged.unionByName(tied_rows)
     return flagged.drop(draw.ticket_column)
 
 
+def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
+    """Add each draw's ticket, or null off its shortlist, which takes no room when stored."""
+    digests = {draw.ticket_column: digest(draw.seed) for draw in draws}
+    hashed = spread(ratings, *_IDENTITY).withColumns(digests)
+    own = {draw: F.col(f"`{draw.ticket_column}`") for draw in draws}
+    return hashed.withColumns(
+        {draw.ticket_column: F.when(draw.shortlists(own[draw]), ticket(own[draw])) for draw in own}
+    )
+
+
+def _last_winners(rows: DataFrame, draw: Draw, bands: Bands) -> dict[int, RankedValue | None]:
+    """For every band that has ratings, its last winning ticket, unless that is not listed."""
+    populations = {
+        band: Population(f"band = {band}", *_likely_last_ticket(draw, size), size)
+        for band, size in enumerate(bands.sizes, start=1)
+    }
+    listed = rows.where(f"`{draw.ticket_column}` IS NOT NULL")
+    selections = select_ranks(
+        listed, draw.ticket_column, list(populations.values()), lambda size: [draw.quota(size)]
+    )
+    return {
+        band: at_rank.get(draw.quota(size))
+        for band, (size, at_rank) in zip(populations, selections)
+        if size
+    }
+
+
 def _quartile_ranks(size: int) -> set[int]:
     places = [1 + (size - 1) * quartile for quartile in _QUARTILES]
     return {1, *map(math.floor, places), *map(math.ceil, places)}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.sampling import Draw, Tally, stratified_draw, with_tickets
+from reelfit.operators.sampling import Draw, Tally, stratified_draw, with_working_copy
 
 # Shares and seeds of the validation draw and the test draw.
 VALIDATION_DRAW = Draw(fraction=0.1, seed=1)
@@ -35,6 +35,7 @@ class Split:
     """
 
     def __init__(self, ratings: DataFrame, draw: Draw, tally: Tally | None = None):
+        self._ratings = ratings
         self.flagged = stratified_draw(ratings, draw, tally).drop("band")
 
     @property
@@ -67,12 +68,16 @@ class Split:
         return Tally.while_storing(checked.select(*drawn.columns, "missing"), "missing = 'none'")
 
     def _wholly_drawn(self) -> list[Lookup]:
-        """The users and the films with no undrawn row. They are far fewer than those with one."""
+        """The users and the films with no undrawn row. They are far fewer than those with one.
+
+        All rows are counted and the drawn ones taken off again, so no row has to be hashed.
+        """
         sides = "stack(2, true, user_id, false, movie_id) AS (is_user, id)"
-        flags = self.flagged.selectExpr(sides, "drawn").groupBy("is_user", "id")
-        both = Lookup.build(flags.agg(F.bool_and("drawn").alias("drawn")).where("drawn"), "id")
+        signed = self._ratings.selectExpr(sides, "1 AS n").union(self.drawn.selectExpr(sides, "-1"))
+        undrawn = signed.groupBy("is_user", "id").agg(F.sum("n").alias("n"))
+        both = Lookup.build(undrawn.where("n = 0").drop("n"), "id")
         return [
-            both.part(both.rows.where(own).selectExpr(f"id AS {side}_id", f"drawn AS _no_{side}"))
+            both.part(both.rows.where(own).selectExpr(f"id AS {side}_id", f"true AS _no_{side}"))
             for side, own in (("user", "is_user"), ("movie", "NOT is_user"))
         ]
 
@@ -96,6 +101,9 @@ class Experiment:
     ``test`` is exactly those ``drawn`` rows that a model of ``train`` can predict. Whatever
     scores them anyway can start from ``drawn``, or from ``flagged_dev``, which is dev with a
     boolean ``drawn``, and save the passes that pick out ``test``.
+
+    With a ``working_copy`` of the ratings, they are hashed once. Without, only the two shortlists
+    are stored, and every pass over ``dev`` or ``train`` hashes the ratings again.
     """
 
     def __init__(
@@ -103,9 +111,12 @@ class Experiment:
         ratings: DataFrame,
         validation_draw: Draw = VALIDATION_DRAW,
         test_draw: Draw = TEST_DRAW,
+        working_copy: bool = True,
     ):
-        ticketed, tally = with_tickets(ratings, validation_draw, test_draw)
-        holdout = Holdout(ticketed, validation_draw, tally)
+        tally = None
+        if working_copy:
+            ratings, tally = with_working_copy(ratings, validation_draw, test_draw)
+        holdout = Holdout(ratings, validation_draw, tally)
         self._inner = Split(holdout.dev, test_draw, holdout.dev_tally)
         self.dev = holdout.dev.drop(test_draw.ticket_column)
         self.validation = holdout.validation.drop(test_draw.ticket_column)

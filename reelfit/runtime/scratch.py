@@ -84,7 +84,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate named SQL aggregates during the same pass."""
+    watched, observation = observed(rows, **aggregates)
+    return materialize(watched), observation.get
+
+
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and named SQL aggregates that the first action on them evaluates."""
     observation = Observation()
     named = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    return rows.observe(observation, *named), observation

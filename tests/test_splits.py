@@ -2,17 +2,26 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from reelfit.operators.sampling import Draw, Tally, quartile_bands, stratified_draw
-from reelfit.operators.splits import Experiment
+from reelfit.functions.ratings import digest, ticket
+from reelfit.operators.sampling import (
+    Draw,
+    Tally,
+    quartile_bands,
+    stratified_draw,
+    with_working_copy,
+)
+from reelfit.operators.splits import VALIDATION_DRAW, Experiment, Holdout
 from reelfit.plans.splitting import holdout_split, stratified_sample
+from reelfit.runtime.scratch import materialize, scratch_scope, shared_folder
 from reelfit.runtime.session import small_table
 from reelfit.sources.inputs import SCHEMAS
 from reelfit.sources.store import Store
 from tests import brute_force, sample_data
-from tests.compare import tuples
+from tests.compare import physical_plan, tuples
 
 
 def drawn_rows(ratings, draw: Draw) -> Counter:
@@ -60,6 +69,43 @@ def test_the_quota_cuts_through_copies_in_order_of_rating_and_source(spark, frac
     assert drawn_rows(ratings, Draw(float(fraction), 1)) == Counter(expected)
 
 
+def test_a_band_whose_shortlist_is_crowded_out_by_copies_still_fills_its_quota(spark):
+    rows = [(n % 50, n % 70, 0.5 + n % 10 / 2, n) for n in range(6000)] + [(1, 1, 3.0, 0)] * 3000
+    ratings = small_table(spark, rows, SCHEMAS["ratings"])
+    assert ratings.where("ts = 0 AND user_id = 1").select(ticket(digest(1))).first()[0] > 0.12
+    assert drawn_rows(ratings, Draw(0.1, 1)) == Counter(brute_force.stratified_draw(rows, "0.1", 1))
+
+
+def test_a_holdout_stores_little_more_than_the_drawn_share(spark):
+    log = materialize(
+        spark.range(200_000).selectExpr(
+            "hash(id) % 3000L AS user_id",
+            "hash(id, 1) % 500L AS movie_id",
+            "0.5D + id % 10 / 2 AS rating",
+            "1500000000 + id * 97 AS ts",
+        )
+    )
+
+    def bytes_stored(step) -> int:
+        folder = Path(shared_folder(spark).path)
+        before = set(folder.rglob("*.parquet"))
+        with scratch_scope():
+            step()
+            return sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before)
+
+    ticketed = bytes_stored(lambda: materialize(log.withColumn("ticket", ticket(digest(1)))))
+    assert bytes_stored(lambda: Holdout(log)) < 0.25 * ticketed
+    assert bytes_stored(lambda: with_working_copy(log, VALIDATION_DRAW)) < 0.75 * ticketed
+    assert "md5" not in physical_plan(stratified_draw(log, VALIDATION_DRAW).where("drawn"))
+
+
+def test_the_sets_are_the_same_with_and_without_a_working_copy(odd_inputs):
+    ratings = odd_inputs.usable_ratings()
+    copied, lean = Experiment(ratings), Experiment(ratings, working_copy=False)
+    for name in ("dev", "validation", "train", "test", "returned", "dropped"):
+        assert tuples(getattr(lean, name)) == tuples(getattr(copied, name))
+
+
 def test_the_four_sets_lose_only_the_dropped_rows(odd_inputs, no_broadcasts):
     ratings = odd_inputs.usable_ratings()
     sets = Experiment(ratings, Draw(0.25, 3), Draw(0.4, 3))
