@@ -18,6 +18,7 @@ from reelfit.plans import (
     ingest,
     learning,
     profiles,
+    promotion,
     quality,
     recommendations,
     splitting,
@@ -42,6 +43,7 @@ _JOB_MODULES = (
     learning,
     recommendations,
     deployment,
+    promotion,
     tables,
     monitoring,
     serving,

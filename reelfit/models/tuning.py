@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from reelfit.functions.numeric import SCORE_DECIMALS
-from reelfit.models.additive import FULL, Penalties
+from reelfit.models.additive import FULL, YEAR_PENALTY, Penalties
 from reelfit.models.grid import held_out_errors
+from reelfit.models.validation import HeldOutError
 
 MAX_PENALTY = 10_000.0
 
@@ -41,6 +43,52 @@ def best_setting(curve: Mapping[Penalties, float]) -> Penalties | None:
     return min(curve, key=lambda setting: round(curve[setting], SCORE_DECIMALS), default=None)
 
 
+class Sweep(NamedTuple):
+    """The settings of a grid with their errors; none if there is nothing to test on."""
+
+    settings: list[Penalties]
+    errors: list[HeldOutError]
+    best_id: int | None
+
+    @property
+    def best(self) -> Penalties:
+        return self.settings[self.best_id]
+
+
+def sweep(
+    flagged: DataFrame, settings: Sequence[Penalties], film_traits: DataFrame | None = None
+) -> Sweep:
+    """Test every setting. Of those with the lowest error, the first is the best."""
+    measured = held_out_errors(flagged, settings, film_traits)
+    tested = [setting for setting in settings if measured[setting].n_eval]
+    best = best_setting({setting: measured[setting].rmse for setting in tested})
+    return Sweep(tested, list(map(measured.get, tested)), tested.index(best) if tested else None)
+
+
+def shared_settings(grid: Sequence[float]) -> list[Penalties]:
+    """The movie and user model under each penalty, which both stages share."""
+    return [Penalties(float(penalty), float(penalty)) for penalty in grid]
+
+
+def genre_settings(earlier: Penalties, grid: Sequence[float]) -> list[Penalties]:
+    """The full model under each genre penalty, after the movie and user stages of ``earlier``."""
+    return [replace(earlier, year=YEAR_PENALTY, genres=float(penalty)) for penalty in grid]
+
+
+def tune_in_turn(
+    flagged: DataFrame,
+    shared_grid: Sequence[float] = SHARED_GRID,
+    genre_grid: Sequence[float] = GENRE_GRID,
+    film_traits: DataFrame | None = None,
+) -> dict[str, Sweep]:
+    """The ``shared`` sweep, then the ``genre`` sweep at its best; neither without test rows."""
+    shared = sweep(flagged, shared_settings(shared_grid))
+    if not shared.settings:
+        return {}
+    genre = sweep(flagged, genre_settings(shared.best, genre_grid), film_traits)
+    return {"shared": shared, "genre": genre}
+
+
 def search_penalties(
     flagged: DataFrame,
     film_traits: DataFrame | None = None,

@@ -1,38 +1,33 @@
-"""Jobs that take a model into service: tuning it on stored sets, and promoting a better one."""
+"""Jobs that take a model from stored sets to a tuned and validated one that is ready to serve."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.functions.numeric import SCORE_DECIMALS, rmse
-from reelfit.functions.ratings import RATING_COLUMNS, on_scale
-from reelfit.models.additive import FULL, AdditiveModel, fit
-from reelfit.operators.ranking import with_position
-from reelfit.operators.sampling import Draw, share_of
+from reelfit.models.additive import YEAR_PENALTY, AdditiveModel, Penalties, fit
+from reelfit.models.tuning import GENRE_GRID, SHARED_GRID, tune_in_turn
+from reelfit.models.validation import validate
+from reelfit.operators.sampling import Draw
 from reelfit.operators.splits import TEST_DRAW, VALIDATION_DRAW
-from reelfit.plans import fitting, splitting, tuning
-from reelfit.plans.sets import HOLDOUT, TRAIN_TEST, Splits
+from reelfit.plans import splitting, tuning
+from reelfit.plans.sets import ARCHIVES, HOLDOUT, TRAIN_TEST, ArchiveSets, Splits
 from reelfit.recommend.requests import Requests
 from reelfit.runtime.files import Location
-from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import scratch_scope
 from reelfit.runtime.session import small_table
 from reelfit.sources.inputs import SCHEMAS, Inputs
 from reelfit.sources.origin import Origin
 from reelfit.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 STAGES = ("split", "tune", "serve")
-CANDIDATE_MODEL = "candidate_model"
-SERVED_MODEL = "served_model"
+DELIVERY_CURVES = "delivery_curves"
+DELIVERY_MODEL = "delivery_model"
 
 _LISTS_SCHEMA = """request_id long, user_id long, rank long, movie_id long, title string,
     prediction double, shared_penalty double, genre_penalty double"""
-_COMPARISON_SCHEMA = """model string, n_fit long, n_held long, n_covered long, n_compared long,
-    rmse double, serving boolean"""
+_POINTS_SCHEMA = """stage string, grid_id long, shared_penalty double, genre_penalty double,
+    n_fit long, n_eval long, rmse double, chosen boolean"""
 
 
 @scratch_scope()
@@ -77,45 +72,60 @@ def tune_store_and_serve(
 
 
 @scratch_scope()
-def promote_better_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, held_share: float = 0.1
+def tune_archive_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    validation_draw: Draw = VALIDATION_DRAW,
+    test_draw: Draw = TEST_DRAW,
+    shared_grid: Sequence[float] = SHARED_GRID,
+    genre_grid: Sequence[float] = GENRE_GRID,
 ) -> DataFrame:
-    """Serve a model retrained with the live feed only if it beats the current one on new events.
+    """Tune the model on a delivery of zip archives, then refit, validate and store the best one.
+
+    Returns the test error at every point of the ``shared`` and then the ``genre`` grid, with the
+    best of each ``chosen``, and the refitted model's ``validation`` error. If the delivery leaves
+    nothing to test or to validate on, there are no rows and no model.
 
-    The newest ``held_share`` of the events is hidden from both models, and they are compared on
-    those of them that both can predict. The current model is put into service first if nothing is
-    served yet. Both models, the comparison and ``served_model`` are stored, and a rerun on the same
-    inputs fits and replaces nothing.
+    The job starts from whatever ``output_dir`` already holds of this very delivery and these
+    settings: the sets, also those of ``archives_to_holdout`` and ``rating_study``, the curves and
+    the model. So the archives are parsed once, and a stopped run goes on where it was.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    origin = inputs.origin(
-        "ratings", "movies", "rating_feed", held_share=held_share, stages=FULL.stages()
-    )
-    distinct = inputs.table("rating_feed").where(on_scale()).distinct()
-    events = with_position(distinct, [F.desc("received_at"), F.desc("event_id")])
-    is_held = F.col("position") <= share_of(events.count(), held_share)
-
-    def fit_candidate() -> Location:
-        grown = inputs.usable_ratings().unionByName(events.where(~is_held).select(*RATING_COLUMNS))
-        return fit(grown, FULL, inputs.film_traits()).publish(store, CANDIDATE_MODEL, origin)
-
-    current, candidate = in_parallel(
-        spark,
-        lambda: fitting.published_model(inputs, store, fitting.FULL_MODEL),
-        lambda: store.find(CANDIDATE_MODEL, origin) or fit_candidate(),
-    )
-    models = {"current": AdditiveModel.load(current), "candidate": AdditiveModel.load(candidate)}
-    figures = _compare(models, events.where(is_held).select(*RATING_COLUMNS))
-    winner = min(models, key=lambda name: round(figures[name][-1] or 0.0, SCORE_DECIMALS))
-    log.info("the %s model wins: %s", winner, figures)
-    rows = [(name, model.n, *figures[name], name == winner) for name, model in models.items()]
-    comparison = store.write("model_comparison", small_table(spark, rows, _COMPARISON_SCHEMA))
-
-    if not store.has(SERVED_MODEL):
-        models["current"].publish(store, SERVED_MODEL, Origin.load(current))
-    if winner == "candidate" and not origin.made(store.current(SERVED_MODEL)):
-        models["candidate"].publish(store, SERVED_MODEL, origin)
-    return comparison
+    if not shared_grid or not genre_grid:
+        raise ValueError("each grid needs at least one penalty")
+    store = Store(spark, output_dir)
+    splits = Splits(validation_draw, test_draw, store.folder.path, ARCHIVES)
+    sets = ArchiveSets(Inputs(spark, data_dir), splits).completed()
+    if sets.test.isEmpty() or sets.validation.isEmpty():
+        return small_table(spark, [], _POINTS_SCHEMA)
+
+    origin = sets.origin(TRAIN_TEST, shared_grid=list(shared_grid), genre_grid=list(genre_grid))
+    if not store.find(DELIVERY_CURVES, origin):
+        tables = {}
+        for stage, sweep in tune_in_turn(sets.flagged_dev, shared_grid, genre_grid).items():
+            rows = [
+                (stage, grid_id, setting.movie, setting.genres, *error, grid_id == sweep.best_id)
+                for grid_id, (setting, error) in enumerate(zip(sweep.settings, sweep.errors))
+            ]
+            tables[stage] = small_table(spark, rows, _POINTS_SCHEMA)
+        store.write_together(DELIVERY_CURVES, tables, origin=origin)
+    curves = store.require(DELIVERY_CURVES, origin)
+    shared, genre = ((curves / stage).read_table() for stage in ("shared", "genre"))
+    model = store.find(DELIVERY_MODEL, origin) or _refit_best(sets, genre, store, origin)
+    return shared.union(genre).union((model / "validation").read_table())
+
+
+def _refit_best(sets: ArchiveSets, curve: DataFrame, store: Store, origin: Origin) -> Location:
+    """Publish the model of the chosen point, fitted on dev, with its penalties and its errors."""
+    best = curve.where("chosen").first()
+    shared, genre = best.shared_penalty, best.genre_penalty
+    model = fit(sets.dev, Penalties(shared, shared, YEAR_PENALTY, genre))
+    error = validate(model, sets.validation)
+    row = ("validation", 0, shared, genre, *error, True)
+    with store.new_version(DELIVERY_MODEL) as folder:
+        tuning.save_tuned(model, folder, origin, best.rmse, error.rmse)
+        (folder / "validation").write_table(small_table(store.spark, [row], _POINTS_SCHEMA))
+    return folder
 
 
 def _tuned_model(inputs: Inputs, store: Store, splits: Splits) -> Location | None:
@@ -138,15 +148,3 @@ def _answers(
     tables = Requests(requests).answer(AdditiveModel.load(folder), sets.dev, inputs.titles())
     chosen = {name: F.lit(float(report[name])) for name in ("shared_penalty", "genre_penalty")}
     return {**tables, "lists": tables["lists"].withColumns(chosen)}
-
-
-def _compare(models: dict[str, AdditiveModel], held: DataFrame) -> dict[str, tuple]:
-    """For each model: the rows held, covered and covered by all, and its error on the last."""
-    for name, model in models.items():
-        held = model.errors(held).select(*held.columns, F.col("error").alias(name))
-    by_all = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in models))
-    figures = [
-        F.struct(F.count("*"), F.count(name), F.count_if(by_all), rmse(F.when(by_all, F.col(name))))
-        for name in models
-    ]
-    return dict(zip(models, map(tuple, held.agg(*figures).first())))

@@ -1,16 +1,9 @@
 """What the deployment jobs return, in DuckDB SQL."""
 
-from reelfit.plans.common_sql import (
-    EVENTS,
-    FULL_STAGES,
-    RATED,
-    fitted,
-    scored,
-    statement,
-    union_all,
-)
+from reelfit.plans.common_sql import FULL_STAGES, scored, statement
 from reelfit.plans.recommendations_sql import ranked_unseen
-from reelfit.plans.tuning_sql import TUNED_MODEL
+from reelfit.plans.study_sql import ARCHIVE_SETS
+from reelfit.plans.tuning_sql import TUNED_MODEL, TUNING
 
 TUNED_LISTS = statement(
     TUNED_MODEL,
@@ -25,33 +18,19 @@ TUNED_LISTS = statement(
     WHERE rank <= coalesce(list_size, 5)""",
 )
 
-_HELD_ERRORS = union_all(
-    f"""SELECT '{name}' AS model, (SELECT n FROM {name}_fit) AS n_fit, event_id,
-           rating - prediction AS error
-    FROM {scored("held", f"{name}_fit", FULL_STAGES)}"""
-    for name in ("current", "candidate")
-)
-
-MODEL_COMPARISON = statement(
-    RATED,
-    EVENTS,
-    """held AS (
-        FROM used_events
-        QUALIFY row_number() OVER (ORDER BY received_at, event_id)
-                > count(*) OVER () - (count(*) OVER () + 9) // 10)""",
-    """grown AS (
-        SELECT user_id, movie_id, rating, year, genres FROM rated
-        UNION ALL
-        SELECT user_id, movie_id, rating, year, genres
-        FROM used_events ANTI JOIN held USING (event_id))""",
-    fitted("current_fit", "rated", FULL_STAGES),
-    fitted("candidate_fit", "grown", FULL_STAGES),
-    f"""errors AS (
-        SELECT *, count(error) OVER (PARTITION BY event_id) = 2 AS compared
-        FROM ({_HELD_ERRORS}))""",
-    """SELECT model, n_fit, count(*) AS n_held, count(error) AS n_covered,
-           count(*) FILTER (compared) AS n_compared,
-           sqrt(avg(error ** 2) FILTER (compared)) AS rmse,
-           row_number() OVER (ORDER BY round(rmse, 9), model = 'candidate') = 1 AS serving
-    FROM errors GROUP BY model, n_fit""",
+# Like the other statements on archives, this one starts from a table ``archive_lines``.
+DELIVERY_TUNING_POINTS = statement(
+    ARCHIVE_SETS,
+    TUNING,
+    "sizes AS (SELECT (SELECT count(*) FROM train) AS n_fit, count(*) AS n_eval FROM test)",
+    """SELECT 'shared' AS stage, grid_id, movie_penalty AS shared_penalty,
+           NULL::DOUBLE AS genre_penalty, n_fit, n_eval, rmse, is_best AS chosen
+    FROM two_stage_curve, sizes WHERE EXISTS (FROM chosen)
+    UNION ALL
+    SELECT 'genre', grid_id, shared_penalty, penalty, n_fit, n_eval, rmse, is_best
+    FROM last_stage_curve, sizes, chosen
+    UNION ALL
+    SELECT 'validation', 0, shared_penalty, genre_penalty, (SELECT count(*) FROM dev),
+           (SELECT count(*) FROM validation), validation_rmse, true
+    FROM chosen""",
 )

@@ -51,9 +51,9 @@ def model_leaderboard(
 ) -> DataFrame:
     """Fit six models of growing refinement on the training set and compare their test errors."""
     inputs = Inputs(spark, data_dir)
-    sets = splits.experiment(inputs)
+    sets = splits.of_any_source(inputs)
     ladder = model_ladder(penalties)
-    errors = held_out_errors(sets.flagged_dev, ladder.values(), inputs.film_traits())
+    errors = held_out_errors(sets.flagged_dev, ladder.values(), splits.film_traits(inputs))
     rows = [
         (model_no, method, errors[setting].rmse)
         for model_no, (method, setting) in enumerate(ladder.items(), start=1)
@@ -96,11 +96,11 @@ def effect_ablation(
 ) -> DataFrame:
     """Show what each effect is worth: the test error of the full model refitted without it."""
     inputs = Inputs(spark, data_dir)
-    sets = splits.experiment(inputs)
+    sets = splits.of_any_source(inputs)
     variants = {"none": penalties}
     for stage in penalties.stages():
         variants[stage.name] = replace(penalties, **{stage.name: None})
-    errors = held_out_errors(sets.flagged_dev, variants.values(), inputs.film_traits())
+    errors = held_out_errors(sets.flagged_dev, variants.values(), splits.film_traits(inputs))
     rows = [(left_out, errors[setting].rmse) for left_out, setting in variants.items()]
     return small_table(spark, rows, "left_out string, rmse double")
 

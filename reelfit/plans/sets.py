@@ -2,49 +2,100 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import RATING_COLUMNS
-from reelfit.operators.sampling import Draw
-from reelfit.operators.splits import TEST_DRAW, VALIDATION_DRAW, Experiment, Holdout
+from reelfit.operators.catalog import last_entries, with_year
+from reelfit.operators.checks import require_known
+from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.sampling import Draw, with_working_copy
+from reelfit.operators.splits import TEST_DRAW, VALIDATION_DRAW, Experiment, Holdout, Split
+from reelfit.runtime.files import Location
+from reelfit.runtime.parallel import in_parallel
+from reelfit.runtime.scratch import materialize, scratch_folder, scratch_scope
+from reelfit.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, is_member, unpack
 from reelfit.sources.inputs import Inputs
 from reelfit.sources.origin import Origin
 from reelfit.sources.store import Store
+from reelfit.sources.text import accepted, quarantined, screen_movies, screen_ratings
 
+# The two inputs that can be split, and the two datasets that hold the sets.
+LOG = "ratings"
+ARCHIVES = "rating_archives"
 HOLDOUT = "holdout"
 TRAIN_TEST = "train_test"
 
+STUDY_FOLDER = "study"
+
+_LINE_PLACE = ("archive_id", "member", "line_no")
+
 
 @dataclass(frozen=True)
 class Splits:
     """The two draws. They are made afresh, unless ``stored_in`` names an output folder.
 
-    Then the sets that the split jobs published there are read instead of the log. They must have
-    been made from the same log by the same draws; anything else is an error.
+    Then the sets that were published there are read instead of the ``source``, which is the log
+    ``ratings`` or the delivery ``rating_archives``. They must have been made from the same source
+    by the same draws; anything else is an error.
+
+    Fresh sets of the log lie in a scratch ``working_copy``. Without one, a job stores only the
+    ratings that could be drawn, and pays by hashing the others in each of its passes.
     """
 
     validation_draw: Draw = VALIDATION_DRAW
     test_draw: Draw = TEST_DRAW
     stored_in: str | None = None
+    source: str = LOG
+    working_copy: bool = True
+
+    def __post_init__(self):
+        if self.source not in (LOG, ARCHIVES):
+            raise ValueError(f"source must be {LOG!r} or {ARCHIVES!r}, got {self.source!r}")
 
     def holdout(self, inputs: Inputs) -> Holdout | StoredSets:
+        self._require_log()
         if self.stored_in:
             return StoredSets(inputs, self)
-        return Holdout(inputs.usable_ratings(), self.validation_draw)
+        if not self.working_copy:
+            return Holdout(inputs.usable_ratings(), self.validation_draw)
+        copy, tally = with_working_copy(inputs.usable_ratings(), self.validation_draw)
+        return Holdout(copy, self.validation_draw, tally)
 
     def experiment(self, inputs: Inputs) -> Experiment | StoredSets:
+        self._require_log()
         if self.stored_in:
             return StoredSets(inputs, self)
-        return Experiment(inputs.usable_ratings(), self.validation_draw, self.test_draw)
+        draws = (self.validation_draw, self.test_draw)
+        return Experiment(inputs.usable_ratings(), *draws, self.working_copy)
+
+    def of_any_source(self, inputs: Inputs) -> Experiment | StoredSets:
+        """Like :meth:`experiment`, for jobs that take years and genres from :meth:`film_traits`."""
+        if self.source == LOG:
+            return self.experiment(inputs)
+        if self.stored_in:
+            return ArchiveSets(inputs, self)
+        in_scratch = replace(self, stored_in=scratch_folder(inputs.spark).path)
+        return ArchiveSets(inputs, in_scratch).completed()
+
+    def film_traits(self, inputs: Inputs) -> DataFrame | None:
+        """The films' years and genres, or None if every rating has those of its own archive."""
+        return inputs.film_traits() if self.source == LOG else None
+
+    def draws(self, dataset: str) -> dict[str, Draw]:
+        """The draws that one of the two datasets depends on."""
+        inner = {"test_draw": self.test_draw} if dataset == TRAIN_TEST else {}
+        return {"validation_draw": self.validation_draw, **inner}
 
     def origin(self, inputs: Inputs, dataset: str) -> Origin:
-        draws = {"validation_draw": self.validation_draw}
-        if dataset == TRAIN_TEST:
-            draws["test_draw"] = self.test_draw
-        return inputs.origin("ratings", **draws)
+        return inputs.origin(self.source, **self.draws(dataset))
+
+    def _require_log(self) -> None:
+        if self.source != LOG:
+            raise ValueError(f"this job needs the catalogue of the log and cannot use {ARCHIVES}")
 
 
 STANDARD_SPLITS = Splits()
@@ -53,9 +104,12 @@ STANDARD_SPLITS = Splits()
 class StoredSets:
     """Published sets under the names that an :class:`Experiment` gives them."""
 
+    _COLUMNS = RATING_COLUMNS
+
     def __init__(self, inputs: Inputs, splits: Splits):
         self._inputs = inputs
         self._splits = splits
+        self._store = Store(inputs.spark, splits.stored_in)
 
     @property
     def dev(self) -> DataFrame:
@@ -79,9 +133,83 @@ class StoredSets:
     @property
     def flagged_dev(self) -> DataFrame:
         undrawn = self.train.withColumn("drawn", F.lit(False))
-        return undrawn.union(self.test.withColumn("drawn", F.lit(True)))
+        return undrawn.unionByName(self.test.withColumn("drawn", F.lit(True)))
+
+    def origin(self, dataset: str, **settings: object) -> Origin:
+        """The origin of one of the two datasets or, with ``settings``, of what is made from it."""
+        return replace(self._source, settings=self._splits.draws(dataset) | settings)
+
+    @cached_property
+    def _source(self) -> Origin:
+        return self._inputs.origin(self._splits.source)
+
+    def _find(self, dataset: str) -> Location | None:
+        stores = (self._store, self._store.within(STUDY_FOLDER))
+        found = (store.find(dataset, self.origin(dataset)) for store in stores)
+        return next(filter(None, found), None)
 
     def _read(self, dataset: str, table: str) -> DataFrame:
-        store = Store(self._inputs.spark, self._splits.stored_in)
-        folder = store.require(dataset, self._splits.origin(self._inputs, dataset))
-        return (folder / table).read_table().select(*RATING_COLUMNS)
+        folder = self._find(dataset) or self._store.require(dataset, self.origin(dataset))
+        return (folder / table).read_table().select(*self._COLUMNS)
+
+
+class ArchiveSets(StoredSets):
+    """The sets of a delivery of zip archives, which every job on that delivery shares.
+
+    A rating keeps its ``archive_id`` and that archive's ``year`` and ``genres`` for the film; in
+    dev and validation also its ``title``.
+    """
+
+    _COLUMNS = ("*",)
+
+    def completed(self) -> ArchiveSets:
+        """Publish whichever sets of this delivery and these draws are not stored yet."""
+        if not self._find(HOLDOUT):
+            self.publish_holdout()
+        if not self._find(TRAIN_TEST):
+            self.publish_train_test()
+        return self
+
+    @scratch_scope()
+    def publish_holdout(self) -> None:
+        """Parse and split the archives. Unreadable ones and unusable lines are quarantined."""
+        origin = self.origin(HOLDOUT)
+        lines, problems = unpack(self._inputs.table(ARCHIVES))
+
+        def split_ratings() -> tuple[DataFrame, Holdout]:
+            screened = materialize(screen_ratings(lines.where(is_member(RATINGS_MEMBER))))
+            ratings = accepted(screened).select("archive_id", *RATING_COLUMNS)
+            holdout = Holdout(ratings, self._splits.validation_draw)
+            return quarantined(screened, *_LINE_PLACE), holdout
+
+        def collect_films() -> tuple[DataFrame, Lookup]:
+            screened = screen_movies(lines.where(is_member(MOVIES_MEMBER)))
+            key = ("archive_id", "movie_id")
+            films = last_entries(accepted(screened), key, ["member", "line_no"])
+            return quarantined(screened, *_LINE_PLACE), Lookup.build(with_year(films), *key)
+
+        (bad_ratings, holdout), (bad_films, catalogs) = in_parallel(
+            self._inputs.spark, split_ratings, collect_films
+        )
+        self._store.write_together(
+            HOLDOUT,
+            {
+                "dev": attach(holdout.dev, catalogs),
+                "validation": attach(holdout.validation, catalogs),
+                "archive_quarantine": problems,
+                "line_quarantine": bad_ratings.union(bad_films),
+            },
+            check=lambda tables: require_known(tables["validation"], tables["dev"]),
+            origin=origin,
+        )
+
+    @scratch_scope()
+    def publish_train_test(self) -> None:
+        """Split the stored dev set. The archives are not read."""
+        split = Split(self.dev.drop("title"), self._splits.test_draw)
+        self._store.write_together(
+            TRAIN_TEST,
+            {"train": split.undrawn, "test": split.held_out},
+            check=lambda tables: require_known(tables["test"], tables["train"]),
+            origin=self.origin(TRAIN_TEST),
+        )

@@ -2,37 +2,34 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import best_first
-from reelfit.functions.ratings import RATING_COLUMNS
 from reelfit.models.additive import FULL, AdditiveModel, Penalties, fit, model_ladder
 from reelfit.models.grid import held_out_errors
 from reelfit.models.validation import validate
-from reelfit.operators.catalog import last_entries, with_titles, with_year
-from reelfit.operators.checks import require_known
+from reelfit.operators.catalog import last_entries, with_titles
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.profiles import effect_histogram, effect_summary, genre_means, year_means
 from reelfit.operators.ranking import with_position
 from reelfit.operators.sampling import Draw
-from reelfit.operators.splits import TEST_DRAW, VALIDATION_DRAW, Holdout, Split
+from reelfit.operators.splits import TEST_DRAW, VALIDATION_DRAW
 from reelfit.operators.tables import stacked
+from reelfit.plans.sets import ARCHIVES, HOLDOUT, STUDY_FOLDER, TRAIN_TEST, ArchiveSets, Splits
 from reelfit.recommend.one_user import CLIENT_ID, best_for_user
 from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import materialize, scratch_scope
 from reelfit.runtime.session import small_table
-from reelfit.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, is_member, unpack
 from reelfit.sources.inputs import Inputs
+from reelfit.sources.origin import Origin
 from reelfit.sources.store import Store
-from reelfit.sources.text import accepted, quarantined, screen_movies, screen_ratings
 
 log = logging.getLogger(__name__)
 
-_LINE_PLACE = ("archive_id", "member", "line_no")
+_CLAIM = "study_settings"
 _RESULTS_SCHEMA = "evaluated_on string, model_no long, n_fit long, n_eval long, rmse double"
 
 
@@ -43,10 +40,13 @@ def archives_to_holdout(
     """Turn zip archives of rating and catalogue text into development and validation tables.
 
     A rating takes its title and genres from its own archive. Unreadable archives and unusable
-    lines are quarantined. A rerun replaces all the tables together.
+    lines are quarantined. A rerun replaces all the tables together. They are stored with their
+    origin, so the tuning jobs can start from them.
     """
-    stored = _publish_holdout(Inputs(spark, data_dir), Store(spark, output_dir), draw)
-    return stacked("split", dev=stored["dev"], validation=stored["validation"]).drop("year")
+    splits = Splits(draw, stored_in=Store(spark, output_dir).folder.path, source=ARCHIVES)
+    sets = ArchiveSets(Inputs(spark, data_dir), splits)
+    sets.publish_holdout()
+    return stacked("split", dev=sets.dev, validation=sets.validation).drop("year")
 
 
 def rating_study(
@@ -62,32 +62,26 @@ def rating_study(
 
     Returns the test error of each model and the validation error of the last. Its datasets lie in
     a folder ``study`` of their own, so that no other job's are mistaken for them. Run again on the
-    same ``output_dir``, it skips the stages that are already published.
+    same ``output_dir``, it skips the stages that are already published. It refuses a folder that
+    holds the study of another delivery or of other settings.
     """
-    settings = StudySettings(validation_draw, test_draw, penalties, user_id)
-    own_folder = Store(spark, output_dir).folder / "study"
-    return Study(Inputs(spark, data_dir), Store(spark, own_folder.path), settings).run()
-
-
-@dataclass(frozen=True)
-class StudySettings:
-    validation_draw: Draw
-    test_draw: Draw
-    penalties: Penalties
-    user_id: int
+    store = Store(spark, output_dir).within(STUDY_FOLDER)
+    splits = Splits(validation_draw, test_draw, store.folder.path, ARCHIVES)
+    return Study(ArchiveSets(Inputs(spark, data_dir), splits), store, penalties, user_id).run()
 
 
 class Study:
     """The stages of the study. Each reads only published datasets and publishes one more."""
 
-    def __init__(self, inputs: Inputs, store: Store, settings: StudySettings):
-        self._inputs = inputs
+    def __init__(self, sets: ArchiveSets, store: Store, penalties: Penalties, user_id: int):
+        self._sets = sets
         self._store = store
-        self._settings = settings
+        self._penalties = penalties
+        self._user_id = user_id
 
     def run(self) -> DataFrame:
         self._claim_output_folder()
-        self._once("holdout", self._split_archives)
+        self._once(HOLDOUT, lambda _: self._sets.publish_holdout())
         in_parallel(
             self._store.spark, self._develop, lambda: self._once("final_model", self._refit)
         )
@@ -95,7 +89,7 @@ class Study:
         return self._store.read("results").orderBy("evaluated_on", "model_no")
 
     def _develop(self) -> None:
-        self._once("train_test", self._split_dev)
+        self._once(TRAIN_TEST, lambda _: self._sets.publish_train_test())
         in_parallel(
             self._store.spark,
             lambda: self._once("test_errors", self._compare_models),
@@ -107,7 +101,7 @@ class Study:
         """The profiles and the user's list, which start from the same film effects."""
         if self._store.has("profiles") and self._store.has("user_recommendations"):
             return
-        unshrunk = fit(self._train(), Penalties(movie=0.0))
+        unshrunk = fit(self._sets.train, Penalties(movie=0.0))
         in_parallel(
             self._store.spark,
             lambda: self._once("profiles", partial(self._profile, unshrunk)),
@@ -116,11 +110,11 @@ class Study:
 
     def _claim_output_folder(self) -> None:
         """Refuse to resume from stages that other settings or other archives produced."""
-        archives = self._inputs.location("rating_archives").usage()
-        wanted = {**asdict(self._settings), "archives": archives}
-        found = self._store.first_value("study_settings", wanted)
-        if found != wanted:
-            raise ValueError(f"{self._store.folder} holds another study, run with {found}")
+        origin = self._sets.origin(TRAIN_TEST, penalties=self._penalties, user_id=self._user_id)
+        if not self._store.has(_CLAIM):
+            self._store.write_together(_CLAIM, {}, origin=origin)
+        if not origin.made(claim := self._store.current(_CLAIM)):
+            raise ValueError(f"{self._store.folder} holds another study: {Origin.load(claim)}")
 
     def _once(self, dataset: str, publish: Callable[[str], object]) -> None:
         if self._store.has(dataset):
@@ -129,26 +123,14 @@ class Study:
         with scratch_scope():
             publish(dataset)
 
-    def _split_archives(self, dataset: str) -> None:
-        _publish_holdout(self._inputs, self._store, self._settings.validation_draw, dataset)
-
-    def _split_dev(self, dataset: str) -> None:
-        split = Split(self._dev().drop("title"), self._settings.test_draw)
-        self._store.write_together(
-            dataset,
-            {"train": split.undrawn, "test": split.held_out},
-            check=lambda tables: require_known(tables["test"], tables["train"]),
-        )
-
     def _compare_models(self, dataset: str) -> None:
-        ladder = model_ladder(self._settings.penalties).values()
-        both = stacked("split", train=self._train(), test=self._store.read("train_test", "test"))
-        errors = held_out_errors(both.selectExpr("*", "split = 'test' AS drawn"), ladder)
+        ladder = model_ladder(self._penalties).values()
+        errors = held_out_errors(self._sets.flagged_dev, ladder)
         rows = [("test", number, *errors[model]) for number, model in enumerate(ladder, start=1)]
         self._store.write(dataset, small_table(self._store.spark, rows, _RESULTS_SCHEMA))
 
     def _profile(self, unshrunk: AdditiveModel, dataset: str) -> None:
-        dev = self._dev()
+        dev = self._sets.dev
         tables = {
             "movie_effect_histogram": effect_histogram(unshrunk.effects["movie"].rows),
             "movie_effect_summary": effect_summary(unshrunk.effects["movie"].rows),
@@ -159,60 +141,23 @@ class Study:
 
     def _recommend(self, unshrunk: AdditiveModel, dataset: str) -> None:
         """Where archives disagree about a title, the latest delivery that has one is shown."""
-        dev, settings = self._dev(), self._settings
-        movie_penalty, user_penalty, *_ = settings.penalties.as_numbers()
-        own_ratings = self._train().where(F.col("user_id") == settings.user_id)
+        dev = self._sets.dev
+        movie_penalty, user_penalty, *_ = self._penalties.as_numbers()
+        own_ratings = self._sets.train.where(F.col("user_id") == self._user_id)
         model = unshrunk.shrunk(movie_penalty).with_users(own_ratings, user_penalty)
-        best = best_for_user(model, dev, settings.user_id)
+        best = best_for_user(model, dev, self._user_id)
         named = attach(dev.dropna(subset="title"), Lookup.over(best, "movie_id"), how="left_semi")
         titles = materialize(last_entries(named, ["movie_id"], ["archive_id"]).drop("genres"))
         self._store.write(dataset, with_titles(best, titles))
 
     def _refit(self, dataset: str) -> None:
-        draw, stages = self._settings.validation_draw, self._settings.penalties.stages()
-        origin = self._inputs.origin("rating_archives", validation_draw=draw, stages=stages)
-        fit(self._dev(), stages).publish(self._store, dataset, origin)
+        stages = self._penalties.stages()
+        origin = self._sets.origin(HOLDOUT, stages=stages)
+        fit(self._sets.dev, stages).publish(self._store, dataset, origin)
 
     def _validate(self, dataset: str) -> None:
         model = AdditiveModel.load(self._store.current("final_model"))
-        error = validate(model, self._store.read("holdout", "validation"))
+        error = validate(model, self._sets.validation)
         row = ("validation", len(model_ladder()), *error)
         final = small_table(self._store.spark, [row], _RESULTS_SCHEMA)
         self._store.write(dataset, self._store.read("test_errors").unionByName(final))
-
-    def _dev(self) -> DataFrame:
-        return self._store.read("holdout", "dev")
-
-    def _train(self) -> DataFrame:
-        return self._store.read("train_test", "train")
-
-
-def _publish_holdout(
-    inputs: Inputs, store: Store, draw: Draw, dataset: str = "holdout"
-) -> dict[str, DataFrame]:
-    lines, problems = unpack(inputs.table("rating_archives"))
-
-    def split_ratings() -> tuple[DataFrame, Holdout]:
-        screened = materialize(screen_ratings(lines.where(is_member(RATINGS_MEMBER))))
-        return screened, Holdout(accepted(screened).select("archive_id", *RATING_COLUMNS), draw)
-
-    def collect_films() -> tuple[DataFrame, Lookup]:
-        screened = screen_movies(lines.where(is_member(MOVIES_MEMBER)))
-        key = ("archive_id", "movie_id")
-        films = last_entries(accepted(screened), key, ["member", "line_no"])
-        return screened, Lookup.build(with_year(films), *key)
-
-    (rating_lines, holdout), (movie_lines, catalogs) = in_parallel(
-        inputs.spark, split_ratings, collect_films
-    )
-    rejected = quarantined(rating_lines, *_LINE_PLACE).union(quarantined(movie_lines, *_LINE_PLACE))
-    return store.write_together(
-        dataset,
-        {
-            "dev": attach(holdout.dev, catalogs),
-            "validation": attach(holdout.validation, catalogs),
-            "archive_quarantine": problems,
-            "line_quarantine": rejected,
-        },
-        check=lambda tables: require_known(tables["validation"], tables["dev"]),
-    )

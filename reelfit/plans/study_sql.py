@@ -21,14 +21,14 @@ from reelfit.plans.common_sql import (
 
 _MEMBER_LINES = "(FROM archive_lines WHERE string_split(member, '/')[-1] = '{}')"
 
-_SETS = f"""{parsed_ratings(_MEMBER_LINES.format("ratings.dat"))},
+ARCHIVE_SETS = f"""{parsed_ratings(_MEMBER_LINES.format("ratings.dat"))},
 {parsed_movies(_MEMBER_LINES.format("movies.dat"))},
-films AS (
+catalogs AS (
     FROM parsed_movies QUALIFY row_number() OVER (
         PARTITION BY archive_id, movie_id ORDER BY member DESC, line_no DESC) = 1),
 rated AS MATERIALIZED (
     SELECT archive_id, user_id, movie_id, rating, ts, title, genres, {YEAR} AS year
-    FROM parsed_ratings LEFT JOIN films USING (archive_id, movie_id) WHERE {ON_SCALE}),
+    FROM parsed_ratings LEFT JOIN catalogs USING (archive_id, movie_id) WHERE {ON_SCALE}),
 {four_sets(last_order="rating, archive_id")}"""
 
 
@@ -39,13 +39,13 @@ def _error(rows: str, model_no: int, model: str) -> str:
 
 
 ARCHIVE_HOLDOUT = statement(
-    _SETS,
+    ARCHIVE_SETS,
     """SELECT * EXCLUDE (year), 'dev' AS split FROM dev
     UNION ALL SELECT * EXCLUDE (year), 'validation' FROM validation""",
 )
 
 STUDY_ERRORS = statement(
-    _SETS,
+    ARCHIVE_SETS,
     *(fitted(f"model{number}", "train", stages) for number, stages in SIX_MODELS.items()),
     fitted("refitted", "dev", FULL_STAGES),
     union_all(

@@ -1,22 +1,31 @@
-"""Jobs that choose penalties on the test set. Validation rows never take part in a choice."""
+"""Jobs that choose penalties on the test set. Validation rows never take part in a choice.
 
-from collections.abc import Mapping, Sequence
+All of them work on the log or, with ``splits.source``, on a delivery of archives.
+"""
+
+from collections.abc import Sequence
 from dataclasses import astuple, replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfit.models.additive import FULL, REGULARIZED, YEAR_PENALTY, Penalties, fit
+from reelfit.models.additive import FULL, REGULARIZED, AdditiveModel, Penalties, fit
 from reelfit.models.tuning import (
     GENRE_GRID,
     SHARED_GRID,
     YEAR_GRID,
+    Sweep,
     best_setting,
     error_curve,
+    genre_settings,
     search_penalties,
+    shared_settings,
+    sweep,
+    tune_in_turn,
 )
 from reelfit.models.validation import validate
-from reelfit.plans.sets import STANDARD_SPLITS, Splits
+from reelfit.plans.sets import LOG, STANDARD_SPLITS, TRAIN_TEST, Splits
+from reelfit.runtime.files import Location
 from reelfit.runtime.scratch import scratch_scope
 from reelfit.runtime.session import small_table
 from reelfit.sources.inputs import Inputs
@@ -35,8 +44,8 @@ def sweep_shared_penalty(
     splits: Splits = STANDARD_SPLITS,
 ) -> DataFrame:
     """Trace the test error of the movie and user model over one penalty that both share."""
-    sets = splits.experiment(Inputs(spark, data_dir))
-    return _curve_table(spark, _shared_curve(sets.flagged_dev, grid), "movie")
+    sets = splits.of_any_source(Inputs(spark, data_dir))
+    return _curve_table(spark, sweep(sets.flagged_dev, shared_settings(grid)), "movie")
 
 
 @scratch_scope()
@@ -48,9 +57,9 @@ def sweep_year_penalty(
 ) -> DataFrame:
     """Find out whether shrinking the release-year effect helps."""
     inputs = Inputs(spark, data_dir)
-    sets = splits.experiment(inputs)
+    sets = splits.of_any_source(inputs)
     settings = [replace(REGULARIZED, year=penalty) for penalty in grid]
-    curve = error_curve(sets.flagged_dev, settings, inputs.film_traits())
+    curve = sweep(sets.flagged_dev, settings, splits.film_traits(inputs))
     return _curve_table(spark, curve, "year")
 
 
@@ -63,8 +72,9 @@ def sweep_genre_penalty(
 ) -> DataFrame:
     """Trace the test error of the full model over the genre penalty."""
     inputs = Inputs(spark, data_dir)
-    sets = splits.experiment(inputs)
-    return _curve_table(spark, _genre_curve(sets.flagged_dev, inputs, REGULARIZED, grid), "genres")
+    sets = splits.of_any_source(inputs)
+    curve = sweep(sets.flagged_dev, genre_settings(REGULARIZED, grid), splits.film_traits(inputs))
+    return _curve_table(spark, curve, "genres")
 
 
 @scratch_scope()
@@ -72,7 +82,7 @@ def sweep_separate_penalties(
     spark: SparkSession, data_dir: str, highest: int = 10, splits: Splits = STANDARD_SPLITS
 ) -> DataFrame:
     """Tune the movie and the user penalty independently, over all whole numbers to ``highest``."""
-    sets = splits.experiment(Inputs(spark, data_dir))
+    sets = splits.of_any_source(Inputs(spark, data_dir))
     settings = [Penalties(*both) for both in product(range(highest + 1), repeat=2)]
     curve = error_curve(sets.flagged_dev, settings)
     best = best_setting(curve)
@@ -87,8 +97,8 @@ def search_all_penalties(
 ) -> DataFrame:
     """Tune all four penalties together, until no nearby setting is noticeably better."""
     inputs = Inputs(spark, data_dir)
-    sets = splits.experiment(inputs)
-    found, errors = search_penalties(sets.flagged_dev, inputs.film_traits(), start=FULL)
+    sets = splits.of_any_source(inputs)
+    found, errors = search_penalties(sets.flagged_dev, splits.film_traits(inputs), start=FULL)
     rows = [(*astuple(found), errors[found], errors[FULL])] if errors else []
     schema = (
         "movie_penalty double, user_penalty double, year_penalty double, genre_penalty double, "
@@ -110,51 +120,55 @@ def tune_and_validate(
     """
     schema = "shared_penalty double, genre_penalty double, test_rmse double, validation_rmse double"
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    origin, sets = tuning_origin(inputs, splits), splits.experiment(inputs)
-    shared_curve = _shared_curve(sets.flagged_dev, SHARED_GRID)
-    if not shared_curve:
+    origin, sets = tuning_origin(inputs, splits), splits.of_any_source(inputs)
+    traits = splits.film_traits(inputs)
+    sweeps = tune_in_turn(sets.flagged_dev, film_traits=traits)
+    if not sweeps:
         return small_table(spark, [], schema)
-    genre_curve = _genre_curve(sets.flagged_dev, inputs, best_setting(shared_curve), GENRE_GRID)
+    genre = sweeps["genre"]
     curves = {
-        "shared": _curve_table(spark, shared_curve, "movie"),
-        "genre": _curve_table(spark, genre_curve, "genres"),
+        "shared": _curve_table(spark, sweeps["shared"], "movie"),
+        "genre": _curve_table(spark, genre, "genres"),
     }
     store.write_together("penalty_curves", curves, origin=origin)
 
-    chosen = best_setting(genre_curve)
-    model = fit(sets.dev, chosen, inputs.film_traits())
+    model = fit(sets.dev, genre.best, traits)
     final = validate(model, sets.validation)
-    figures = (chosen.movie, chosen.genres, genre_curve[chosen], final.rmse)
-    report = small_table(spark, [figures] if final.n_eval else [], schema)
     with store.new_version(TUNED_MODEL) as folder:
-        model.save(folder)
-        origin.save(folder)
-        (folder / TUNING_REPORT).write_json(dict(zip(report.columns, figures)))
+        report = save_tuned(model, folder, origin, genre.errors[genre.best_id].rmse, final.rmse)
+    return small_table(spark, [report.values()] if final.n_eval else [], schema)
+
+
+def save_tuned(
+    model: AdditiveModel,
+    folder: Location,
+    origin: Origin,
+    test_rmse: float,
+    validation_rmse: float | None,
+) -> dict[str, float | None]:
+    """Write a tuned model with its origin and a report of its penalties and errors; return that."""
+    penalties = {stage.name: stage.penalty for stage in model.stages}
+    report = {
+        "shared_penalty": penalties["movie"],
+        "genre_penalty": penalties["genres"],
+        "test_rmse": test_rmse,
+        "validation_rmse": validation_rmse,
+    }
+    model.save(folder)
+    origin.save(folder)
+    (folder / TUNING_REPORT).write_json(report)
     return report
 
 
 def tuning_origin(inputs: Inputs, splits: Splits) -> Origin:
     """What a tuned model and its error curves are made from."""
-    return inputs.origin(
-        "ratings", "movies", validation_draw=splits.validation_draw, test_draw=splits.test_draw
-    )
-
+    tables = (LOG, "movies") if splits.source == LOG else (splits.source,)
+    return inputs.origin(*tables, **splits.draws(TRAIN_TEST))
 
-def _shared_curve(flagged: DataFrame, grid: Sequence[float]) -> dict[Penalties, float]:
-    return error_curve(flagged, [Penalties(penalty, penalty) for penalty in grid])
 
-
-def _genre_curve(
-    flagged: DataFrame, inputs: Inputs, earlier: Penalties, grid: Sequence[float]
-) -> dict[Penalties, float]:
-    settings = [replace(earlier, year=YEAR_PENALTY, genres=penalty) for penalty in grid]
-    return error_curve(flagged, settings, inputs.film_traits())
-
-
-def _curve_table(spark: SparkSession, curve: Mapping[Penalties, float], stage: str) -> DataFrame:
-    best = best_setting(curve)
+def _curve_table(spark: SparkSession, curve: Sweep, stage: str) -> DataFrame:
     rows = [
-        (grid_id, float(getattr(setting, stage)), error, setting == best)
-        for grid_id, (setting, error) in enumerate(curve.items())
+        (grid_id, float(getattr(setting, stage)), error.rmse, grid_id == curve.best_id)
+        for grid_id, (setting, error) in enumerate(zip(curve.settings, curve.errors))
     ]
     return small_table(spark, rows, "grid_id long, penalty double, rmse double, is_best boolean")

@@ -40,15 +40,17 @@ _TUNED_STAGES = {"movie_id": _BEST_SHARED, "user_id": _BEST_SHARED, "year": 0}
 
 def _last_stage_curve(earlier: Stages, key: str, n_points: int, penalty: str) -> str:
     return f"""{fitted("earlier", "train", earlier)},
+last_grid AS (SELECT grid_id, {penalty} AS penalty FROM range({n_points}) points(grid_id)),
 last_effects AS (
     SELECT grid_id, penalty, {key} AS key, sum(rating - prediction) / (count(*) + penalty) AS effect
-    FROM {scored("train", "earlier", earlier)},
-         (SELECT grid_id, {penalty} AS penalty FROM range({n_points}) points(grid_id))
+    FROM {scored("train", "earlier", earlier)}, last_grid
     GROUP BY grid_id, penalty, {key}),
 last_stage_curve AS MATERIALIZED (
-    SELECT grid_id, penalty, sqrt(avg((rating - prediction - effect) ** 2)) AS rmse,
+    SELECT grid_id, penalty, sqrt(avg((rating - prediction - coalesce(effect, 0)) ** 2)) AS rmse,
            row_number() OVER (ORDER BY round(rmse, 9), grid_id) = 1 AS is_best
-    FROM {scored("test", "earlier", earlier)} JOIN last_effects ON {key} IS NOT DISTINCT FROM key
+    FROM (FROM {scored("test", "earlier", earlier)}, last_grid)
+    LEFT JOIN (SELECT grid_id AS point, key, effect FROM last_effects)
+           ON grid_id = point AND {key} IS NOT DISTINCT FROM key
     GROUP BY grid_id, penalty)"""
 
 
@@ -79,7 +81,7 @@ GENRE_PENALTY_CURVE = statement(
 )
 
 # ``model``, refitted with the best penalties, and those penalties and their errors as ``chosen``.
-TUNED_MODEL = f"""{SETS}, {_SHARED_GRID}, {_TWO_STAGE_CURVE},
+TUNING = f"""{_SHARED_GRID}, {_TWO_STAGE_CURVE},
 {_last_stage_curve(_TUNED_STAGES, "genres", 9, "33 + grid_id / 2")},
 {fitted("model", "dev", {**_TUNED_STAGES, "genres": _BEST_GENRE})},
 chosen AS (
@@ -87,4 +89,6 @@ chosen AS (
            (SELECT {RMSE} FROM {scored("validation", "model", FULL_STAGES)}) AS validation_rmse
     FROM last_stage_curve WHERE is_best AND EXISTS (FROM validation))"""
 
+TUNED_MODEL = f"{SETS}, {TUNING}"
+
 TUNED_VALIDATION = statement(TUNED_MODEL, "FROM chosen")

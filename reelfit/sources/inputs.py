@@ -65,7 +65,11 @@ class Inputs:
 
     def origin(self, *names: str, **settings: Any) -> Origin:
         """The origin of whatever is made from these inputs as they are now. No row is read."""
-        return Origin({name: self.location(name).identity() for name in names}, settings)
+        identities = {name: self.location(name).identity() for name in names}
+        for name in identities.keys() & _RAW_READERS:
+            # Once a delivery is gone, nothing tells which of its two forms it had.
+            identities[name]["path"] = identities[name]["path"].removesuffix(".parquet")
+        return Origin(identities, settings)
 
     def usable_ratings(self) -> DataFrame:
         """The rows of the log that are rated on the scale. Repeats all count."""

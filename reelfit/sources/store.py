@@ -9,6 +9,8 @@ Readers therefore never see half a result, a stopped job leaves the earlier vers
 and nothing that was there before is overwritten. A dataset has one writer at a time.
 """
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -37,6 +39,10 @@ class Store:
         else:
             self.folder = Location(spark, output_dir)
 
+    def within(self, name: str) -> Store:
+        """The datasets of a subfolder."""
+        return Store(self.spark, (self.folder / name).path)
+
     def versions(self, name: str) -> dict[int, Location]:
         """The committed versions of a dataset by number, oldest first."""
         dataset = self.folder / name

@@ -1,7 +1,6 @@
 """Jobs that start from stored sets and models give the same rows, and never reuse wrong ones."""
 
 import shutil
-from datetime import datetime, timezone
 
 import pytest
 from pytest import approx
@@ -10,18 +9,16 @@ from reelfit.models.additive import AdditiveModel
 from reelfit.models.validation import validate
 from reelfit.operators.sampling import Draw
 from reelfit.plans import evaluation, recommendations, tuning
-from reelfit.plans.deployment import promote_better_model, tune_store_and_serve
+from reelfit.plans.deployment import tune_store_and_serve
 from reelfit.plans.deployment_sql import TUNED_LISTS
 from reelfit.plans.evaluation_sql import LEADERBOARD
 from reelfit.plans.recommendations_sql import ALL_LISTS, CLIENT_LIST
 from reelfit.plans.sets import Splits
 from reelfit.plans.tuning_sql import GENRE_PENALTY_CURVE, SHARED_PENALTY_CURVE, TUNED_VALIDATION
 from reelfit.sources.inputs import Inputs
-from reelfit.sources.origin import Origin
 from reelfit.sources.store import Store
 from tests import sample_data
 from tests.compare import assert_same_rows, query
-from tests.stops import stop_at
 
 
 @pytest.fixture(scope="module")
@@ -102,34 +99,3 @@ def test_a_rerun_replaces_everyones_lists(spark, odd_dir, folders):
     for list_size in (7, 5):
         recommendations.recommend_for_all(spark, *folders, list_size=list_size, splits=splits)
     assert_same_rows(Store(spark, folders[1]).read("recommendations"), query(odd_dir, ALL_LISTS))
-
-
-@pytest.mark.parametrize(
-    ("newest", "winner", "n_served"), [(5.0, "candidate", 8), (1.0, "current", 4)]
-)
-def test_only_a_better_candidate_is_served(spark, tmp_path, newest, winner, n_served):
-    """The log's mean is 1 and the candidate's 3; one film and one user leave no effects."""
-    received = datetime(2025, 1, 1, tzinfo=timezone.utc)
-    events = [(number, 1, 1, 5.0, 9, received) for number in range(4)]
-    tables = {
-        "ratings": [(1, 1, 1.0, 1)] * 4,
-        "movies": [],
-        "rating_feed": [(4, 1, 1, newest, 2, received), (5, 1, 1, None, 2, received), *events * 2],
-    }
-    for name, rows in tables.items():
-        sample_data.write_table(tmp_path / f"{name}.parquet", name, rows)
-    both = str(tmp_path), str(tmp_path / "out")
-
-    with stop_at("served_model"):
-        promote_better_model(spark, *both)
-    for _ in range(2):
-        assert sorted(promote_better_model(spark, *both).collect()) == [
-            ("candidate", 8, 1, 1, 1, abs(newest - 3), winner == "candidate"),
-            ("current", 4, 1, 1, 1, abs(newest - 1), winner == "current"),
-        ]
-    store = Store(spark, both[1])
-    served = store.current("served_model")
-    assert AdditiveModel.load(served).n == n_served
-    assert ("rating_feed" in Origin.load(served).inputs) == (winner == "candidate")
-    assert len(store.versions("served_model")) == 1 + (winner == "candidate")
-    assert len(store.versions("candidate_model")) == len(store.versions("full_model")) == 1

@@ -16,6 +16,8 @@ from reelfit.plans import (
     ingest_sql,
     profiles,
     profiles_sql,
+    promotion,
+    promotion_sql,
     quality,
     quality_sql,
     recommendations,
@@ -89,7 +91,7 @@ STATEMENTS = {
     recommendations.recommendation_hit_rate: recommendations_sql.HIT_RATES,
     recommendations.recommendation_exposure: recommendations_sql.EXPOSURE,
     deployment.tune_store_and_serve: deployment_sql.TUNED_LISTS,
-    deployment.promote_better_model: deployment_sql.MODEL_COMPARISON,
+    promotion.promote_better_model: promotion_sql.MODEL_COMPARISON,
     tables.stream_ingest_lines: results_sql.INGESTED_LINES,
     tables.stream_latest_ratings: results_sql.LATEST_RATINGS,
     tables.stream_movie_effects: results_sql.LIVE_MOVIE_EFFECTS,

@@ -2,14 +2,20 @@
 
 import io
 import re
+import shutil
 import zipfile
 
 import pyarrow as pa
 import pytest
+from pytest import approx
 
+from reelfit.models.additive import AdditiveModel
 from reelfit.operators.sampling import Draw
-from reelfit.plans import study_sql
+from reelfit.plans import evaluation, sets, study_sql, tuning
+from reelfit.plans.deployment import tune_archive_delivery
+from reelfit.plans.deployment_sql import DELIVERY_TUNING_POINTS
 from reelfit.plans.ingest import scan_archive_lines
+from reelfit.plans.sets import ARCHIVES, Splits
 from reelfit.plans.study import archives_to_holdout, rating_study
 from reelfit.sources.store import Store
 from tests import sample_data
@@ -44,6 +50,21 @@ def expected(odd_dir):
     return lambda sql: pa.table(database.sql(sql))
 
 
+@pytest.fixture(scope="module")
+def points(expected) -> pa.Table:
+    return expected(DELIVERY_TUNING_POINTS)
+
+
+def deliver(folder, step: int) -> str:
+    """A folder with one archive, whose ratings depend on ``step`` and whose size does not."""
+    lines = (f"{n % 7}::{n % 11}::{1 + n * n // step % 5}::{n}" for n in range(300))
+    members = ("ratings.dat", "\n".join(lines)), ("movies.dat", "1::T (1990)::G")
+    (folder / ARCHIVES).mkdir(parents=True, exist_ok=True)
+    content = sample_data.zipped(*members, method=zipfile.ZIP_STORED)
+    (folder / ARCHIVES / "club.zip").write_bytes(content)
+    return str(folder)
+
+
 def test_archive_lines(spark, odd_dir, expected):
     assert_same_rows(scan_archive_lines(spark, odd_dir), expected("FROM archive_lines"))
 
@@ -52,7 +73,7 @@ def test_archives_become_a_holdout(spark, odd_dir, expected):
     assert_same_rows(archives_to_holdout(spark, odd_dir), expected(study_sql.ARCHIVE_HOLDOUT))
 
 
-def test_a_stopped_study_resumes_without_redoing_stages(spark, odd_dir, expected, tmp_path):
+def test_a_stopped_study_resumes_without_redoing_stages(spark, odd_dir, expected, points, tmp_path):
     output = str(tmp_path)
     with stop_at("profiles"):
         rating_study(spark, odd_dir, output)
@@ -71,3 +92,80 @@ def test_a_stopped_study_resumes_without_redoing_stages(spark, odd_dir, expected
 
     with pytest.raises(ValueError, match="another study"):
         rating_study(spark, odd_dir, output, test_draw=Draw(0.2, seed=5))
+
+    assert_same_rows(tune_archive_delivery(spark, odd_dir, output), points)
+    assert not Store(spark, output).has("holdout") and not Store(spark, output).has("train_test")
+
+
+def test_the_study_refuses_another_delivery_of_the_same_size(spark, tmp_path):
+    output = str(tmp_path / "out")
+    with stop_at("study_settings", committed=True):
+        rating_study(spark, deliver(tmp_path / "a", step=3), output)
+    for folder in ("b", "a"):
+        with pytest.raises(ValueError, match="another study"):
+            rating_study(spark, deliver(tmp_path / folder, step=4), output)
+
+
+def test_tuning_goes_on_from_stored_sets_without_the_archives(spark, odd_dir, points, tmp_path):
+    shutil.copytree(odd_dir, tmp_path / "in")
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    archives_to_holdout(spark, *folders)
+    (tmp_path / "in" / "rating_archives.parquet").unlink()
+    with stop_at("delivery_model"):
+        tune_archive_delivery(spark, *folders)
+    for _ in range(2):
+        assert_same_rows(tune_archive_delivery(spark, *folders), points)
+    store = Store(spark, folders[1])
+    datasets = ("holdout", "train_test", "delivery_curves", "delivery_model")
+    assert {len(store.versions(name)) for name in datasets} == {1}
+
+    chosen = {row["stage"]: row for row in points.to_pylist() if row["chosen"]}
+    shared, genre = chosen["genre"]["shared_penalty"], chosen["genre"]["genre_penalty"]
+    report = approx((shared, genre, chosen["genre"]["rmse"], chosen["validation"]["rmse"]))
+    folder = store.current("delivery_model")
+    assert [one.penalty for one in AdditiveModel.load(folder).stages] == [shared, shared, 0, genre]
+    assert tuple((folder / "tuning.json").read_json().values()) == report
+
+    stored = Splits(stored_in=folders[1], source=ARCHIVES)
+    assert tuple(tuning.tune_and_validate(spark, *folders, stored).first()) == report
+    curve = tuning.sweep_shared_penalty(spark, folders[0], splits=stored)
+    kept = store.read("delivery_curves", "shared")["grid_id", "shared_penalty", "rmse", "chosen"]
+    assert_same_rows(curve, kept.toDF(*curve.columns))
+
+
+def test_other_jobs_can_split_a_delivery_afresh_or_say_that_they_cannot(spark, odd_dir, expected):
+    board = evaluation.model_leaderboard(spark, odd_dir, splits=Splits(source=ARCHIVES))
+    errors = f"SELECT model_no, rmse FROM ({study_sql.STUDY_ERRORS}) WHERE evaluated_on = 'test'"
+    assert_same_rows(board.drop("method"), expected(errors))
+    with pytest.raises(ValueError, match="cannot use rating_archives"):
+        evaluation.validate_full_model(spark, odd_dir, splits=Splits(source=ARCHIVES))
+
+
+def test_tuning_reuses_nothing_of_another_delivery_or_other_settings(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "out"))
+
+    def tune(**settings) -> tuple[list, list[int]]:
+        settings = {"shared_grid": [9, 1, 1], "genre_grid": [5], **settings}
+        rows = tune_archive_delivery(spark, str(tmp_path), store.folder.path, **settings)
+        datasets = ("holdout", "train_test", "delivery_curves", "delivery_model")
+        return sorted(rows.collect()), [len(store.versions(name)) for name in datasets]
+
+    deliver(tmp_path, step=3)
+    first, _ = tune()
+    assert [(row.stage, row.grid_id) for row in first if row.chosen] in (
+        [("genre", 0), ("shared", best), ("validation", 0)] for best in (0, 1)
+    )
+    deliver(tmp_path, step=4)
+    second, versions = tune()
+    assert len(second) == 5 and second[-1].rmse != approx(first[-1].rmse)
+    assert versions == [2, 2, 2, 2]
+    monkeypatch.delattr(sets, "unpack")
+    assert tune(genre_grid=[6])[1] == [2, 2, 3, 3]
+    assert tune(test_draw=Draw(0.2, seed=5))[1] == [2, 3, 4, 4]
+
+
+def test_a_delivery_with_nothing_to_test_on_gives_no_rows_and_no_model(spark, tmp_path):
+    rows = [(1, "a.zip", sample_data.zipped(("ratings.dat", "1::1::4::1"))), (2, "b.zip", None)]
+    sample_data.write_table(tmp_path / "rating_archives.parquet", ARCHIVES, rows)
+    assert tune_archive_delivery(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    assert not Store(spark, str(tmp_path / "out")).has("delivery_model")
