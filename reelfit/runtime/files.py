@@ -37,11 +37,15 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def usage(self) -> dict[str, int]:
-        """The number of files at or below this path and their total size."""
+    def uri(self) -> str:
+        """The full path, escaped as Spark's scans give it."""
         file_system, path = self._hadoop()
-        summary = file_system.getContentSummary(path)
-        return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+        return file_system.makeQualified(path).toUri().toString()
+
+    def resolved_uri(self) -> str:
+        """Where an existing path really lies, behind any links and mount tables."""
+        file_system, path = self._hadoop()
+        return file_system.resolvePath(path).toUri().toString()
 
     def identity(self) -> dict[str, str]:
         """The full path and, if it exists, a digest of the names, sizes and times of its files."""

@@ -1,29 +1,37 @@
-"""Zip archives that hold a ``ratings.dat`` and a ``movies.dat``.
+"""Zip archives of any size that hold a ``ratings.dat`` and a ``movies.dat``.
 
-Spark cannot read zip files, so Python inflates them, and does no more than that. It hands back
-small chunks of whole lines. The chunks are shuffled, so the lines of one huge archive are split
-and parsed by many tasks.
+A small archive reaches its task as one value. A large one stays in its file: one task reads its
+central directory, and the members found there are dealt to tasks that fetch just their own byte
+ranges. A compressed member can only be read from its start, so it is one task's, as a stream.
+
+Python inflates, and does no more than that. It hands back small chunks of whole lines. The chunks
+are shuffled, so the lines of one huge member are split and parsed by many tasks.
 """
 
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import with_position
 from reelfit.operators.skew import spread
-from reelfit.runtime.scratch import materialize
+from reelfit.runtime.files import Location
+from reelfit.runtime.scratch import materialize, materialize_measuring
 from reelfit.runtime.session import ship_with_tasks, small_table
+from reelfit.sources.byte_ranges import RangeReader, arrow_address
 
 ship_with_tasks(__name__)
 
@@ -31,18 +39,17 @@ ship_with_tasks(__name__)
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
+# A larger file is read by ranges, in parts of about this many compressed bytes or of one member.
+PART_SETTING = "spark.reelfit.archivePartBytes"
+_PART_BYTES = 64 << 20
 _MAX_LENGTH_SETTING = "spark.sql.sources.binaryFile.maxLength"
+
 _CHUNK_CHARACTERS = 8 << 10
-_CHUNKS_PER_BATCH = 512
-_CHUNK_SCHEMA = pa.schema(
-    [
-        ("archive_id", pa.int64()),
-        ("member", pa.string()),
-        ("first_line", pa.int64()),
-        ("text", pa.string()),
-        ("problem", pa.string()),
-    ]
-)
+_RECORDS_PER_BATCH = 512
+_CHUNK = "archive_id long, member string, first_line long, text string, problem string"
+_PART = "archive_id long, member string, address string, members array<string>, problem string"
+# Listings write ``file:///a`` where scans write ``file:/a``.
+_EMPTY_HOST = r"(?<=:)//(?=/)"
 
 # Everything the zip reader raises on damaged, encrypted or unsupported content.
 _DAMAGE = (
@@ -63,7 +70,7 @@ class Unpacked(NamedTuple):
     """``lines`` has ``archive_id, member, line_no, line``.
 
     ``problems`` has ``archive_id, member, problem`` and, if known, the ``file_name``. A problem is
-    ``no_content``, ``empty_file``, ``too_large``, ``unreadable`` or ``missing_member``.
+    ``no_content``, ``empty_file``, ``unreadable`` or ``missing_member``.
     """
 
     lines: DataFrame
@@ -71,42 +78,49 @@ class Unpacked(NamedTuple):
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a folder as ``archive_id, file_name, content, problem``, numbered by path.
+    """Every file of a folder, numbered by path as ``archive_id``, with its ``file_name``.
 
-    Whether a file is a zip archive is left to its content. Only names that start with ``_`` or
-    ``.`` are passed over, as in all of Spark. A file that is empty, or longer than
-    ``spark.sql.sources.binaryFile.maxLength``, has a ``problem`` instead of content.
+    A small file has its ``content``, a large one the ``address`` at which tasks read it, and an
+    empty one a ``problem``. Whether a file is a zip archive is left to its content. Only names
+    that start with ``_`` or ``.`` are passed over, as in all of Spark.
+
+    On a file system that Arrow does not know, every file has to come as ``content``. One beyond
+    ``spark.sql.sources.binaryFile.maxLength`` then stops the job, rather than go missing.
     """
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     files = scan.select(_plain_path("_metadata.file_path"), "length", "content")
     # The scan has no row for an empty file, but its listing does.
     listed = small_table(spark, zip(scan.inputFiles()), "path string").select(_plain_path("path"))
-    sized = listed.join(files.drop("content"), "path", "left")
+    sized = listed.join(files.drop("content"), "path", "left").fillna({"length": 0})
     escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     numbered = with_position(sized, ["path"], "archive_id").withColumn(
         "file_name", F.url_decode(escaped_name)
     )
 
-    fits = F.col("length").between(1, int(spark.conf.get(_MAX_LENGTH_SETTING)))
-    read = attach(files.where(fits).drop("length"), Lookup.over(numbered, "path"))
-    problem = F.when(F.col("length") > 0, "too_large").otherwise("empty_file")
-    unread = numbered.where(~fits | F.isnull("length")).withColumn("problem", problem)
-    both = read.unionByName(unread, allowMissingColumns=True)
-    return both.select("archive_id", "file_name", "content", "problem")
+    is_large, address = _large_files(Location(spark, folder))
+    is_small = (F.col("length") > 0) & ~is_large
+    small = attach(files.where(is_small).drop("length"), Lookup.over(numbered, "path"))
+    others = numbered.where(~is_small).withColumns(
+        {"address": F.when(is_large, address), "problem": F.when(~is_large, "empty_file")}
+    )
+    both = small.unionByName(others, allowMissingColumns=True)
+    return both.select("archive_id", "file_name", "content", "address", "problem")
 
 
 def unpack(archives: DataFrame) -> Unpacked:
-    """Read both members of every archive. A damaged archive gives a problem and no lines."""
-    if "problem" not in archives.columns:
-        archives = archives.withColumn("problem", F.when(F.isnull("content"), "no_content"))
-    contents = spread(archives.select("archive_id", "content", "problem"), "archive_id")
-    inflated = contents.mapInArrow(_inflate, from_arrow_schema(_CHUNK_SCHEMA))
+    """Read both members of every archive, from its ``content`` or else from its ``address``.
+
+    A damaged archive gives a problem and no lines. A file that cannot be reached is not damaged:
+    it fails its task, which Spark tries again.
+    """
     place = ("archive_id", "member", "first_line")
-    chunks = materialize(inflated.repartition(*place))
+    chunks = materialize(_chunks(archives).repartition(*place))
 
-    problems = chunks.where("problem IS NOT NULL").select("archive_id", "member", "problem")
-    # Damage may show only at the end of a member, when its first chunks are long gone.
-    damaged = Lookup.over(problems.where("problem = 'unreadable'"), "archive_id").select()
+    noted = chunks.where("problem IS NOT NULL").select("archive_id", "member", "problem")
+    # Damage may show only at the end of a member, when other chunks are long gone.
+    damage = noted.where("problem = 'unreadable'")
+    damaged = Lookup.over(damage, "archive_id").select()
+    problems = attach(noted, damaged, how="left_anti").union(damage.distinct())
     sound = attach(chunks, damaged, how="left_anti")
     lines = (sound if damaged.is_small else sound.repartition(*place)).select(
         "*", F.posexplode(F.split("text", "\n")).alias("offset", "line")
@@ -123,39 +137,124 @@ def is_member(name: str) -> Column:
     return F.substring_index("member", "/", -1) == name
 
 
+def plan_parts(address: str, part_bytes: int) -> Iterator[dict]:
+    """From an archive's central directory alone: runs of ``members`` for one task, and problems."""
+    try:
+        with RangeReader(address) as file:
+            members = _wanted_members(zipfile.ZipFile(file))
+    except _DAMAGE:
+        yield {"problem": "unreadable"}
+        return
+    paths, n_bytes = [], 0
+    for member in members:
+        if paths and n_bytes + member.compress_size > part_bytes:
+            yield {"address": address, "members": paths}
+            paths, n_bytes = [], 0
+        paths.append(member.filename)
+        n_bytes += member.compress_size
+    if paths:
+        yield {"address": address, "members": paths}
+    yield from _missing_members(members)
+
+
+def inflate_part(address: str, members: list[str]) -> Iterator[dict]:
+    """The chunks of some members of an archive. No other member's bytes need to be fetched."""
+    try:
+        with RangeReader(address) as file:
+            archive = zipfile.ZipFile(file)
+            for path in members:
+                yield from _member_chunks(archive, path)
+    except _DAMAGE:
+        yield {"problem": "unreadable"}
+
+
+def _large_files(folder: Location) -> tuple[Column, Column]:
+    """Whether a file of this folder is read by ranges, and its address for that."""
+    address = arrow_address(folder.resolved_uri())
+    if address is None:
+        return F.lit(False), F.lit(None).cast("string")
+    limit = min(_part_bytes(folder.spark), int(folder.spark.conf.get(_MAX_LENGTH_SETTING)))
+    within_folder = F.substr("path", F.lit(len(re.sub(_EMPTY_HOST, "", folder.uri())) + 1))
+    return F.col("length") > limit, F.concat(F.lit(address), within_folder)
+
+
+def _part_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(PART_SETTING, str(_PART_BYTES)))
+
+
 def _plain_path(column: str) -> Column:
-    """Listings write ``file:///a`` where scans write ``file:/a``."""
-    return F.regexp_replace(column, r"\A([^/]+:)///", "$1/").alias("path")
+    return F.regexp_replace(column, _EMPTY_HOST, "").alias("path")
 
 
-def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (
-        {"archive_id": archive_id.as_py(), **record}
-        for batch in batches
-        for archive_id, content, problem in zip(*batch.columns)
-        for record in _archive_records(content, problem.as_py())
+def _chunks(archives: DataFrame) -> DataFrame:
+    """The chunks and the problems of all archives, in one table."""
+    absent = [name for name in ("address", "problem") if name not in archives.columns]
+    rows = archives.select("*", *(F.lit(None).cast("string").alias(name) for name in absent))
+    whole = rows.where("address IS NULL").select("archive_id", "content", "problem")
+    chunks = _flat_map(spread(whole, "archive_id"), _inflate_whole, _CHUNK)
+    if "address" in absent:
+        return chunks
+
+    large = spread(rows.where("address IS NOT NULL").select("archive_id", "address"), "archive_id")
+    planned, measured = materialize_measuring(
+        _flat_map(large, partial(plan_parts, part_bytes=_part_bytes(rows.sparkSession)), _PART),
+        n_parts="count(members)",
     )
-    while some := list(islice(records, _CHUNKS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, _CHUNK_SCHEMA)
+    # A part is a tiny row and much work, so each gets a task.
+    parts = planned.where("problem IS NULL").select("archive_id", "address", "members")
+    ranged = _flat_map(parts.repartition(max(measured["n_parts"], 1)), inflate_part, _CHUNK)
+    problems = planned.where("problem IS NOT NULL").select("archive_id", "member", "problem")
+    return chunks.union(ranged).unionByName(problems, allowMissingColumns=True)
+
+
+def _flat_map(rows: DataFrame, records_of: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+    """The records made of each row's other columns, under its ``archive_id``, a few at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (
+            {"archive_id": archive_id.as_py(), **record}
+            for batch in batches
+            for archive_id, *others in zip(*batch.columns)
+            for record in records_of(*(value.as_py() for value in others))
+        )
+        while some := list(islice(records, _RECORDS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
+    return rows.mapInArrow(in_task, schema)
 
-def _archive_records(content: pa.BinaryScalar, problem: str | None) -> Iterator[dict]:
-    if problem:
-        yield {"problem": problem}
+
+def _inflate_whole(content: bytes | None, problem: str | None) -> Iterator[dict]:
+    if problem or content is None:
+        yield {"problem": problem or "no_content"}
         return
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content.as_py()))
-        names = {path: path.rpartition("/")[2] for path in archive.namelist()}
-        for path, name in names.items():
-            if name in (RATINGS_MEMBER, MOVIES_MEMBER):
-                yield from _member_chunks(archive, path)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = _wanted_members(archive)
+        for member in members:
+            yield from _member_chunks(archive, member.filename)
     except _DAMAGE:
         yield {"problem": "unreadable"}
         return
-    for name in {RATINGS_MEMBER, MOVIES_MEMBER} - set(names.values()):
+    yield from _missing_members(members)
+
+
+def _wanted_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """In the order in which they lie in the file. Of members with one path, the last counts."""
+    by_path = {member.filename: member for member in archive.infolist()}
+    wanted = [one for one in by_path.values() if _name(one) in (RATINGS_MEMBER, MOVIES_MEMBER)]
+    return sorted(wanted, key=lambda member: member.header_offset)
+
+
+def _missing_members(members: list[zipfile.ZipInfo]) -> Iterator[dict]:
+    for name in sorted({RATINGS_MEMBER, MOVIES_MEMBER} - set(map(_name, members))):
         yield {"member": name, "problem": "missing_member"}
 
 
+def _name(member: zipfile.ZipInfo) -> str:
+    return member.filename.rpartition("/")[2]
+
+
 def _member_chunks(archive: zipfile.ZipFile, path: str) -> Iterator[dict]:
     with io.TextIOWrapper(archive.open(path), encoding="utf-8", errors="replace") as text:
         first_line = 1

@@ -1,5 +1,8 @@
 """Zip archives come back as exactly the lines put in. All damage here is made up for the test."""
 
+import random
+import re
+import tracemalloc
 import zipfile
 from collections import Counter
 
@@ -8,11 +11,33 @@ import pytest
 from reelfit.plans.ingest import scan_archive_lines
 from reelfit.plans.study import archives_to_holdout, rating_study
 from reelfit.runtime.session import session_settings, small_table
-from reelfit.sources.archives import unpack
+from reelfit.sources import archives
+from reelfit.sources.archives import PART_SETTING, inflate_part, plan_parts, read_archives, unpack
+from reelfit.sources.byte_ranges import RANGE_BYTES, RangeReader, StorageError, arrow_address
 from reelfit.sources.store import Store
 from tests.compare import largest_share, tuples
 from tests.sample_data import zipped
 
+MAX_LENGTH = "spark.sql.sources.binaryFile.maxLength"
+
+
+@pytest.fixture
+def fetched(monkeypatch) -> list[int]:
+    """The length of every range that is fetched during the test."""
+    lengths, fetch = [], RangeReader._fetch
+
+    def recording(reader, start, end):
+        lengths.append(end - start)
+        fetch(reader, start, end)
+
+    monkeypatch.setattr(RangeReader, "_fetch", recording)
+    return lengths
+
+
+def noise(seed: int, n_lines: int) -> str:
+    """Lines of 65 bytes that compress to little more than half."""
+    return random.Random(seed).randbytes(32 * n_lines).hex("\n", 32) + "\n"
+
 
 def unpacked(spark, *contents):
     return unpack(small_table(spark, enumerate(contents), "archive_id long, content binary"))
@@ -109,14 +134,13 @@ def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path, job, datase
     (tmp_path / "rating_archives" / "d").mkdir(parents=True)
     for name, content in files.items():
         (tmp_path / "rating_archives" / name).write_bytes(content)
-    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "2000"}):
+    with session_settings(spark, {MAX_LENGTH: "2000"}):
         job(spark, str(tmp_path), str(tmp_path / "out"))
 
     store = Store(spark, str(tmp_path / "out"))
-    assert set(tuples(store.read(dataset, read).select("archive_id"))) == {(1,), (2,)}
+    assert set(tuples(store.read(dataset, read).select("archive_id"))) == {(1,), (2,), (4,)}
     assert sorted(store.read(dataset, reported).collect()) == [
         (3, None, "empty_file", "c.zip"),
-        (4, None, "too_large", "large.zip"),
         (5, None, "unreadable", "readme.txt"),
     ]
     if job is not scan_archive_lines:
@@ -124,3 +148,131 @@ def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path, job, datase
             (2, "x/ratings.dat", 41, "broken", "field_count"),
             (2, "x/movies.dat", 2, "x::T::G", "bad_id"),
         }
+
+
+def test_an_archive_beyond_the_limit_for_one_value_gives_all_its_lines(
+    spark, tmp_path, no_broadcasts, written_plans
+):
+    members = {f"club {n}/ratings.dat": noise(n, 3000) for n in range(5)}
+    members["club 0/movies.dat"] = "1::T::G\n"
+    (tmp_path / "é 100%+[1] #?.zip").write_bytes(zipped(*members.items(), ("notes", noise(9, 99))))
+    with session_settings(spark, {MAX_LENGTH: "1000", PART_SETTING: "150000"}):
+        lines, problems = unpack(read_archives(spark, str(tmp_path)))
+        assert problems.isEmpty()
+    assert tuples(lines) == Counter(
+        (1, member, number, line)
+        for member, text in members.items()
+        for number, line in enumerate(text.splitlines(), start=1)
+    )
+    assert largest_share(lines) < 0.3
+    assert re.search(r"RoundRobinPartitioning\(5\)", written_plans[-1])
+
+
+def test_ranges_and_whole_values_agree_on_every_damaged_and_odd_archive(spark, tmp_path):
+    members = (("a/ratings.dat", "1::2::3::4\r\n" * 9), ("a/movies.dat", b"2::\xff::G"))
+    whole = zipped(*members)
+    contents = [
+        whole[:place] + bytes([whole[place] ^ flip]) + whole[place + 1 :]
+        for place in range(len(whole))
+        for flip in (0x01, 0xFF)
+    ]
+    contents += [whole[:length] for length in range(1, len(whole), 7)]
+    contents += [b"self-extracting stub" + whole, zipped(), zipped(*members, members[0])]
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    contents += [zipped(*members, method=method) for method in methods]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(zipfile, "ZIP64_LIMIT", 5)
+        contents.append(zipped(*members))
+
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
+    addresses = [(n, None, (tmp_path / str(n)).as_uri()) for n in range(len(contents))]
+    ranged = Counter()
+    for archive_id, _, address in addresses:
+        records = [
+            record
+            for part in plan_parts(address, part_bytes=1)
+            for record in (inflate_part(**part) if "members" in part else [part])
+        ]
+        if {"problem": "unreadable"} not in records:
+            texts = [record["text"] for record in records if "text" in record]
+            ranged += Counter((archive_id, line) for text in texts for line in text.split("\n"))
+    lines = unpacked(spark, *contents).lines
+    assert ranged == tuples(lines.select("archive_id", "line"))
+
+    last = small_table(spark, addresses[-12:], "archive_id long, content binary, address string")
+    assert tuples(unpack(last).lines) == tuples(lines.where(f"archive_id >= {len(contents) - 12}"))
+
+
+def test_damage_in_one_part_withdraws_the_lines_of_all_parts(spark, tmp_path):
+    members = [(f"{n}/ratings.dat", noise(n, 500) + "last line") for n in range(3)]
+    sound = zipped(*members, method=zipfile.ZIP_STORED)
+    (tmp_path / "damaged.zip").write_bytes(sound.replace(b"last line", b"lost line", 2))
+    (tmp_path / "sound.zip").write_bytes(sound)
+    with session_settings(spark, {PART_SETTING: "1000"}):
+        lines, problems = unpack(read_archives(spark, str(tmp_path)))
+    assert tuples(lines.select("archive_id")) == {(2,): 3 * 501}
+    assert sorted(problems.collect()) == [
+        (1, None, "unreadable", "damaged.zip"),
+        (2, "movies.dat", "missing_member", "sound.zip"),
+    ]
+
+
+def test_a_task_fetches_only_the_directory_and_its_own_members(tmp_path, fetched):
+    path = tmp_path / "a.zip"
+    members = ("posters.bin", "ratings.dat", "movies.dat")
+    path.write_bytes(zipped(*((name, noise(n, 30_000)) for n, name in enumerate(members))))
+    first, second = plan_parts(path.as_uri(), part_bytes=1000)
+    assert (first["members"], second["members"]) == (["ratings.dat"], ["movies.dat"])
+    assert sum(fetched) < 1000
+    assert sum(chunk["text"].count("\n") + 1 for chunk in inflate_part(**second)) == 30_000
+    assert sum(fetched) < 0.4 * path.stat().st_size and len(fetched) < 30
+
+
+def test_memory_does_not_grow_with_the_archive(tmp_path):
+    block, peaks = noise(0, 16_000).encode(), []
+    for n_blocks in (20, 80):
+        path = tmp_path / f"{n_blocks}.zip"
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+            with archive.open("ratings.dat", "w", force_zip64=True) as member:
+                member.writelines([block] * n_blocks)
+        tracemalloc.start()
+        chunks = inflate_part(path.as_uri(), ["ratings.dat"])
+        n_lines = sum(chunk["text"].count("\n") + 1 for chunk in chunks)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert n_lines == 16_000 * n_blocks
+    assert peaks[1] < 3 * RANGE_BYTES < path.stat().st_size / 3
+    assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_a_storage_failure_is_not_taken_for_damage(tmp_path):
+    path = tmp_path / "a.zip"
+    with pytest.raises(StorageError, match="cannot open"):
+        list(plan_parts(path.as_uri(), part_bytes=1000))
+    path.write_bytes(zipped(("ratings.dat", noise(0, 30_000))))
+    chunks = inflate_part(path.as_uri(), ["ratings.dat"])
+    next(chunks)
+    path.write_bytes(b"")
+    with pytest.raises(StorageError):
+        list(chunks)
+
+
+def test_large_archives_are_found_behind_a_mount_table(spark, tmp_path):
+    (tmp_path / "club").mkdir()
+    (tmp_path / "club" / "a.zip").write_bytes(zipped(("ratings.dat", noise(0, 100))))
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.films.link./delivery", tmp_path.as_uri())
+    with session_settings(spark, {MAX_LENGTH: "1000"}):
+        assert unpack(read_archives(spark, "viewfs://films/delivery")).lines.count() == 100
+
+
+def test_a_file_system_that_only_spark_knows_loses_no_archive(spark, tmp_path, monkeypatch):
+    assert arrow_address("s3a://bucket/a%20b") == "s3://bucket/a%20b"
+    assert arrow_address("ftp://host/a") is None
+    monkeypatch.setattr(archives, "arrow_address", lambda uri: None)
+    (tmp_path / "a.zip").write_bytes(zipped(("ratings.dat", noise(0, 100))))
+    with session_settings(spark, {PART_SETTING: "1000"}):
+        assert unpack(read_archives(spark, str(tmp_path))).lines.count() == 100
+    with session_settings(spark, {MAX_LENGTH: "1000"}), pytest.raises(Exception, match="a.zip"):
+        unpack(read_archives(spark, str(tmp_path)))
