@@ -5,7 +5,7 @@ need and, unlike a cache, outlives any executor.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -82,6 +82,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch_folder(rows.sparkSession).write_table(rows, **_WRITE_OPTIONS)
 
 
+def materialize_step(
+    spark: SparkSession, step: Callable[[], Sequence[DataFrame]]
+) -> list[DataFrame]:
+    """Store the tables that ``step`` returns, and remove at once those that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        tables = enumerate(step())
+        return [(folder / str(n)).write_table(rows, **_WRITE_OPTIONS) for n, rows in tables]
+
+
 def materialize_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate named SQL aggregates during the same pass."""
     watched, observation = observed(rows, **aggregates)

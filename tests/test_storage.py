@@ -8,7 +8,13 @@ import pytest
 
 from reelfit.operators.checks import DataCheckError, require_known, require_unique
 from reelfit.runtime.parallel import in_parallel
-from reelfit.runtime.scratch import materialize, materialize_measuring, scratch_scope, shared_folder
+from reelfit.runtime.scratch import (
+    materialize,
+    materialize_measuring,
+    materialize_step,
+    scratch_scope,
+    shared_folder,
+)
 from reelfit.runtime.session import small_table
 from reelfit.sources.incremental import AppendTable, KeyedTable
 from reelfit.sources.store import Store
@@ -109,3 +115,18 @@ def test_compaction_removes_only_long_superseded_parts_of_the_same_writer(spark,
     snapshots = store.versions("table/snapshots")
     assert [number for number, folder in snapshots.items() if folder.exists()] == [0, 2, 3]
     assert KeyedTable(store, "table", "id").read().count() == 4
+
+
+def test_a_step_keeps_its_results_and_frees_its_other_tables_at_once(spark):
+    on_the_way = []
+
+    def step():
+        numbers = materialize(spark.range(10))
+        on_the_way.extend(Path(urlparse(file).path) for file in numbers.inputFiles())
+        return [numbers.where("id < 3"), numbers.where("id >= 3")]
+
+    with scratch_scope():
+        low, high = materialize_step(spark, step)
+        assert on_the_way and not any(file.exists() for file in on_the_way)
+        assert (low.count(), high.count()) == (3, 7)
+    assert not Path(urlparse(low.inputFiles()[0]).path).exists()
