@@ -23,14 +23,13 @@ from reelfit.llm.bpe import share_vocabulary
 from reelfit.llm.columns import text_or_empty
 from reelfit.llm.fragments import Decoder, Encoder
 from reelfit.llm.prefix_tree import Turn, pack_depth_first
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.skew import with_row_number
 
 TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
 
 # What gets a backslash before it: a backslash, and one character inside each mark.
 _ESCAPED_IN_TEXT = r"\\|(?<=##)#|(?<=<)/(?=turn>)"
 _ESCAPED_IN_ROLE = _ESCAPED_IN_TEXT + r"|(?<=:)\n"
-_TURNS_IN_RANGE_KEY = 8
 _PACK = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     turns array<struct<
@@ -79,6 +78,9 @@ def unpack_conversations(packs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     The columns are ``conv_id``, ``formatted``, ``n_tokens``, ``turns`` (``role`` and ``text``) and
     ``loss_text``, which is all text under the loss mask. The last two are unescaped.
+
+    Null and repeated ids come back as often as they were packed, a null text as an empty one, and
+    a long conversation whole. Other columns of the packs are ignored, and no packs give no rows.
     """
     vocabulary = share_vocabulary(packs.sparkSession, vocabulary_file)
     id_type = packs.schema["conversations"].dataType.elementType["conv_id"].dataType.simpleString()
@@ -110,8 +112,8 @@ def unpack_conversations(packs: DataFrame, vocabulary_file: str) -> DataFrame:
 def depth_first_order(turns: DataFrame, trained_role: str) -> DataFrame:
     """One row per conversation with its rendered turns, sorted so that shared openings meet.
 
-    While the shared openings are few enough to broadcast, all other conversations stay in the task
-    that gathered them, which spares their texts the second shuffle.
+    The order is that of the whole paths, over all tasks, so conversations meet however late they
+    part. Equal paths go by id, or by a row number for want of one, and can span several tasks.
     """
 
     def turn_hash(turn: Column) -> Column:
@@ -122,27 +124,18 @@ def depth_first_order(turns: DataFrame, trained_role: str) -> DataFrame:
         pieces = F.array(opening, _escape(turn.text, _ESCAPED_IN_TEXT), F.lit(TURN_END))
         return F.struct(pieces.alias("pieces"), (turn.role == trained_role).alias("trained"))
 
-    def in_ranges(conversations: DataFrame) -> DataFrame:
-        return conversations.repartitionByRange(F.slice("path", 1, _TURNS_IN_RANGE_KEY), "conv_id")
-
     place = (F.isnull("turn"), F.col("turn"))
     sortable = F.struct(*place, *(text_or_empty(name).alias(name) for name in ("role", "text")))
     by_id = turns.where("conv_id IS NOT NULL").groupBy("conv_id")
-    gathered = (
+    lone = turns.where("conv_id IS NULL").select("conv_id", F.array(sortable).alias("turns"))
+    return (
         by_id.agg(F.sort_array(F.collect_list(sortable)).alias("turns"))
-        .union(turns.where("conv_id IS NULL").select("conv_id", F.array(sortable)))
+        .unionByName(with_row_number(lone, "number"), allowMissingColumns=True)
         .withColumn("path", F.transform("turns", turn_hash))
-        .withColumn("opening", F.col("path")[0])
+        .repartitionByRange("path", "conv_id", "number")
+        .sortWithinPartitions("path", "conv_id")
+        .select("conv_id", F.transform("turns", render).alias("turns"))
     )
-    openings = by_id.agg(F.min_by(turn_hash(sortable), F.struct(*place)).alias("opening"))
-    shared = Lookup.build(openings.groupBy("opening").count().where("count > 1"), "opening")
-    if shared.is_small:
-        sharing, alone = (attach(gathered, shared, how=how) for how in ("left_semi", "left_anti"))
-        dealt = in_ranges(sharing).union(alone)
-    else:
-        dealt = in_ranges(gathered)
-    ordered = dealt.sortWithinPartitions("path", "conv_id")
-    return ordered.select("conv_id", F.transform("turns", render).alias("turns"))
 
 
 def _escape(text: Column, pattern: str) -> Column:

@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelfit.cli import main
@@ -101,6 +102,42 @@ def test_shared_turns_are_stored_once_with_their_positions_and_ancestors(spark,
         assert [pack.position_ids[at] for at in seen] == list(range(len(seen)))
 
 
+def test_deep_trees_over_many_tasks_emit_the_tokens_of_a_plain_trie(spark, path, no_broadcasts):
+    conversations = [
+        [*map(str, range(11)), *(f"branch {n % width} of {width}" for width in (4, 40, 40, 120))]
+        for n in range(600)
+    ]
+    turns = small_table(spark, alternating(conversations), SCHEMA).repartition(5)
+    packed = pack_conversations(turns, path, max_tokens=600)
+    library, packs = Tokenizer.from_file(path), packed.collect()
+
+    def tokens(texts) -> list[int]:
+        marked = ((f"### {role}:\n", text, "</turn>\n") for *_, role, text in alternating([texts]))
+        return [token for turn in marked for piece in turn for token in library.encode(piece).ids]
+
+    def trie(conv_ids) -> set[tuple]:
+        return {tuple(conversations[n][:depth]) for n in conv_ids for depth in range(1, 16)}
+
+    def size(nodes) -> int:
+        return sum(len(tokens(node)) - len(tokens(node[:-1])) for node in nodes)
+
+    earlier, n_repeated = set(), 0
+    for pack in packs:
+        conv_ids = [conv_id for conv_id, _ in pack.conversations]
+        assert len(pack.token_ids) == size(trie(conv_ids))
+        # All that a pack repeats are ancestors of its first conversation.
+        n_repeated += size(trie(conv_ids[:1]) & earlier)
+        earlier |= trie(conv_ids)
+        for conv_id, last_turn in pack.conversations:
+            last = pack.turns[last_turn]
+            seen = [at for span in [*last.ancestors, last] for at in range(span.start, span.end)]
+            assert [pack.token_ids[at] for at in seen] == tokens(conversations[conv_id])
+            assert [pack.position_ids[at] for at in seen] == list(range(len(seen)))
+    assert sum(len(pack.token_ids) for pack in packs) == size(trie(range(600))) + n_repeated
+    assert 8 <= len(packs) <= 16
+    assert unpack_conversations(corpus.with_clashing_columns(packed, "ids"), path).count() == 600
+
+
 def test_packs_keep_their_limit_and_still_share_an_opening(spark, path):
     opening = corpus.prose("opening", 30)
     conversations = [[opening, f"answer {number}"] for number in range(100)] + [["copy"]] * 700
@@ -114,6 +151,8 @@ def test_packs_keep_their_limit_and_still_share_an_opening(spark, path):
 def test_one_opening_for_all_is_shared_among_the_tasks(spark, no_broadcasts):
     turns = spark.range(8000).selectExpr("id AS conv_id", "0 AS turn", "'user' role", "'hi' text")
     assert largest_share(depth_first_order(turns, "assistant")) < 0.2
+    without_ids = turns.withColumn("conv_id", F.lit(None).cast("long"))
+    assert largest_share(depth_first_order(without_ids, "assistant")) < 0.2
 
 
 def test_no_rows_give_no_rows_and_a_lossy_vocabulary_is_refused(spark):
