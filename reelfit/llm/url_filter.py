@@ -4,16 +4,19 @@ Both kinds of rule are compiled into bit-parallel automata (:mod:`reelfit.llm.gl
 all patterns in one reading of a URL. URLs are taken apart natively, and nothing is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.llm.batches import map_slices
 from reelfit.llm.columns import ascii_lower, text_or_empty, with_fields
 from reelfit.llm.globs import GlobAutomaton, escape
+from reelfit.runtime.scratch import materialize
 
 # Canonical URLs that rarely hold prose: gambling, adult, pharmacy, advertising and link-farm
 # hosts, then account pages, session links and downloads.
@@ -39,7 +42,7 @@ BLOCKED_GLOBS = (
 )
 
 # The masks travel with the tasks and take 64 bytes for each byte of a pattern.
-MAX_PATTERN_BYTES = 1 << 20
+PASS_BYTES = 1 << 20
 
 _URL = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
@@ -60,9 +63,16 @@ class SiteRule:
     def name(self) -> str:
         return self.host + self.path
 
+    @property
+    def glob(self) -> str:
+        return f"*.{escape(self.host.lower() + self.path)}**"
+
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[SiteRule] = (), blocked_globs: Sequence[str] = BLOCKED_GLOBS
+    pages: DataFrame,
+    rules: Sequence[SiteRule] = (),
+    blocked_globs: Sequence[str] = BLOCKED_GLOBS,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``canonical_url``, ``rule``, ``glob`` and ``verdict`` for ``url``.
 
@@ -70,36 +80,64 @@ def judge_urls(
     first. Without one, a URL is blocked if one of ``blocked_globs`` matches its canonical form.
     ``rule`` and ``glob`` name what matched, or are null.
 
+    Lists may be of any length. Every ``pass_bytes`` of patterns get an automaton and a pass of
+    their own, with the rows stored in between, which bounds a task's memory and changes no verdict.
+
     A null URL, or one without ``://``, has an empty host and path and is judged like any other,
     which by default allows it. A long URL is read whole, repeated rows each get the same verdict,
-    and no rows give no rows.
+    and no rows give no rows. Other columns pass through, unless a result replaces them by name.
     """
-    rules = sorted(rules, key=lambda rule: -len(rule.name))
-    site_globs = [f"*.{escape(rule.host.lower() + rule.path)}**" for rule in rules]
-    if sum(len(glob.encode()) for glob in [*site_globs, *blocked_globs]) > MAX_PATTERN_BYTES:
-        raise ValueError(f"rules of over {MAX_PATTERN_BYTES} bytes must be applied in parts")
-    sites, blocked = GlobAutomaton(site_globs), GlobAutomaton(blocked_globs)
+    host, path, query = (F.regexp_extract(text_or_empty("url"), _URL, part) for part in (1, 2, 3))
+    rows = pages.withColumns({"host": ascii_lower(host), "path": path})
+    rows = rows.withColumn("canonical_url", _canonical(F.col("host"), F.col("path"), query))
+    rows = rows.withColumns(dict.fromkeys(("rule", "glob", "verdict"), F.lit(None).cast("string")))
+
+    longest_first = sorted(rules, key=lambda rule: -len(rule.name))
+    passes = zip_longest(
+        _in_parts(longest_first, lambda rule: rule.glob, pass_bytes),
+        _in_parts(blocked_globs, str, pass_bytes),
+        fillvalue=[],
+    )
+    for number, (own_rules, own_globs) in enumerate(passes):
+        rows = _with_matches(materialize(rows) if number else rows, own_rules, own_globs)
+    by_glob = F.when(F.isnull("glob"), "allow").otherwise("block")
+    return rows.withColumn("verdict", F.coalesce("verdict", by_glob))
+
+
+def _in_parts(items: Sequence, pattern_of: Callable, most_bytes: int) -> Iterator[list]:
+    part, n_bytes = [], 0
+    for item in items:
+        size = len(pattern_of(item).encode())
+        if part and n_bytes + size > most_bytes:
+            yield part
+            part, n_bytes = [], 0
+        part.append(item)
+        n_bytes += size
+    if part:
+        yield part
+
+
+def _with_matches(rows: DataFrame, rules: list[SiteRule], globs: list[str]) -> DataFrame:
+    """Fill in the first of these rules and globs to match, where no earlier pass found one."""
+    sites, blocked = GlobAutomaton([rule.glob for rule in rules]), GlobAutomaton(globs)
     names, verdicts = [rule.name for rule in rules], [rule.verdict for rule in rules]
 
     def pick(values: Sequence[str], numbers) -> pa.Array:
         return pa.array(values, pa.string()).take(pa.array(numbers, mask=numbers < 0))
 
     def step(urls: pa.StructArray) -> dict:
-        written, canonical = urls.flatten()
-        rule, glob = sites.first_match(written), blocked.first_match(canonical)
+        rule = sites.first_match(urls.field("written"))
+        glob = blocked.first_match(urls.field("canonical_url"))
         return {
-            "rule": pick(names, rule),
-            "glob": pick(blocked_globs, glob),
-            "verdict": pick(verdicts, rule),
+            "rule": pc.coalesce(urls.field("rule"), pick(names, rule)),
+            "glob": pc.coalesce(urls.field("glob"), pick(globs, glob)),
+            "verdict": pc.coalesce(urls.field("verdict"), pick(verdicts, rule)),
         }
 
-    host, path, query = (F.regexp_extract(text_or_empty("url"), _URL, part) for part in (1, 2, 3))
-    parsed = pages.withColumns({"host": ascii_lower(host), "path": path})
-    parsed = parsed.withColumn("canonical_url", _canonical(F.col("host"), F.col("path"), query))
-    forms = F.struct(F.concat(F.lit("."), "host", "path").alias("written"), "canonical_url")
-    matches = map_slices(forms, "rule string, glob string, verdict string", lambda: step)
-    by_glob = F.when(F.isnull("glob"), "allow").otherwise("block")
-    return with_fields(parsed, matches).withColumn("verdict", F.coalesce("verdict", by_glob))
+    written = F.concat(F.lit("."), "host", "path").alias("written")
+    forms = F.struct(written, "canonical_url", "rule", "glob", "verdict")
+    schema = "rule string, glob string, verdict string"
+    return with_fields(rows, map_slices(forms, schema, lambda: step))
 
 
 def _canonical(host: Column, path: Column, query: Column) -> Column:

@@ -1,4 +1,7 @@
+import random
 import re
+from collections import Counter
+from itertools import compress
 
 import pyarrow as pa
 import pytest
@@ -10,6 +13,7 @@ from reelfit.llm.jobs import SITE_RULES, filter_urls
 from reelfit.llm.tables import read_table
 from reelfit.llm.url_filter import SiteRule, judge_urls
 from reelfit.runtime.session import small_table
+from tests.compare import tuples
 from tests.llm import corpus
 
 AS_REGEX = {
@@ -79,6 +83,29 @@ def test_hand_worked_verdicts(spark):
     assert judge_urls(pages.limit(0)).collect() == []
 
 
+def test_lists_too_long_for_one_automaton_give_the_verdicts_of_a_plain_loop(spark, written_plans):
+    chance = random.Random(0)
+
+    def site() -> tuple[str, str]:
+        host = ".".join(chance.choices("abcdef", k=chance.randint(2, 3)))
+        return host, "/" + "".join(chance.choices("xyz", k=chance.randint(0, 3)))
+
+    rules = [SiteRule(chance.choice(["allow", "block"]), *site()) for _ in range(150)]
+    endings = [f"{host}{path}?" for host, path in (site() for _ in range(200))]
+    globs, sites = [f"*{escape(ending)}" for ending in endings], [site() for _ in range(500)]
+    expected = []
+    for host, path in sites:
+        fits = [one for one in rules if host.endswith(one.host) and path.startswith(one.path)]
+        best = max(fits, key=lambda rule: len(rule.name), default=None)
+        glob = next(compress(globs, map(f"{host}{path}?".endswith, endings)), None)
+        verdict = best.verdict if best else "block" if glob else "allow"
+        expected.append((host, path, best and best.name, glob, verdict))
+    pages = small_table(spark, [(f"http://{host}{path}",) for host, path in sites], "url string")
+    judged = judge_urls(corpus.with_clashing_columns(pages), rules, globs, pass_bytes=700)
+    assert tuples(judged.select("host", "path", "rule", "glob", "verdict")) == Counter(expected)
+    assert len(written_plans) >= 2
+
+
 def test_a_malformed_rule_is_refused():
     with pytest.raises(ValueError, match="allow or block"):
         SiteRule("deny", "example.org")
