@@ -2,15 +2,22 @@
 
 Unlabelled text is a mixture of good documents, in the share ``prior``, and poor ones. So the loss
 on poor text can be estimated without a single poor example: the loss on unlabelled text, less
-``prior`` times that on trusted text. Training minimises this unbiased risk and keeps its second
-term from going negative (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
+``prior`` times that on trusted text. Training minimises this unbiased risk, with its second
+term counted as no less than zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator", 2017). The prior comes from the same two sets of rows (Garg et al., "Mixture Proportion
 Estimation and PU Learning", 2021).
+
+Every step is a Newton step on sums that Spark takes over all unlabelled rows. Their terms are
+rounded to a binary grid on which adding is exact, so the model does not depend on the partitioning.
 """
 
+from __future__ import annotations
+
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +33,19 @@ from reelfit.runtime.scratch import materialize, scratch_scope
 
 # A feature enters as ramps that start so many deviations from its typical value, on either side.
 _RAMP_STARTS = np.array([0.0, 1.0, 2.0])
-_STEPS = 400
-_STEP_SIZE = 0.05
+# Weights decay by a fixed rate, and by one that fades as the trusted rows grow in number.
 _WEIGHT_DECAY = 1e-4
-_STEPS_PER_PASS = 20
-_NEWTON_STEPS = 25
+_DECAY_ROWS = 0.5
+_MAX_PASSES = 40
+# Training ends when a step promises to lower the loss per row by less than this.
+_TOLERANCE = 1e-5
+
+# Binary places of a ramp, and of a row's loss and its derivatives. With these, sums over the rows
+# of one matrix fit into a double.
+_RAMP_BITS = 6
+_TERM_BITS = 24
+_SUM_BITS = 2 * _RAMP_BITS + _TERM_BITS
+_ROWS_AT_ONCE = 8192
 
 # Takes a function that sums a vector over some feature rows; gives its sum over the corpus.
 Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
@@ -49,39 +64,55 @@ class QualityModel:
         return sigmoid((_ramps(features, self.centre, self.scale) * self.weights).sum(axis=1))
 
 
+class Loss(NamedTuple):
+    """A loss at some weights, with its first and second derivatives."""
+
+    value: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+    @classmethod
+    def unpack(cls, flat: np.ndarray) -> Loss:
+        derivatives = flat[1:].reshape(-1, math.isqrt(len(flat)))
+        return cls(flat[0], derivatives[0], derivatives[1:])
+
+    def with_decay(self, rate: float, weights: np.ndarray) -> Loss:
+        return Loss(
+            self.value + rate * weights @ weights / 2,
+            self.slope + rate * weights,
+            self.curvature + rate * np.eye(len(weights)),
+        )
+
+    def after(self, step: np.ndarray) -> float:
+        """The value that the derivatives predict."""
+        return self.value + self.slope @ step + step @ self.curvature @ step / 2
+
+
 @scratch_scope()
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``trusted`` are known to be good.
 
-    The prior and the risk are summed over the stored features of all documents. Those of at most
-    ``max_rows`` trusted ones are collected, and as many drawn from all to guide the search. Null,
+    The features of at most ``max_rows`` trusted documents are collected, and of no other. Null,
     repeated and unknown ids in ``trusted`` do no harm. If no document is trusted, nothing can be
     learned and every score is one half.
+
+    A null text counts as an empty one, a long one is measured whole, and repeated rows all count.
+    A row without an id is unlabelled. Other columns are ignored.
     """
     ids = thinned(trusted.select("doc_id").distinct(), max_rows, "doc_id")
-    chosen = F.broadcast(first_tickets(ids, max_rows).select("doc_id"))
+    chosen = F.broadcast(first_tickets(ids, max_rows))
     described = map_slices(text_or_empty(), "features array<double>", lambda: _feature_rows)
-    stored = materialize(
-        with_fields(docs.select("doc_id", "text"), described).select(
-            "doc_id", F.octet_length("text").alias("n_bytes"), "features"
-        )
-    )
-    positives, sample = (
-        feature_matrix(first_tickets(rows["ticket", "features"], max_rows).toArrow(), N_FEATURES)
-        for rows in (
-            stored.join(chosen, "doc_id").withColumn("ticket", F.lit(0.0)),
-            thinned(stored, max_rows, "doc_id", "n_bytes"),
-        )
-    )
-    if len(sample) == stored.count():
-        return fit_on_features(positives, sample)
-    return fit_on_features(positives, sample, partial(_total, stored.select("features")))
+    stored = materialize(with_fields(docs.select("doc_id", "text"), described).drop("text"))
+    known = first_tickets(stored.join(chosen, "doc_id").select("ticket", "features"), max_rows)
+    positives = feature_matrix(known.toArrow(), N_FEATURES)
+    return fit_on_features(positives, partial(_total, stored.select("features")))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the whole ``text`` and on nothing else.
 
     A null text is scored as an empty one. Equal texts get equal scores; no rows give no rows.
+    Other columns pass through, except that the result replaces one named ``score``.
     """
 
     def step(texts: pa.Array) -> dict:
@@ -90,152 +121,166 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_fields(docs, map_slices(text_or_empty(), "score double", lambda: step))
 
 
-def fit_on_features(
-    positives: np.ndarray, unlabelled: np.ndarray, total: Total | None = None
-) -> QualityModel:
+def fit_on_features(positives: np.ndarray, unlabelled: np.ndarray | Total) -> QualityModel:
     """Estimate the prior, then minimise the non-negative risk.
 
-    If ``unlabelled`` is only a sample, ``total`` sums over all the rows that it was drawn from.
-
     Too low a prior only scales the scores of good text down, but too high a one lifts poor text.
     So the risk is taken at the lower end of what the rows allow.
     """
-    if not len(positives) or not len(unlabelled):
+    if not len(positives):
         centre, scale = np.zeros(positives.shape[1]), np.ones(positives.shape[1])
         return QualityModel(centre, scale, np.zeros(_ramps(positives, centre, scale).shape[1]), 0.5)
-    total = total or (lambda summed: summed(unlabelled))
+    total = unlabelled if callable(unlabelled) else lambda summed: summed(unlabelled)
     centre = np.median(positives, axis=0)
-    count, linear, square = total(
-        lambda rows: np.concatenate([((rows - centre) ** power).sum(axis=0) for power in range(3)])
-    ).reshape(3, -1)
+
+    def moments(rows: np.ndarray) -> np.ndarray:
+        deviations = _on_grid(rows - centre, _TERM_BITS // 2)
+        return np.concatenate([(deviations**power).sum(axis=0) for power in range(3)])
+
+    count, linear, square = total(moments).reshape(3, -1)
     spread = np.sqrt(np.maximum(square / count - (linear / count) ** 2, 0))
     scale = np.maximum(np.maximum(spread, 3 * positives.std(axis=0)), 0.01)
 
     def total_of_ramps(summed: Callable) -> np.ndarray:
         return total(lambda rows: summed(_ramps(rows, centre, scale)))
 
-    known, sample = (_ramps(rows, centre, scale) for rows in (positives, unlabelled))
-    prior = estimate_prior(known, sample, total_of_ramps)
+    known = _ramps(positives, centre, scale)
+    prior = estimate_prior(known, total_of_ramps)
     cautious = prior / (1 + _sampling_error(len(known), count[0]))
-    weights = minimise_risk(known, sample, total_of_ramps, cautious)
-    return QualityModel(centre, scale, weights, prior)
+    return QualityModel(centre, scale, minimise_risk(known, total_of_ramps, cautious), prior)
 
 
-def estimate_prior(positives: np.ndarray, sample: np.ndarray, total: Total) -> float:
+def estimate_prior(positives: np.ndarray, total: Total) -> float:
     """The share of positives among all unlabelled rows, by best-bin estimation.
 
-    Rows are scored by a model that tells the two kinds apart and has not seen them. Above a
-    score that hardly any negative reaches, the unlabelled share is the prior times the positive
-    share. The cut with the lowest upper confidence bound on that ratio is used.
+    Each half of the rows is scored by a model that tells the two kinds apart in the other half.
+    Above a score that hardly any negative reaches, the unlabelled share is the prior times the
+    positive share. The cut with the lowest upper confidence bound on that ratio is used.
     """
 
-    def over_unlabelled(summed: Callable) -> np.ndarray:
-        # Collected rows alternate between the halves; the others have no order and go by a hash.
-        def hashed(rows: np.ndarray) -> np.ndarray:
-            return summed(rows, _hashed_halves(rows))
-
-        return total(hashed) - hashed(sample) + summed(sample, _alternating_halves(sample))
+    def scores(rows: np.ndarray) -> np.ndarray:
+        return (rows * models[1 - _halves(rows)]).sum(axis=1)
 
-    def scores(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
-        return (rows * models[1 - halves]).sum(axis=1)
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(cuts, scores(rows), "right"), minlength=len(cuts) + 1)
 
-    def histogram(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
-        bins = np.searchsorted(cuts, scores(rows, halves), side="right")
-        return np.bincount(bins, minlength=len(cuts) + 1)
-
-    models = _tell_apart(positives, over_unlabelled, len(sample))
-    cuts = np.unique(scores(positives, _alternating_halves(positives)))
-    known = histogram(positives, _alternating_halves(positives))
-    unlabelled = over_unlabelled(histogram)
+    models = _tell_apart(positives, total)
+    cuts = np.unique(scores(positives))
+    known, unlabelled = histogram(positives), total(histogram)
     above, above_unlabelled = (1 - np.cumsum(own)[:-1] / own.sum() for own in (known, unlabelled))
     best = np.argmin((above_unlabelled + _sampling_error(known.sum(), unlabelled.sum())) / above)
     return float(min(above_unlabelled[best] / above[best], 1.0))
 
 
-def minimise_risk(
-    positives: np.ndarray, sample: np.ndarray, total: Total, prior: float
-) -> np.ndarray:
-    """Adam on the logistic loss. While the risk on negatives is below zero, a step raises it.
+def risk_terms(
+    positives: np.ndarray, total: Total, prior: float, weights: np.ndarray
+) -> tuple[Loss, Loss]:
+    """The risk on positives and the unbiased estimate of that on negatives, in one pass."""
+    as_positive, as_negative, unlabelled = (
+        sums[1:] / sums[0]
+        for sums in (
+            _loss_sums(-positives, weights),
+            _loss_sums(positives, weights),
+            total(partial(_loss_sums, weights=weights)),
+        )
+    )
+    return Loss.unpack(prior * as_positive), Loss.unpack(unlabelled - prior * as_negative)
+
 
-    The unlabelled loss and its slope are summed over all rows at intervals. In between, the sample
-    supplies only their change since the last pass, which vanishes as the weights settle (the
-    variance reduction of Johnson and Zhang, 2013).
+def minimise_risk(positives: np.ndarray, total: Total, prior: float) -> np.ndarray:
+    """The weights with the least ``positive + max(negative, 0)``, under a little weight decay.
+
+    With the logistic loss, ``positive`` and ``positive + negative`` are both convex, and so is the
+    risk, which is the greater of the two. A step that does not lower it is halved.
     """
-    weights, mean, square = np.zeros((3, positives.shape[1]))
-    for step in range(1, _STEPS + 1):
-        on_sample = _loss_sums(sample, weights) / len(sample)
-        if (step - 1) % _STEPS_PER_PASS == 0:
-            on_all = total(partial(_loss_sums, weights=weights))
-            correction = on_all / on_all[0] - on_sample
-        on_positives, unlabelled = positives @ weights, on_sample + correction
-        negative_risk = unlabelled[1] - prior * np.logaddexp(0, on_positives).mean()
-        negative_slope = unlabelled[2:]
-        negative_slope -= prior * sigmoid(on_positives) @ positives / len(positives)
-        positive_slope = -prior * sigmoid(-on_positives) @ positives / len(positives)
-        slope = positive_slope + negative_slope if negative_risk >= 0 else -negative_slope
-        slope += _WEIGHT_DECAY * weights
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope**2 - square)
-        direction = (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
-        weights -= _STEP_SIZE * (1 - step / _STEPS) * direction
+    weights, step = np.zeros((2, positives.shape[1]))
+    decay, lowest = _WEIGHT_DECAY + _DECAY_ROWS / len(positives), np.inf
+    for _ in range(_MAX_PASSES):
+        tried = weights + step
+        positive, negative = risk_terms(positives, total, prior, tried)
+        positive = positive.with_decay(decay, tried)
+        if (risk := positive.value + max(negative.value, 0)) >= lowest:
+            step /= 2
+            continue
+        weights, lowest, step = tried, risk, _best_step(positive, negative)
+        if positive.after(step) + max(negative.after(step), 0) > risk - _TOLERANCE:
+            break
     return weights
 
 
-def _tell_apart(positives: np.ndarray, over_unlabelled: Callable, weight: int) -> np.ndarray:
-    """For each half of the rows, a ridge-penalised logistic regression by Newton's method.
+def _best_step(positive: Loss, negative: Loss) -> np.ndarray:
+    """The Newton step for as large a share of the negative risk as does not take it below zero."""
+    low, high = 0.0, 1.0
+    while high - low > 1e-9:
+        share = (low + high) / 2
+        curvature = positive.curvature + share * negative.curvature
+        step = -np.linalg.solve(curvature, positive.slope + share * negative.slope)
+        low, high = (share, high) if negative.after(step) >= 0 else (low, share)
+    return step
 
-    The unlabelled rows together count ``weight``, so that they do not drown the positives.
+
+def _tell_apart(positives: np.ndarray, total: Total) -> np.ndarray:
+    """For each half of the rows, a ridge-penalised logistic regression of trusted on unlabelled.
+
+    All unlabelled rows together weigh as much as the trusted ones, however many they are.
     """
     models = np.zeros((2, positives.shape[1]))
 
-    def derivatives(rows: np.ndarray, halves: np.ndarray, target: int = 0) -> np.ndarray:
-        sums = []
-        for half, weights in enumerate(models):
-            own = rows[halves == half]
-            fitted = sigmoid(own @ weights)
-            sums += [(fitted - target) @ own, (own.T * (fitted * (1 - fitted))) @ own]
-        return np.append(len(rows), np.vstack(sums))
-
-    for _ in range(_NEWTON_STEPS):
-        unlabelled = over_unlabelled(derivatives)
-        sums = derivatives(positives, _alternating_halves(positives), 1)[1:]
-        sums += weight / unlabelled[0] * unlabelled[1:]
-        slopes, curvatures = np.split(sums.reshape(2, -1, models.shape[1]), [1], axis=1)
-        ridged = curvatures + np.eye(models.shape[1])
-        steps = np.linalg.solve(ridged, (slopes[:, 0] + models)[..., None])[..., 0]
-        models -= steps
-        if np.abs(steps).max() < 1e-6:
+    def by_half(rows: np.ndarray, sign: int = 1) -> np.ndarray:
+        halves = _halves(rows)
+        sums = [_loss_sums(sign * rows[halves == half], own) for half, own in enumerate(models)]
+        return np.concatenate(sums)
+
+    for _ in range(_MAX_PASSES):
+        known, unlabelled = (own.reshape(2, -1) for own in (by_half(positives, -1), total(by_half)))
+        means = known / len(positives) + unlabelled / unlabelled[:, 0].sum()
+        promised = 0.0
+        for weights, own in zip(models, means):
+            loss = Loss.unpack(own[1:]).with_decay(1 / len(positives), weights)
+            step = -np.linalg.solve(loss.curvature, loss.slope)
+            weights += step
+            promised += loss.value - loss.after(step)
+        if promised < _TOLERANCE:
             break
     return models
 
 
-def _alternating_halves(rows: np.ndarray) -> np.ndarray:
-    return np.arange(len(rows)) % 2
-
-
-def _hashed_halves(rows: np.ndarray) -> np.ndarray:
-    return (combine_hashes((rows * (1 << 20)).astype(np.uint64).T) >> np.uint64(63)).astype(int)
+def _halves(ramps: np.ndarray) -> np.ndarray:
+    """0 or 1 by content, so that a trusted row and its unlabelled self fall into one half."""
+    hashed = combine_hashes((ramps * (1 << _RAMP_BITS)).astype(np.uint64).T)
+    return (hashed >> np.uint64(63)).astype(int)
 
 
 def _loss_sums(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The number of rows, their summed loss as negatives, and then its slope."""
-    margins = rows @ weights
-    return np.append([len(rows), np.logaddexp(0, margins).sum()], sigmoid(margins) @ rows)
+    """The number of rows, then their summed loss as negatives, its slope and its curvature."""
+    margins = (rows * weights).sum(axis=1)
+    fitted = sigmoid(margins)
+    terms = np.array([np.logaddexp(0, margins), fitted, fitted * (1 - fitted)])
+    loss, slope, curvature = _on_grid(terms, _TERM_BITS)
+    return np.hstack([len(rows), loss.sum(), slope @ rows, ((rows.T * curvature) @ rows).ravel()])
 
 
 def _total(features: DataFrame, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum over all stored rows. Tasks' sums are added as decimals, so their order is immaterial."""
+    """Sum over all stored rows without rounding: whole and fractional parts add up as integers."""
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (feature_matrix(pa.table(batch), N_FEATURES) for batch in batches)
-        sums = np.atleast_1d(sum(map(summed, parts), 0.0))
-        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
-
-    sums = features.mapInArrow(in_task, "place long, value double").groupBy("place")
-    totals = sums.agg(F.expr("double(sum(cast(value AS decimal(38, 18)))) AS value"))
+        sums = np.zeros((2, 1), np.int64)
+        for batch in batches:
+            for part in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+                whole, rest = np.divmod(summed(feature_matrix(pa.table(part), N_FEATURES)), 1)
+                sums = sums + np.array([whole, rest * (1 << _SUM_BITS)], np.int64)
+        yield pa.record_batch([np.arange(sums.shape[1]), *sums], ["place", "whole", "rest"])
+
+    sums = features.mapInArrow(in_task, "place long, whole long, rest long").groupBy("place")
+    exact = f"sum(cast(whole AS decimal(20, 0)) * {1 << _SUM_BITS} + rest)"
+    totals = sums.agg(F.expr(f"double({exact}) / {1 << _SUM_BITS} AS value"))
     return totals.toArrow().sort_by("place")["value"].to_numpy()
 
 
+def _on_grid(values: np.ndarray, n_bits: int) -> np.ndarray:
+    return np.rint(values * (1 << n_bits)) / (1 << n_bits)
+
+
 def _sampling_error(*sizes: float) -> float:
     """How far shares in such samples may be off together (Dvoretzky-Kiefer-Wolfowitz, at 95%)."""
     return sum(np.sqrt(np.log(2 / 0.05) / (2 * size)) for size in sizes)
@@ -249,4 +294,4 @@ def _ramps(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.nd
     """A constant, then ramps from 0 to 1, so that any feature can be too high or too low."""
     deviations = (features - centre) / scale
     ramps = [np.clip(side * deviations - start, 0, 1) for side in (1, -1) for start in _RAMP_STARTS]
-    return np.column_stack([np.ones(len(features)), *ramps])
+    return _on_grid(np.column_stack([np.ones(len(features)), *ramps]), _RAMP_BITS)

@@ -1,11 +1,18 @@
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelfit.llm.jobs import classify_quality
-from reelfit.llm.quality_classifier import fit_on_features, fit_quality_model, score_quality
+from reelfit.llm.quality_classifier import (
+    fit_on_features,
+    fit_quality_model,
+    minimise_risk,
+    risk_terms,
+    score_quality,
+)
 from reelfit.llm.tables import read_table
 from reelfit.llm.training import thinned
 from reelfit.runtime.session import small_table
@@ -30,6 +37,49 @@ def test_the_prior_and_the_boundary_are_learned_without_negatives(prior):
     assert np.mean((model.scores(unlabelled[4000:]) >= 0.5) == good[4000:]) > 0.97
 
 
+def plain_risks(positives, unlabelled, prior: float, weights) -> np.ndarray:
+    def loss(rows, label: int) -> float:
+        return np.log1p(np.exp(-label * rows @ weights)).mean()
+
+    negative = loss(unlabelled, -1) - prior * loss(positives, -1)
+    return np.array([prior * loss(positives, 1), negative])
+
+
+def test_both_risks_and_their_derivatives_equal_the_plain_formulas():
+    chance = np.random.default_rng(1)
+    positives, unlabelled, weights = map(chance.random, [(40, 4), (90, 4), 4])
+    plain = partial(plain_risks, positives, unlabelled, 0.6)
+    terms = risk_terms(positives, lambda summed: summed(unlabelled), 0.6, weights)
+    assert [term.value for term in terms] == pytest.approx(plain(weights), abs=1e-7)
+    for step in chance.normal(size=(8, 4)) / 100:
+        slopes = (plain(weights + step / 100) - plain(weights - step / 100)) * 50
+        assert [term.slope @ step for term in terms] == pytest.approx(slopes, abs=1e-8)
+        assert [one.after(step) for one in terms] == pytest.approx(plain(weights + step), abs=5e-7)
+
+
+@pytest.mark.parametrize(("prior", "clipped"), [(0.3, False), (0.9, True)])
+def test_training_finds_the_least_non_negative_risk(prior, clipped):
+    # Half of the unlabelled rows are positive, so at 0.9 the unclipped risk has no lower bound.
+    chance = np.random.default_rng(2)
+    positives, unlabelled = chance.normal([1, 1, 0], [0, 1, 1], size=(2, 5000, 3))
+    unlabelled[::2, 1] -= 2
+    weights = minimise_risk(positives, lambda summed: summed(unlabelled), prior)
+    plain = partial(plain_risks, positives, unlabelled, prior)
+    assert plain(weights)[1] > -1 and (plain(weights)[1] < 0) == clipped
+    nearby = weights + chance.normal(size=(200, 3)) / 5
+    assert min(plain(other).clip(0).sum() for other in nearby) > plain(weights).clip(0).sum() - 2e-4
+
+
+def test_the_model_depends_on_neither_the_bound_nor_the_partitioning(spark):
+    texts = [prose(n, 60 + n % 90) for n in range(300)] + list(map(spoiled, range(100)))
+    texts += [*corpus.ODD_TEXTS, prose("long", 100_000), texts[0]]
+    docs = corpus.documents(spark, texts, [*range(len(texts) - 2), None, 0])
+    trusted = docs.where("doc_id < 80")
+    tight = fit_quality_model(docs.coalesce(1), trusted, max_rows=81)
+    loose = fit_quality_model(docs.repartition(5), trusted, max_rows=10_000)
+    assert (tight.prior, tight.weights.tolist()) == (loose.prior, loose.weights.tolist())
+
+
 def test_unseen_texts_are_told_apart_and_odd_ones_get_a_score(spark):
     texts = [prose(number, 60 + number % 90) for number in range(700)]
     texts += map(spoiled, range(300))
