@@ -19,7 +19,8 @@ from reelfit.llm.near_dedup import mark_near_copies
 from reelfit.llm.packing import MAX_TOKENS, cut_pieces, place_pieces
 from reelfit.llm.passage_dedup import drop_repeated_passages
 from reelfit.llm.pii import find_personal_data, fit_span_model
-from reelfit.llm.pii_examples import invented_examples
+from reelfit.llm.pii_cues import learn_cues
+from reelfit.llm.pii_examples import corpus_examples, invented_examples
 from reelfit.llm.quality_classifier import fit_quality_model, score_quality
 from reelfit.llm.quality_rules import judge_quality
 from reelfit.llm.search import Bm25, SignatureIndex
@@ -120,8 +121,9 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
 
     certain = F.filter("spans", lambda span: span.certain)
-    model = fit_span_model(invented_examples(spark))
-    return find_personal_data(_texts(spark, data_dir), model).select(
+    docs = _texts(spark, data_dir)
+    examples = invented_examples(spark) if docs.isEmpty() else corpus_examples(docs)
+    return find_personal_data(docs, fit_span_model(examples, cues=learn_cues(docs))).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         F.sha2(listed(certain), 256).alias("base_sha256"),

@@ -6,17 +6,17 @@ kind selects the redactions. Every text is handled by itself, so nothing is shuf
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.llm.batches import map_slices
 from reelfit.llm.boosting import BoostedTrees, fit_boosted_trees
 from reelfit.llm.columns import text_or_empty, with_fields
-from reelfit.llm.pii_candidates import KINDS, TRIGGER, Span, describe, propose
+from reelfit.llm.pii_candidates import CUES, KINDS, Cues, Span, describe, propose, screened_texts
 from reelfit.llm.training import feature_matrix, first_tickets, fit_logistic, sigmoid, thinned
 from reelfit.runtime.scratch import materialize, scratch_scope
 
@@ -32,6 +32,7 @@ class SpanModel:
     trees: BoostedTrees
     calibration: np.ndarray
     thresholds: dict[str, float]
+    cues: Cues
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return sigmoid(np.polyval(self.calibration, self.trees.margins(features)))
@@ -39,19 +40,28 @@ class SpanModel:
 
 @scratch_scope()
 def fit_span_model(
-    examples: DataFrame, max_candidates: int = 50_000, miss_cost: float = 2.0
+    examples: DataFrame, max_candidates: int = 50_000, miss_cost: float = 2.0, cues: Cues = CUES
 ) -> SpanModel:
     """Learn from rows of ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
     At most ``max_candidates`` of the uncertain candidates are collected. Two thirds of them grow
     the trees. The rest calibrate the scores and set the thresholds at which errors cost least, a
-    missed span counting ``miss_cost`` times as much as a needless redaction.
+    missed span counting ``miss_cost`` times as much as a needless redaction. The model keeps
+    ``cues``, the words whose nearness it learns to weigh.
+
+    A row with an array ``kinds`` is annotated for those kinds only. A null or empty text teaches
+    nothing, null ``spans`` are none, a long text is searched whole, and repeated rows all count.
+    Other columns are ignored. Examples that are all of one class, or none at all, are an error.
     """
-    proposed = map_slices(text_or_empty(), f"candidates {_CANDIDATES}", lambda: _candidates)
+    cues = {kind: frozenset(words) for kind, words in cues.items()}
+    step = partial(_candidates, cues=cues)
+    proposed = map_slices(text_or_empty(), f"candidates {_CANDIDATES}", lambda: step)
     truth = F.transform("spans", lambda span: F.struct(span.kind, span.start, span.end))
+    annotated = F.col("kinds") if "kinds" in examples.columns else F.lit(list(KINDS))
     labelled = materialize(
-        examples.select(truth.alias("truth"), proposed.alias("proposed"))
-        .select("truth", F.inline("proposed.candidates"))
+        examples.select(truth.alias("truth"), annotated.alias("kinds"), proposed.alias("proposed"))
+        .select("truth", "kinds", F.inline("proposed.candidates"))
+        .where("kinds IS NULL OR array_contains(kinds, span.kind)")
         .selectExpr("span", "features", "coalesce(array_contains(truth, span), false) AS label")
     )
     drawn = thinned(labelled, max_candidates, "span", "features")
@@ -70,7 +80,7 @@ def fit_span_model(
         kind: _cheapest_threshold(calibrated[kinds == kind], labels[kinds == kind], miss_cost)
         for kind in KINDS
     }
-    return SpanModel(trees, calibration, thresholds)
+    return SpanModel(trees, calibration, thresholds, cues)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -82,14 +92,16 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     ``KINDS``, then by start.
 
     A null or empty text has no spans and stays as it is. A long text is searched whole, repeated
-    rows each get the same result, and no rows give no rows.
+    rows each get the same result, and no rows give no rows. Other columns pass through, unless a
+    result has the same name and replaces them.
     """
 
     def step(texts: pa.Array) -> dict:
         spans, redacted = [[] for _ in range(len(texts))], [None] * len(texts)
-        proposals = _proposals(texts)
-        doubtful = [describe(text, s) for _, text, own in proposals for s in own if not s.certain]
-        scores = iter(model.probabilities(np.reshape(doubtful, (-1, _N_FEATURES))).tolist())
+        proposals = [(row, text, propose(text)) for row, text in screened_texts(texts)]
+        doubtful = [(text, span) for _, text, own in proposals for span in own if not span.certain]
+        features = [describe(text, span, model.cues) for text, span in doubtful]
+        scores = iter(model.probabilities(np.reshape(features, (-1, _N_FEATURES))).tolist())
         for row, text, own in proposals:
             scored = [(span, 1.0 if span.certain else next(scores)) for span in own]
             if chosen := _select(scored, model.thresholds, len(text)):
@@ -101,18 +113,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return with_fields(docs, found).withColumn("redacted", F.coalesce("redacted", "text"))
 
 
-def _proposals(texts: pa.Array) -> list[tuple[int, str, list[Span]]]:
-    """The row, text and candidates of those texts that can hold any."""
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts.cast(pa.large_binary()), TRIGGER))
-    raw = texts.take(rows).cast(pa.large_binary()).to_pylist()
-    decoded = (text.decode(errors="replace") for text in raw)
-    return [(row, text, propose(text)) for row, text in zip(rows.to_pylist(), decoded)]
-
-
-def _candidates(texts: pa.Array) -> dict:
+def _candidates(texts: pa.Array, cues: Cues) -> dict:
     described = [[] for _ in range(len(texts))]
-    for row, text, spans in _proposals(texts):
-        described[row] = [(span[:3], describe(text, span)) for span in spans if not span.certain]
+    for row, text in screened_texts(texts):
+        doubtful = (span for span in propose(text) if not span.certain)
+        described[row] = [(span[:3], describe(text, span, cues)) for span in doubtful]
     return {"candidates": described}
 
 

@@ -6,20 +6,28 @@ overlap freely and leave the decision to the model. All run in time linear in th
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 # No rule or pattern can match in a text without this.
 TRIGGER = r"[0-9@]|[\[(][aA][tT][\])]|:[A-Fa-f]{0,4}:"
 
-# Words that tend to stand shortly before a value of each kind, and before harmless look-alikes.
+Cues = Mapping[str, Collection[str]]
+
+# Words that tend to stand near a value of each kind, and near harmless look-alikes.
 CUES = {
     "email": ("email", "mail", "contact", "write", "courriel", "correo"),
     "ip": ("ip", "ipv6", "address", "host", "client", "server"),
     "card": ("card", "visa", "amex", "mastercard", "karte", "carte", "tarjeta"),
-    "phone": ("phone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"),
+    "phone": (
+        *("phone", "telephone", "tel", "mobile", "cell", "landline", "fax", "whatsapp", "sms"),
+        *("call", "dial", "ring", "reach", "telefon", "handy", "téléphone", "teléfono", "móvil"),
+    ),
     "ssn": ("ssn", "social", "taxpayer"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "secret": ("token", "key", "secret", "password", "passwd", "bearer", "apikey", "auth"),
@@ -27,6 +35,8 @@ CUES = {
 HARMLESS_CUES = (
     *("order", "invoice", "item", "sku", "isbn", "tracking", "serial", "ticket", "total", "price"),
     *("date", "time", "timestamp", "version", "build", "commit", "sha", "checksum", "hash", "uuid"),
+    *("population", "inhabitants", "revenue", "budget", "part", "patent", "model", "reference"),
+    *("dollars", "euros", "usd", "eur", "km", "kg", "bytes", "units", "views", "visitors"),
 )
 
 _EMAIL_NAME_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -52,6 +62,7 @@ _LOOSE = {
 _DIGIT_RUN = re.compile(r"[0-9]+")
 _LETTER_RUN = re.compile(r"[^\W_]+")
 _DATE = re.compile(r"(19|20)\d\d([-/.])\d\d?\2\d\d?(?!\d)|\d\d?([-/.])\d\d?\3(19|20)\d\d(?!\d)")
+_CLAUSE_END = re.compile(r"[.,;!?|\n]")
 _CONTEXT_CHARS = 40
 _CONTEXT_WORDS = 5
 
@@ -63,12 +74,25 @@ class Span(NamedTuple):
     certain: bool
 
 
-def propose(text: str) -> list[Span]:
-    """All certain spans, and all other candidates that do not lie within them."""
+def screened_texts(texts: pa.Array) -> list[tuple[int, str]]:
+    """The row and the text of those texts that can hold a candidate."""
+    raw = texts.cast(pa.large_binary())
+    rows = pc.indices_nonzero(pc.match_substring_regex(raw, TRIGGER))
+    decoded = (text.decode(errors="replace") for text in raw.take(rows).to_pylist())
+    return list(zip(rows.to_pylist(), decoded))
+
+
+def certain_spans(text: str) -> list[Span]:
     spans = list(_certain_emails(text))
     for kind, pattern in _STRICT.items():
         matches = pattern.finditer(text)
         spans += [Span(kind, *match.span(), True) for match in matches if _holds(kind, match[0])]
+    return spans
+
+
+def propose(text: str) -> list[Span]:
+    """All certain spans, and all other candidates that do not lie within them."""
+    spans = certain_spans(text)
     settled = bytearray(len(text))
     for span in spans:
         settled[span.start : span.end] = b"\1" * (span.end - span.start)
@@ -78,22 +102,37 @@ def propose(text: str) -> list[Span]:
     return spans
 
 
-def describe(text: str, span: Span) -> list[float]:
-    """The format of a span, what touches it, and the cue words before it."""
+def words_around(text: str, span: Span, n_chars: int) -> tuple[list[str], list[str]]:
+    """The lower-cased words before and after a span, nearest first."""
+    before = text[max(span.start - n_chars, 0) : span.start]
+    after = text[span.end : span.end + n_chars]
+    return _LETTER_RUN.findall(before.lower())[::-1], _LETTER_RUN.findall(after.lower())
+
+
+def describe(text: str, span: Span, cues: Cues = CUES) -> list[float]:
+    """The format of a span, what touches it, and the cue words on both sides.
+
+    After the span, only its own clause counts: a later cue most likely announces the next value.
+    """
     value = text[span.start : span.end]
     runs = _DIGIT_RUN.findall(value) or [""]
     digits = "".join(runs)
     before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
-    after = text[span.end : span.end + 2]
-    nearest_first = _LETTER_RUN.findall(before.lower())[::-1][:_CONTEXT_WORDS]
+    after = text[span.end : span.end + _CONTEXT_CHARS]
+    earlier = _LETTER_RUN.findall(before.lower())[::-1]
+    later = _LETTER_RUN.findall(_CLAUSE_END.split(after.lower())[0])
 
-    def distance_to(cues: tuple[str, ...]) -> int:
-        return next((at for at, word in enumerate(nearest_first) if word in cues), _CONTEXT_WORDS)
+    def distances_to(wanted: Collection[str]) -> list[int]:
+        return [
+            min([*(at for at, word in enumerate(side) if word in wanted), _CONTEXT_WORDS])
+            for side in (earlier, later)
+        ]
 
     def continues(neighbours: str) -> bool:
         return neighbours.lstrip("-./:_,")[:1].isalnum()
 
     checks_out = iban_remainder(value) == 1 if span.kind == "iban" else luhn_remainder(digits) == 0
+    to_own, to_harmless = distances_to(cues[span.kind]), distances_to(HARMLESS_CUES)
     features = (
         *(span.kind == kind for kind in KINDS),
         *(value.count(mark) for mark in " -./:(+@"),
@@ -110,10 +149,11 @@ def describe(text: str, span: Span) -> list[float]:
         checks_out,
         _DATE.match(value) is not None,
         continues(before[:-3:-1]),
-        continues(after),
+        continues(after[:2]),
         "=" in before[-4:] or ":" in before[-4:],
-        distance_to(CUES[span.kind]),
-        distance_to(HARMLESS_CUES),
+        *to_own,
+        *to_harmless,
+        min(to_harmless) - min(to_own),
     )
     return list(map(float, features))
 

@@ -1,21 +1,26 @@
-"""Made-up annotated sentences, to train the span model where no annotated text is at hand.
+"""Annotated examples for the span model, where nobody has annotated any text.
 
-Each sentence holds one invented value: personal data, or a harmless look-alike. In the forms
+Most are sentences with one made-up value: personal data, or a harmless look-alike. In the forms
 below, ``#`` is a digit, ``%`` a digit from 2 to 9, ``~`` a hex digit, ``^`` a lower-case letter and
 ``*`` any letter or digit.
 """
 
+import math
 import random
 import string
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm.batches import map_slices
-from reelfit.llm.pii_candidates import CUES, HARMLESS_CUES, iban_remainder, luhn_remainder
+from reelfit.llm.columns import text_or_empty
+from reelfit.llm.pii_candidates import CUES, HARMLESS_CUES, iban_remainder, luhn_remainder, propose
+from reelfit.llm.training import thinned
+from reelfit.operators.skew import spread
 
-# Forms that are personal data wherever they stand.
+# Forms that are personal data even without a cue word.
 TELLING_FORMS = {
     "email": ("^^^^^ [at] ^^^^^^ [dot] ^^^", "^^^.^^^^#(at)^^^^^.^^", "^^é^^^@^^^^^^^.^^^"),
     "ip": ("2~~~:~~~:~~~~:~:~~~~:~~~:~~~~:~~~~", "2~~~:~~~~:~~::~~~", "2~~~:~~~::~~~~:~~~:~~~~"),
@@ -51,46 +56,109 @@ _ALPHABETS = {
     "^": string.ascii_lowercase,
     "*": string.ascii_letters + string.digits,
 }
-_LINKS = (" ", ": ", " = ", "=", ' = "', '": "', " is ", " no. ", " number ", " me on ")
-_ENDINGS = ("", " ", " ", ". ", ", ", "\n", '" ', ") ", "! ")
+_LINKS_BEFORE = (" ", ": ", " = ", "=", ' = "', '": "', " is ", " no. ", " number ", " me on ")
+_LINKS_AFTER = (" ", " (", " is my ", " is the ", " - ")
+_ENDINGS = (" ", " ", ". ", ", ", "\n", '" ', ") ", "! ")
+# Kinds that have only digits to show, so that a harmless cue overrules even a telling form.
+_UNCHECKED_KINDS = ("phone", "ssn")
+_CHECKED_KINDS = ["card", "iban"]
+_CARD_ISSUERS = "3456"
+_SPANS = "spans array<struct<kind string, start int, end int>>"
+
+
+def corpus_examples(docs: DataFrame, n_examples: int = 12_000, seed: int = 0) -> DataFrame:
+    """Rows of ``text``, its true ``spans`` and the annotated ``kinds``, in the words of a corpus.
+
+    They come from about ``n_examples`` documents, or from all if there are fewer. About as many
+    made-up values are planted between their words. Card and account numbers that the documents
+    really hold are examples too, true or false as their check digits say.
+
+    A null or empty text gives values without context. Words are taken from anywhere in a long one,
+    repeated rows give the same examples, other columns are ignored, and no rows give no rows.
+    """
+    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
+    per_text = math.ceil(n_examples / max(texts.count(), 1))
+    key = F.coalesce(F.col("doc_id").cast("string").cast("binary"), "text")
+    drawn = spread(thinned(texts, n_examples, F.lit(seed), key), "ticket")
+
+    def examples_of(text: str, chance: random.Random) -> list[tuple]:
+        spans = [span for span in propose(text) if span.kind in _CHECKED_KINDS]
+        true = [one[:3] for one in spans if _checks_out(one.kind, text[one.start : one.end])]
+        # Without digits and signs, the words cannot bring along a value that is not annotated.
+        words = [word for word in text.split() if word.rstrip(".,;!?").isalpha()]
+        planted = [(*_sentence(chance, words), None) for _ in range(per_text)]
+        return planted + [(text, true, _CHECKED_KINDS)] * bool(spans)
+
+    def step(rows: pa.StructArray) -> dict:
+        pairs = zip(*(field.to_pylist() for field in rows.flatten()))
+        made = [examples_of(raw.decode(errors="replace"), random.Random(t)) for raw, t in pairs]
+        return {"examples": made}
+
+    schema = f"examples array<struct<text string, {_SPANS}, kinds array<string>>>"
+    made = map_slices(F.struct("text", "ticket"), schema, lambda: step).alias("made")
+    return drawn.select(made).selectExpr("inline(made.examples)")
 
 
 def invented_examples(spark: SparkSession, n_examples: int = 12_000, seed: int = 0) -> DataFrame:
-    """Rows of ``text`` and its true ``spans``, the same for the same seed."""
+    """Rows of ``text`` and its true ``spans`` that need no corpus, the same for the same seed."""
+
+    def example(chance: random.Random) -> tuple:
+        return _sentence(chance, [_fill("^" * chance.randint(1, 9), chance) for _ in range(12)])
 
     def step(numbers: pa.Array) -> dict:
-        rows = [_sentence(random.Random(f"{seed}:{number}")) for number in numbers.to_pylist()]
+        rows = [example(random.Random(f"{seed}:{number}")) for number in numbers.to_pylist()]
         return dict(zip(("text", "spans"), zip(*rows)))
 
-    schema = "text string, spans array<struct<kind string, start int, end int>>"
-    examples = map_slices(F.col("id"), schema, lambda: step).alias("example")
+    examples = map_slices(F.col("id"), f"text string, {_SPANS}", lambda: step).alias("example")
     return spark.range(n_examples).select(examples).select("example.*")
 
 
-def _sentence(chance: random.Random) -> tuple[str, list[tuple]]:
-    def filler() -> str:
-        words = [_fill("^" * chance.randint(1, 9), chance) for _ in range(chance.randint(0, 6))]
-        return "".join(f"{word} " for word in words)
+def _sentence(chance: random.Random, words: list[str]) -> tuple[str, list[tuple]]:
+    """A value amid a run of the words, perhaps with a cue word before or after it."""
+    first = chance.randint(0, max(len(words) - 12, 0))
+    run = iter(words[first : first + 16])
+
+    def filler(most: int) -> str:
+        return "".join(f"{word} " for word in islice(run, chance.randint(0, most)))
 
-    kind, form, cue = _choose_case(chance)
+    kind, form, cue, rival = _choose_case(chance)
     value = _with_check_digits(kind, _fill(form, chance))
-    opening = filler() + (cue + chance.choice(_LINKS) if cue else "")
-    text = opening + value + chance.choice(_ENDINGS)
-    text += filler() if text[-1].isspace() else ""
+    opening, closing, layout = filler(6), "", chance.random()
+    if cue and layout < 0.25:
+        closing = chance.choice(_LINKS_AFTER) + cue
+    elif cue and layout < 0.4:
+        opening += f"{cue} {filler(3)[-24:]}"
+    elif cue:
+        # Of two cues that disagree, the nearer one holds.
+        opening += f"{rival} {filler(2)}" * (layout > 0.85) + cue + chance.choice(_LINKS_BEFORE)
+    text = opening + value + closing
+    text += (chance.choice(_ENDINGS) + filler(6)) * (chance.random() < 0.9)
     spans = [(kind, len(opening), len(opening) + len(value))] if kind else []
-    return text.upper() if chance.random() < 0.1 else text, spans
+    shouted = chance.random() < 0.1 and len(text.upper()) == len(text)
+    return text.upper() if shouted else text, spans
 
 
-def _choose_case(chance: random.Random) -> tuple[str | None, str, str | None]:
-    """A kind (none for a harmless value), a form, and perhaps a cue word."""
-    draw, harmless_cue = chance.random(), chance.choice([None, chance.choice(HARMLESS_CUES)])
-    if draw < 0.3:
-        return None, chance.choice(HARMLESS_FORMS), harmless_cue
+def _choose_case(chance: random.Random) -> tuple[str | None, str, str | None, str]:
+    """A kind (none for a harmless value), a form, perhaps a cue word, and one to the contrary."""
+    draw, harmless_cue = chance.random(), chance.choice(HARMLESS_CUES)
     table = AMBIGUOUS_FORMS if draw < 0.65 else TELLING_FORMS
     kind, form = chance.choice([(kind, form) for kind, forms in table.items() for form in forms])
+    own_cue = chance.choice(CUES[kind])
+    if draw < 0.3:
+        return None, chance.choice(HARMLESS_FORMS), chance.choice([None, harmless_cue]), own_cue
     if chance.random() < 0.5:
-        return kind, form, chance.choice(CUES[kind])
-    return (kind, form, None) if table is TELLING_FORMS else (None, form, harmless_cue)
+        return kind, form, own_cue, harmless_cue
+    if table is AMBIGUOUS_FORMS:
+        return None, form, chance.choice([None, harmless_cue]), own_cue
+    if kind in _UNCHECKED_KINDS and form[0] not in "(+" and chance.random() < 0.3:
+        return None, form, harmless_cue, own_cue
+    return kind, form, None, harmless_cue
+
+
+def _checks_out(kind: str, value: str) -> bool:
+    if kind == "iban":
+        return iban_remainder(value) == 1
+    return value[0] in _CARD_ISSUERS and luhn_remainder("".join(filter(str.isdigit, value))) == 0
 
 
 def _fill(form: str, chance: random.Random) -> str:

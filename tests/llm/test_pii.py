@@ -1,4 +1,5 @@
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ from hypothesis import strategies as st
 from reelfit.llm.boosting import fit_boosted_trees
 from reelfit.llm.jobs import report_personal_data
 from reelfit.llm.pii import find_personal_data, fit_span_model
-from reelfit.llm.pii_candidates import TRIGGER, propose
-from reelfit.llm.pii_examples import invented_examples
+from reelfit.llm.pii_candidates import CUES, TRIGGER, propose
+from reelfit.llm.pii_cues import learn_cues
+from reelfit.llm.pii_examples import corpus_examples, invented_examples
 from reelfit.llm.tables import read_table
 from tests.llm import corpus
 
@@ -34,6 +36,49 @@ HARMLESS = [
     "ISBN 978-3-16-148410-0 costs 1 250 000",
     "Copyright (1999-2024)",
 ]
+# Written by hand, not by the generator. What stands between braces is personal data.
+HAND_WRITTEN = """\
+{2025550143} is my phone number
+WhatsApp {9876543210}
+If nobody opens, just dial {555-0188} and wait.
+Her cell is {202 555 0171}, but she rarely picks up.
+Questions about your order? Call {2025550190}.
+Office {(303) 555-0114} | Room 12
+Mein Handy: {0171 5550123}
+Mon téléphone est le {06 55 50 12 34}, à demain.
+Escríbeme al móvil {655 501 234} por la tarde.
+You can reach Dana at {3035550167} on weekdays.
+{415.555.0132} (landline)
+The form lists his social security number as {000123456}.
+{000 12 3456} is the SSN we have on file
+Employee record {000-45-6789} was updated.
+We charged {3714 496353 98431} last night.
+Rent goes to {FR1420041010050500013002606} every month.
+Bitte auf Konto {DE89 3704 0044 0532 0130 00} überweisen.
+Complaints to {pat.lee (at) example (dot) net}, please.
+The login came from {2001:db8:1f70::999:de8:7648:6e8} around noon.
+export API_KEY={made_up_Zq81LmXw02PvTr56KdYs93Hb}
+Authorization: Bearer {Tq7Lm2Xw9PvZr4KdYs8HbNc3Fg6Jw1Ue}
+{4f9a1c7e2b8d40361a5f7c9e0b2d4a68} is my password
+population 02 134 567 89
+The video passed 2500000000 views in May.
+Revenue rose to 845 300 120 euros.
+Part 555-0188 replaces the older bracket.
+Please call about invoice 3035550167 tomorrow.
+Your tracking number is 940011189922.
+The file is 4294967296 bytes long.
+Logged with timestamp 1700000000123 by the scheduler.
+The war lasted 1939-1945 and changed everything.
+Doors open 14.03.2021 at 19:30:00 sharp.
+Fixed in commit 4f9a1c7e2b8d40361a5f7c9e0b2d4a6871c3e5f9.
+Request 3f2b8c1e-77aa-4c0d-9e11-5a6b7c8d9e0f timed out.
+See docs/guides/2023/getting-started for more.
+Pi is roughly 3.14159265 for our purposes.
+The sun is 149 597 870 km away.
+US patent 7654321 covers the hinge.
+Paperback, ISBN 9780306406157, 320 pages.
+The winning numbers were 12 19 23 31 40 44.
+""".splitlines()
 
 STRICT = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -108,6 +153,44 @@ def test_accuracy_and_calibration_on_unseen_examples(spark, model):
     assert sum(span.probability for span, _ in chosen) == pytest.approx(n_right, rel=0.03)
 
 
+def test_a_model_of_the_corpus_is_right_on_hand_written_sentences(spark, data_root):
+    docs = read_table(spark, str(data_root / "sf0.01"), "documents")
+    texts = [re.sub("[{}]", "", marked) for marked in HAND_WRITTEN]
+    own_model = fit_span_model(corpus_examples(docs))
+    found = find_personal_data(corpus.documents(spark, texts), own_model)
+    chosen = {(row.doc_id, row.text[s.start : s.end]) for row in found.collect() for s in row.spans}
+    true = {(n, one) for n, text in enumerate(HAND_WRITTEN) for one in re.findall("{(.*)}", text)}
+    assert len(chosen & true) >= 0.9 * len(true), true - chosen
+    assert len(chosen & true) >= 0.9 * len(chosen), chosen - true
+
+
+def test_a_word_beside_certain_spans_becomes_a_cue_for_doubtful_ones(spark, model):
+    def amid(number: int, words: str) -> str:
+        return f"{corpus.prose(number, 9)} ja {corpus.prose(-number, 3)} ja {words} ja on se on"
+
+    texts = [amid(n, f"Puhelin +358 40 555 01{n:02d}") for n in range(1, 30)]
+    texts += [amid(0, "Toimisto +358 9 555 0100")] * 50 + corpus.ODD_TEXTS
+    docs = corpus.with_clashing_columns(corpus.documents(spark, texts), "found", "word")
+    cues = learn_cues(docs)
+    assert cues == {**CUES, "phone": (*CUES["phone"], "puhelin")}
+    assert learn_cues(docs.limit(0)) == CUES
+    local, taught = corpus.documents(spark, ["Puhelin 4055501234"]), replace(model, cues=cues)
+    assert find_personal_data(local, model).first().redacted == "Puhelin 4055501234"
+    assert find_personal_data(local, taught).first().redacted == "Puhelin [PHONE]"
+
+
+def test_examples_come_from_null_long_and_repeated_texts(spark):
+    numbers = "paid with 3782 822463 10005, not 3782 822463 10006"
+    texts = [*corpus.ODD_TEXTS, f"{corpus.prose('long', 100_000)} {numbers}", "twice", "twice"]
+    docs = corpus.documents(spark, texts, [None] * len(texts))
+    examples = corpus_examples(corpus.with_clashing_columns(docs, "ticket"), 1300)
+    [real] = examples.where("kinds IS NOT NULL").collect()
+    assert [real.text[span.start : span.end] for span in real.spans] == ["3782 822463 10005"]
+    assert examples.count() == 1301 and examples.where("text LIKE '%twice%'").count() > 100
+    found = find_personal_data(corpus.documents(spark, [numbers]), fit_span_model(examples))
+    assert found.first().redacted.startswith("paid with [CARD]")
+
+
 def test_long_and_hostile_texts_are_searched_to_their_end(spark, model):
     fillers = ["a" * 300_000, "1" * 300_000, "1." * 100_000, "a@" * 100_000, "+1 " * 100_000]
     docs = corpus.documents(spark, [f"{filler}; jo@example.com" for filler in fillers])
