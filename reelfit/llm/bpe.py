@@ -29,6 +29,7 @@ def encode(
 
     A null or empty text has no tokens, and a long one is never truncated. A special token that is
     spelled out in a text gets its id. Repeated rows each get the same ids; no rows give no rows.
+    Other columns pass through, unless a result has the same name and replaces them.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
     schema = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
@@ -52,7 +53,9 @@ def decode(rows: DataFrame, vocabulary_file: str) -> DataFrame:
     """Add ``decoded``, the text of the array ``token_ids``, special tokens included.
 
     A vocabulary without a decoder gives its tokens with spaces between them. Null and unknown ids
-    are skipped, and a null or empty array gives an empty text.
+    are skipped, and a null or empty array gives an empty text. A long one is decoded whole,
+    repeated rows each get the same text, and no rows give no rows. Other columns pass through,
+    except that the result replaces one named ``decoded``.
     """
     vocabulary = share_vocabulary(rows.sparkSession, vocabulary_file)
 

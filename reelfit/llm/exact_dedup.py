@@ -33,7 +33,8 @@ def mark_copies(
     """Every row with ``keep_id``, ``group_size``, ``kept`` and its normalised ``text_sha256``.
 
     Of the rows whose texts are equal after ``normalize``, the one with the smallest or largest
-    ``doc_id`` is kept. Only ``columns`` of the input are returned, by default all.
+    ``doc_id`` is kept. Only ``columns`` of the input are returned, by default all, and a result
+    replaces any of the same name.
 
     A null text counts as empty, and a text of any length is compared whole. A null id loses
     against every other. Of rows that tie in text and id, exactly one is kept. No rows give no rows.

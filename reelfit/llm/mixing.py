@@ -69,7 +69,9 @@ def plan_mix(
 
     A null source is a source of its own. A null or empty text has size 0 and gets no copy; a long
     one is taken whole or not at all. Rows that tie in source, id (null too) and size are drawn
-    together. The draw depends on the seed and the rows only. No rows give no rows.
+    together, so a source may miss its target by half of such a block. The draw depends on the seed
+    and the rows only. No rows give no rows. Other columns pass through, unless a result has the
+    same name and replaces them.
     """
     planned = _with_copies(docs, recipe, size, preference)
     taken = planned.withColumn("taken", F.col("copies") * F.col("size"))

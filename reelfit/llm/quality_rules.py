@@ -48,7 +48,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Occurrences may overlap, and the first counts too. A value right at a limit passes. A null or
     empty text has no words and fails. A long text is measured whole, repeated rows each get the
-    same result, and no rows give no rows.
+    same result, and no rows give no rows. Other columns pass through, unless a result has the same
+    name and replaces them.
     """
     text = text_or_empty()
     repeats = map_slices(text, _REPEAT_COLUMNS, lambda: partial(_measure_repeats, rules=rules))

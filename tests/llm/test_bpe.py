@@ -140,3 +140,12 @@ def test_the_job_digests_the_librarys_ids(spark, data_root):
         ids = ids_of(library, doc.text)
         packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False)
         assert row == (doc.doc_id, len(ids), corpus.sha256(packed), corpus.sha256(decoded))
+
+
+def test_decoding_keeps_other_columns_and_gives_no_rows_for_none(spark):
+    path = vocabulary_path(LOSSLESS_VOCABULARY)
+    encoded = bpe.encode(corpus.documents(spark, ["two words"] * 2, [None] * 2), path)
+    decoded = bpe.decode(corpus.with_clashing_columns(encoded, "decoded"), path)
+    assert [row.decoded for row in decoded.collect()] == ["two words"] * 2
+    assert corpus.kept_clashing_columns(decoded)
+    assert bpe.decode(encoded.limit(0), path).collect() == []

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,27 @@ def test_documents_are_drawn_with_their_unequal_probabilities(spark):
     assert sum(rates.values()) == pytest.approx(2.8)
 
 
+def test_the_drawn_documents_are_those_of_a_plain_sort_even_with_repeats_at_the_cut_off(spark):
+    rows = [(n, "web", "w " * (1 + n * 7 % 900)) for n in range(400) for _ in range(2 + n % 3)]
+    plan = plan_mix(small_table(spark, rows, SCHEMA), Recipe(named_weights({"web": 1}), share=1.3))
+    planned = plan.withColumn("bits", F.xxhash64(F.xxhash64(F.lit(0), "doc_id"), "size")).collect()
+    total = sum(row.size for row in planned)
+    mean_preference = sum(row.size**2 / (row.size + 500) for row in planned) / total
+
+    def rank(row) -> float:
+        uniform = (row.bits % 2**64 // 2**12 + 0.5) / 2**52
+        inclusion = 0.3 * (1 + row.size / (row.size + 500) - mean_preference)
+        return uniform / (1 - uniform) / (inclusion / (1 - inclusion))
+
+    drawn, missing = Counter(), 0.3 * total
+    for doc_id, block in groupby(sorted(planned, key=rank), key=lambda row: row.doc_id):
+        sizes = [row.size for row in block]
+        if sum(sizes) / 2 > missing:
+            break
+        drawn[doc_id], missing = len(sizes), missing - sum(sizes)
+    assert Counter(row.doc_id for row in planned if row.copies == 2) == drawn
+
+
 def test_an_unreachable_share_stops_at_the_caps_and_no_weight_gives_no_copy(spark):
     rows = [(None, "wanted", "a b"), (None, "wanted", "a b"), (3, "other", "c")]
     docs = corpus.with_clashing_columns(small_table(spark, rows, SCHEMA), "size", "target")
