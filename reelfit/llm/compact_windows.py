@@ -10,20 +10,29 @@ Memorization Evaluation", 2023). The tokens here are word shingles.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelfit.llm.batches import bounds_of, lists, ranges, run_starts
-from reelfit.llm.words import Words, combine_hashes, distinct_between, hash_multipliers
+from reelfit.llm.batches import bounds_of, ranges, run_starts
+from reelfit.llm.stretches import (
+    ROUNDING,
+    Chains,
+    Ranges,
+    Sequences,
+    distinct,
+    furthest_ends,
+    previous_places,
+)
+from reelfit.llm.words import Words, combine_hashes, hash_multipliers
 
 # Ties between equal tokens go by a scrambled position, which keeps trees of repeats shallow.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-# Bounds are widened by this much, so that rounding never rules out a stretch.
-_ROUNDING = 1e-3
 
 
 def cartesian_nodes(hashes: np.ndarray, bounds: np.ndarray, min_width: int) -> np.ndarray:
@@ -78,7 +87,8 @@ class PassageSearch:
             row = np.searchsorted(bounds, firsts, side="right") - 1
             following = np.append(firsts[1:], len(tokens))[: len(firsts)]
             lasts = np.minimum(following - 1, bounds[row + 1] - self.min_tokens)
-            start, end = self._byte_range(words, row, firsts - bounds[row], lasts - bounds[row])
+            ends = lasts + self.min_tokens
+            start, end = self.token_bytes(words, row, firsts - bounds[row], ends - bounds[row])
             # The band can be read off a signature as its remainder.
             keys = (signatures >> np.uint64(1)).astype(np.int64)
             keys += band - keys % self.n_bands
@@ -87,117 +97,43 @@ class PassageSearch:
         return pa.concat_tables(bands)
 
     def verify(self, excerpts: pa.StructArray) -> dict:
-        """For pairs of excerpts, the byte ranges of the first that nearly repeat the second.
-
-        These are ``found``. Every passage that the second lacks word for word is ``unmatched``.
-        """
-        own, source = (Words(pc.ascii_lower(side)) for side in excerpts.flatten())
-        tokens, bounds = own.shingles(self.shingle_words)
-        theirs, their_bounds = source.shingles(self.shingle_words)
-        pairs = zip(np.split(tokens, bounds[1:-1]), np.split(theirs, their_bounds[1:-1]))
-        found, matched = [[] for _ in range(len(excerpts))], np.zeros(len(tokens), bool)
-        for row, pair in enumerate(pairs):
-            for first, end, similarity in self._similar_stretches(*pair):
-                matched[bounds[row] + first : bounds[row] + end] = True
-                place = self._byte_range(own, row, first, end - self.min_tokens)
-                found[row].append((*place, similarity))
-
-        rows, starts, signatures = self._passages(tokens, bounds)
-        their_rows, _, their_signatures = self._passages(theirs, their_bounds)
-        equal = _contains(np.sort(their_signatures + their_rows), signatures + rows)
-        # A stretch with very few distinct shingles can fail although its passages are equal.
-        n_matched, places = bounds_of(matched), bounds[rows] + starts
-        missed = equal & (n_matched[places + self.min_tokens] - n_matched[places] < self.min_tokens)
-        for first, last in _runs(np.flatnonzero(missed), places):
-            place = self._byte_range(own, rows[first], starts[first], starts[last])
-            found[rows[first]].append((*place, 1.0))
-
-        rows, starts = rows[~equal], starts[~equal]
-        fields = [signatures[~equal], *self._byte_range(own, rows, starts, starts)]
-        unmatched = pa.StructArray.from_arrays(fields, ["signature", "start", "end"])
-        row_bounds = np.searchsorted(rows, np.arange(len(bounds)))
-        return {"found": found, "unmatched": lists(unmatched, row_bounds)}
-
-    def shingles(self, excerpts: pa.Array) -> dict:
-        """The distinct ``tokens`` of each excerpt, sorted.
-
-        Up to the width ``plain``, all its parts have as many distinct tokens as they are wide.
-        """
-        tokens, bounds = Words(pc.ascii_lower(excerpts)).shingles(self.shingle_words)
-        distinct, distinct_bounds = distinct_between(tokens, bounds)
-        plain, previous = np.diff(bounds), _previous_places(tokens)
-        rows = np.repeat(np.arange(len(plain)), plain)
-        repeats = np.flatnonzero(previous >= bounds[rows])
-        np.minimum.at(plain, rows[repeats], repeats - previous[repeats])
-        return {"tokens": lists(distinct.view(np.int64), distinct_bounds), "plain": plain}
-
-    def probes(self, regions: pa.StructArray) -> dict:
-        """Tokens of which a source must hold one to match a shared token that is not ``cut`` yet.
-
-        A region lists the tokens ``known`` from earlier documents by ``rank`` in :meth:`shingles`,
-        with their frequency ``n``. Each probe comes with the byte range in which the match lies.
-        Frequent tokens are left out wherever they cannot make a passage without rarer ones.
-        A probe with a ``width`` is only for the sources that are not ``plain`` up to that width.
-        """
-        words = Words(pc.ascii_lower(regions.field("excerpt")))
-        tokens, bounds = words.shingles(self.shingle_words)
-        probes = [[] for _ in range(len(regions))]
-        for row, (known, cut) in enumerate(zip(regions.field("known"), regions.field("cut"))):
-            own = tokens[bounds[row] : bounds[row + 1]]
-            first_words = words.bounds[row] + np.arange(len(own))
-            starts = words.starts[first_words] - words.text_bounds[row]
-            ends = words.ends[first_words + self.shingle_words - 1] - words.text_bounds[row]
-            ranks, counts = (field.to_numpy() for field in known.values.flatten())
-            levels, uncut = np.zeros(len(own), np.int64), np.ones(len(own), bool)
-            levels[ranks] = np.frexp(counts)[1]
-            levels = levels[np.searchsorted(_distinct(own), own)]
-            for start, end in zip(*(field.to_numpy() for field in cut.values.flatten())):
-                uncut[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = False
-            for plain in (True, False):
-                for part, needed in self._rarest_tokens(own.view(np.int64), levels, uncut, plain):
-                    width = None if plain else int(part.stop - part.start)
-                    place = int(starts[part.start]), int(ends[part.stop - 1])
-                    probes[row].append((needed, *place, width))
-        return {"probes": probes}
-
-    def _rarest_tokens(
-        self, own: np.ndarray, levels: np.ndarray, uncut: np.ndarray, plain: bool
-    ) -> Iterator[tuple[slice, np.ndarray]]:
-        """Parts in which a match may lie, with the tokens that may be its rarest.
-
-        Levels grow with frequency; a token of level 0 is in no earlier document.
+        """For pairs of excerpts, the byte ranges ``found`` of the first that repeat the second."""
+        words, their_words = (Words(pc.ascii_lower(side)) for side in excerpts.flatten())
+        own, theirs = (Sequences(*one.shingles(self.shingle_words)) for one in (words, their_words))
+        pairs = Ranges(own.bounds[:-1], own.bounds[1:], np.arange(len(excerpts)))
+        found, similarity = self.stretches(own, theirs, pairs, np.ones(len(own.tokens), bool))
+        origin = own.bounds[found.source]
+        start, end = self.token_bytes(words, found.source, found.first - origin, found.end - origin)
+        by_pair = [[] for _ in range(len(excerpts))]
+        for pair, *span in zip(*(one.tolist() for one in (found.source, start, end, similarity))):
+            by_pair[pair].append(tuple(span))
+        return {"found": by_pair}
+
+    def stretches(
+        self, own: Sequences, theirs: Sequences, compared: Ranges, wanted: np.ndarray
+    ) -> tuple[Ranges, np.ndarray]:
+        """Long stretches, from one shared token to another, and their similarity with the source.
+
+        They may overlap. Together they cover every stretch that is similar enough, holds a
+        ``wanted`` token and has no gap of half a passage.
         """
-        for level in _distinct(levels[(levels > 0) & (levels <= levels[uncut].max(initial=0))]):
-            held = levels >= level
-            for part in self._possible_parts(own, held, plain):
-                if np.any(held[part] & uncut[part]):
-                    yield part, _distinct(own[part][levels[part] == level])
-
-    def _possible_parts(self, own: np.ndarray, held: np.ndarray, plain: bool) -> Iterator[slice]:
-        """The parts outside which nothing can match a source that has at most the held tokens."""
-        least = self.min_similarity
-        # The source's part has the shared tokens at least; a plain one has a token for each place.
-        per_shared, per_place = (1, least) if plain else (1 - least, 0)
-        for chain in self._chains(held):
-            origin, span = chain[0], slice(chain[0], chain[-1] + 1)
-            places, previous = chain - origin, _previous_places(own[span])
-            gains = np.where(held[span], per_shared, -least) * (previous < 0) - per_place
-            # A repeated token also counts for the stretches that start after its last occurrence.
-            repeats = places[previous[places] >= 0]
-            n_again = np.searchsorted(np.sort(previous[repeats]), places)
-            n_again -= np.searchsorted(repeats, places)
-            ends = origin + _furthest_ends(gains, places, per_shared * n_again)
-            long = ends - chain >= self.min_tokens
-            firsts, reached = chain[long], np.maximum.accumulate(ends[long])
-            opens = firsts > np.append(-1, reached)[:-1]
-            yield from map(slice, firsts[opens], reached[np.roll(opens, -1)])
-
-    def _passages(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple:
-        """For every shortest passage: its text, its first word there and the sum of its tokens."""
-        counts = np.maximum(np.diff(bounds) - self.min_tokens + 1, 0)
-        rows, places = np.repeat(np.arange(len(counts)), counts), ranges(bounds[:-1], counts)
-        sums = bounds_of(tokens.view(np.int64))
-        return rows, places - bounds[rows], sums[places + self.min_tokens] - sums[places]
+        chains = Chains(own, theirs, compared, wanted, self.min_tokens, self.min_similarity)
+        found, similarities = chains.simple_stretches()
+        places, similarities = [np.column_stack(found)], [similarities]
+        for row, in_source in groupby(zip(*chains.others), key=itemgetter(2)):
+            source = SourceTokens(theirs.tokens[theirs.bounds[row] : theirs.bounds[row + 1]])
+            for first, end, _ in in_source:
+                chain = own.tokens[first:end], wanted[first:end]
+                for start, stop, similarity in self._stretches_of_any_chain(*chain, source):
+                    places.append((first + start, first + stop, row))
+                    similarities.append(similarity)
+        return Ranges(*np.vstack(places).T), np.hstack(similarities)
+
+    def token_bytes(self, words: Words, row, first, end) -> tuple:
+        """The bytes of a text that its tokens from ``first`` to ``end`` cover."""
+        first_word, origin = words.bounds[row], words.text_bounds[row]
+        last_word = first_word + end + self.shingle_words - 2
+        return words.starts[first_word + first] - origin, words.ends[last_word] - origin
 
     def _join_windows(
         self, tokens: np.ndarray, bounds: np.ndarray, multipliers: np.ndarray
@@ -217,64 +153,57 @@ class PassageSearch:
         new = run_starts(signatures) | run_starts(np.searchsorted(bounds, firsts, side="right"))
         return firsts[new], signatures[new]
 
-    def _byte_range(self, words: Words, row, first_start, last_start) -> tuple:
-        """The bytes of a text that are covered by the passages starting at these words."""
-        first_word, origin = words.bounds[row], words.text_bounds[row]
-        last_word = first_word + last_start + self.min_words - 1
-        return words.starts[first_word + first_start] - origin, words.ends[last_word] - origin
-
-    def _similar_stretches(self, own: np.ndarray, theirs: np.ndarray) -> Iterator[tuple]:
-        """Long stretches of ``own``, from one shared token to another, that are similar enough.
-
-        They may overlap, and together cover every such stretch without a gap of half a passage.
-        """
-        source = SourceTokens(theirs)
-        for shared in self._chains(source.holds(own)):
-            first, end = shared[0], shared[-1] + 1
-            similarity = source.similarity(own[first:end], self.min_similarity)
-            if similarity is not None:
-                yield first, end, similarity
-                continue
-            for start, stop, similarity in self._similar_parts(own[first:end], source):
-                yield first + start, first + stop, similarity
-
-    def _chains(self, held: np.ndarray) -> Iterator[np.ndarray]:
-        """The places of shared tokens between gaps of half a passage, where they may make one."""
-        shared, fewest = np.flatnonzero(held), self.min_similarity * self.min_tokens
-        if len(shared) < fewest:
-            return
-        cuts = np.flatnonzero(2 * (np.diff(shared) - 1) >= self.min_tokens) + 1
-        for chain in np.split(shared, cuts):
-            if len(chain) >= fewest and chain[-1] - chain[0] + 1 >= self.min_tokens:
-                yield chain
-
-    def _similar_parts(self, own: np.ndarray, source: "SourceTokens") -> Iterator[tuple]:
+    def _stretches_of_any_chain(
+        self, own: np.ndarray, wanted: np.ndarray, source: "SourceTokens"
+    ) -> list[tuple]:
+        """The general way, for a chain whose tokens repeat or are out of order."""
+        similarity = source.similarity(own, self.min_similarity)
+        if similarity is not None:
+            return [(0, len(own), similarity)]
+        # A stretch with very few distinct shingles can fail although its passages are equal.
+        equal = np.flatnonzero(source.has_parts_of(own, self.min_tokens))
+        opens = run_starts(equal - np.arange(len(equal)))
+        runs = zip(equal[opens], equal[np.roll(opens, -1)] + self.min_tokens)
+        found, wanted = [(first, end, 1.0) for first, end in runs], wanted.copy()
+        for first, end, _ in found:
+            wanted[first:end] = False
+        return found + list(self._similar_parts(own, wanted, source))
+
+    def _similar_parts(
+        self, own: np.ndarray, wanted: np.ndarray, source: "SourceTokens"
+    ) -> Iterator[tuple]:
         """From each shared token the longest similar stretch, if it ends beyond those before it.
 
         Only stretches that cannot pass are skipped. To reach similarity t, the distinct shared
         tokens must number t times the unshared ones and those of the source's part together.
         """
-        least, held, previous = self.min_similarity, source.holds(own), _previous_places(own)
+        least, held, previous = self.min_similarity, source.holds(own), previous_places(own)
         shared, novel = np.flatnonzero(held), ~held & (previous < 0)
-        sizes = source.fewest_distinct.take(np.arange(len(own) + 1), mode="clip")
+        sizes, foreign = (
+            by_width.take(np.arange(len(own) + 1), mode="clip")
+            for by_width in (source.fewest_distinct, source.fewest_foreign(own))
+        )
         n_repeats = np.max(np.arange(len(sizes)) - sizes)
         limits = np.minimum(
-            _furthest_ends(held - least * (1 + novel), shared, least * n_repeats),
-            _furthest_ends(-least * novel, shared, (1 - least) * np.sum(held & (previous < 0))),
+            furthest_ends(held - least * (1 + novel), shared, least * n_repeats),
+            furthest_ends(-least * novel, shared, (1 - least) * np.sum(held & (previous < 0))),
         )
         reached, fails_before, failed = 0, np.zeros(len(own) + 1), np.empty(0, np.uint64)
         # Starting just after a shared token that does not recur can only lower the bound.
         loses, limit = np.append(False, held), 0
         loses[previous + 1] = False
-        for first, furthest in zip(shared.tolist(), limits.tolist()):
+        wanted_places = np.append(np.flatnonzero(wanted), len(own))
+        next_wanted = wanted_places[np.searchsorted(wanted_places, shared)]
+        for first, furthest, needed in zip(shared.tolist(), limits.tolist(), next_wanted.tolist()):
             limit = min(limit, furthest) if loses[first] else furthest
-            nearest = max(first + self.min_tokens, reached + 1)
+            nearest = max(first + self.min_tokens, reached + 1, needed + 1)
             if limit < nearest:
                 continue
             ends, inside = np.arange(first + 1, limit + 1), held[first:limit]
             new = previous[first:limit] < first
             common, lacking = np.cumsum(new & inside), np.cumsum(new & ~inside)
-            at_most = common / (lacking + np.maximum(common, sizes[ends - first]))
+            theirs = np.maximum(common + foreign[ends - first], sizes[ends - first])
+            at_most = common / (lacking + theirs)
             long = inside & (ends >= nearest) & (np.cumsum(inside) >= least * self.min_tokens)
             ends = ends[long & (at_most >= least)]
             limit, ends = ends.max(initial=0), ends[fails_before[ends] <= first]
@@ -293,7 +222,7 @@ class PassageSearch:
                     break
                 failed = np.insert(failed, np.searchsorted(failed, key), key)
                 # Moving either end by a token makes up for 2 of the shortfall at most.
-                radius = source.shortfall(own[first:end], least) / 2 - _ROUNDING
+                radius = source.shortfall(own[first:end], least) / 2 - ROUNDING
                 around = first + radius - np.abs(ends - end)
                 fails_before[ends] = np.maximum(fails_before[ends], around)
                 untried &= (keys != key) & (fails_before[ends] <= first)
@@ -310,6 +239,7 @@ class SourceTokens:
         self._places = np.argsort(tokens)
         self._ordered = tokens[self._places]
         self._best_starts: dict[tuple[int, int], int] = {}
+        self._part_sums: dict[int, np.ndarray] = {}
 
     def __len__(self) -> int:
         return len(self._tokens)
@@ -317,12 +247,18 @@ class SourceTokens:
     def holds(self, tokens: np.ndarray) -> np.ndarray:
         return _contains(self._ordered, tokens)
 
+    def has_parts_of(self, tokens: np.ndarray, width: int) -> np.ndarray:
+        """For every part of this width, whether the source has one with the very same tokens."""
+        if width not in self._part_sums:
+            self._part_sums[width] = np.sort(_moving_sums(self._tokens, width))
+        return _contains(self._part_sums[width], _moving_sums(tokens, width))
+
     def similarity(self, stretch: np.ndarray, at_least: float) -> float | None:
         """Jaccard similarity with the first equally long part that shares the most tokens.
 
         It is None if it is below ``at_least``.
         """
-        own, width = _distinct(stretch), len(stretch)
+        own, width = distinct(stretch), len(stretch)
         common = own[self.holds(own)]
         if len(common) / len(own) < at_least:
             return None
@@ -331,7 +267,7 @@ class SourceTokens:
         if search not in self._best_starts:
             self._best_starts[search] = self._best_start(common, width)
         start = self._best_starts[search]
-        other = _distinct(self._tokens[start : start + width])
+        other = distinct(self._tokens[start : start + width])
         n_shared = np.count_nonzero(_contains(own, other))
         similarity = n_shared / (len(own) + len(other) - n_shared)
         return similarity if similarity >= at_least else None
@@ -346,9 +282,16 @@ class SourceTokens:
                 fewest[width] = self._distinct_totals(np.ones(len(self)), width).min()
         return np.maximum.accumulate(fewest)
 
+    def fewest_foreign(self, tokens: np.ndarray) -> np.ndarray:
+        """Like :attr:`fewest_distinct`, counting only what is not among these tokens."""
+        foreign, fewest = 1.0 - _contains(distinct(tokens), self._tokens), np.zeros(len(self) + 1)
+        for width in 1 << np.arange(len(self).bit_length()):
+            fewest[width] = self._distinct_totals(foreign, width).min()
+        return np.maximum.accumulate(fewest)
+
     def shortfall(self, stretch: np.ndarray, at_least: float) -> float:
         """How many shared tokens even the most similar equally long part lacks for ``at_least``."""
-        own = _distinct(stretch)
+        own = distinct(stretch)
         gains = np.where(_contains(own, self._tokens), 1, -at_least)
         return at_least * len(own) - self._distinct_totals(gains, len(stretch)).max()
 
@@ -360,7 +303,7 @@ class SourceTokens:
 
     @cached_property
     def _previous(self) -> np.ndarray:
-        return _previous_places(self._tokens)
+        return previous_places(self._tokens)
 
     def _best_start(self, wanted: np.ndarray, width: int) -> int:
         """The first part with the most wanted tokens opens the source or ends on one of them."""
@@ -371,33 +314,12 @@ class SourceTokens:
         return starts[counts.argmax()]
 
 
-def _furthest_ends(gains: np.ndarray, places: np.ndarray, slack: float | np.ndarray) -> np.ndarray:
-    """From each of the places, the end of the last one up to which at most ``slack`` is lost."""
-    totals = np.append(0, np.cumsum(gains))
-    best_from_back = np.maximum.accumulate(totals[places + 1][::-1])
-    n_beyond = np.searchsorted(best_from_back, totals[places] - slack - _ROUNDING)
-    return np.append(0, places + 1)[len(places) - n_beyond]
-
-
-def _previous_places(tokens: np.ndarray) -> np.ndarray:
-    """Where each token last occurred before, or -1."""
-    order, previous = np.argsort(tokens, kind="stable"), np.empty(len(tokens), np.int64)
-    previous[order] = np.where(run_starts(tokens[order]), -1, np.roll(order, 1))
-    return previous
-
-
-def _runs(chosen: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The first and last of each run of chosen passages that start at consecutive places."""
-    opens = run_starts(places[chosen] - np.arange(len(chosen)))
-    return zip(chosen[opens], chosen[np.roll(opens, -1)])
+def _moving_sums(tokens: np.ndarray, width: int) -> np.ndarray:
+    sums = bounds_of(tokens.view(np.int64))
+    return sums[width:] - sums[:-width]
 
 
 def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(values), bool)
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[run_starts(ordered)]

@@ -8,12 +8,10 @@
 3. Matches that overlap in both documents are joined into candidates, across all bands.
 4. The two excerpts of each candidate are compared on their shingles. A source that very many
    candidates name is copied to several tasks, which each cut out a bounded amount of text.
-5. The first window of a signature may hold only part of what later ones share. So the passages
-   that it lacks are grouped once more, by their whole content. An exact repeat is thus never
-   missed: its first occurrence lies either in that window or among the regrouped passages.
-6. Later holders of a signature may also nearly repeat each other. Wherever one is not cut whole,
-   the shingles of all holders are indexed. Text that earlier ones could still match is compared
-   with a few holders of its rarest shingles, and what is left then with all their holders.
+5. The first window of a signature may hold only part of what later ones share. So the windows of
+   signatures with three or more are joined into regions. Of equal regions only the first goes on,
+   and those are compared with each other (:mod:`reelfit.llm.later_holders`). No holder is left out,
+   so an exact repeat, which shares all its signatures, is never missed.
 """
 
 from collections.abc import Iterator
@@ -25,38 +23,43 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelfit.llm.batches import map_slices, run_starts, slices
-from reelfit.llm.columns import boxed, text_or_empty, unboxed, with_fields
+from reelfit.llm.columns import ascii_lower, boxed, text_or_empty, unboxed, with_fields
 from reelfit.llm.compact_windows import PassageSearch
+from reelfit.llm.later_holders import BLOCK_BYTES, LaterHolders
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.skew import has_fixed_order
-from reelfit.runtime.scratch import freeing_shuffles, materialize
+from reelfit.runtime.scratch import freeing_shuffles, materialize, materialize_step
 
 # One copy of a text serves excerpts of about this weight: their bytes and a fixed amount for each.
 COPY_WEIGHT = 16 << 20
 _EXCERPT_WEIGHT = 1 << 10
 _ROWS_PER_BATCH = 100_000
-_HOLDERS_ASKED_FIRST = 4
 
 # ``version`` is a hash of the text that tells apart the rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
 _PAIR = [*_DOCUMENT, "source_id", "source_version"]
 _REGION = [*_DOCUMENT, "start", "end"]
+_EXCERPT = [*_REGION, "family", "excerpt"]
+_MATCH = [*_PAIR, "start", "end", "similarity"]
 _SOURCE_REGION = ["source_id", "source_version", "source_start", "source_end"]
 _ACROSS_DOCUMENTS = "doc_id != source_id OR version != source_version"
 
 
-def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, search: PassageSearch = PassageSearch(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Every row with the passages cut out of its ``text`` that a smaller ``doc_id`` also has.
 
     - ``passages``: what was cut, as ``start`` and ``end`` in bytes of the original UTF-8 text, with
       the smallest ``source_id`` and the lowest ``similarity`` of the matches that cover it.
     - ``removed_bytes``: their total length.
-    - ``times_copied``: how many later documents repeat a passage of this one.
+    - ``times_copied``: how many later documents had a passage cut for repeating this one.
 
     Letter case (A to Z) and white space do not matter. Repeats within one document stay. A text
     that is null or shorter than a passage stays as it is, and so does a row without an id. A long
     text is searched whole. Rows that tie in id are ordered by a hash of their texts, and fully
-    repeated rows count as one document. No rows give no rows.
+    repeated rows count as one document. No rows give no rows. Other columns pass through, unless
+    a result has the same name and replaces them.
     """
     # The input is read three times, and a retried task has to batch it in the same way.
     docs = docs if has_fixed_order(docs) else materialize(docs)
@@ -65,15 +68,35 @@ def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
         *_DOCUMENT, text_or_empty("row.text").alias("text")
     )
     with freeing_shuffles(docs.sparkSession):
-        windows = materialize(_shared_windows(texts, search))
-        candidates = materialize(_candidates(windows, search))
-        matches = materialize(_matches(materialize(_verified(candidates, texts, search))))
-        matches = _with_later_holders(matches, windows, texts, search)
-        findings = materialize(_by_document(matches))
+        [findings] = materialize_step(
+            docs.sparkSession, lambda: [_by_document(_matches(texts, search, block_bytes))]
+        )
     cut = _cut_out(keyed.join(findings, _DOCUMENT, "left"))
     return unboxed(cut, "passages", "removed_bytes", "times_copied")
 
 
+def _matches(texts: DataFrame, search: PassageSearch, block_bytes: int) -> DataFrame:
+    """Byte ranges, which may overlap, with the earlier document that each nearly repeats."""
+
+    def find_ranges() -> list[DataFrame]:
+        windows = materialize(_with_sources(materialize(_shared_windows(texts, search))))
+        return [_candidates(windows, search), _crowded_regions(windows)]
+
+    def compare_with_firsts() -> list[DataFrame]:
+        fetched = with_excerpts(_requests(candidates, regions), texts)
+        digest = F.when(F.isnull("own"), F.unhex(F.sha2(ascii_lower(F.col("excerpt")), 256)))
+        excerpts = materialize(fetched.withColumn("signature", digest))
+        copies, originals = _copies_and_originals(excerpts.where("own IS NULL"))
+        return [_verified(excerpts.where("own IS NOT NULL"), search).union(copies), originals]
+
+    candidates, regions = materialize_step(texts.sparkSession, find_ranges)
+    matches, originals = materialize_step(texts.sparkSession, compare_with_firsts)
+    holders = LaterHolders(originals, search, block_bytes)
+    while (more := holders.next_matches(_cut_passages(matches))) is not None:
+        matches = matches.unionByName(more)
+    return matches
+
+
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows whose signature occurs more than once, found in a single shuffle.
 
@@ -111,12 +134,11 @@ def _windows_of_batches(
         yield from laned.to_batches(_ROWS_PER_BATCH)
 
 
-def _with_sources(spans: DataFrame, fewest: int = 2) -> DataFrame:
-    """Pair each span with the first that has its signature, if at least ``fewest`` have it."""
+def _with_sources(spans: DataFrame) -> DataFrame:
+    """Pair each span with the first of the ``n`` that have its signature."""
     firsts = (
         spans.groupBy("signature")
         .agg(F.min(F.struct(*_DOCUMENT, "start", "end")).alias("first"), F.count("*").alias("n"))
-        .where(F.col("n") >= fewest)
         .select("signature", "n", "first.*")
         .toDF("signature", "n", *_SOURCE_REGION)
     )
@@ -124,16 +146,8 @@ def _with_sources(spans: DataFrame, fewest: int = 2) -> DataFrame:
 
 
 def _candidates(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Byte ranges of a document and of an earlier source on which enough bands agree.
-
-    Where a document repeats a signature of its own, the source range is empty. Nothing is found
-    there, but all its passages are regrouped, as a later document may repeat just these.
-    """
-    across = F.expr(_ACROSS_DOCUMENTS)
-    paired = _with_sources(windows).where(across | (F.col("start") != F.col("source_start")))
-    paired = paired.withColumns(
-        {name: F.when(across, F.col(name)).otherwise(0) for name in ("source_start", "source_end")}
-    )
+    """Byte ranges of a document and of an earlier source on which enough bands agree."""
+    paired = windows.where(_ACROSS_DOCUMENTS)
     along = Window.partitionBy(_PAIR).orderBy("start", "signature")
     source_jumps = (F.col("source_start") > F.lag("source_end").over(along)) | (
         F.col("source_end") < F.lag("source_start").over(along)
@@ -159,26 +173,48 @@ def _number_stretches(spans: DataFrame, along: WindowSpec, also_breaks: Column)
     return marked.withColumn("stretch", F.count_if("breaks").over(so_far))
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """What is ``found`` and ``unmatched`` in each candidate. One join fetches both excerpts."""
-    requests = candidates.selectExpr(
+def _crowded_regions(windows: DataFrame) -> DataFrame:
+    """The joined windows of crowded signatures. A ``family`` has the same earliest source."""
+    along = Window.partitionBy(_DOCUMENT).orderBy("start", "end")
+    return (
+        _number_stretches(windows.where("n >= 3"), along, F.lit(False))
+        .groupBy(*_DOCUMENT, "stretch")
+        .agg(*map(F.expr, ("min(start) start", "max(end) end", "xxhash64(min(source_id)) family")))
+        .drop("stretch")
+    )
+
+
+def _requests(candidates: DataFrame, regions: DataFrame) -> DataFrame:
+    """All the ranges whose text is needed, so that one join fetches them."""
+    both_sides = candidates.selectExpr(
         f"struct({', '.join(_PAIR)}, stretch, start) AS candidate",
         "stack(2, true, doc_id, version, start, end,"
         " false, source_id, source_version, source_start, source_end)"
         " AS (own, doc_id, version, start, end)",
     )
-    pairs = (
-        with_excerpts(requests, texts)
-        .groupBy("candidate")
-        .agg(
-            F.max(F.when(F.col("own"), F.col("excerpt"))).alias("own"),
-            F.max(F.when(~F.col("own"), F.col("excerpt"))).alias("source"),
-        )
+    return both_sides.unionByName(regions, allowMissingColumns=True)
+
+
+def _verified(excerpts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The matches between the two excerpts of each candidate."""
+    pairs = excerpts.groupBy("candidate").agg(
+        F.max(F.when(F.col("own"), F.col("excerpt"))).alias("own"),
+        F.max(F.when(~F.col("own"), F.col("excerpt"))).alias("source"),
     )
-    schema = """found array<struct<start int, end int, similarity double>>,
-        unmatched array<struct<signature long, start int, end int>>"""
+    schema = "found array<struct<start int, end int, similarity double>>"
     outcome = map_slices(F.struct("own", "source"), schema, lambda: search.verify)
-    return with_fields(pairs, outcome).select("candidate.*", "found", "unmatched")
+    parts = with_fields(pairs, outcome).select("candidate.*", F.explode("found").alias("part"))
+    return parts.selectExpr(
+        *_PAIR, "start + part.start AS start", "start + part.end AS end", "part.similarity"
+    )
+
+
+def _copies_and_originals(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A match for each region that an earlier document has too, and all the other regions."""
+    classed = _with_sources(regions)
+    copies = classed.where(_ACROSS_DOCUMENTS).withColumn("similarity", F.lit(1.0))
+    # Fully repeated rows have each answered a request.
+    return copies[_MATCH], classed.where(f"NOT ({_ACROSS_DOCUMENTS})")[_EXCERPT].distinct()
 
 
 def with_excerpts(
@@ -205,105 +241,6 @@ def with_excerpts(
     return joined.select(*requests.columns, excerpt.alias("excerpt"))
 
 
-def _matches(verified: DataFrame) -> DataFrame:
-    """The verified parts, and the unmatched passages that equal one in an earlier document."""
-    found = _parts(verified, "found", "similarity")
-    unmatched = _parts(verified, "unmatched", "signature").drop("source_id", "source_version")
-    equal = _with_sources(unmatched).where(_ACROSS_DOCUMENTS)
-    return found.union(equal.withColumn("similarity", F.lit(1.0)).select(found.columns))
-
-
-def _parts(verified: DataFrame, listed: str, field: str) -> DataFrame:
-    return verified.withColumn("part", F.explode(listed)).selectExpr(
-        *_PAIR, "start + part.start AS start", "start + part.end AS end", f"part.{field}"
-    )
-
-
-def _with_later_holders(
-    matches: DataFrame, windows: DataFrame, texts: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """Add the matches with other holders of a signature than its first. No holder is left out.
-
-    Asking a few holders of each probe beforehand settles most of a large family in linear work.
-    """
-    regions = with_excerpts(materialize(_unsettled_regions(windows, matches)), texts)
-    # Fully repeated rows each answer a request.
-    regions = materialize(regions.distinct())
-    tokens = map_slices(F.col("excerpt"), "tokens array<long>, plain int", lambda: search.shingles)
-    shingles = with_fields(regions, tokens).select(
-        *_REGION, "plain", F.posexplode("tokens").alias("rank", "signature")
-    )
-    holders = materialize(_with_sources(materialize(shingles)))
-    known = (
-        holders.where(_ACROSS_DOCUMENTS)
-        .groupBy(_REGION)
-        .agg(F.collect_list(F.struct("rank", "n")).alias("known"))
-    )
-    regions = materialize(regions.join(known, _REGION))
-    drawn = F.pmod(F.xxhash64(*_DOCUMENT), 1 << 32) / (1 << 32) * F.col("n") < _HOLDERS_ASKED_FIRST
-    tried = None
-    for asked in (holders.where(drawn | ~F.expr(_ACROSS_DOCUMENTS)), holders):
-        probes = materialize(_probes(regions, matches, search))
-        if probes.isEmpty():
-            break
-        candidates = _probed_candidates(probes, asked)
-        tried = materialize(candidates if tried is None else candidates.subtract(tried))
-        verified = _verified(tried, texts, search)
-        matches = matches.union(materialize(_parts(verified, "found", "similarity")))
-    return matches
-
-
-def _unsettled_regions(windows: DataFrame, matches: DataFrame) -> DataFrame:
-    """The joined windows of each signature with three or more, unless all later ones are cut."""
-    crowded = _with_sources(windows, fewest=3).join(_cut_passages(matches), _DOCUMENT, "left")
-    is_cut = "exists(passages, one -> one.start <= start AND one.end >= end)"
-    is_open = f"({_ACROSS_DOCUMENTS}) AND {is_cut} IS NOT TRUE"
-    crowded = materialize(crowded.selectExpr(*_REGION, "signature", "n", f"{is_open} AS open"))
-    unsettled = Lookup.build(crowded.where("open").select("signature", "n").distinct(), "signature")
-    members = attach(crowded.drop("n"), unsettled.counting("n"), how="left_semi")
-    return _joined(members, *_DOCUMENT)
-
-
-def _joined(spans: DataFrame, *key: str) -> DataFrame:
-    """One span for all those of a key that overlap."""
-    along = Window.partitionBy(*key).orderBy("start", "end")
-    return (
-        _number_stretches(spans, along, F.lit(False))
-        .groupBy(*key, "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("stretch")
-    )
-
-
-def _probes(regions: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Ranges that could still gain a match, with each token whose holders they have to meet."""
-    cut = F.expr("""transform(coalesce(passages, array()),
-        one -> struct(one.start - start AS start, one.end - start AS end)) AS cut""")
-    schema = "probes array<struct<tokens array<long>, start int, end int, width int>>"
-    outcome = map_slices(F.struct("excerpt", "known", cut), schema, lambda: search.probes)
-    probed = with_fields(regions.join(_cut_passages(matches), _DOCUMENT, "left"), outcome)
-    return probed.withColumn("part", F.explode("probes")).selectExpr(
-        *_DOCUMENT,
-        "start + part.start AS start",
-        "start + part.end AS end",
-        "part.width",
-        "explode(part.tokens) AS signature",
-    )
-
-
-def _probed_candidates(probes: DataFrame, holders: DataFrame) -> DataFrame:
-    """Pair each probing range once with every earlier region that holds one of its probes."""
-    sources = holders.select("signature", "plain", *_REGION)
-    paired = (
-        probes.join(sources.toDF("signature", "plain", *_SOURCE_REGION), "signature")
-        .where("width IS NULL OR plain < width")
-        .where("source_id < doc_id OR (source_id = doc_id AND source_version < version)")
-        .select(*_REGION, *_SOURCE_REGION)
-        .distinct()
-    )
-    return _joined(paired, *_DOCUMENT, *_SOURCE_REGION).withColumn("stretch", F.col("source_start"))
-
-
 def _by_document(matches: DataFrame) -> DataFrame:
     """Each document's repeated passages, and how often it was the source."""
     sources = matches.select(_PAIR).distinct().groupBy("source_id", "source_version").count()

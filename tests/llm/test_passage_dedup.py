@@ -1,18 +1,26 @@
+import random
+import re
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import combinations
+from unittest.mock import create_autospec
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelfit.llm import compact_windows
+from reelfit.llm import compact_windows, stretches
 from reelfit.llm.batches import bounds_of, ranges
 from reelfit.llm.compact_windows import PassageSearch, SourceTokens, cartesian_nodes
 from reelfit.llm.jobs import dedup_passages
+from reelfit.llm.later_holders import BLOCK_BYTES
 from reelfit.llm.passage_dedup import drop_repeated_passages, with_excerpts
 from reelfit.llm.tables import read_table
 from reelfit.llm.words import Words
+from reelfit.runtime.files import Location
 from reelfit.runtime.session import session_settings
 from tests.compare import largest_share, tuples
 from tests.llm import corpus
@@ -28,6 +36,45 @@ def long_windows(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[at : at + 50]) for at in range(len(words) - 49)}
 
 
+def covered(spans) -> set[int]:
+    return {at for start, end, *_ in spans for at in range(start, end)}
+
+
+def reworded(text: str, seed: int, rate: float) -> str:
+    """The text with words replaced, added and dropped."""
+    chance, words = random.Random(seed), []
+    for word in text.split():
+        edits = [["other"], [word, "more"], []]
+        words += chance.choice(edits) if chance.random() < rate else [word]
+    return " ".join(words)
+
+
+def templated_family(size: int) -> list[str]:
+    """Pages of one made-up template, whose slots are filled from a few values each."""
+    chance, parts = random.Random(0), [prose(("template", n), 16) for n in range(8)]
+    return [" ".join(f"{own} v{chance.randrange(6)}" for own in parts) for _ in range(size)]
+
+
+def plain_near_passages(texts: list[str]) -> Iterator[set[int]]:
+    """Each text's bytes within any 50 words that are 80% similar to 50 words of an earlier one."""
+    numbers, holders, sizes = {}, defaultdict(list), []
+    for text in texts:
+        spans, words, found = [one.span() for one in re.finditer(r"\S+", text)], text.split(), set()
+        windows = [corpus.shingles(" ".join(words[at : at + 50])) for at in range(len(words) - 49)]
+        earlier = np.array(sizes)
+        held = {one: np.array(holders[one], int) for one in corpus.shingles(text)}
+        for at, own in enumerate(windows):
+            common = np.bincount(np.concatenate([held[one] for one in own]), minlength=len(sizes))
+            if np.any(5 * common >= 4 * (len(own) + earlier - common)):
+                found.update(range(spans[at][0], spans[at + 49][1]))
+        for own in set(map(frozenset, windows)) - numbers.keys():
+            numbers[own] = len(sizes)
+            sizes.append(len(own))
+            for one in own:
+                holders[one].append(numbers[own])
+        yield found
+
+
 def assert_whole_and_sound(rows, texts) -> None:
     """No 50 words of an earlier text are left, and all that was cut does occur in earlier ones."""
     earlier_windows, earlier_shingles = set(), set()
@@ -121,6 +168,54 @@ def test_verification_covers_what_trying_every_stretch_covers(seed):
     assert {at for start, end, _ in found for at in range(start, end)} == expected
 
 
+def test_simple_chains_in_a_batch_give_what_the_general_way_gives(monkeypatch):
+    pairs = []
+    for seed in range(300):
+        source = prose(seed, 60 + seed)
+        pairs.append({"own": reworded(source, seed, 0.025), "source": source[: seed * 9 + 230]})
+    found = PassageSearch().verify(pa.array(pairs))["found"]
+    monkeypatch.setattr(stretches, "_MOST_DRIFT", -1)
+    general = PassageSearch().verify(pa.array(pairs))["found"]
+    assert list(map(covered, found)) == list(map(covered, general)) and sum(map(bool, found)) > 250
+
+
+def test_periodic_text_just_below_the_threshold_is_not_tried_stretch_by_stretch(monkeypatch):
+    line, tail = prose("line", 30), prose("tail", 14)
+    pair = {"own": f"{edited(line, 0, 1)} " * 57 + tail, "source": f"{line} " * 58 + tail}
+    failures = create_autospec(SourceTokens.shortfall, side_effect=SourceTokens.shortfall)
+    monkeypatch.setattr(SourceTokens, "shortfall", failures)
+    assert PassageSearch().verify(pa.array([pair]))["found"] == [[]]
+    assert failures.call_count < 300
+
+
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 4000], ids=["one tile", "many tiles"])
+def test_nearly_all_that_a_plain_search_of_all_pairs_finds_is_cut(spark, block_bytes):
+    hot, originals = prose("hot line", 20), [prose(("original", n), 160) for n in range(6)]
+    texts = [f"{hot} {reworded(originals[n % 6], n, 0.02)}" for n in range(72)]
+    texts += templated_family(90)
+    docs = corpus.documents(spark, texts)
+    rows = corpus.by_id(drop_repeated_passages(docs, block_bytes=block_bytes))
+    expected = list(plain_near_passages(texts))
+    n_found = sum(len(covered(row.passages) & own) for row, own in zip(rows, expected))
+    assert n_found >= 0.9 * sum(map(len, expected)) > 50_000
+    assert_whole_and_sound(rows, texts)
+
+
+def test_twice_the_family_takes_about_twice_the_rows(spark, monkeypatch):
+    n_rows, write_table = [], Location.write_table
+
+    def counting(location, rows, **options):
+        stored = write_table(location, rows, **options)
+        n_rows[-1] += ds.dataset(location.path).count_rows()
+        return stored
+
+    monkeypatch.setattr(Location, "write_table", counting)
+    for size in (300, 600):
+        n_rows.append(0)
+        drop_repeated_passages(corpus.documents(spark, templated_family(size)))
+    assert n_rows[1] < 2.2 * n_rows[0]
+
+
 def test_exact_passages_are_cut_to_the_word_from_all_but_their_first_document(spark):
     hot, short = "é " + prose("hot", 49), prose("short", 49)
     texts = [f"{prose(n, n % 70)} x{n} {hot} y{n} {prose(-n - 1, 30)}" for n in range(150)]
