@@ -66,8 +66,10 @@ def test_training_finds_the_least_non_negative_risk(prior, clipped):
     weights = minimise_risk(positives, lambda summed: summed(unlabelled), prior)
     plain = partial(plain_risks, positives, unlabelled, prior)
     assert plain(weights)[1] > -1 and (plain(weights)[1] < 0) == clipped
-    nearby = weights + chance.normal(size=(200, 3)) / 5
-    assert min(plain(other).clip(0).sum() for other in nearby) > plain(weights).clip(0).sum() - 2e-4
+    tried = [weights, *(weights + chance.normal(size=(200, 3)) / 5)]
+    # With 5,000 trusted rows, weights decay at the rate 2e-4.
+    risks = [plain(own).clip(0).sum() + 2e-4 * own @ own / 2 for own in tried]
+    assert risks[0] < min(risks) + 2e-5
 
 
 def test_the_model_depends_on_neither_the_bound_nor_the_partitioning(spark):
