@@ -167,66 +167,100 @@ class PassageSearch:
         found, wanted = [(first, end, 1.0) for first, end in runs], wanted.copy()
         for first, end, _ in found:
             wanted[first:end] = False
-        return found + list(self._similar_parts(own, wanted, source))
+        if wanted.any():
+            found += _ChainSearch(own, source, self.min_tokens, self.min_similarity).parts(wanted)
+        return found
 
-    def _similar_parts(
-        self, own: np.ndarray, wanted: np.ndarray, source: "SourceTokens"
-    ) -> Iterator[tuple]:
-        """From each shared token the longest similar stretch, if it ends beyond those before it.
 
-        Only stretches that cannot pass are skipped. To reach similarity t, the distinct shared
-        tokens must number t times the unshared ones and those of the source's part together.
-        """
-        least, held, previous = self.min_similarity, source.holds(own), previous_places(own)
-        shared, novel = np.flatnonzero(held), ~held & (previous < 0)
-        sizes, foreign = (
+class _ChainSearch:
+    """The search within one chain. Only stretches that cannot pass are skipped.
+
+    To reach similarity t, the distinct shared tokens must number t times the unshared ones and
+    those of the source's part together.
+    """
+
+    def __init__(self, own: np.ndarray, source: "SourceTokens", min_tokens: int, least: float):
+        self._own, self._source, self._min_tokens, self._least = own, source, min_tokens, least
+        self._held, self._previous = source.holds(own), previous_places(own)
+        self._sizes, self._foreign = (
             by_width.take(np.arange(len(own) + 1), mode="clip")
             for by_width in (source.fewest_distinct, source.fewest_foreign(own))
         )
-        n_repeats = np.max(np.arange(len(sizes)) - sizes)
-        limits = np.minimum(
-            furthest_ends(held - least * (1 + novel), shared, least * n_repeats),
-            furthest_ends(-least * novel, shared, (1 - least) * np.sum(held & (previous < 0))),
-        )
-        reached, fails_before, failed = 0, np.zeros(len(own) + 1), np.empty(0, np.uint64)
-        # Starting just after a shared token that does not recur can only lower the bound.
-        loses, limit = np.append(False, held), 0
-        loses[previous + 1] = False
+
+    def parts(self, wanted: np.ndarray) -> Iterator[tuple]:
+        """From each shared token the longest similar stretch, if it ends beyond those before it."""
+        own, source, least, held = self._own, self._source, self._least, self._held
+        shared, n_held = np.flatnonzero(held), bounds_of(held)
         wanted_places = np.append(np.flatnonzero(wanted), len(own))
         next_wanted = wanted_places[np.searchsorted(wanted_places, shared)]
-        for first, furthest, needed in zip(shared.tolist(), limits.tolist(), next_wanted.tolist()):
+        nearest_ends = np.maximum(shared + self._min_tokens, next_wanted + 1)
+        limits = self._limits(shared)
+        reached, fails_before, failed = 0, np.zeros(len(own) + 1), np.empty(0, np.uint64)
+        # Starting just after a shared token that does not recur can only lower the bound.
+        loses, limit, skipped_to, stride = np.append(False, held), 0, 0, 0
+        loses[self._previous + 1] = False
+        for first, nearest, furthest in np.column_stack([shared, nearest_ends, limits]).tolist():
             limit = min(limit, furthest) if loses[first] else furthest
-            nearest = max(first + self.min_tokens, reached + 1, needed + 1)
-            if limit < nearest:
+            nearest = max(nearest, reached + 1)
+            if limit < nearest or first < skipped_to:
+                continue
+            # After a hopeless start, ever more of the following ones are ruled out together.
+            if stride > 1 and not len(self._possible_ends(first, stride, nearest, len(own))[0]):
+                skipped_to, stride = first + stride, 2 * stride
                 continue
-            ends, inside = np.arange(first + 1, limit + 1), held[first:limit]
-            new = previous[first:limit] < first
-            common, lacking = np.cumsum(new & inside), np.cumsum(new & ~inside)
-            theirs = np.maximum(common + foreign[ends - first], sizes[ends - first])
-            at_most = common / (lacking + theirs)
-            long = inside & (ends >= nearest) & (np.cumsum(inside) >= least * self.min_tokens)
-            ends = ends[long & (at_most >= least)]
-            limit, ends = ends.max(initial=0), ends[fails_before[ends] <= first]
-            if not len(ends):
+            ends, limit = self._possible_ends(first, 1, nearest, limit)
+            ends = ends[n_held[ends] - n_held[first] >= least * self._min_tokens]
+            stride = 0 if len(ends) or stride > 1 else stride + 1
+            if not len(ends := ends[fails_before[ends] <= first]):
                 continue
             # Periodic text has many stretches with the same tokens and width. They fail together.
-            keys = np.cumsum(own[first : first + len(new)] * new)[ends - first - 1]
-            keys += np.minimum(ends - first, len(source)).astype(np.uint64)
+            keys = np.cumsum(own[first:limit] * (self._previous[first:limit] < first))
+            keys = keys[ends - first - 1] + np.minimum(ends - first, len(source)).astype(np.uint64)
             untried = ~_contains(failed, keys)
             while untried.any():
                 end, key = int(ends[untried][-1]), keys[untried][-1]
-                similarity = source.similarity(own[first:end], least)
-                if similarity is not None:
+                shortfall = source.shortfall(stretch := own[first:end], least)
+                if shortfall < ROUNDING and (similarity := source.similarity(stretch, least)):
                     yield first, end, similarity
                     reached = end
                     break
                 failed = np.insert(failed, np.searchsorted(failed, key), key)
                 # Moving either end by a token makes up for 2 of the shortfall at most.
-                radius = source.shortfall(own[first:end], least) / 2 - ROUNDING
-                around = first + radius - np.abs(ends - end)
+                around = first + shortfall / 2 - ROUNDING - np.abs(ends - end)
                 fails_before[ends] = np.maximum(fails_before[ends], around)
                 untried &= (keys != key) & (fails_before[ends] <= first)
 
+    def _limits(self, shared: np.ndarray) -> np.ndarray:
+        """For each shared token, an end beyond which no stretch from it can pass."""
+        least, held, sizes, is_first = self._least, self._held, self._sizes, self._previous < 0
+        novel, n_common = ~held & is_first, np.sum(held & is_first)
+        n_repeats = np.max(np.arange(len(sizes)) - sizes)
+        lacking = SourceTokens(self._own).fewest_foreign(self._own[held]) if n_repeats else 0
+        fewest = lacking + np.maximum(n_common + self._foreign, sizes)
+        return np.minimum.reduce(
+            [
+                furthest_ends(held - least * (1 + novel), shared, least * n_repeats),
+                furthest_ends(-least * novel, shared, (1 - least) * n_common),
+                shared + np.flatnonzero(n_common / fewest >= least)[-1],
+            ]
+        )
+
+    def _possible_ends(self, first: int, n_starts: int, nearest: int, limit: int) -> tuple:
+        """The ends from ``nearest`` to ``limit`` that may pass from any of so many starts.
+
+        Also returns the furthest that might if the source had no foreign tokens. Only that limit
+        holds for the next start too, whose narrower part may leave some of them out.
+        """
+        last, held, previous = first + n_starts - 1, self._held, self._previous
+        ends = np.arange(nearest, limit + 1)
+        common = np.cumsum(held[first:limit] & (previous[first:limit] < first))[ends - first - 1]
+        lacking = bounds_of(~held[last:limit] & (previous[last:limit] < last))
+        width = np.maximum(ends - last, self._min_tokens)
+        room = common / self._least - lacking[np.maximum(ends - last, 0)] + ROUNDING
+        possible = held[ends - 1] & (np.maximum(common, self._sizes[width]) <= room)
+        furthest = ends[possible].max(initial=0)
+        return ends[possible & (common + self._foreign[width] <= room)], furthest
+
 
 class SourceTokens:
     """The tokens of an earlier excerpt, indexed so that a comparison need not read them all.
@@ -292,7 +326,8 @@ class SourceTokens:
     def shortfall(self, stretch: np.ndarray, at_least: float) -> float:
         """How many shared tokens even the most similar equally long part lacks for ``at_least``."""
         own = distinct(stretch)
-        gains = np.where(_contains(own, self._tokens), 1, -at_least)
+        gains = np.full(len(self), -at_least)
+        gains[self._places[_contains(own, self._ordered)]] = 1
         return at_least * len(own) - self._distinct_totals(gains, len(stretch)).max()
 
     def _distinct_totals(self, gains: np.ndarray, width: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from reelfit.llm.batches import bounds_of, ranges, run_starts
 # Bounds are widened by this much, so that rounding never rules out a stretch.
 ROUNDING = 1e-3
 # In a simple chain, the two sides shift against each other by at most so many tokens.
-_MOST_DRIFT = 32
+_MOST_DRIFT = 96
 
 
 class Sequences:
