@@ -5,7 +5,9 @@ so a batch that is replayed after a stop takes effect exactly once.
 """
 
 import math
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +50,39 @@ class AppendTable:
         return self._store.spark.read.parquet(*map(str, self._parts.values()))
 
 
+class _Bucket(NamedTuple):
+    """A filled bucket, with the snapshot whose folder holds it and the size of that folder."""
+
+    number: int
+    n_rows: int
+    snapshot: int
+    n_folder_rows: int
+
+
+class _Layout(NamedTuple):
+    """Where the rows of a snapshot lie. It has at most ``MAX_BUCKETS`` entries."""
+
+    schema: str
+    n_buckets: int
+    filled: list[_Bucket]
+
+    def staying(self, changed: set[int]) -> list[_Bucket]:
+        """The unchanged buckets, but for those that would keep a mostly outdated folder alive."""
+        unchanged = [bucket for bucket in self.filled if bucket.number not in changed]
+        n_live = Counter()
+        for bucket in unchanged:
+            n_live[bucket.snapshot] += bucket.n_rows
+        return [own for own in unchanged if 2 * n_live[own.snapshot] >= own.n_folder_rows]
+
+
 class KeyedTable:
     """A table with one row per key: a snapshot, overridden by the upserts made since.
 
-    An upsert writes only the changed rows. Once ``compact_after`` of them have piled up, they
-    are folded into a new snapshot. A snapshot is cut into buckets by the first key column, so
-    looking up a few keys reads a few buckets, however large the table has grown.
+    A snapshot is cut into buckets by the first key column, so looking up a few keys reads a few
+    buckets, however large the table has grown. An upsert writes only the changed rows. Once
+    ``compact_after`` upserts have piled up, they are folded into the buckets that they touch; the
+    new snapshot refers to the other buckets where they lie. All rows are cut afresh only when the
+    table has doubled.
     """
 
     def __init__(self, store: Store, name: str, *key: str, compact_after: int = COMPACT_AFTER):
@@ -83,29 +112,31 @@ class KeyedTable:
         if number <= latest:
             return
         if not self.exists():
-            self._commit_snapshot(rows, number, check)
+            self._create(rows, number, check)
             return
 
         with self._store.new_version(f"{self._name}/changes", number) as folder:
             folder.write_table(rows.withColumn("_commit", F.lit(number).cast("long")))
             if check:
-                check(self._current([*self._unfolded(), folder]))
+                check(self._overridden(self._snapshot(), [*self._unfolded(), folder]))
         self._changes[number] = folder
         if len(self._unfolded()) >= self._compact_after:
-            self._remove_own_parts_before(max(self._snapshots))
-            self._commit_snapshot(self.read(), number)
+            self._remove_own_superseded_parts()
+            self._compact(number)
 
     def read(self, only: Lookup | None = None) -> DataFrame:
         """All rows, or ``only`` those of a lookup whose key starts like the table's."""
         if not self._snapshots:
             raise FileNotFoundError(f"{self._name!r} has no commit in {self._store.folder}")
-        return self._current(self._unfolded(), only)
+        return self._overridden(self._snapshot(only), self._unfolded(), only)
 
-    def _current(self, parts: list[Location], only: Lookup | None = None) -> DataFrame:
+    def _overridden(
+        self, snapshot: DataFrame, parts: list[Location], only: Lookup | None = None
+    ) -> DataFrame:
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if only is None else attach(rows, only.select(), how="left_semi")
 
-        snapshot = narrowed(self._snapshot(only))
+        snapshot = narrowed(snapshot)
         if not parts:
             return snapshot
         schema = snapshot.withColumn("_commit", F.lit(0).cast("long")).schema
@@ -120,46 +151,80 @@ class KeyedTable:
         folded = max(self._snapshots)
         return [folder for number, folder in self._changes.items() if number > folded]
 
-    def _snapshot(self, only: Lookup | None) -> DataFrame:
+    def _layout(self) -> _Layout:
+        stored = _Layout(**(self._snapshots[max(self._snapshots)] / _LAYOUT_FILE).read_json())
+        return stored._replace(filled=[_Bucket(*bucket) for bucket in stored.filled])
+
+    def _snapshot(self, only: Lookup | None = None) -> DataFrame:
         """The buckets of the newest snapshot in which the wanted keys can lie."""
-        spark, folder = self._store.spark, self._snapshots[max(self._snapshots)]
-        layout = (folder / _LAYOUT_FILE).read_json()
-        buckets = set(layout["filled"])
+        schema, n_buckets, buckets = self._layout()
         if only is not None and len(buckets) > 1:
-            wanted = only.rows.select(self._bucket(layout["n_buckets"])).distinct()
-            buckets &= {bucket for (bucket,) in wanted.collect()}
-        if not buckets:
-            return small_table(spark, [], layout["schema"])
-        paths = [f"{folder}/_bucket={bucket}" for bucket in sorted(buckets)]
-        return spark.read.schema(layout["schema"]).parquet(*paths)
+            wanted = self._rows_by_bucket(only.rows, n_buckets)
+            buckets = [bucket for bucket in buckets if bucket.number in wanted]
+        return self._read_buckets(buckets, schema)
+
+    def _read_buckets(self, buckets: Iterable[_Bucket], schema: str) -> DataFrame:
+        spark = self._store.spark
+        paths = sorted(f"{self._snapshots[own.snapshot]}/_bucket={own.number}" for own in buckets)
+        if not paths:
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(*paths)
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets))
 
+    def _rows_by_bucket(self, rows: DataFrame, n_buckets: int) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(n_buckets)).count().collect())
+
     @scratch_scope()
-    def _commit_snapshot(
-        self, rows: DataFrame, number: int, check: Callable[[DataFrame], None] | None = None
+    def _create(
+        self, rows: DataFrame, number: int, check: Callable[[DataFrame], None] | None
     ) -> None:
         stored, measured = materialize_measuring(rows, n_rows="count(1)")
         if check:
             check(stored)
-        n_buckets = min(math.ceil(max(measured["n_rows"], 1) / ROWS_PER_BUCKET), MAX_BUCKETS)
-        bucketed = stored.withColumn("_bucket", self._bucket(n_buckets))
+        self._commit_snapshot(stored, number, _n_buckets_for(measured["n_rows"]))
+
+    @scratch_scope()
+    def _compact(self, number: int) -> None:
+        layout, parts = self._layout(), self._unfolded()
+        changes = self._store.spark.read.schema(layout.schema).parquet(*map(str, parts))
+        staying = layout.staying(set(self._rows_by_bucket(changes, layout.n_buckets)))
+        moving = self._read_buckets(set(layout.filled) - set(staying), layout.schema)
+        folded, measured = materialize_measuring(self._overridden(moving, parts), n_rows="count(1)")
+
+        n_needed = _n_buckets_for(measured["n_rows"] + sum(bucket.n_rows for bucket in staying))
+        if n_needed < 2 * layout.n_buckets:
+            self._commit_snapshot(folded, number, layout.n_buckets, staying)
+        else:
+            all_rows = folded.unionByName(self._read_buckets(staying, layout.schema))
+            self._commit_snapshot(all_rows, number, n_needed)
+
+    def _commit_snapshot(
+        self, rows: DataFrame, number: int, n_buckets: int, staying: Sequence[_Bucket] = ()
+    ) -> None:
+        sizes = self._rows_by_bucket(rows, n_buckets)
+        n_written = sum(sizes.values())
+        written = [_Bucket(bucket, n_rows, number, n_written) for bucket, n_rows in sizes.items()]
+        layout = _Layout(rows.schema.toDDL(), n_buckets, sorted([*staying, *written]))
+        bucketed = rows.withColumn("_bucket", self._bucket(n_buckets))
         with self._store.new_version(f"{self._name}/snapshots", number) as folder:
             bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder.path)
-            names = (name.partition("_bucket=")[2] for name in folder.children())
-            filled = [int(name) for name in names if name]
-            layout = {"schema": stored.schema.toDDL(), "n_buckets": n_buckets, "filled": filled}
-            (folder / _LAYOUT_FILE).write_json(layout)
+            (folder / _LAYOUT_FILE).write_json(layout._asdict())
         self._snapshots[number] = folder
 
-    def _remove_own_parts_before(self, snapshot: int) -> None:
+    def _remove_own_superseded_parts(self) -> None:
         """Keep a long-running stream from piling up copies of the table.
 
         Only parts that this object wrote are removed, and only a whole compaction after they
         were superseded, which leaves their readers time to finish.
         """
-        for parts in (self._snapshots, self._changes):
+        newest, in_use = max(self._snapshots), {own.snapshot for own in self._layout().filled}
+        for parts, needed in ((self._snapshots, in_use), (self._changes, ())):
             for number, folder in list(parts.items()):
-                if number < snapshot and isinstance(folder, OwnFolder):
+                if number < newest and number not in needed and isinstance(folder, OwnFolder):
                     parts.pop(number).remove()
+
+
+def _n_buckets_for(n_rows: int) -> int:
+    return min(math.ceil(max(n_rows, 1) / ROWS_PER_BUCKET), MAX_BUCKETS)

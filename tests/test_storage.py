@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from reelfit.operators.checks import DataCheckError, require_known, require_unique
+from reelfit.operators.lookup import Lookup
 from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import (
     materialize,
@@ -16,9 +17,11 @@ from reelfit.runtime.scratch import (
     shared_folder,
 )
 from reelfit.runtime.session import small_table
+from reelfit.sources import incremental
 from reelfit.sources.incremental import AppendTable, KeyedTable
 from reelfit.sources.store import Store
 from tests.compare import tuples
+from tests.stops import stop_at
 
 
 @pytest.fixture
@@ -26,10 +29,27 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path))
 
 
+@pytest.fixture
+def ten_buckets(spark, store, monkeypatch) -> KeyedTable:
+    """A table of the ids below 100, all of value 0, which is compacted after every upsert."""
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 10)
+    table = KeyedTable(store, "table", "id", compact_after=1)
+    table.upsert(valued(spark, range(100), 0))
+    return table
+
+
 def folder_of(rows) -> Path:
     return Path(urlparse(rows.inputFiles()[0]).path).parent
 
 
+def valued(spark, ids, value: int):
+    return small_table(spark, [(own, value) for own in ids], "id long, value long")
+
+
+def n_buckets_written(store: Store) -> int:
+    return sum(name.startswith("_bucket=") for name in store.current("table/snapshots").children())
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         outer = folder_of(materialize(spark.range(3)))
@@ -117,6 +137,44 @@ def test_compaction_removes_only_long_superseded_parts_of_the_same_writer(spark,
     assert KeyedTable(store, "table", "id").read().count() == 4
 
 
+def test_compaction_rewrites_only_the_buckets_that_changed(spark, store, ten_buckets):
+    expected = dict.fromkeys(range(100), 0)
+    for value, key in enumerate([7, None, 7, 1000], start=1):
+        ten_buckets.upsert(valued(spark, [key], value))
+        expected[key] = value
+        assert n_buckets_written(store) == 1
+    reopened = KeyedTable(store, "table", "id")
+    assert tuples(reopened.read()) == dict.fromkeys(expected.items(), 1)
+    wanted = Lookup.over(valued(spark, [7, 8, None], 0), "id")
+    assert tuples(reopened.read(only=wanted)) == {(7, 3): 1, (8, 0): 1, (None, 2): 1}
+    assert not store.versions("table/snapshots")[1].exists()
+
+
+def test_a_few_unchanged_buckets_do_not_keep_an_outdated_folder_alive(spark, store, ten_buckets):
+    most = [own for (own,) in spark.range(100).where("pmod(xxhash64(id), 10) < 8").collect()]
+    ten_buckets.upsert(valued(spark, most, 1))
+    assert n_buckets_written(store) == 10
+    ten_buckets.upsert(valued(spark, [], 2))
+    assert n_buckets_written(store) == 0 and not store.versions("table/snapshots")[0].exists()
+    assert tuples(ten_buckets.read()) == {(own, int(own in most)): 1 for own in range(100)}
+
+
+def test_a_table_that_has_doubled_is_cut_afresh_also_after_a_stop(spark, store, monkeypatch):
+    def reopened() -> KeyedTable:
+        return KeyedTable(store, "table", "user", "id", compact_after=1)
+
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 10)
+    rows = spark.range(240).selectExpr("if(id < 100, id, 7) AS user", "id")
+    reopened().upsert(rows.where("id < 100"))
+    with stop_at("table/snapshots"):
+        reopened().upsert(rows.where("id BETWEEN 100 AND 238"))
+    reopened().upsert(rows.where("id = 239"))
+    assert n_buckets_written(store) > 20
+    assert tuples(reopened().read()) == tuples(rows)
+    wanted = Lookup.over(rows.where("id IN (7, 8)"), "user")
+    assert tuples(reopened().read(only=wanted)) == tuples(rows.where("user IN (7, 8)"))
+
+
 def test_a_step_keeps_its_results_and_frees_its_other_tables_at_once(spark):
     on_the_way = []
 
