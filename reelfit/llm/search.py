@@ -1,7 +1,8 @@
 """Exact BM25 top lists from an index of bit-sliced signatures.
 
-The index is made in one pass over the texts, without a shuffle, and serves any queries. A block
-of queries then takes four steps, of which only the second and the last read any text:
+The index is made in one pass over the texts, without a shuffle. It can be stored, grows by new
+documents without being rebuilt, and serves any queries. A block of queries takes four steps, of
+which only the second and the last read any text:
 
 1. Weighted sums of signature slices bound every document's score (:mod:`reelfit.llm.signatures`).
 2. The documents with the highest bounds are scored. A query's k-th best of them is its floor.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -29,6 +30,7 @@ from reelfit.llm.signatures import TEXTS_AT_ONCE, Bloom, PanelBuilder, Postings,
 from reelfit.operators.lookup import Lookup, attach, screened
 from reelfit.operators.ranking import top_k_per_group, with_running_total
 from reelfit.operators.skew import has_fixed_order
+from reelfit.runtime.files import Location
 from reelfit.runtime.scratch import materialize, materialize_measuring
 from reelfit.runtime.session import shuffle_partitions, small_table
 
@@ -38,6 +40,7 @@ BLOCK_BYTES = 128 << 10
 _QUERIES_PER_BLOCK = 256
 _COUNTS_AT_ONCE = 1 << 19
 _TERMS_PER_ROW = 1 << 14
+_SUMMARY_FILE = "_index.json"
 
 # A row of the index is either a panel, or some terms with the numbers of their holders in a task.
 _INDEX_ROW = """doc_ids array<{id_type}>, lengths array<long>, slices binary,
@@ -88,8 +91,7 @@ class SignatureIndex:
         text that is null or has no term is not counted and never found. Every other row is a
         document, also with a null id or as a repeat. Other columns are ignored.
         """
-        texts = docs.select("doc_id", text_or_empty().alias("text"))
-        texts = texts if has_fixed_order(texts) else materialize(texts)
+        texts = _rereadable_texts(docs)
         id_type = texts.schema["doc_id"].dataType.simpleString()
         schema = StructType.fromDDL(_INDEX_ROW.format(id_type=id_type))
         index_rows = partial(_index_rows, bloom=bloom, schema=to_arrow_schema(schema))
@@ -100,6 +102,33 @@ class SignatureIndex:
         )
         return cls(texts, rows, bloom, **totals)
 
+    @classmethod
+    def load(cls, folder: Location, docs: DataFrame) -> SignatureIndex:
+        """Open a saved index. It holds no text, so it needs the very ``docs`` that were indexed."""
+        summary = (folder / _SUMMARY_FILE).read_json()
+        bloom = Bloom(**summary.pop("bloom"))
+        return cls(_rereadable_texts(docs), folder.read_table(), bloom, **summary)
+
+    def save(self, folder: Location) -> None:
+        """Write the index, without the texts, to a folder that does not exist yet."""
+        folder.write_table(self.rows)
+        totals = {"n_documents": self.n_documents, "n_terms": self.n_terms}
+        (folder / _SUMMARY_FILE).write_json({"bloom": asdict(self.bloom), **totals})
+
+    def extended(self, docs: DataFrame) -> SignatureIndex:
+        """The index with these documents too. It ranks like one that was built from all at once.
+
+        Only the new texts are read, for signatures hold nothing that depends on the corpus.
+        """
+        added = self.build(docs, self.bloom)
+        return SignatureIndex(
+            self.texts.union(added.texts),
+            self.rows.union(added.rows),
+            self.bloom,
+            self.n_documents + added.n_documents,
+            self.n_terms + added.n_terms,
+        )
+
     def search(
         self, queries: DataFrame, k: int, ranking: Bm25 = Bm25(), block_bytes: int = BLOCK_BYTES
     ) -> DataFrame:
@@ -157,6 +186,11 @@ class SignatureIndex:
         return weights
 
 
+def _rereadable_texts(docs: DataFrame) -> DataFrame:
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    return texts if has_fixed_order(texts) else materialize(texts)
+
+
 def _index_rows(
     batches: Iterator[pa.RecordBatch], bloom: Bloom, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

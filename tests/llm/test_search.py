@@ -14,6 +14,8 @@ from reelfit.llm.jobs_sql import BEST_MATCHES
 from reelfit.llm.search import Bm25, SignatureIndex
 from reelfit.llm.signatures import Bloom, PanelBuilder, Postings, QueryBlock
 from reelfit.operators.lookup import Lookup
+from reelfit.runtime.files import Location
+from reelfit.runtime.scratch import scratch_scope
 from reelfit.runtime.session import small_table
 from tests.compare import assert_same_rows, tuples
 from tests.llm import corpus
@@ -103,6 +105,18 @@ def test_most_documents_are_excluded_without_reading_their_text(spark, monkeypat
     assert 0 < sum(n_rescored) < 200
 
 
+def test_a_stored_index_takes_in_new_documents_and_ranks_them_with_the_old(spark, tmp_path):
+    docs = [(n, skewed_prose(n, 20 if n < 200 else 90)) for n in range(300)] + [(300, None)]
+    queries = [(n, skewed_prose(-n, 15)) for n in range(1, 6)]
+    rows = small_table(spark, docs, "doc_id long, text string")
+    old, new = rows.where("doc_id < 200"), rows.where("doc_id >= 200")
+    folder = Location(spark, str(tmp_path / "index"))
+    with scratch_scope():
+        SignatureIndex.build(old, Bloom(bits_per_key=8, n_hashes=3)).save(folder)
+    index = SignatureIndex.load(folder, old).extended(new)
+    assert tuples(index.search(items(spark, queries), 10)) == plain_search(docs, queries, 10)
+
+
 def test_no_documents_or_no_queries_give_no_rows(spark):
     docs, queries = corpus.documents(spark, ["one", "two"]), items(spark, [(1, "one")])
     assert SignatureIndex.build(docs.limit(0)).search(queries, 5).collect() == []
