@@ -44,8 +44,9 @@ PART_SETTING = "spark.reelfit.archivePartBytes"
 _PART_BYTES = 64 << 20
 _MAX_LENGTH_SETTING = "spark.sql.sources.binaryFile.maxLength"
 
-_CHUNK_CHARACTERS = 8 << 10
-_RECORDS_PER_BATCH = 512
+# Spark reads stored chunks 4,096 at a time into one array, which must suit a small heap too.
+_CHUNK_CHARACTERS = 1 << 10
+_RECORDS_PER_BATCH = 4096
 _CHUNK = "archive_id long, member string, first_line long, text string, problem string"
 _PART = "archive_id long, member string, address string, members array<string>, problem string"
 # Listings write ``file:///a`` where scans write ``file:/a``.
