@@ -38,6 +38,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """The columns of every shuffle that computing the rows takes, given their kept copies."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    pending, found = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found.append(list(node.schema().fieldNames()))
+        children = node.children()
+        pending += map(children.apply, range(children.size()))
+    return found
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
