@@ -35,7 +35,7 @@ def backfit(
     The ``drawn`` ratings with a known user and film are tested, and the undrawn ones fitted.
     """
     pairs = RatingPairs(flagged, "drawn")
-    [mean] = pairs.rows.where("NOT drawn").selectExpr("sum(n * rating) / sum(n)").first()
+    [mean] = pairs.rows.where("NOT drawn").selectExpr("avg(rating)").first()
     centred = F.col("rating") - mean
 
     sums = _film_sums(pairs.rows.withColumn("residual", centred))
@@ -68,7 +68,7 @@ def _sweep(pairs: RatingPairs, centred: Column, films: Lookup, penalties: Penalt
 def _refit_users(pairs: RatingPairs, centred: Column, films: Lookup, penalty: float) -> Lookup:
     film_parts = films.select(F.expr(f"{_FILM_PART} AS film_part"))
     by_user = pairs.joined(film_parts).where("NOT drawn").groupBy("user_id")
-    effect = F.sum(F.col("n") * (centred - F.col("film_part"))) / (F.sum("n") + penalty)
+    effect = F.sum(centred - F.col("film_part")) / (F.count("*") + penalty)
     return Lookup.build(by_user.agg(effect.alias("user_effect")), "user_id")
 
 
@@ -88,9 +88,9 @@ def _film_sums(rows: DataFrame) -> DataFrame:
     sums = []
     for name, belongs in _SETS.items():
         sums += [
-            F.expr(f"sum(if({belongs}, n, 0)) AS {name}_n"),
-            F.expr(f"sum(if({belongs}, n * residual, 0)) AS {name}_sum"),
-            F.expr(f"sum(if({belongs}, n * residual * residual + scatter, 0)) AS {name}_squares"),
+            F.expr(f"sum(if({belongs}, 1, 0)) AS {name}_n"),
+            F.expr(f"sum(if({belongs}, residual, 0)) AS {name}_sum"),
+            F.expr(f"sum(if({belongs}, residual * residual, 0)) AS {name}_squares"),
         ]
     return rows.groupBy("movie_id").agg(*sums)
 

@@ -93,6 +93,6 @@ def _step(films: Lookup, size: float, pairs: RatingPairs, penalty: float) -> Loo
 
 def _absorbed_by_users(values: DataFrame, pairs: RatingPairs, penalty: float) -> DataFrame:
     """Fit user effects to each rating's ``value``, and sum them over each film's ratings."""
-    effect = F.expr("sum(n * value)") / (F.sum("n") + penalty)
+    effect = F.sum("value") / (F.count("*") + penalty)
     effects = Lookup.build(values.groupBy("user_id").agg(effect.alias("effect")), "user_id")
-    return pairs.joined(effects).groupBy("movie_id").agg(F.expr("sum(n * effect) AS absorbed"))
+    return pairs.joined(effects).groupBy("movie_id").agg(F.expr("sum(effect) AS absorbed"))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from reelfit.operators import blocks
 from reelfit.runtime.files import Location
 from reelfit.runtime.session import build_session, session_settings
 from reelfit.sources.inputs import Inputs
@@ -59,6 +60,12 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Give every core a block of users, however few the rows."""
+    monkeypatch.setattr(blocks, "_MIN_ROWS_PER_BLOCK", 1)
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The physical plan of every table that is written during the test."""
