@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import sql_array, sql_double, sql_struct
 from reelfit.functions.ratings import PAIR
-from reelfit.models.additive import REGULARIZED, Penalties, fit
+from reelfit.models.additive import REGULARIZED, TRAITS, Penalties, fit
 from reelfit.models.validation import HeldOutError, squares_without
-from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.skew import cluster_by
+from reelfit.operators.blocks import UserBlocks, rows_per_hashed_block
+from reelfit.operators.lookup import Lookup
 from reelfit.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,27 +32,42 @@ MovieStage = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, n
 _SUMS = ("fit_n", "fit_sum", "held_n", "held_sum", "held_squares")
 
 
+def drawn_as_fold(flagged: DataFrame) -> DataFrame:
+    """Make the ``drawn`` ratings ``fold`` 0. The others belong to no fold and are always fitted."""
+    return flagged.withColumn("fold", F.col("drawn").cast("int") - 1)
+
+
 def sweep_errors(
     flagged: DataFrame, settings: Iterable[Penalties]
 ) -> dict[Penalties, HeldOutError]:
     """The error on the ``drawn`` ratings of movie and user models fitted on the others."""
+    unshrunk = fit(flagged.where("NOT drawn"), Penalties(movie=0.0))
+    sums = ("movie_n AS n", "movie_effect * movie_n AS film_sum")
+    films = unshrunk.effects["movie"].select(*map(F.expr, sums))
+    rows = drawn_as_fold(flagged).select(*PAIR, "rating", "fold")
+    with UserBlocks(rows, unshrunk.n, in_order=True) as blocks:
+        return sweep_blocks(blocks, films, unshrunk.mean, unshrunk.n, settings)
+
+
+def sweep_blocks(
+    blocks: UserBlocks, films: Lookup, mean: float | None, n_fit: int, settings: Iterable[Penalties]
+) -> dict[Penalties, HeldOutError]:
+    """Like :func:`sweep_errors`, for ``fold`` 0 of blocks that may serve other passes too.
+
+    ``films`` has the count ``n`` and the centred ``film_sum`` of each film's fitted ratings.
+    """
     settings = list(settings)
     movie_penalties, user_penalties, *_ = np.array([each.as_numbers() for each in settings]).T
-    unshrunk = fit(flagged.where("NOT drawn"), Penalties(movie=0.0))
-    rows = flagged.selectExpr(
-        *PAIR, f"rating - {sql_double(unshrunk.mean)} AS centred", "int(drawn) AS held"
-    )
 
     def movie_stage(batch: pa.RecordBatch):
-        centred, n, effect, held = _columns(batch, "centred", "movie_n", "movie_effect", "held")
-        film_sum, fitted = effect * n, 1 - held
+        rating, n, film_sum, fold = _columns(batch, "rating", "n", "film_sum", "fold")
+        centred, fitted, held = rating - mean, -fold, 1 + fold
         for penalty in movie_penalties:
             yield centred - film_sum / (n + penalty), fitted, held
 
-    films = unshrunk.effects["movie"].counting("movie_n")
-    totals = _totals(rows, films, movie_stage, user_penalties)
+    totals = _totals(blocks, films, movie_stage, user_penalties)
     return {
-        setting: HeldOutError.from_squares(unshrunk.n, *totals.get(model, ()))
+        setting: HeldOutError.from_squares(n_fit, *totals.get(model, ()))
         for model, setting in enumerate(settings)
     }
 
@@ -80,12 +95,10 @@ def backtest(
             residual = np.where(known, rating - level, 0)
             yield residual, rated_in < period, known & (rated_in == period)
 
-    totals = _totals(
-        ratings.select(*PAIR, "rating", "period"),
-        _film_levels(ratings, zip(periods, means), movie_penalty),
-        movie_stage,
-        np.full(len(periods), user_penalty),
-    )
+    films = _film_levels(ratings, zip(periods, means), movie_penalty)
+    rows = ratings.select(*PAIR, "rating", "period")
+    with UserBlocks(rows, int(n_rows.sum()), rows_per_hashed_block(films), in_order=True) as blocks:
+        totals = _totals(blocks, films, movie_stage, np.full(len(periods), user_penalty))
     return {
         period: (n, HeldOutError.from_squares(int(n_fit[model]), *totals.get(model, ())))
         for model, (period, n, _) in enumerate(by_period)
@@ -115,15 +128,11 @@ def _film_levels(ratings: DataFrame, means: Iterable[tuple[int, float]], penalty
 
 
 def _totals(
-    rows: DataFrame, films: Lookup, movie_stage: MovieStage, user_penalties: Sequence[float]
+    blocks: UserBlocks, films: Lookup, movie_stage: MovieStage, user_penalties: Sequence[float]
 ) -> dict[int, tuple[int, float]]:
     """For each model, the count and squared error of the held-out ratings that it can predict."""
-    if films.is_small:
-        # A broadcast join keeps the clustering, so the films' columns need not be shuffled.
-        clustered = attach(cluster_by(rows, "user_id"), films, how="inner")
-    else:
-        clustered = cluster_by(attach(rows, films, how="inner"), "user_id", sample_from=rows)
-    sums = clustered.sortWithinPartitions("user_id").mapInArrow(
+    rows = blocks.by_user(films).drop("movie_id", *TRAITS)
+    sums = rows.mapInArrow(
         partial(_sum_by_user, movie_stage=movie_stage, user_penalties=user_penalties),
         ", ".join(["user_id long", "model int", *(f"{name} double" for name in _SUMS)]),
     )

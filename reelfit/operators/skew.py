@@ -114,14 +114,13 @@ def with_row_number(rows: DataFrame, name: str) -> DataFrame:
     return ordered.withColumn(name, F.monotonically_increasing_id())
 
 
-def cluster_by(rows: DataFrame, *key: str, sample_from: DataFrame | None = None) -> DataFrame:
+def cluster_by(rows: DataFrame, *key: str) -> DataFrame:
     """Bring the rows of each key into one task, except for hot keys, marked as ``scattered``.
 
     This pays before an aggregation whose state is much wider than its input rows: the narrow
-    rows are shuffled, and the wide state is then nearly complete on the map side. Hot keys are
-    looked for in ``sample_from``, if that has the same keys and is cheaper to read.
+    rows are shuffled, and the wide state is then nearly complete on the map side.
     """
-    hot = HotKeys.sampled(rows if sample_from is None else sample_from, key)
+    hot = HotKeys.sampled(rows, key)
     return hot.flagged(hot.salted(rows).repartition(*key, "_salt").drop("_salt"), "scattered")
 
 
