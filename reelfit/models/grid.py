@@ -9,7 +9,8 @@ Here they share their work:
    constant within a cell, so those stages and all their penalties need only the cells.
 
 The film and user tables hold arrays with one entry per fold, so ratings are joined to each of
-them once, however many folds there are.
+them once, however many folds there are. Those arrays go to the ratings, which stay in their blocks
+of users for the last two passes.
 """
 
 from collections.abc import Iterable
@@ -18,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import sql_array, sql_double, sql_struct
+from reelfit.functions.ratings import PAIR
 from reelfit.models.additive import TRAITS, Penalties
-from reelfit.models.two_stage import sweep_errors
+from reelfit.models.two_stage import drawn_as_fold, sweep_errors
 from reelfit.models.validation import HeldOutError, squares_without
+from reelfit.operators.blocks import UserBlocks
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.runtime.scratch import materialize
+from reelfit.runtime.scratch import materialize, scratch_scope
 
 
 def held_out_errors(
@@ -34,12 +37,12 @@ def held_out_errors(
     if its user and its film both occur in the fit; an unknown year or genres string adds nothing.
     """
     settings = list(settings)
-    if all(setting.year is None and setting.genres is None for setting in settings):
+    if _without_traits(settings):
         return sweep_errors(flagged, settings)
-    rows = flagged.withColumn("fold", F.col("drawn").cast("int") - 1)
-    return fold_errors(rows, 1, settings, film_traits)[0]
+    return fold_errors(drawn_as_fold(flagged), 1, settings, film_traits)[0]
 
 
+@scratch_scope()
 def fold_errors(
     rows: DataFrame,
     n_folds: int,
@@ -47,68 +50,76 @@ def fold_errors(
     film_traits: DataFrame | None = None,
 ) -> list[dict[Penalties, HeldOutError]]:
     """For each ``fold`` from 0, its error under each setting fitted on all the other rows."""
-    return _Grid(rows, n_folds, settings, film_traits).errors()
+    return Folds(rows, n_folds, film_traits).errors(settings)
 
 
-class _Grid:
-    """The three passes. A trial is the fit that holds out the fold of the same number."""
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        n_folds: int,
-        settings: Iterable[Penalties],
-        film_traits: DataFrame | None,
-    ):
-        self._rows = rows
-        self._trials = range(n_folds)
-        self._settings = {setting: setting.as_numbers() for setting in settings}
-        self._pairs = sorted({penalties[:2] for penalties in self._settings.values()})
-        self._movie_penalties = sorted({movie for movie, _ in self._pairs})
+class Folds:
+    """What no penalty changes: the first pass, and the blocks that the other two read.
 
-        fitted = rows if n_folds > 1 else rows.where("fold != 0")
-        self._movies, self._n_fit, self._means = self._sum_by_movie(fitted, film_traits)
-        self._users = self._sum_by_user(fitted)
+    A trial is the fit that holds out the fold of the same number.
+    """
 
-    def errors(self) -> list[dict[Penalties, HeldOutError]]:
-        totals = {
-            (trial, *self._pairs[pair], year, genres): (n, squares)
-            for trial, pair, year, genres, n, squares in self._totals().collect()
-        }
-        return [
-            {
-                setting: HeldOutError.from_squares(n_fit, *totals.get((trial, *penalties), ()))
-                for setting, penalties in self._settings.items()
-            }
-            for trial, n_fit in enumerate(self._n_fit)
-        ]
+    def __init__(self, rows: DataFrame, n_folds: int, film_traits: DataFrame | None = None):
+        self.trials = range(n_folds)
+        self.ever_fitted = F.lit(True) if n_folds > 1 else F.col("fold") != 0
+        fitted = rows.where(self.ever_fitted)
+        self.movies, self.n_fit, self.means = self._sum_by_movie(fitted, film_traits)
+        narrow = rows.select(*PAIR, "rating", "fold", *(TRAITS if film_traits is None else ()))
+        self.blocks = UserBlocks(narrow, max(self.n_fit, default=0), in_order=True)
+
+    def errors(self, settings: Iterable[Penalties]) -> list[dict[Penalties, HeldOutError]]:
+        """For each fold, its error under each setting."""
+        return _Grid(self, settings).errors()
 
     def _sum_by_movie(
         self, fitted: DataFrame, film_traits: DataFrame | None
-    ) -> tuple[Lookup, list[int], list[str]]:
-        """The film table, and each trial's number of rows and mean, the latter as SQL."""
-        counts = sql_array(f"count_if(fold != {trial})" for trial in self._trials)
-        stars = sql_array(f"sum(if(fold != {trial}, rating, 0))" for trial in self._trials)
+    ) -> tuple[Lookup, list[int], list[float]]:
+        """The film table, and each trial's number of rows and mean."""
+        counts = sql_array(f"count_if(fold != {trial})" for trial in self.trials)
+        stars = sql_array(f"sum(if(fold != {trial}, rating, 0))" for trial in self.trials)
         sums = fitted.groupBy("movie_id").agg(
             F.expr(f"{counts} AS movie_n"),
             F.expr(f"{stars} AS movie_stars"),
-            F.count("*").alias("n_rows"),
         )
         if film_traits is not None:
             sums = sums.join(film_traits, "movie_id", "left")
         totals = {
             f"{name}_{trial}": f"coalesce(sum(movie_{name}[{trial}]), 0)"
             for name in ("n", "stars")
-            for trial in self._trials
+            for trial in self.trials
         }
         movies = Lookup.build(sums, "movie_id", **totals)
-        n_fit = [movies.measured[f"n_{trial}"] for trial in self._trials]
+        n_fit = [movies.measured[f"n_{trial}"] for trial in self.trials]
         means = [movies.measured[f"stars_{trial}"] / max(n, 1) for trial, n in enumerate(n_fit)]
         traits = () if film_traits is None else TRAITS
-        movies = movies.counting("n_rows").select("movie_n", "movie_stars", *traits)
-        return movies, n_fit, list(map(sql_double, means))
+        return movies.select("movie_n", "movie_stars", *traits), n_fit, means
 
-    def _sum_by_user(self, fitted: DataFrame) -> Lookup:
+
+class _Grid:
+    """The second and third pass, for some settings."""
+
+    def __init__(self, folds: Folds, settings: Iterable[Penalties]):
+        self._folds = folds
+        self._trials = folds.trials
+        self._settings = {setting: setting.as_numbers() for setting in settings}
+        self._pairs = sorted({penalties[:2] for penalties in self._settings.values()})
+        self._movie_penalties = sorted({movie for movie, _ in self._pairs})
+        self._users = self._sum_by_user()
+
+    def errors(self) -> list[dict[Penalties, HeldOutError]]:
+        totals = {
+            (trial, *self._pairs[pair], year, genres): (n, squares)
+            for trial, pair, year, genres, n, squares in self._totals().collect()
+        }
+        return [
+            {
+                setting: HeldOutError.from_squares(n_fit, *totals.get((trial, *penalties), ()))
+                for setting, penalties in self._settings.items()
+            }
+            for trial, n_fit in enumerate(self._folds.n_fit)
+        ]
+
+    def _sum_by_user(self) -> Lookup:
         """The user table. ``user_sums`` runs over the movie penalties within each trial."""
         counts = sql_array(f"count_if(fold != {trial})" for trial in self._trials)
         sums = sql_array(
@@ -116,13 +127,10 @@ class _Grid:
             for trial in self._trials
             for penalty in self._movie_penalties
         )
-        rows = attach(fitted, self._movies.select("movie_n", "movie_stars"), how="inner")
-        users = rows.groupBy("user_id").agg(
-            F.expr(f"{counts} AS user_n"),
-            F.expr(f"{sums} AS user_sums"),
-            F.count("*").alias("n_rows"),
-        )
-        return Lookup.build(users, "user_id").counting("n_rows").select("user_n", "user_sums")
+        rows = self._folds.blocks.attach(self._folds.movies.select("movie_n", "movie_stars"))
+        by_user = rows.where(self._folds.ever_fitted).groupBy("user_id")
+        users = by_user.agg(F.expr(f"{counts} AS user_n"), F.expr(f"{sums} AS user_sums"))
+        return Lookup.build(users, "user_id")
 
     def _sum_by_cell(self) -> DataFrame:
         """Sums of the fitted and of the held-out residuals per trial, pair, year and genres."""
@@ -132,7 +140,7 @@ class _Grid:
             for pair, residual in enumerate(residuals)
         )
         return (
-            attach(self._rows, self._users, self._movies, how="inner")
+            self._folds.blocks.attach(self._users, self._folds.movies)
             .selectExpr("*", f"explode({sql_array(self._trials)}) AS trial")
             .where("movie_n[trial] > 0 AND user_n[trial] > 0")
             .groupBy("trial", F.expr("fold = trial AS held"), *TRAITS)
@@ -168,7 +176,7 @@ class _Grid:
         )
 
     def _after_movie_stage(self, trial: int | str, penalty: float) -> str:
-        mean, n = f"{sql_array(self._means)}[{trial}]", f"movie_n[{trial}]"
+        mean, n = f"{sql_array(map(sql_double, self._folds.means))}[{trial}]", f"movie_n[{trial}]"
         effect = f"(movie_stars[{trial}] - {n} * {mean}) / ({n} + {sql_double(penalty)})"
         return f"rating - {mean} - {effect}"
 
@@ -179,6 +187,10 @@ class _Grid:
         return f"({self._after_movie_stage('trial', movie_penalty)} - {effect})"
 
 
+def _without_traits(settings: Iterable[Penalties]) -> bool:
+    return all(setting.year is None and setting.genres is None for setting in settings)
+
+
 def _each(penalties: Iterable[float]) -> Column:
     return F.expr(f"explode({sql_array(map(sql_double, sorted(set(penalties))))})")
 
