@@ -95,17 +95,21 @@ class Lookup:
         """For joins with the very rows that the column ``count`` counts: they need no sampling."""
         return Lookup(self.rows, self.key, self.measured, HotKeys(self.rows, self.key, count))
 
-    def for_shuffle(self, hot_keys: HotKeys) -> DataFrame:
+    def for_shuffle(self, hot_keys: HotKeys, sort: bool = False) -> DataFrame:
         """The rows as one side of a shuffled join, with ``_salt`` if any key is hot."""
         table = hot_keys.replicated(self.rows) if hot_keys else self.rows
+        if sort:
+            return table.hint("merge")
         fits = self.n_bytes <= _HASH_TABLE_BYTES * shuffle_partitions(table.sparkSession)
         return table.hint("shuffle_hash") if fits else table
 
 
-def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
+def attach(facts: DataFrame, *lookups: Lookup, how: str = "left", sort: bool = False) -> DataFrame:
     """Join each lookup to ``facts`` in turn; ``how`` is left, inner, left_semi or left_anti.
 
     The rows of a hot key are spread evenly, even if they are exact copies in a single partition.
+    With ``sort``, facts that have to be shuffled come out in the order of the key, in which a
+    lookup's columns take next to no room when stored.
     """
     joined = facts
     if not all(lookup.is_small for lookup in lookups) and has_fixed_order(facts):
@@ -114,7 +118,7 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     for lookup in lookups:
         # Sampling the rows before any join spares running the earlier joins twice.
         has_key = set(lookup.key) <= set(facts.columns)
-        joined = _join(joined, lookup, how, sample_from=facts if has_key else joined)
+        joined = _join(joined, lookup, how, sort, sample_from=facts if has_key else joined)
     return joined.drop(_ROW_NUMBER)
 
 
@@ -161,13 +165,15 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return default if threshold < 0 else int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
-def _join(facts: DataFrame, lookup: Lookup, how: str, sample_from: DataFrame) -> DataFrame:
+def _join(
+    facts: DataFrame, lookup: Lookup, how: str, sort: bool, sample_from: DataFrame
+) -> DataFrame:
     key, hot = lookup.key, lookup.hot_keys
     if lookup.is_small:
         table = F.broadcast(lookup.rows)
     else:
         hot = HotKeys.sampled(sample_from, key) if hot is None else hot
-        table = lookup.for_shuffle(hot)
+        table = lookup.for_shuffle(hot, sort)
         if hot:
             if _ROW_NUMBER not in facts.columns:
                 facts = with_row_number(facts, _ROW_NUMBER)

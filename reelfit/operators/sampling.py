@@ -140,7 +140,7 @@ def with_shortlist(ratings: DataFrame, draw: Draw) -> tuple[DataFrame, Tally]:
     shortlist, tally = Tally.while_storing(
         _with_tickets(ratings, draw), stored=f"`{column}` IS NOT NULL"
     )
-    others = spread(ratings, *_IDENTITY).where(~draw.shortlists(digest(draw.seed)))
+    others = _for_hashing(ratings).where(~draw.shortlists(digest(draw.seed)))
     return shortlist.unionByName(others, allowMissingColumns=True), tally
 
 
@@ -189,13 +189,22 @@ def stratified_draw(ratings: DataFrame, draw: Draw, tally: Tally | None = None)
 def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
     """Add each draw's ticket, or null off its shortlist, which takes no room when stored."""
     digests = {draw.ticket_column: digest(draw.seed) for draw in draws}
-    hashed = spread(ratings, *_IDENTITY).withColumns(digests)
+    hashed = _for_hashing(ratings).withColumns(digests)
     own = {draw: F.col(f"`{draw.ticket_column}`") for draw in draws}
     return hashed.withColumns(
         {draw.ticket_column: F.when(draw.shortlists(own[draw]), ticket(own[draw])) for draw in own}
     )
 
 
+def _for_hashing(ratings: DataFrame) -> DataFrame:
+    """Shuffling the whole log only to hash it pays only if most cores would otherwise be idle."""
+    half = ratings.sparkSession.sparkContext.defaultParallelism / 2
+    # One file may be a single row group, which only one of its splits reads.
+    if half <= ratings.rdd.getNumPartitions() <= 2 * half and len(ratings.inputFiles()) >= half:
+        return ratings
+    return spread(ratings, *_IDENTITY)
+
+
 def _last_winners(rows: DataFrame, draw: Draw, bands: Bands) -> dict[int, RankedValue | None]:
     """For every band that has ratings, its last winning ticket, unless that is not listed."""
     populations = {

@@ -46,8 +46,8 @@ def holdout_split(
     stored = Store(spark, output_dir).write_together(
         HOLDOUT,
         {
-            "dev": attach(holdout.dev, catalog),
-            "validation": attach(holdout.validation, catalog),
+            "dev": attach(holdout.dev, catalog, sort=True),
+            "validation": attach(holdout.validation, catalog, sort=True),
             "quarantine": faults.where("reason IS NOT NULL"),
         },
         check=lambda tables: require_known(tables["validation"], tables["dev"]),
@@ -75,7 +75,7 @@ def train_test_split(
     catalog = Lookup.over(with_year(inputs.table("movies")), "movie_id")
     stored = Store(spark, output_dir).write_together(
         TRAIN_TEST,
-        {"train": attach(train, catalog), "test": attach(test, catalog)},
+        {"train": attach(train, catalog, sort=True), "test": attach(test, catalog, sort=True)},
         check=lambda tables: require_known(tables["test"], tables["train"]),
         origin=origin,
     )
