@@ -1,8 +1,8 @@
 """Backfitting: refitting the four stages again and again, each on what the other three leave.
 
-A sweep reads the rating pairs twice, once per user and once per film. The film table keeps the
-count, sum and squares of each film's ratings net of the mean and the user effects, for train and
-test. The three other stages and both errors follow from those sums.
+A sweep reads the ratings three times where they lie: per user, per film, and for both errors. Only
+one number for each user and film travels. The film table keeps the count and sum of each film's
+training ratings net of the mean and the user effects, from which the three other stages follow.
 """
 
 from collections.abc import Iterator
@@ -11,15 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfit.functions.numeric import rmse
 from reelfit.models.additive import FULL, TRAITS, Penalties
 from reelfit.models.pairs import RatingPairs
-from reelfit.models.validation import HeldOutError, squares_without
+from reelfit.operators.blocks import ROWS_PER_NARROW_BLOCK
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.runtime.scratch import materialize
 
 _FILM_STAGES = ("movie", *TRAITS)
-_FILM_PART = "(movie_effect + year_effect + genres_effect)"
-_SETS = {"train": "NOT drawn", "test": "drawn"}
+_FILM_PART = "movie_effect + year_effect + genres_effect AS film_part"
 
 
 class SweepErrors(NamedTuple):
@@ -34,40 +34,41 @@ def backfit(
 
     The ``drawn`` ratings with a known user and film are tested, and the undrawn ones fitted.
     """
-    pairs = RatingPairs(flagged, "drawn")
-    [mean] = pairs.rows.where("NOT drawn").selectExpr("avg(rating)").first()
+    pairs = RatingPairs(flagged, "drawn", rows_per_block=ROWS_PER_NARROW_BLOCK)
+    train = pairs.rows.where("NOT drawn")
+    [mean] = train.selectExpr("avg(rating)").first()
     centred = F.col("rating") - mean
 
-    sums = _film_sums(pairs.rows.withColumn("residual", centred))
-    unfitted = sums.where("train_n > 0").join(film_traits, "movie_id", "left")
+    totals = (F.count("*").alias("train_n"), F.sum(centred).alias("train_sum"))
+    unfitted = train.groupBy("movie_id").agg(*totals).join(film_traits, "movie_id", "left")
     zeros = {f"{trait}_effect": F.lit(0.0) for trait in TRAITS}
     films = Lookup.build(unfitted.withColumns(zeros), "movie_id")
     while True:
-        films = _sweep(pairs, centred, films, penalties)
-        yield SweepErrors(*(_rmse(films, name) for name in _SETS))
+        films, users = _sweep(pairs, centred, films, penalties)
+        scored = pairs.joined(users, films.select(F.expr(_FILM_PART)))
+        error, drawn = centred - F.col("user_effect") - F.col("film_part"), F.col("drawn")
+        errors = (rmse(F.when(belongs, error)) for belongs in (~drawn, drawn))
+        yield SweepErrors(*scored.agg(*errors).first())
 
 
-def _sweep(pairs: RatingPairs, centred: Column, films: Lookup, penalties: Penalties) -> Lookup:
+def _sweep(
+    pairs: RatingPairs, centred: Column, films: Lookup, penalties: Penalties
+) -> tuple[Lookup, Lookup]:
     movie_penalty, user_penalty, year_penalty, genre_penalty = penalties.as_numbers()
     movie_effect = (_left_for("movie") / (F.col("train_n") + movie_penalty)).alias("movie_effect")
-    films = films.select(*TRAITS, movie_effect, "year_effect", "genres_effect")
+    films = films.select(*TRAITS, "train_n", movie_effect, "year_effect", "genres_effect")
 
-    net = pairs.joined(_refit_users(pairs, centred, films, user_penalty))
-    sums = _film_sums(net.withColumn("residual", centred - F.col("user_effect")))
+    users = _refit_users(pairs, centred, films, user_penalty)
+    by_film = pairs.joined(users).where("NOT drawn").groupBy("movie_id")
+    sums = by_film.agg(F.sum(centred - F.col("user_effect")).alias("train_sum"))
     table = materialize(sums.join(films.rows, "movie_id"))
     table = _refit_trait(table, "year", year_penalty)
     table = _refit_trait(table, "genres", genre_penalty)
-
-    totals = {}
-    for name in _SETS:
-        loss = squares_without(_FILM_PART, f"{name}_n", f"{name}_sum", f"{name}_squares")
-        totals |= {f"{name}_n": f"sum({name}_n)", f"{name}_loss": f"sum({loss})"}
-    return Lookup.build(table, "movie_id", **totals)
+    return Lookup.build(table, "movie_id"), users
 
 
 def _refit_users(pairs: RatingPairs, centred: Column, films: Lookup, penalty: float) -> Lookup:
-    film_parts = films.select(F.expr(f"{_FILM_PART} AS film_part"))
-    by_user = pairs.joined(film_parts).where("NOT drawn").groupBy("user_id")
+    by_user = pairs.joined(films.select(F.expr(_FILM_PART))).where("NOT drawn").groupBy("user_id")
     effect = F.sum(centred - F.col("film_part")) / (F.count("*") + penalty)
     return Lookup.build(by_user.agg(effect.alias("user_effect")), "user_id")
 
@@ -82,19 +83,3 @@ def _left_for(stage: str) -> Column:
     """A film's training sum without the effects of the other two film stages."""
     others = " + ".join(f"{other}_effect" for other in _FILM_STAGES if other != stage)
     return F.expr(f"train_sum - train_n * ({others})")
-
-
-def _film_sums(rows: DataFrame) -> DataFrame:
-    sums = []
-    for name, belongs in _SETS.items():
-        sums += [
-            F.expr(f"sum(if({belongs}, 1, 0)) AS {name}_n"),
-            F.expr(f"sum(if({belongs}, residual, 0)) AS {name}_sum"),
-            F.expr(f"sum(if({belongs}, residual * residual, 0)) AS {name}_squares"),
-        ]
-    return rows.groupBy("movie_id").agg(*sums)
-
-
-def _rmse(films: Lookup, name: str) -> float | None:
-    n_fit, n, loss = (films.measured[total] for total in ("train_n", f"{name}_n", f"{name}_loss"))
-    return HeldOutError.from_squares(n_fit, n, loss).rmse
