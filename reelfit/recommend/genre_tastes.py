@@ -9,17 +9,23 @@ stand on a shelf, best effect first, and one more shelf holds them all. A first
 of a user's shelves gives a floor for their list; the second look reads each shelf only as far as
 it can still beat that floor (Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for
 Middleware", 2001).
+
+Films with the same labels are of one kind, and every user ranks them by their effects. So only the
+leaders of each kind, a list's worth, stand on the shelves, which thus do not grow with the
+catalogue. A user who has seen a leader is also offered the next films of its kind.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.films import genre_labels
-from reelfit.functions.numeric import SCORE_DECIMALS, best_first, sql_double
+from reelfit.functions.numeric import SCORE_DECIMALS, best_first, sql_double, sql_struct
 from reelfit.functions.ratings import PAIR
 from reelfit.models.additive import SHARED_PENALTY, AdditiveModel
+from reelfit.operators.blocks import UserBlocks
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import top_k_per_group, with_position
 from reelfit.operators.skew import explode_range
@@ -33,6 +39,13 @@ _ALL_FILMS = "''"
 # A shelf is read in pages that start at this size and double, so it never has more than 64.
 _FIRST_PAGE = 8
 
+# Effects that are further apart than this cannot give predictions that are equal once rounded.
+_CLEAR_LEAD = 2 * 10.0**-SCORE_DECIMALS
+
+_MEAN_TASTE = """
+    aggregate(labels, 0D, (total, own) -> total + coalesce(try_element_at(tastes, own), 0))
+    / greatest(size(labels), 1)"""
+
 
 def labelled_films(model: AdditiveModel, movies: DataFrame) -> Lookup:
     """``movie_id, movie_effect, labels`` of every film in the model."""
@@ -46,8 +59,10 @@ def fit_tastes(
 ) -> DataFrame:
     """``user_id, label, n, taste``: what the movie and user effects leave of each label."""
     residual = f"rating - {sql_double(model.mean)} - movie_effect AS residual"
+    [n_rows] = model.effects["user"].rows.selectExpr("coalesce(sum(user_n), 0)").first()
     sums = (
-        attach(ratings, films, how="inner")
+        UserBlocks(ratings.select(*PAIR, "rating"), n_rows)
+        .attach(films)
         .selectExpr("user_id", "explode(labels) AS label", residual)
         .groupBy("user_id", "label")
         .agg(F.count("*").alias("n"), F.sum("residual").alias("total"))
@@ -66,76 +81,141 @@ def recommend_by_taste(
 ) -> DataFrame:
     """``user_id, rank, movie_id, prediction`` for every user of a movie and user model."""
     films = labelled_films(model, movies)
-    all_tastes = fit_tastes(model, films, history, penalty).drop("n")
-    (entries, pages), tastes, seen = in_parallel(
+    by_user = fit_tastes(model, films, history, penalty).groupBy("user_id")
+    tastes = by_user.agg(F.collect_list(F.struct("label", "taste")).alias("tastes"))
+    ranked, users, seen = in_parallel(
         history.sparkSession,
-        lambda: _shelve(films),
-        lambda: Lookup.build(all_tastes, "user_id", "label"),
+        lambda: _ranked_within_kinds(films),
+        lambda: Lookup.build(model.user_levels().rows.join(tastes, "user_id", "left"), "user_id"),
         lambda: materialize(history.select(*PAIR).distinct()),
     )
-    search = _ShelfSearch(model.user_levels(), tastes, seen, entries, pages, list_size)
+    leading = ranked.rows.where(F.col("rivals") < list_size).select(*films.rows.columns)
+    leaders = Lookup.build(leading, "movie_id")
+    search = _ShelfSearch(users, seen, ranked, leaders, *_shelve(leaders), list_size)
     return search.lists().select("user_id", "rank", "movie_id", "prediction")
 
 
 @dataclass(frozen=True)
 class _ShelfSearch:
-    """The two looks at the shelves, for all users at once."""
+    """The two looks at the shelves, for all ``users``, each with a ``level`` and ``tastes``."""
 
-    levels: Lookup
-    tastes: Lookup
+    users: Lookup
     seen: DataFrame
+    ranked: Lookup
+    leaders: Lookup
     entries: Lookup
     pages: Lookup
     list_size: int
 
     def lists(self) -> DataFrame:
-        users = Lookup.build(self.levels.rows.join(self._floors(), "user_id", "left"), "user_id")
-        promising = (
-            attach(self._shelves(), users, self.pages.select("pages"), how="inner")
-            .selectExpr("*", "inline(pages)")
-            .where(_may_reach_floor("best_effect", "lowest_id"))
-            .drop("pages", "best_effect", "lowest_id")
-        )
-        films = self._films_between(promising, "first", "last")
-        return self._best_of(films.where(_may_reach_floor("movie_effect", "movie_id")))
+        users = Lookup.build(self.users.rows.join(self._floors(), "user_id", "left"), "user_id")
+        promising = _may_reach_floor("page.best_effect", "page.lowest_id")
+        last = f"array_max(filter(pages, page -> {promising}).last)"
+        on_shelves = self._read_shelves(users.rows, last)
+        near_floor = on_shelves.where(f"floor IS NULL OR prediction > floor - {_CLEAR_LEAD}D")
+        candidates = near_floor.select(*PAIR, "prediction").union(self._reserves(users))
+        return self._best_of(candidates, self.seen)
 
     def _floors(self) -> DataFrame:
         """The last entry of each list that the fronts of a user's shelves can fill.
 
-        The first k + s films of the full shelf hold k that are new to someone who has seen s,
-        so only a user with fewer than k unseen films goes without a floor.
+        The first k + s films of the full shelf hold k that are new to someone who has seen s of
+        the leaders, so only a user with fewer than k unseen leaders goes without a floor.
         """
-        n_seen = self.seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
-        users = Lookup.build(self.levels.rows.join(n_seen, "user_id"), "user_id")
-        shelves = attach(self._shelves(), users, self.pages.select("front", "back"), how="inner")
+        seen = materialize(attach(self.seen, self.leaders.select(), how="left_semi"))
+        n_seen = seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
+        users = self.users.rows.join(n_seen, "user_id", "left").fillna({"n_seen": 0})
         depth = f"if(label = {_ALL_FILMS}, n_seen + {self.list_size}, {_FIRST_PAGE})"
-        films = self._films_between(shelves, "front", f"least(front + {depth} - 1, back)")
+        films = self._read_shelves(users, f"least(front + {depth} - 1, back)")
         floor = F.round("prediction", SCORE_DECIMALS).alias("floor")
-        last_entries = self._best_of(films).where(F.col("rank") == self.list_size)
+        last_entries = self._best_of(films, seen).where(F.col("rank") == self.list_size)
         return last_entries.select("user_id", floor, F.col("movie_id").alias("floor_id"))
 
-    def _shelves(self) -> DataFrame:
-        """The shelves worth a user's look, with the most that their taste can add to each."""
-        favoured = self.tastes.rows.where("taste > 0").withColumnRenamed("taste", "bonus")
-        return favoured.union(self.levels.rows.selectExpr("user_id", _ALL_FILMS, "0D"))
-
-    def _films_between(self, ranges: DataFrame, first: str, last: str) -> DataFrame:
-        return attach(explode_range(ranges, first, last, "position"), self.entries, how="inner")
+    def _read_shelves(self, users: DataFrame, last: str) -> DataFrame:
+        """Predict the films up to the ``last`` position of each shelf that is worth a user's look.
 
-    def _best_of(self, candidates: DataFrame) -> DataFrame:
-        """Each user's best unseen candidates. A film found on several shelves keeps its mean."""
-        by_label = candidates.selectExpr(
-            *PAIR, "level + movie_effect AS base", "explode_outer(labels) AS label"
+        A shelf's ``bonus`` is the most that their taste can add. The tastes go along to shelves
+        that are broadcast, so that a film is scored, and mostly dropped, before it is shuffled.
+        """
+        favoured = "coalesce(filter(tastes, own -> own.taste > 0), array())"
+        own = f"array_append({favoured}, {sql_struct(label=_ALL_FILMS, taste='0D')})"
+        shelves = users.selectExpr("*", f"inline({own}) AS (label, bonus)")
+        ranges = (
+            attach(shelves, self.pages, how="inner")
+            .withColumn("last", F.expr(last))
+            .drop("label", "bonus", "pages", "back")
+        )
+        tastes = F.map_from_entries("tastes").alias("tastes")
+        if self.entries.is_small:
+            films = self._films_of(ranges.withColumn("tastes", tastes))
+        else:
+            bare = materialize(self._films_of(ranges.drop("tastes")))
+            films = attach(bare, self.users.select(tastes))
+        return films.withColumn("prediction", F.expr(f"level + movie_effect + {_MEAN_TASTE}"))
+
+    def _films_of(self, ranges: DataFrame) -> DataFrame:
+        places = explode_range(ranges, "front", "last", "position").drop("front", "last")
+        return attach(places, self.entries, how="inner").drop("position")
+
+    def _reserves(self, users: Lookup) -> DataFrame:
+        """Of each kind of which a user has seen a leader, one more film for every one seen."""
+        k = self.list_size
+        reserves = self.ranked.rows.where(F.col("rivals") >= k)
+        bounds = (F.max("movie_effect").alias("best_effect"), F.min("movie_id").alias("lowest_id"))
+        tied = F.collect_list(F.struct("movie_id", "movie_effect")).alias("films")
+        kinds, places = in_parallel(
+            reserves.sparkSession,
+            lambda: Lookup.build(reserves.groupBy("kind", "labels").agg(*bounds), "kind"),
+            lambda: Lookup.build(reserves.groupBy("kind", "rivals").agg(tied), "kind", "rivals"),
         )
-        unseen = (
-            attach(by_label if self.tastes.is_small else materialize(by_label), self.tastes)
-            .groupBy(*PAIR)
-            .agg(F.expr("max(base) + avg(coalesce(taste, 0)) AS prediction"))
-            .join(self.seen, list(PAIR), "left_anti")
+        with_gaps = materialize(
+            attach(self.seen, self.ranked.select("kind", "rivals"), how="inner")
+            .groupBy("user_id", "kind")
+            .agg(F.count("*").alias("n_seen"), F.min("rivals").alias("fewest_rivals"))
+            .where(F.col("fewest_rivals") < k)
         )
+        promising = materialize(
+            attach(with_gaps, kinds, users, how="inner")
+            .withColumn("tastes", F.map_from_entries("tastes"))
+            .withColumn("bonus", F.expr(_MEAN_TASTE))
+            .where(_may_reach_floor("best_effect", "lowest_id"))
+            .select("user_id", "kind", "n_seen", "level", "bonus")
+        )
+        offers = explode_range(promising, f"{k}", f"{k} + n_seen - 1", "rivals")
+        films = attach(offers, places, how="inner").selectExpr("*", "inline(films)")
+        return films.selectExpr(*PAIR, "level + movie_effect + bonus AS prediction")
+
+    def _best_of(self, candidates: DataFrame, seen: DataFrame) -> DataFrame:
+        """Each user's best candidates outside ``seen``. A film may be found on several shelves."""
+        once = candidates.groupBy(*PAIR).agg(F.max("prediction").alias("prediction"))
+        unseen = once.join(seen, list(PAIR), "left_anti")
         return top_k_per_group(unseen, ["user_id"], best_first("prediction"), self.list_size)
 
 
+def _ranked_within_kinds(films: Lookup) -> Lookup:
+    """Add each film's ``kind`` and the number of its ``rivals``, which any user ranks above it.
+
+    Those are the films of its kind with a clearly higher effect, or the same and a lower id.
+    """
+    step = F.floor(F.col("movie_effect") / _CLEAR_LEAD)
+    stepped = films.rows.withColumns({"labels": F.sort_array("labels"), "step": step})
+    ordered = with_position(stepped, ["labels", F.desc("movie_effect"), "movie_id"])
+    also_below = ordered.withColumn("step", F.expr("explode(array(step, step - 1))"))
+
+    def fronts(rows: DataFrame, name: str, *key: str) -> Lookup:
+        return Lookup.build(rows.groupBy(*key).agg(F.min("position").alias(name)), *key)
+
+    tables = in_parallel(
+        ordered.sparkSession,
+        partial(fronts, ordered, "kind", "labels"),
+        partial(fronts, also_below, "first_near", "labels", "step"),
+        partial(fronts, ordered, "first_equal", "labels", "movie_effect"),
+    )
+    rivals = "(first_near - kind) + (position - first_equal) AS rivals"
+    ranked = attach(ordered, *tables, how="inner").selectExpr(*films.rows.columns, "kind", rivals)
+    return Lookup.build(ranked, "movie_id")
+
+
 def _shelve(films: Lookup) -> tuple[Lookup, Lookup]:
     """The films at each position of all shelves laid end to end, and each shelf's pages."""
     copies = films.rows.selectExpr("*", f"explode(array_append(labels, {_ALL_FILMS})) AS label")
