@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.numeric import sql_array, sql_double, sql_struct
 from reelfit.functions.ratings import PAIR
 from reelfit.models.additive import TRAITS, Penalties
-from reelfit.models.two_stage import drawn_as_fold, sweep_errors
+from reelfit.models.two_stage import drawn_as_fold, sweep_blocks, sweep_errors
 from reelfit.models.validation import HeldOutError, squares_without
 from reelfit.operators.blocks import UserBlocks
 from reelfit.operators.lookup import Lookup, attach
@@ -69,7 +69,13 @@ class Folds:
 
     def errors(self, settings: Iterable[Penalties]) -> list[dict[Penalties, HeldOutError]]:
         """For each fold, its error under each setting."""
-        return _Grid(self, settings).errors()
+        settings = list(settings)
+        if len(self.trials) != 1 or not _without_traits(settings):
+            return _Grid(self, settings).errors()
+        [mean], [n_fit] = self.means, self.n_fit
+        sums = ("movie_n[0] AS n", f"movie_stars[0] - movie_n[0] * {sql_double(mean)} AS film_sum")
+        films = self.movies.select(*map(F.expr, sums))
+        return [sweep_blocks(self.blocks, films, mean, n_fit, settings)]
 
     def _sum_by_movie(
         self, fitted: DataFrame, film_traits: DataFrame | None

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from reelfit.functions.numeric import SCORE_DECIMALS
 from reelfit.models.additive import FULL, YEAR_PENALTY, Penalties
-from reelfit.models.grid import held_out_errors
+from reelfit.models.grid import Folds, held_out_errors
+from reelfit.models.two_stage import drawn_as_fold
 from reelfit.models.validation import HeldOutError
+from reelfit.runtime.scratch import scratch_scope
 
 MAX_PENALTY = 10_000.0
 
@@ -59,7 +61,10 @@ def sweep(
     flagged: DataFrame, settings: Sequence[Penalties], film_traits: DataFrame | None = None
 ) -> Sweep:
     """Test every setting. Of those with the lowest error, the first is the best."""
-    measured = held_out_errors(flagged, settings, film_traits)
+    return _as_sweep(settings, held_out_errors(flagged, settings, film_traits))
+
+
+def _as_sweep(settings: Sequence[Penalties], measured: Mapping[Penalties, HeldOutError]) -> Sweep:
     tested = [setting for setting in settings if measured[setting].n_eval]
     best = best_setting({setting: measured[setting].rmse for setting in tested})
     return Sweep(tested, list(map(measured.get, tested)), tested.index(best) if tested else None)
@@ -75,6 +80,7 @@ def genre_settings(earlier: Penalties, grid: Sequence[float]) -> list[Penalties]
     return [replace(earlier, year=YEAR_PENALTY, genres=float(penalty)) for penalty in grid]
 
 
+@scratch_scope()
 def tune_in_turn(
     flagged: DataFrame,
     shared_grid: Sequence[float] = SHARED_GRID,
@@ -82,11 +88,13 @@ def tune_in_turn(
     film_traits: DataFrame | None = None,
 ) -> dict[str, Sweep]:
     """The ``shared`` sweep, then the ``genre`` sweep at its best; neither without test rows."""
-    shared = sweep(flagged, shared_settings(shared_grid))
+    folds = Folds(drawn_as_fold(flagged), 1, film_traits)
+    settings = shared_settings(shared_grid)
+    shared = _as_sweep(settings, folds.errors(settings)[0])
     if not shared.settings:
         return {}
-    genre = sweep(flagged, genre_settings(shared.best, genre_grid), film_traits)
-    return {"shared": shared, "genre": genre}
+    settings = genre_settings(shared.best, genre_grid)
+    return {"shared": shared, "genre": _as_sweep(settings, folds.errors(settings)[0])}
 
 
 def search_penalties(
