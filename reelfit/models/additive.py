@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import sql_double
+from reelfit.operators.blocks import ROWS_PER_NARROW_BLOCK, UserBlocks
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.runtime.files import Location
 from reelfit.runtime.parallel import in_parallel
@@ -224,12 +225,38 @@ class AdditiveModel:
         effects = {**self.effects, stage.name: Lookup.build(table, stage.key)}
         return replace(self, stages=(*self.stages, stage), effects=effects)
 
+    def _with_users_and_cells(
+        self, user: Stage, later: Sequence[Stage], ratings: DataFrame
+    ) -> tuple[AdditiveModel, DataFrame]:
+        """Add the user stage to the movie stage, and sum what both leave by the ``later`` keys.
+
+        The two passes that this takes share one shuffle of the ratings.
+        """
+        [movie], traits = self.stages, [stage.key for stage in later]
+        film_keys = ["movie_id", *(trait for trait in traits if trait in ratings.columns)]
+        narrow = ratings.select("user_id", *film_keys, "rating")
+        with UserBlocks(narrow, self.n, ROWS_PER_NARROW_BLOCK) as blocks:
+
+            def without(stage: Stage, table: Lookup) -> DataFrame:
+                residual = f"rating - {sql_double(self.mean)} - {stage.effect} AS residual"
+                rows = blocks.attach(table.select(stage.effect))
+                return rows.selectExpr("*", "1L AS n", residual)
+
+            model = self._with_stage(user, without(movie, self.effects["movie"]))
+            films = _merge(without(user, model.effects["user"]), film_keys)
+            cells = _merge(self._on_own_ratings()._remove(films, [movie]), traits)
+            return model, materialize(cells)
+
     def _with_stages(self, stages: Sequence[Stage], ratings: DataFrame) -> AdditiveModel:
         """Fit more stages. ``pending`` are those whose effects are still in the groups' sums."""
         model, groups, pending = self, self._rows(ratings), list(self.stages)
+        if len(stages) > 1 and (self.stages[0].name, stages[0].name) == ("movie", "user"):
+            user, *stages = stages
+            model, groups = self._with_users_and_cells(user, stages, ratings)
+            pending = []
         for index, stage in enumerate(stages):
             remove = model._on_own_ratings()._remove
-            if pending[-1].name == "user":
+            if pending and pending[-1].name == "user":
                 # No later stage tells users apart, so one more pass over the ratings serves all.
                 film_keys = [key for key in ("movie_id", *TRAITS) if key in groups.columns]
                 films = _merge(remove(groups, pending[-1:]), film_keys)
