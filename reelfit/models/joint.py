@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelfit.models.additive import SHARED_PENALTY, AdditiveModel, Penalties, fit
 from reelfit.models.convergence import Convergence
 from reelfit.models.pairs import RatingPairs
+from reelfit.operators.blocks import ROWS_PER_NARROW_BLOCK
 from reelfit.operators.lookup import Lookup
 
 TOLERANCE = 5e-5
@@ -40,7 +41,7 @@ def fit_jointly(
 ) -> JointFit:
     """Minimize the squared errors plus ``penalty`` times the squared effects, the mean fixed."""
     first_stage = fit(ratings, Penalties(movie=penalty))
-    pairs = RatingPairs(ratings)
+    pairs = RatingPairs(ratings, rows_per_block=ROWS_PER_NARROW_BLOCK)
     films = _start(first_stage, pairs, penalty)
 
     change = F.col("residual") / (F.col("movie_n") + penalty)
@@ -55,10 +56,12 @@ def fit_jointly(
         films = _step(aimed, size, pairs, penalty)
         iterations, earlier_size = iterations + 1, size
 
-    solved = replace(first_stage, effects={"movie": films.select("movie_n", "movie_effect")})
+    films = films.select("movie_n", "movie_effect")
+    effects = {"movie": films, "user": _users(films, first_stage.mean, pairs, penalty)}
+    solved = replace(first_stage, stages=Penalties(penalty, penalty).stages(), effects=effects)
     convergence = Convergence(iterations, largest, largest <= tolerance)
     convergence.report("joint fit")
-    return JointFit(solved.with_users(ratings, penalty), convergence)
+    return JointFit(solved, convergence)
 
 
 def _start(first_stage: AdditiveModel, pairs: RatingPairs, penalty: float) -> Lookup:
@@ -91,6 +94,14 @@ def _step(films: Lookup, size: float, pairs: RatingPairs, penalty: float) -> Loo
     )
 
 
+def _users(films: Lookup, mean: float | None, pairs: RatingPairs, penalty: float) -> Lookup:
+    """The user effects that go with the movie effects."""
+    residual = F.col("rating") - mean - F.col("movie_effect")
+    effect = (F.sum(residual) / (F.count("*") + penalty)).alias("user_effect")
+    by_user = pairs.joined(films.select("movie_effect")).groupBy("user_id")
+    return Lookup.build(by_user.agg(F.count("*").alias("user_n"), effect), "user_id")
+
+
 def _absorbed_by_users(values: DataFrame, pairs: RatingPairs, penalty: float) -> DataFrame:
     """Fit user effects to each rating's ``value``, and sum them over each film's ratings."""
     effect = F.sum("value") / (F.count("*") + penalty)
