@@ -103,6 +103,17 @@ class UserBlocks:
             rows = self._hot.flagged(self.attach(films), "scattered")
         return rows.sortWithinPartitions("user_id")
 
+    def count_users(self, joined: DataFrame, group: str) -> DataFrame:
+        """The exact ``n_users`` of each ``group`` among rows from :meth:`joined`.
+
+        Every block counts its own users, so no task holds more than one block's. Only the few
+        scattered ones are passed on by their ids.
+        """
+        users = self._hot.flagged(joined.select("_salt", group, "user_id").distinct(), "scattered")
+        whole = F.expr("count(if(scattered, NULL, user_id))")
+        scattered = F.expr("count(DISTINCT if(scattered, user_id, NULL))")
+        return users.groupBy(group).agg((whole + scattered).alias("n_users"))
+
     @cached_property
     def _hot(self) -> HotKeys:
         return HotKeys.sampled(self._source, ["user_id"])

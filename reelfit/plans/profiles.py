@@ -7,6 +7,7 @@ from reelfit.functions.films import genre_labels
 from reelfit.functions.numeric import best_first, worst_first
 from reelfit.functions.ratings import rating_day
 from reelfit.models.additive import REGULARIZED, SHARED_PENALTY, Penalties, fit
+from reelfit.operators.blocks import UserBlocks
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.profiles import (
     BINS_PER_STAR,
@@ -159,20 +160,21 @@ def genre_label_profile(
     """Profile the single genres behind the combinations: volume, audience, level and spread."""
     inputs = Inputs(spark, data_dir)
     ratings = inputs.usable_ratings()
-    rated = inputs.table("movies").join(ratings.select("movie_id").distinct(), "movie_id")
-    films = Lookup.build(rated.select("movie_id", genre_labels().alias("labels")), "movie_id")
+    rated = inputs.table("movies").join(ratings.groupBy("movie_id").count(), "movie_id")
+    counted = rated.select("movie_id", genre_labels().alias("labels"), "count")
+    films = Lookup.build(counted, "movie_id", n="coalesce(sum(count), 0)").select("labels")
     label = F.explode("labels").alias("label")
     film_counts = films.rows.select(label).groupBy("label").agg(F.count("*").alias("n_movies"))
+    blocks = UserBlocks(ratings.drop("ts"), films.measured["n"])
+    labelled = blocks.joined(films).select("*", label)
     profile = (
-        attach(ratings, films, how="inner")
-        .select(label, "user_id", "rating")
-        .groupBy("label")
+        labelled.groupBy("label")
         .agg(
             F.count("*").alias("n_ratings"),
-            F.count_distinct("user_id").alias("n_users"),
             F.avg("rating").alias("mean_rating"),
             F.stddev_samp("rating").alias("sd_rating"),
         )
+        .join(blocks.count_users(labelled, "label"), "label")
         .join(film_counts, "label")
         .select("label", "n_ratings", "n_movies", "n_users", "mean_rating", "sd_rating")
     )
