@@ -97,6 +97,7 @@ def tune_in_turn(
     return {"shared": shared, "genre": _as_sweep(settings, folds.errors(settings)[0])}
 
 
+@scratch_scope()
 def search_penalties(
     flagged: DataFrame,
     film_traits: DataFrame | None = None,
@@ -107,8 +108,10 @@ def search_penalties(
 
     Each step tries all combinations around the current setting in one set of passes. Year and
     genre penalties cost no pass over the ratings, so they are tried over their whole range.
+    The ratings are summed per film and shuffled only once, however many steps it takes.
     Returns the chosen setting and every error that was measured.
     """
+    folds = Folds(drawn_as_fold(flagged), 1, film_traits)
     current, curve = start, {}
     while not _is_local_best(current, curve, tolerance):
         around = product(
@@ -117,7 +120,8 @@ def search_penalties(
             _ladder(current.year),
             _ladder(current.genres),
         )
-        curve |= error_curve(flagged, (Penalties(*four) for four in around), film_traits)
+        [errors] = folds.errors(Penalties(*four) for four in around)
+        curve |= {setting: error.rmse for setting, error in errors.items() if error.n_eval}
         if not curve:
             break
         if not _is_local_best(current, curve, tolerance):
