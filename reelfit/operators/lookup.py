@@ -128,10 +128,15 @@ def screened(facts: DataFrame, lookup: Lookup) -> DataFrame:
     This broadcasts a Bloom filter of four bytes a key, as a table of 64-bit words. It never grows
     beyond the broadcast limit but lets more through instead, until it is no longer worth using.
     """
+    return split_by_screen(facts, lookup)[0]
+
+
+def split_by_screen(facts: DataFrame, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The facts that :func:`screened` keeps, and those that the lookup surely has no key for."""
     most_words = _broadcast_limit(facts.sparkSession) // (3 * _SLOT_BYTES)
     n_words = min(lookup.n_rows // _KEYS_PER_WORD + 1, most_words)
     if lookup.is_small or lookup.n_rows > _MOST_KEYS_PER_WORD * n_words:
-        return facts
+        return facts, facts.limit(0)
     hashed = key_hash(lookup.rows, lookup.key)
     word = F.pmod(F.shiftright(hashed, 18), F.lit(n_words))
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
@@ -139,7 +144,8 @@ def screened(facts: DataFrame, lookup: Lookup) -> DataFrame:
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = lookup.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return facts.join(F.broadcast(words), all_set, "left_semi")
+    kept, others = (facts.join(F.broadcast(words), all_set, how) for how in ("semi", "anti"))
+    return kept, others
 
 
 def join_on_key(

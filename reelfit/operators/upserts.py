@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import PAIR
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.lookup import Lookup, attach, screened
 
 
 def latest_per_pair(ratings: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -37,7 +37,9 @@ def changed_rows(
     """
     values = F.struct(*(column for column in delivered.columns if column not in key))
     delivery = Lookup.build(delivered, *key)
-    touched = attach(stored, delivery.select(), how="left_semi")
+    keys = delivery.select()
+    # The join below matches exactly, so a large delivery only has to rule out most stored rows.
+    touched = attach(stored, keys, how="left_semi") if keys.is_small else screened(stored, keys)
     earlier = touched.select(*key, values.alias("earlier"), "action")
     is_new = F.isnull("action")
     action = F.when(is_new | (F.col("action") == "inserted"), "inserted").otherwise("updated")

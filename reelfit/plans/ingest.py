@@ -130,7 +130,8 @@ def merge_latest_ratings(
     recency = ("ts", "rating")
     current = KeyedTable(store, "current_ratings", *PAIR)
     if not current.exists():
-        current.upsert(as_unchanged(latest_per_pair(inputs.usable_ratings(), recency)))
+        ratings = inputs.usable_ratings()
+        current.start(as_unchanged(latest_per_pair(ratings, recency)), at_most=ratings.count())
 
     lines = inputs.parsed_lines("rating_lines", screen_ratings)
     store.write("current_ratings_quarantine", quarantined(lines, "line_id", "file_name"))

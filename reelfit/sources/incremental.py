@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.lookup import Lookup, attach, split_by_screen
 from reelfit.runtime.files import Location, OwnFolder
 from reelfit.runtime.scratch import materialize_measuring, scratch_scope
 from reelfit.runtime.session import small_table
@@ -96,6 +96,12 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._snapshots)
 
+    def start(self, rows: DataFrame, at_most: int) -> None:
+        """Make the first commit from ``at_most`` so many rows, without a copy to count them in."""
+        if self.exists():
+            raise FileExistsError(f"{self._name!r} already has a commit in {self._store.folder}")
+        self._commit_snapshot(rows, 0, _n_buckets_for(at_most))
+
     def upsert(
         self,
         rows: DataFrame,
@@ -141,11 +147,17 @@ class KeyedTable:
             return snapshot
         schema = snapshot.withColumn("_commit", F.lit(0).cast("long")).schema
         changes = narrowed(self._store.spark.read.schema(schema).parquet(*map(str, parts)))
+        untouched = snapshot.limit(0)
+        if only is None:
+            # Most stored rows have not changed, and need no shuffle to show it.
+            keys = Lookup.over(changes.select(*self.key), *self.key)
+            snapshot, untouched = split_by_screen(snapshot, keys)
         if len(parts) > 1:
             newest = F.max_by(F.struct(*snapshot.columns), "_commit").alias("newest")
             changes = changes.groupBy(*self.key).agg(newest).select("newest.*")
         same_key = [snapshot[column].eqNullSafe(changes[column]) for column in self.key]
-        return snapshot.join(changes, same_key, "left_anti").unionByName(changes.drop("_commit"))
+        standing = snapshot.join(changes, same_key, "left_anti").unionByName(untouched)
+        return standing.unionByName(changes.drop("_commit"))
 
     def _unfolded(self) -> list[Location]:
         folded = max(self._snapshots)
@@ -203,13 +215,15 @@ class KeyedTable:
     def _commit_snapshot(
         self, rows: DataFrame, number: int, n_buckets: int, staying: Sequence[_Bucket] = ()
     ) -> None:
-        sizes = self._rows_by_bucket(rows, n_buckets)
-        n_written = sum(sizes.values())
-        written = [_Bucket(bucket, n_rows, number, n_written) for bucket, n_rows in sizes.items()]
-        layout = _Layout(rows.schema.toDDL(), n_buckets, sorted([*staying, *written]))
         bucketed = rows.withColumn("_bucket", self._bucket(n_buckets))
         with self._store.new_version(f"{self._name}/snapshots", number) as folder:
             bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder.path)
+            stored = self._store.spark.read.schema(bucketed.schema).parquet(folder.path)
+            sizes = dict(stored.groupBy("_bucket").count().collect())
+            n_written = sum(sizes.values())
+            written = [_Bucket(bucket, n, number, n_written) for bucket, n in sizes.items()]
+            schema = stored.drop("_bucket").schema.toDDL()
+            layout = _Layout(schema, n_buckets, sorted([*staying, *written]))
             (folder / _LAYOUT_FILE).write_json(layout._asdict())
         self._snapshots[number] = folder
 
