@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -12,8 +13,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.ratings import liked
-from reelfit.models.additive import FULL, AdditiveModel, Penalties, fit
+from reelfit.functions.ratings import PAIR, liked
+from reelfit.models.additive import FULL, TRAITS, AdditiveModel, Penalties, fit
+from reelfit.operators.blocks import ROWS_PER_NARROW_BLOCK, UserBlocks
 from reelfit.runtime.files import Location
 from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import materialize_measuring
@@ -77,7 +79,10 @@ class LikeModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``probability``; it is null for an unknown user or film."""
         probability = 1 / (1 + F.exp(-self.log_odds.combine()))
-        return self.effects.predict(pairs).select(*pairs.columns, probability.alias("probability"))
+        # Users are joined first, so that no pair takes its film's year and genres to that join.
+        stages = sorted(self.effects.stages, key=lambda stage: stage.name != "user")
+        scored = replace(self.effects, stages=tuple(stages)).predict(pairs)
+        return scored.select(*pairs.columns, probability.alias("probability"))
 
     def save(self, folder: Location) -> None:
         self.effects.save(folder)
@@ -95,21 +100,24 @@ def fit_like_model(
     """Fit the effects on all ratings, and the curve on pairs that a second fit has not seen.
 
     Calibrating on a model's own rows would make it too sure of thinly rated users and films.
+    Both fits and the scoring of those pairs share one shuffle of the ratings.
     """
     set_aside = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(_CALIBRATION_SHARE)) == 0
+    narrow = ratings.select(*PAIR, "rating", *(key for key in TRAITS if key in ratings.columns))
+    with UserBlocks(narrow, narrow.count(), ROWS_PER_NARROW_BLOCK) as blocks:
+        seen, unseen = blocks.where(~set_aside), blocks.where(set_aside)
 
-    def calibrate() -> EffectWeights:
-        unaware = fit(ratings.where(~set_aside), penalties, film_traits)
-        return _fit_log_odds(unaware, ratings.where(set_aside))
+        def calibrate() -> EffectWeights:
+            unaware = fit(ratings.where(~set_aside), penalties, film_traits, seen)
+            return _fit_log_odds(unaware, unseen)
 
-    return LikeModel(
-        *in_parallel(ratings.sparkSession, lambda: fit(ratings, penalties, film_traits), calibrate)
-    )
+        fit_all = partial(fit, ratings, penalties, film_traits, blocks)
+        return LikeModel(*in_parallel(ratings.sparkSession, fit_all, calibrate))
 
 
-def _fit_log_odds(model: AdditiveModel, held_out: DataFrame) -> EffectWeights:
+def _fit_log_odds(model: AdditiveModel, held_out: UserBlocks) -> EffectWeights:
     effects = [stage.effect for stage in model.stages]
-    scored = model.predict(held_out).where("prediction IS NOT NULL")
+    scored = model.predict_known(held_out)
     examples, counts = materialize_measuring(
         scored.select(*effects, liked().cast("double").alias("label")),
         likes="count_if(label = 1)",

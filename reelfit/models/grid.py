@@ -9,11 +9,12 @@ Here they share their work:
    constant within a cell, so those stages and all their penalties need only the cells.
 
 The film and user tables hold arrays with one entry per fold, so ratings are joined to each of
-them once, however many folds there are. Those arrays go to the ratings, which stay in their blocks
-of users for the last two passes.
+them once, however many folds there are. The ratings stay in their blocks of users for the last two
+passes. A film's arrays are sent there once, and a user's stay where they were summed.
 """
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,12 +62,15 @@ class Folds:
 
     def __init__(self, rows: DataFrame, n_folds: int, film_traits: DataFrame | None = None):
         self.trials = range(n_folds)
-        self.ever_fitted = F.lit(True) if n_folds > 1 else F.col("fold") != 0
-        fitted = rows.where(self.ever_fitted)
+        fitted = rows if n_folds > 1 else rows.where("fold != 0")
         self.movies, self.n_fit, self.means = self._sum_by_movie(fitted, film_traits)
         narrow = rows.select(*PAIR, "rating", "fold", *(TRAITS if film_traits is None else ()))
         self.blocks = UserBlocks(narrow, max(self.n_fit, default=0), in_order=True)
 
+    @cached_property
+    def movies_in_blocks(self) -> Lookup:
+        return self.blocks.stocked(self.movies)
+
     def errors(self, settings: Iterable[Penalties]) -> list[dict[Penalties, HeldOutError]]:
         """For each fold, its error under each setting."""
         settings = list(settings)
@@ -127,16 +131,14 @@ class _Grid:
 
     def _sum_by_user(self) -> Lookup:
         """The user table. ``user_sums`` runs over the movie penalties within each trial."""
-        counts = sql_array(f"count_if(fold != {trial})" for trial in self._trials)
-        sums = sql_array(
-            f"sum(if(fold != {trial}, {self._after_movie_stage(trial, penalty)}, 0))"
+        counts = [f"if(fold != {trial}, 1, 0)" for trial in self._trials]
+        residuals = [
+            f"if(fold != {trial}, {self._after_movie_stage(trial, penalty)}, 0)"
             for trial in self._trials
             for penalty in self._movie_penalties
-        )
-        rows = self._folds.blocks.attach(self._folds.movies.select("movie_n", "movie_stars"))
-        by_user = rows.where(self._folds.ever_fitted).groupBy("user_id")
-        users = by_user.agg(F.expr(f"{counts} AS user_n"), F.expr(f"{sums} AS user_sums"))
-        return Lookup.build(users, "user_id")
+        ]
+        films = self._folds.movies_in_blocks.select("movie_n", "movie_stars")
+        return self._folds.blocks.sum_by_user(films, user_n=counts, user_sums=residuals)
 
     def _sum_by_cell(self) -> DataFrame:
         """Sums of the fitted and of the held-out residuals per trial, pair, year and genres."""
@@ -146,7 +148,7 @@ class _Grid:
             for pair, residual in enumerate(residuals)
         )
         return (
-            self._folds.blocks.attach(self._users, self._folds.movies)
+            self._folds.blocks.attach(self._users, self._folds.movies_in_blocks)
             .selectExpr("*", f"explode({sql_array(self._trials)}) AS trial")
             .where("movie_n[trial] > 0 AND user_n[trial] > 0")
             .groupBy("trial", F.expr("fold = trial AS held"), *TRAITS)
