@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numeric import sql_double
-from reelfit.operators.blocks import ROWS_PER_NARROW_BLOCK, UserBlocks
+from reelfit.models.cells import Cells
+from reelfit.operators.blocks import ROWS_PER_FIT_BLOCK, UserBlocks
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.runtime.files import Location
 from reelfit.runtime.parallel import in_parallel
@@ -248,23 +249,26 @@ class AdditiveModel:
     ) -> tuple[AdditiveModel, DataFrame]:
         """Add the user stage to the movie stage, and sum what both leave by the ``later`` keys.
 
-        The two passes that this takes share one shuffle of the ratings.
+        The two passes that this takes share one shuffle of the ratings and one of the films.
         """
         [movie], traits = self.stages, [stage.key for stage in later]
-        film_keys = ["movie_id", *(trait for trait in traits if trait in ratings.columns)]
-        narrow = ratings.select("user_id", *film_keys, "rating")
-        with UserBlocks(narrow, self.n, ROWS_PER_NARROW_BLOCK) as own:
-            blocks = blocks or own
+        of_rows = [trait for trait in traits if trait in ratings.columns]
+        of_films = [trait for trait in traits if trait not in of_rows]
+        cells = Cells(self.effects["movie"].select(movie.effect, *of_films), traits)
+        narrow = ratings.select("user_id", "movie_id", *of_rows, "rating")
 
-            def without(stage: Stage, table: Lookup) -> DataFrame:
-                residual = f"rating - {sql_double(self.mean)} - {stage.effect} AS residual"
-                rows = blocks.attach(table.select(stage.effect))
-                return rows.selectExpr("*", "1L AS n", residual)
+        def without(rows: DataFrame, *stages: Stage) -> DataFrame:
+            terms = ["rating", sql_double(self.mean), *(stage.effect for stage in stages)]
+            return rows.selectExpr("*", "1L AS n", f"{' - '.join(terms)} AS residual")
 
-            model = self._with_stage(user, without(movie, self.effects["movie"]))
-            films = _merge(without(user, model.effects["user"]), film_keys)
-            cells = _merge(self._on_own_ratings()._remove(films, [movie]), traits)
-            return model, materialize(cells)
+        with UserBlocks(narrow, self.n, ROWS_PER_FIT_BLOCK) as own:
+            blocks = blocks or own
+            films = blocks.stocked(cells.films)
+            with_films = blocks.attach(films.select(movie.effect))
+            model = self._with_stage(user, without(with_films, movie))
+            with_both = blocks.attach(model.effects["user"].select(user.effect), films)
+            sums = _merge(without(with_both, movie, user), cells.keys)
+            return model, materialize(cells.named(sums))
 
     def _with_stages(
         self, stages: Sequence[Stage], ratings: DataFrame, blocks: UserBlocks | None

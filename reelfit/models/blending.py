@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.ratings import PAIR, liked
 from reelfit.models.additive import FULL, TRAITS, AdditiveModel, Penalties, fit
-from reelfit.operators.blocks import ROWS_PER_NARROW_BLOCK, UserBlocks
+from reelfit.operators.blocks import ROWS_PER_FIT_BLOCK, UserBlocks
 from reelfit.runtime.files import Location
 from reelfit.runtime.parallel import in_parallel
 from reelfit.runtime.scratch import materialize_measuring
@@ -78,10 +78,11 @@ class LikeModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``probability``; it is null for an unknown user or film."""
-        probability = 1 / (1 + F.exp(-self.log_odds.combine()))
-        # Users are joined first, so that no pair takes its film's year and genres to that join.
-        stages = sorted(self.effects.stages, key=lambda stage: stage.name != "user")
-        scored = replace(self.effects, stages=tuple(stages)).predict(pairs)
+        model = self._folded(set(TRAITS) - set(pairs.columns))
+        probability = 1 / (1 + F.exp(-model.log_odds.combine()))
+        # Users are joined first, so that no pair takes its film's effect to that join.
+        stages = sorted(model.effects.stages, key=lambda stage: stage.name != "user")
+        scored = replace(model.effects, stages=tuple(stages)).predict(pairs)
         return scored.select(*pairs.columns, probability.alias("probability"))
 
     def save(self, folder: Location) -> None:
@@ -93,6 +94,23 @@ class LikeModel:
         log_odds = EffectWeights(**(folder / "log_odds.json").read_json())
         return cls(AdditiveModel.load(folder), log_odds)
 
+    def _folded(self, traits: set[str]) -> LikeModel:
+        """The same curve from one number a film: the weighted effects of it and its ``traits``."""
+        model, weights = self.effects, self.log_odds.weights
+        folded = tuple(stage for stage in model.stages if stage.name in traits)
+        if not folded or "movie" not in weights:
+            return self
+        of_films = {name: weights[name] for name in ("movie", *(one.name for one in folded))}
+        others = {name: weight for name, weight in weights.items() if name not in of_films}
+        films = replace(model, stages=folded).predict(model.effects["movie"].rows)
+        share = EffectWeights(0.0, of_films).combine().alias("movie_effect")
+        table = model.effects["movie"].part(films.select("movie_id", share))
+        stages = tuple(stage for stage in model.stages if stage not in folded)
+        return LikeModel(
+            replace(model, stages=stages, effects={**model.effects, "movie": table}),
+            replace(self.log_odds, weights={"movie": 1.0, **others}),
+        )
+
 
 def fit_like_model(
     ratings: DataFrame, film_traits: DataFrame, penalties: Penalties = FULL
@@ -104,7 +122,7 @@ def fit_like_model(
     """
     set_aside = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(_CALIBRATION_SHARE)) == 0
     narrow = ratings.select(*PAIR, "rating", *(key for key in TRAITS if key in ratings.columns))
-    with UserBlocks(narrow, narrow.count(), ROWS_PER_NARROW_BLOCK) as blocks:
+    with UserBlocks(narrow, narrow.count(), ROWS_PER_FIT_BLOCK) as blocks:
         seen, unseen = blocks.where(~set_aside), blocks.where(set_aside)
 
         def calibrate() -> EffectWeights:

@@ -24,6 +24,8 @@ from reelfit.runtime.scratch import keep_partitioned
 # These sizes suit some dozen numbers for each film and user, and a single one.
 ROWS_PER_BLOCK = 6_000_000
 ROWS_PER_NARROW_BLOCK = 32_000_000
+# An additive fit holds two numbers for each film, and its users' effects at the same time.
+ROWS_PER_FIT_BLOCK = ROWS_PER_NARROW_BLOCK // 2
 
 _MIN_ROWS_PER_BLOCK = 50_000
 
