@@ -10,7 +10,8 @@ Here they share their work:
 
 The film and user tables hold arrays with one entry per fold, so ratings are joined to each of
 them once, however many folds there are. The ratings stay in their blocks of users for the last two
-passes. A film's arrays are sent there once, and a user's stay where they were summed.
+passes. A film's arrays are sent there once, and a user's stay where they were summed. As a film
+goes to many blocks, it has plain numbers if there is only one fold, and one more for its cell.
 """
 
 from collections.abc import Iterable
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.numeric import sql_array, sql_double, sql_struct
 from reelfit.functions.ratings import PAIR
 from reelfit.models.additive import TRAITS, Penalties
+from reelfit.models.cells import Cells
 from reelfit.models.two_stage import drawn_as_fold, sweep_blocks, sweep_errors
 from reelfit.models.validation import HeldOutError, squares_without
 from reelfit.operators.blocks import UserBlocks
@@ -67,9 +69,18 @@ class Folds:
         narrow = rows.select(*PAIR, "rating", "fold", *(TRAITS if film_traits is None else ()))
         self.blocks = UserBlocks(narrow, max(self.n_fit, default=0), in_order=True)
 
+    @cached_property
+    def cells(self) -> Cells:
+        return Cells(self.movies, TRAITS)
+
     @cached_property
     def movies_in_blocks(self) -> Lookup:
-        return self.blocks.stocked(self.movies)
+        return self.blocks.stocked(self.cells.films)
+
+    def movie_sums(self, trial: int | str) -> tuple[str, str]:
+        """SQL for the number and the sum of a film's fitted ratings in a trial."""
+        entry = "" if len(self.trials) == 1 else f"[{trial}]"
+        return f"movie_n{entry}", f"movie_stars{entry}"
 
     def errors(self, settings: Iterable[Penalties]) -> list[dict[Penalties, HeldOutError]]:
         """For each fold, its error under each setting."""
@@ -77,7 +88,7 @@ class Folds:
         if len(self.trials) != 1 or not _without_traits(settings):
             return _Grid(self, settings).errors()
         [mean], [n_fit] = self.means, self.n_fit
-        sums = ("movie_n[0] AS n", f"movie_stars[0] - movie_n[0] * {sql_double(mean)} AS film_sum")
+        sums = ("movie_n AS n", f"movie_stars - movie_n * {sql_double(mean)} AS film_sum")
         films = self.movies.select(*map(F.expr, sums))
         return [sweep_blocks(self.blocks, films, mean, n_fit, settings)]
 
@@ -85,8 +96,8 @@ class Folds:
         self, fitted: DataFrame, film_traits: DataFrame | None
     ) -> tuple[Lookup, list[int], list[float]]:
         """The film table, and each trial's number of rows and mean."""
-        counts = sql_array(f"count_if(fold != {trial})" for trial in self.trials)
-        stars = sql_array(f"sum(if(fold != {trial}, rating, 0))" for trial in self.trials)
+        counts = _per_trial([f"count_if(fold != {trial})" for trial in self.trials])
+        stars = _per_trial([f"sum(if(fold != {trial}, rating, 0))" for trial in self.trials])
         sums = fitted.groupBy("movie_id").agg(
             F.expr(f"{counts} AS movie_n"),
             F.expr(f"{stars} AS movie_stars"),
@@ -94,9 +105,9 @@ class Folds:
         if film_traits is not None:
             sums = sums.join(film_traits, "movie_id", "left")
         totals = {
-            f"{name}_{trial}": f"coalesce(sum(movie_{name}[{trial}]), 0)"
-            for name in ("n", "stars")
+            f"{name}_{trial}": f"coalesce(sum({sql}), 0)"
             for trial in self.trials
+            for name, sql in zip(("n", "stars"), self.movie_sums(trial))
         }
         movies = Lookup.build(sums, "movie_id", **totals)
         n_fit = [movies.measured[f"n_{trial}"] for trial in self.trials]
@@ -147,12 +158,16 @@ class _Grid:
             sql_struct(pair=pair, total=f"sum({residual})", squares=f"sum({residual} * {residual})")
             for pair, residual in enumerate(residuals)
         )
-        return (
+        movie_n, _ = self._folds.movie_sums("trial")
+        by_cell = (
             self._folds.blocks.attach(self._users, self._folds.movies_in_blocks)
             .selectExpr("*", f"explode({sql_array(self._trials)}) AS trial")
-            .where("movie_n[trial] > 0 AND user_n[trial] > 0")
-            .groupBy("trial", F.expr("fold = trial AS held"), *TRAITS)
+            .where(f"{movie_n} > 0 AND user_n[trial] > 0")
+            .groupBy("trial", F.expr("fold = trial AS held"), *self._folds.cells.keys)
             .agg(F.expr("count(1) AS n"), F.expr(f"{sums} AS sums"))
+        )
+        return (
+            self._folds.cells.named(by_cell)
             .selectExpr("*", "inline(sums)")
             .selectExpr(
                 "trial",
@@ -184,8 +199,9 @@ class _Grid:
         )
 
     def _after_movie_stage(self, trial: int | str, penalty: float) -> str:
-        mean, n = f"{sql_array(map(sql_double, self._folds.means))}[{trial}]", f"movie_n[{trial}]"
-        effect = f"(movie_stars[{trial}] - {n} * {mean}) / ({n} + {sql_double(penalty)})"
+        mean = f"{sql_array(map(sql_double, self._folds.means))}[{trial}]"
+        n, stars = self._folds.movie_sums(trial)
+        effect = f"({stars} - {n} * {mean}) / ({n} + {sql_double(penalty)})"
         return f"rating - {mean} - {effect}"
 
     def _after_user_stage(self, movie_penalty: float, user_penalty: float) -> str:
@@ -199,6 +215,11 @@ def _without_traits(settings: Iterable[Penalties]) -> bool:
     return all(setting.year is None and setting.genres is None for setting in settings)
 
 
+def _per_trial(terms: list[str]) -> str:
+    """An array of one number would take four times the room of the number."""
+    return terms[0] if len(terms) == 1 else sql_array(terms)
+
+
 def _each(penalties: Iterable[float]) -> Column:
     return F.expr(f"explode({sql_array(map(sql_double, sorted(set(penalties))))})")
 
