@@ -53,21 +53,30 @@ def fold_errors(
     film_traits: DataFrame | None = None,
 ) -> list[dict[Penalties, HeldOutError]]:
     """For each ``fold`` from 0, its error under each setting fitted on all the other rows."""
-    return Folds(rows, n_folds, film_traits).errors(settings)
+    settings = list(settings)
+    swept = n_folds == 1 and _without_traits(settings)
+    return Folds(rows, n_folds, film_traits, in_order=swept).errors(settings)
 
 
 class Folds:
     """What no penalty changes: the first pass, and the blocks that the other two read.
 
-    A trial is the fit that holds out the fold of the same number.
+    A trial is the fit that holds out the fold of the same number. Only a sweep of one fold without
+    years and genres gains from blocks ``in_order``; sorting them can spill all the ratings.
     """
 
-    def __init__(self, rows: DataFrame, n_folds: int, film_traits: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        n_folds: int,
+        film_traits: DataFrame | None = None,
+        in_order: bool = True,
+    ):
         self.trials = range(n_folds)
         fitted = rows if n_folds > 1 else rows.where("fold != 0")
         self.movies, self.n_fit, self.means = self._sum_by_movie(fitted, film_traits)
         narrow = rows.select(*PAIR, "rating", "fold", *(TRAITS if film_traits is None else ()))
-        self.blocks = UserBlocks(narrow, max(self.n_fit, default=0), in_order=True)
+        self.blocks = UserBlocks(narrow, max(self.n_fit, default=0), in_order=in_order)
 
     @cached_property
     def cells(self) -> Cells:
